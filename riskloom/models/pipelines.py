@@ -1,0 +1,58 @@
+"""Opening a saved MLlib pipeline as a node table, so that it is explained like any tree model."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.models.preparation import FeaturePreparation
+from riskloom.sources import files
+
+
+def load_boosted_pipeline(
+    spark: SparkSession, path: str, name: str
+) -> tuple[FeaturePreparation, DataFrame]:
+    """Return a saved pipeline's preparation, and its trees as the nodes of a model called ``name``.
+
+    The thresholds refer to scaled numbers, so rows pass through the preparation's ``scale`` first.
+    """
+    stages = files.matching(spark, f"{path}/stages/*")
+    if len(stages) != 2 or "GBTClassifier" not in stages[1].rsplit("/", 1)[-1]:
+        raise ValueError(f"{path} does not hold a saved boosted-tree pipeline.")
+    preparation = FeaturePreparation.load(stages[0])
+    weights = spark.read.parquet(f"{stages[1]}/treesMetadata").toDF("tree_no", "metadata", "weight")
+    nodes = spark.read.parquet(f"{stages[1]}/data").toDF("tree_no", "node").join(weights, "tree_no")
+    return preparation, _as_node_table(nodes, name, preparation.feature_names())
+
+
+def _as_node_table(nodes: DataFrame, name: str, features: list[str]) -> DataFrame:
+    """Translate MLlib's conventions.
+
+    Its leaves hold half the log-odds, before their tree's weight. Its gain is per unit of training
+    weight. A value equal to its threshold goes left, so "below" starts at the next double. A
+    missing number follows 0, which stood for it in training.
+    """
+    next_double = F.arrow_udf(lambda x: pa.array(np.nextafter(x.to_numpy(), np.inf)), "double")
+    is_leaf = F.col("node.leftChild") < 0
+    at_most = F.coalesce(F.get("node.split.leftCategoriesOrThreshold", 0), F.lit(0.0))
+    cover = F.col("node.impurityStats")[0]
+
+    def node_id(field: str) -> Column:
+        within_tree = F.when(is_leaf, F.col("node.id")).otherwise(F.col(f"node.{field}"))
+        return F.shiftleft(F.col("tree_no").cast("bigint"), 32) + within_tree
+
+    left, right = node_id("leftChild"), node_id("rightChild")
+    return nodes.select(
+        node_id("id").alias("node_id"),
+        F.lit(name).alias("model"),
+        "tree_no",
+        is_leaf.alias("is_leaf"),
+        F.coalesce(F.get(F.lit(features), "node.split.featureIndex"), F.lit("")).alias("feature"),
+        F.when(is_leaf, 0.0).otherwise(next_double(at_most)).alias("threshold"),
+        left.alias("yes_id"),
+        right.alias("no_id"),
+        F.when(at_most >= 0, left).otherwise(right).alias("missing_id"),
+        F.when(is_leaf, F.expr("2 * weight * node.prediction")).otherwise(0.0).alias("leaf_value"),
+        F.when(is_leaf, 0.0).otherwise(F.col("node.gain") * cover).alias("gain"),
+        cover.alias("cover"),
+    )

@@ -1,0 +1,75 @@
+"""Cutting a vector space into boxes that hold similar numbers of points (a k-d partition)."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+_ROWS_TO_JUDGE_SPREAD = 1_000
+
+
+class Split(NamedTuple):
+    """A cut through a box that extends from ``low`` to ``high`` along ``axis``."""
+
+    axis: int
+    cut: float
+    low: float
+    high: float
+    first_child: int
+
+
+class Boxes:
+    """Numbered boxes, made by halving the points along their widest axis until few are left."""
+
+    def __init__(self, points: np.ndarray, most_points: float):
+        self.splits: dict[int, Split] = {}
+        pending = [(0, np.arange(len(points)), {})]
+        while pending:
+            box, rows, extents = pending.pop()
+            halving = _halving(points, rows) if len(rows) > most_points else None
+            if halving is not None:
+                axis, cut = halving
+                low, high = extents.get(axis, (-np.inf, np.inf))
+                child = 2 * len(self.splits) + 1
+                self.splits[box] = Split(axis, cut, low, high, child)
+                below = points[rows, axis] <= cut
+                pending.append((child, rows[below], extents | {axis: (low, cut)}))
+                pending.append((child + 1, rows[~below], extents | {axis: (cut, high)}))
+
+    def containing(self, points: np.ndarray) -> np.ndarray:
+        """Return the box of each point."""
+        homes = np.empty(len(points), np.int32)
+        for box, rows in self.within_reach(points, np.zeros(len(points))):
+            homes[rows] = box
+        return homes
+
+    def within_reach(
+        self, points: np.ndarray, squared_radius: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield each box with the row numbers of the points whose radius touches it."""
+        pending = [(0, np.arange(len(points)), squared_radius)]
+        while pending:
+            box, rows, budget = pending.pop()
+            if box not in self.splits:
+                yield box, rows
+                continue
+            axis, cut, low, high, child = self.splits[box]
+            position = points[rows, axis]
+            spent = (position - np.clip(position, low, high)) ** 2
+            for side, extent in enumerate([(low, cut), (cut, high)]):
+                left = budget - ((position - np.clip(position, *extent)) ** 2 - spent)
+                if (touches := left >= 0).any():
+                    pending.append((child + side, rows[touches], left[touches]))
+
+
+def _halving(points: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
+    """Cut between the two different values nearest the median; None if all points are equal."""
+    some = points[rows[:: len(rows) // _ROWS_TO_JUDGE_SPREAD + 1]]
+    axis = int((some - some[0]).var(axis=0).argmax())
+    values = np.sort(points[rows, axis])
+    steps = np.flatnonzero(np.diff(values))
+    if len(steps) == 0:
+        return None
+    step = steps[np.abs(steps + 1 - len(values) / 2).argmin()]
+    middle = (values[step] + values[step + 1]) / 2
+    return axis, float(middle if middle < values[step + 1] else values[step])

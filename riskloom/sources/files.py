@@ -1,0 +1,35 @@
+"""The few file-system calls that the jobs need, on any storage that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a glob pattern, in name order."""
+    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
+
+
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether any path matches a glob pattern."""
+    return len(_glob(spark, pattern)) > 0
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file that must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location, False).close()
+
+
+def _glob(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,46 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHOOSING_FOLDER = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder named in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="riskloom-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """Name an unused folder among those of the running application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/riskloom/{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several passes, each of which then reads only the columns it needs."""
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "scratch")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once, keeping their partitions and the order within them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
