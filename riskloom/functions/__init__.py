@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and never fail on bad text."""
+"""Column expressions, built from Spark's own functions. None of them fails on bad text.
+
+They take column names and are written as SQL, which Spark parses in one call; assembling the same
+expression from ``Column`` operators costs several round trips to the JVM for each operator.
+"""

@@ -5,29 +5,31 @@ from pyspark.sql import functions as F
 
 ADDRESS_COUNT = 2**32
 
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_DOTTED = rf"\A *{_OCTET}(?:\.{_OCTET}){{3}} *\z"
-_PLAIN_NUMBER = r"\A *\d+(?:\.\d+)? *\z"
-_ANY_INTEGER = r" *[+-]?\d{1,9} *"
-_DOTTED_UNCHECKED = rf"\A{_ANY_INTEGER}(?:\.{_ANY_INTEGER}){{3}}\z"
+_OCTET = "(?:[0-9]{1,2}+|[01][0-9][0-9]|2[0-4][0-9]|25[0-5])"
+_DOTTED = rf"\A *+{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET} *+\z"
+_PLAIN_NUMBER = r"\A *+[0-9]++(?:\.[0-9]++)? *+\z"
+_ANY_INTEGER = " *+[+-]?+[0-9]{1,9}+ *+"
+_DOTTED_UNCHECKED = rf"\A{_ANY_INTEGER}\.{_ANY_INTEGER}\.{_ANY_INTEGER}\.{_ANY_INTEGER}\z"
 
 
-def address_number(text: Column) -> Column:
+def address_number(text: str) -> Column:
     """Read a dotted address, or the whole part of one written as a decimal number; else null."""
-    whole = _part(text, 1)
-    return F.when(text.rlike(_DOTTED), _dotted_value(text)).when(
-        text.rlike(_PLAIN_NUMBER) & (whole < ADDRESS_COUNT), whole
+    whole = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_DOTTED}' THEN {_dotted_value(text)}
+            WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN IF({whole} < {ADDRESS_COUNT}, {whole}, NULL)
+        END"""
     )
 
 
-def unchecked_address_number(text: Column) -> Column:
+def unchecked_address_number(text: str) -> Column:
     """Read any four dotted integers as base-256 digits, as older lookups did; else null."""
-    return F.when(text.rlike(_DOTTED_UNCHECKED), _dotted_value(text))
+    return F.expr(f"IF({text} RLIKE r'{_DOTTED_UNCHECKED}', {_dotted_value(text)}, NULL)")
 
 
-def _part(text: Column, position: int) -> Column:
-    return F.substring_index(F.substring_index(text, ".", position), ".", -1).try_cast("bigint")
-
-
-def _dotted_value(text: Column) -> Column:
-    return _part(text, 1) * 2**24 + _part(text, 2) * 2**16 + _part(text, 3) * 2**8 + _part(text, 4)
+def _dotted_value(text: str) -> str:
+    return " + ".join(
+        f"bigint(substring_index(substring_index({text}, '.', {part}), '.', -1)) * {weight}"
+        for part, weight in enumerate((2**24, 2**16, 2**8, 1), start=1)
+    )

@@ -7,6 +7,9 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType
 # Spellings that exporting tools use for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
+# The types that a field can have; each holds the values of those before it.
+FIELD_TYPES = ("empty", "integer", "double", "string")
+
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -15,56 +18,58 @@ _DECIMAL = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 _BIGINT_DIGITS = 19
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """Split a line into unquoted fields; null if its quoting is broken.
 
     ``from_csv`` does not serve here: it needs one layout for all lines and guesses at bad quotes.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(fields, _unquote)
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    return F.expr(
+        f"""CASE
+            WHEN NOT contains({line}, '"') THEN split({line}, ',')
+            WHEN {line} RLIKE r'{_LINE}' THEN transform(
+                regexp_extract_all({line} || ',', r'({_FIELD}),'),
+                field -> IF(startswith(field, '"'), {unquoted}, field))
+        END"""
     )
 
 
-def is_missing(field: Column) -> Column:
-    """Tell whether a field spells a missing value."""
-    return field.isin(*MISSING_TOKENS)
-
-
-def is_integer(field: Column) -> Column:
-    """Tell whether a field is at most 18 digits with an optional sign."""
-    return field.rlike(_INTEGER)
-
-
-def is_decimal(field: Column) -> Column:
-    """Tell whether a field is a number with optional sign, fraction and exponent."""
-    return field.rlike(_DECIMAL)
+def field_type(field: str) -> Column:
+    """Return the position in ``FIELD_TYPES`` of the narrowest type that holds a field."""
+    return F.expr(
+        f"""CASE
+            WHEN {field} IN {MISSING_TOKENS} THEN 0
+            WHEN {field} RLIKE r'{_INTEGER}' THEN 1
+            WHEN {field} RLIKE r'{_DECIMAL}' THEN 2
+            ELSE 3
+        END"""
+    )
 
 
-def typed_value(field: Column, data_type: DataType) -> Column:
-    """Read a field as text, a finite double or a whole number; what does not fit is null."""
-    if isinstance(data_type, IntegralType):
-        return _whole_number_text(field).try_cast(data_type)
+def typed_value(field: str, data_type: DataType) -> Column:
+    """Read a field as a type; null if it is missing, or no finite or whole number that fits."""
     if isinstance(data_type, DoubleType):
-        number = field.try_cast(data_type)
-        return F.when(is_decimal(field) & (F.abs(number) < float("inf")), number)
-    return F.when(~is_missing(field), field)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+        number = f"try_cast(IF({field} RLIKE r'{_DECIMAL}', {field}, NULL) AS double)"
+        return F.expr(f"IF(abs({number}) < double('Infinity'), {number}, NULL)")
+    if isinstance(data_type, IntegralType):
+        text = _whole_number_text(field)
+    else:
+        text = f"IF({field} IN {MISSING_TOKENS}, NULL, {field})"
+    return F.expr(f"try_cast({text} AS {data_type.simpleString()})")
 
 
-def _whole_number_text(field: Column) -> Column:
+def _whole_number_text(field: str) -> str:
     """Spell ``512.0`` or ``5.12e+02`` as ``512``, on the digits: a double would round big keys."""
-    sign, whole, fraction, exponent = (F.regexp_extract(field, _DECIMAL, n) for n in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    significant = F.rtrim(digits, F.lit("0"))
-    power = F.when(exponent == "", 0.0).otherwise(exponent.try_cast("double"))
-    width = F.length(digits) - F.length(fraction) + power
-    spelled = F.when(digits == "", "0").when(
-        width.between(F.length(significant), _BIGINT_DIGITS),
-        F.concat(sign, F.rpad(significant, width.try_cast("int"), "0")),
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({field}, r'{_DECIMAL}', {group})" for group in range(1, 5)
     )
-    return F.when(is_integer(field), field).when(is_decimal(field), spelled)
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    power = f"double(IF({exponent} = '', '0', {exponent}))"
+    width = f"(length({digits}) - length({fraction}) + {power})"
+    return f"""CASE
+        WHEN {field} RLIKE r'{_INTEGER}' THEN {field}
+        WHEN {field} NOT RLIKE r'{_DECIMAL}' THEN NULL
+        WHEN {digits} = '' THEN '0'
+        WHEN {width} BETWEEN length(trim(TRAILING '0' FROM {digits})) AND {_BIGINT_DIGITS}
+        THEN {sign} || rpad({digits}, int({width}), '0')
+    END"""

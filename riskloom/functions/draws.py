@@ -12,16 +12,21 @@ from riskloom.settings import SEED
 _DOUBLE_BITS = 53
 
 
-def draw(key: Column | str, purpose: str, seed: int = SEED) -> Column:
+def draw(key: str, purpose: str, seed: int = SEED) -> Column:
     """Draw a uniform 64-bit integer. The hash permutes bigints, so such keys never collide."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
+    return F.expr(_hash(key, purpose, seed))
 
 
-def draw_below(bound: int, key: Column | str, purpose: str, seed: int = SEED) -> Column:
+def draw_below(bound: int, key: str, purpose: str, seed: int = SEED) -> Column:
     """Draw an integer from 0 to ``bound`` - 1."""
-    return F.pmod(draw(key, purpose, seed), F.lit(bound))
+    return F.expr(f"pmod({_hash(key, purpose, seed)}, {bound})")
 
 
-def draw_fraction(key: Column | str, purpose: str, seed: int = SEED) -> Column:
+def draw_fraction(key: str, purpose: str, seed: int = SEED) -> Column:
     """Draw a double from [0, 1)."""
-    return F.shiftrightunsigned(draw(key, purpose, seed), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
+    bits = f"shiftrightunsigned({_hash(key, purpose, seed)}, {64 - _DOUBLE_BITS})"
+    return F.expr(f"{bits} / {2**_DOUBLE_BITS}")
+
+
+def _hash(key: str, purpose: str, seed: int) -> str:
+    return f"xxhash64('{purpose}:{seed}', {key})"

@@ -1,37 +1,27 @@
-"""Missing values, ratios and rounding."""
+"""Ratios, rounding and correlation. Arguments are column names or SQL expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nan_as_null(value: Column | str) -> Column:
-    """Give missing numbers one spelling: Spark's aggregates skip null but not NaN."""
-    return F.nanvl(value, F.lit(None))
-
-
-def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
+def ratio_or_zero(part: str, whole: str) -> Column:
     """Divide, taking a share of nothing as 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return F.expr(f"coalesce(try_divide({part}, {whole}), 0D)")
 
 
-def round_half_even(value: Column, places: int) -> Column:
+def round_half_even(value: str, places: int) -> Column:
     """Round in binary arithmetic as NumPy does; ``bround`` decides ties in decimal instead."""
-    scale = float(10**places)
-    return F.rint(value * scale) / scale
-
-
-def sigmoid(log_odds: Column) -> Column:
-    """Turn log-odds into a probability."""
-    return 1 / (1 + F.exp(-log_odds))
+    return F.expr(f"rint(({value}) * 1e{places}) / 1e{places}")
 
 
-def pearson(x: Column, y: Column, noise: float = 0.0) -> Column:
+def pearson(x: str, y: str, noise: float = 0.0) -> Column:
     """Aggregate: the correlation over the rows that have both values.
 
     Unlike ``corr``, which raises an error under ANSI mode, it is null where either side varies by
     no more than ``noise``.
     """
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    spread = F.least(F.max(paired_x) - F.min(paired_x), F.max(paired_y) - F.min(paired_y))
-    deviations = F.stddev_pop(paired_x) * F.stddev_pop(paired_y)
-    return F.when(spread > noise, F.try_divide(F.covar_pop(x, y), deviations))
+    a, b = f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})"
+    return F.expr(
+        f"""CASE WHEN least(max({a}) - min({a}), max({b}) - min({b})) > {noise!r}D
+            THEN try_divide(covar_pop({x}, {y}), stddev_pop({a}) * stddev_pop({b})) END"""
+    )

@@ -10,31 +10,26 @@ DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """Read text that is exactly ``yyyy-MM-dd HH:mm:ss`` and names a real moment; else null."""
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return F.expr(f"IF({text} RLIKE r'{_TIME_TEXT}', try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def hours_between(start: str, end: str) -> Column:
     """Subtract zoneless times; ``timestamp_diff`` would pass them through the session's zone."""
-    return (end - start).cast("bigint")
+    return F.expr(f"bigint({end} - {start}) / {SECONDS_PER_HOUR}")
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    """Return fractional hours, negative if ``end`` comes first."""
-    return seconds_between(start, end) / SECONDS_PER_HOUR
-
-
-def epoch_second(time: Column) -> Column:
+def epoch_second(time: str) -> Column:
     """Count the seconds since the start of 1970."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return F.expr(f"bigint({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
 
-def day_name(day_of_week: Column) -> Column:
+def day_name(day_of_week: str) -> Column:
     """Name a weekday numbered from Monday as 0."""
     return F.get(F.lit(list(DAY_NAMES)), day_of_week)
 
 
-def hour_cycle(elapsed_seconds: Column) -> Column:
+def hour_cycle(elapsed_seconds: str) -> Column:
     """Place elapsed seconds on a 24-hour dial, as fractional hours that are never negative."""
-    return F.pmod(elapsed_seconds / SECONDS_PER_HOUR, F.lit(HOURS_PER_DAY))
+    return F.expr(f"pmod({elapsed_seconds} / {SECONDS_PER_HOUR}, {HOURS_PER_DAY})")

@@ -112,12 +112,12 @@ def predict(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add any MLlib classifier's fraud ``probability``, null if it has none, and ``prediction``."""
     scored = model.transform(rows)
     if "probability" in scored.columns:
-        probability = vector_to_array(F.col("probability"))[1]
-        prediction = predicted_class(probability)
+        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        prediction = predicted_class("probability")
     else:
-        probability, prediction = F.lit(None).cast("double"), F.col("prediction").cast("int")
-    added = {"probability": probability, "prediction": prediction}
-    return scored.withColumns(added).select(*rows.columns, *added)
+        scored = scored.withColumn("probability", F.lit(None).cast("double"))
+        prediction = F.col("prediction").cast("int")
+    return scored.select(*rows.columns, "probability", prediction.alias("prediction"))
 
 
 def judge(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

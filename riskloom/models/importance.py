@@ -79,7 +79,7 @@ def contribution_spread(explained: DataFrame, model: TreeModel) -> DataFrame:
     contributions = per_feature(explained, model).withColumnRenamed("contribution", "value")
     measures = [
         F.avg(F.abs("value")).alias("mean_abs_contribution"),
-        pearson(F.col("feature_value"), F.col("value"), _NOISE).alias("value_correlation"),
+        pearson("feature_value", "value", _NOISE).alias("value_correlation"),
     ]
     return exact_quantiles(contributions, ["feature"], _SPREAD, measures).select(
         place(F.desc("mean_abs_contribution"), "feature").alias("place"),
@@ -95,11 +95,11 @@ def leading_drivers(
 ) -> DataFrame:
     """Rank input columns by mean absolute contribution; a category's indicators count as one."""
 
-    def contribution(column: str) -> Column:
-        own = [index for index, feature in enumerate(model.features) if feature.column == column]
-        return sum((F.col("contributions")[index] for index in own), F.lit(0.0))
+    def mean_effect(column: str) -> str:
+        own = [f"contributions[{n}]" for n, f in enumerate(model.features) if f.column == column]
+        return f"avg(abs({' + '.join(own) or '0D'})) AS `{column}`"
 
-    means = explained.agg(*[F.avg(F.abs(contribution(name))).alias(name) for name in columns])
+    means = explained.selectExpr(*map(mean_effect, columns))
     drivers = means.unpivot([], list(columns), "driver", "mean_abs_contribution")
     total = F.sum("mean_abs_contribution").over(Window.partitionBy())
     shares = drivers.withColumn("driver_share", F.try_divide("mean_abs_contribution", total))
@@ -120,7 +120,7 @@ def ranking_agreement(gains: DataFrame, contributions: DataFrame) -> DataFrame:
         ((F.col("gain_place") <= 10) & (F.col("place") <= 10)).alias("in_both_top_tens"),
     ).agg(
         F.count("*").cast("int").alias("feature_count"),
-        pearson(F.col("by_gain"), F.col("by_contribution")).alias("spearman"),
+        pearson("by_gain", "by_contribution").alias("spearman"),
         F.count_if("in_both_top_tens").cast("int").alias("shared_top_ten"),
     )
 
@@ -130,20 +130,19 @@ def clearest_cases(rows: DataFrame, model: TreeModel, count: int = 5) -> DataFra
 
     Every row is scored, but only the three chosen ones are explained.
     """
-    flagged, fraud = F.col("margin") > 0, F.col(LABEL) == FRAUD
-    outcome = (
-        F.when(flagged & fraud, "true_positive")
-        .when(flagged, "false_positive")
-        .when(fraud, "false_negative")
-    )
-    surest_first = F.struct(-F.abs(F.round("margin", MARGIN_DECIMALS)), KEY)
-    columns = sorted({feature.column for feature in model.features})
+    outcome = f"""CASE
+        WHEN margin > 0 THEN IF({LABEL} = {FRAUD}, 'true_positive', 'false_positive')
+        WHEN {LABEL} = {FRAUD} THEN 'false_negative'
+    END"""
+    surest_first = f"struct(-abs(round(margin, {MARGIN_DECIMALS})), {KEY})"
+    columns = ", ".join(sorted({feature.column for feature in model.features} | {KEY, LABEL}))
     examples = (
         model.score(rows)
-        .groupBy(outcome.alias("outcome"))
-        .agg(F.min_by(F.struct(KEY, "margin", *columns), surest_first).alias("example"))
-        .where(F.isnotnull("outcome"))
-        .select("outcome", "example.*")
+        .groupBy(LABEL, F.expr("margin > 0"))
+        .agg(F.expr(f"min_by(struct(margin, {columns}), {surest_first}) AS example"))
+        .select("example.*")
+        .withColumn("outcome", F.expr(outcome))
+        .where("outcome IS NOT NULL")
     )
     rank = place(F.abs("contribution").desc(), "feature", within=["outcome"]).alias("place")
     return (

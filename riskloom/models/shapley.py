@@ -25,13 +25,14 @@ def base_value(model: TreeModel) -> float:
 
 def with_contributions(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Add ``contributions``, one per model feature; with the base value they sum to the margin."""
+    trees, width = model.trees, len(model.features)
 
     def contributions(*features: pa.Array) -> pa.Array:
         columns = as_columns(features)
-        totals = np.zeros((len(model.features), len(columns[0])))
-        for tree in model.trees:
+        totals = np.zeros((width, len(columns[0])))
+        for tree in trees:
             _add_leaves(tree, {}, np.zeros(len(columns[0]), np.intp), columns, totals)
-        offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * len(totals)
+        offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
     explain = F.arrow_udf(contributions, "array<double>")

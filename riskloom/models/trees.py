@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import sigmoid
 from riskloom.models.preparation import FeatureSet
 from riskloom.operators.metrics import predicted_class
 from riskloom.operators.summaries import collect_summary
@@ -97,16 +96,17 @@ class TreeModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin`` (log-odds), ``probability`` and ``prediction``, in batch or in a stream."""
+        trees = self.trees
 
         def margins(*features: pa.Array) -> pa.Array:
             columns = as_columns(features)
-            leaves = (_reached(tree, columns) for tree in self.trees)
+            leaves = (_reached(tree, columns) for tree in trees)
             return pa.array(sum(leaves, np.zeros_like(columns[0])))
 
         return (
             rows.withColumn("margin", F.arrow_udf(margins, "double")(*self.arguments()))
-            .withColumn("probability", sigmoid(F.col("margin")))
-            .withColumn("prediction", predicted_class(F.col("probability")))
+            .withColumn("probability", F.expr("1 / (1 + exp(-margin))"))
+            .withColumn("prediction", predicted_class("probability"))
         )
 
 

@@ -45,8 +45,8 @@ def with_row_key(rows: DataFrame, order: Column) -> DataFrame:
 
 def type_purchases(purchases: DataFrame) -> DataFrame:
     """Parse both times and add ``ip_address_int``; whatever cannot be read becomes null."""
-    parsed = {name: parse_time(F.col(name)) for name in TIME_COLUMNS}
-    parsed["ip_address_int"] = address_number(F.col("ip_address"))
+    parsed = {name: parse_time(name) for name in TIME_COLUMNS}
+    parsed["ip_address_int"] = address_number("ip_address")
     return nans_as_nulls(purchases).withColumns(parsed)
 
 
@@ -79,7 +79,7 @@ def repeat_summary(rows: DataFrame) -> DataFrame:
 def unreadable_times(purchases: DataFrame) -> DataFrame:
     """Count, per time column of raw purchases, the values that are present but not a valid time."""
     counts = [
-        F.count_if(F.isnotnull(name) & parse_time(F.col(name)).isNull()).alias(name)
+        F.count_if(F.isnotnull(name) & parse_time(name).isNull()).alias(name)
         for name in TIME_COLUMNS
     ]
     return purchases.agg(*counts).unpivot([], list(TIME_COLUMNS), "column_name", "unreadable_count")

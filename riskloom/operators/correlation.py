@@ -26,12 +26,11 @@ def strongest_correlations(rows: DataFrame, columns: Sequence[str], count: int =
     correlations = (
         numeric_values(rows, columns, keep=[LABEL])
         .groupBy("feature")
-        .agg(pearson(F.col("value"), F.col(LABEL).cast("double")).alias("correlation"))
+        .agg(pearson("value", LABEL).alias("correlation"))
         .where(F.isnotnull("correlation"))
     )
-    strength = F.abs("correlation")
-    strongest = top(correlations, count, strength.desc(), "feature")
-    return strongest.withColumn("abs_correlation", round_half_even(strength, 4))
+    strongest = top(correlations, count, F.abs("correlation").desc(), "feature")
+    return strongest.withColumn("abs_correlation", round_half_even("abs(correlation)", 4))
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import hours_between
-from riskloom.operators.joins import estimated_bytes, lookup_join, with_group_counts
+from riskloom.operators.cleaning import type_purchases
+from riskloom.operators.geolocation import CountryLookup
+from riskloom.operators.joins import distinct_with_counts, estimated_bytes, lookup_join
 from riskloom.settings import BEHAVIOUR_FEATURES, KEY, LABEL, PURCHASE_CATEGORIES
 from riskloom.sources.scratch import materialize
 
@@ -28,20 +30,20 @@ def with_time_features(purchases: DataFrame) -> DataFrame:
         {
             "hour_of_day": F.hour("purchase_time"),
             "day_of_week": F.weekday("purchase_time"),
-            "time_since_signup_hours": hours_between(F.col("signup_time"), F.col("purchase_time")),
+            "time_since_signup_hours": hours_between("signup_time", "purchase_time"),
         }
     )
 
 
-def derive_features(purchases: DataFrame) -> DataFrame:
-    """Turn cleaned purchases into feature rows; ``country`` and the label are kept where present.
+def derive_features(purchases: DataFrame, countries: CountryLookup | None = None) -> DataFrame:
+    """Turn raw purchases into one feature row each, with a ``country`` if there is a lookup.
 
     The two counts cover the whole table, later purchases included. ``operators.history`` has
     counts that do not look ahead.
     """
-    timed = _feature_columns(with_time_features(purchases))
-    counted = with_group_counts(timed, {name: [key] for name, key in _COUNTED_BY.items()})
-    return _feature_columns(counted)
+    groups = {name: [key] for name, key in _COUNTED_BY.items()}
+    features = with_time_features(distinct_with_counts(type_purchases(purchases), groups))
+    return _feature_columns(countries.locate(features) if countries else features)
 
 
 def merge_features(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ most, so it is neither multiplied nor, while the segments can be broadcast, shuf
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.addresses import ADDRESS_COUNT
@@ -18,8 +18,10 @@ from riskloom.sources.scratch import materialize
 
 _LOWER, _UPPER = "lower_bound_ip_address", "upper_bound_ip_address"
 _BLOCK_BITS = 14
-_BLOCKS = ADDRESS_COUNT >> _BLOCK_BITS
+_BLOCK_WIDTH = 2**_BLOCK_BITS
+_BLOCKS = ADDRESS_COUNT // _BLOCK_WIDTH
 _SEGMENT_BYTES = 56
+_COUNTRY = f"coalesce(_country, '{UNKNOWN_COUNTRY}') AS country"
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class CountryLookup:
         Where several contain an address, the greatest lower bound wins, then the least upper bound,
         then the least country.
         """
-        return cls(_winning_segments(_ranges_per_block(ip_ranges)), _segments_bytes(ip_ranges))
+        return cls(_winning_segments(_claims_per_block(ip_ranges)), _segments_bytes(ip_ranges))
 
     def stored(self) -> "CountryLookup":
         """Work the segments out once, for a stream that joins with them in every batch."""
@@ -44,14 +46,10 @@ class CountryLookup:
 
     def locate(self, rows: DataFrame, address: str = "ip_address_int") -> DataFrame:
         """Add the ``country`` whose range contains each row's address number, else 'Unknown'."""
-        number = F.col(address)
-        inside = (number >= F.col("_start")) & (number < F.col("_stop"))
-        blocked = rows.withColumn("_block", F.shiftright(number, _BLOCK_BITS))
-        return (
-            lookup_join(blocked, self.segments, ["_block"], self.size_bytes, condition=inside)
-            .withColumn("country", F.coalesce("_country", F.lit(UNKNOWN_COUNTRY)))
-            .drop("_block", "_start", "_stop", "_country")
-        )
+        blocked = rows.selectExpr("*", f"shiftright({address}, {_BLOCK_BITS}) AS _block")
+        inside = f"_start <= {address} AND {address} < _stop"
+        matched = lookup_join(blocked, self.segments, ["_block"], self.size_bytes, condition=inside)
+        return matched.selectExpr("* EXCEPT (_block, _start, _stop, _country)", _COUNTRY)
 
 
 def locate_by_lower_bound(
@@ -62,97 +60,83 @@ def locate_by_lower_bound(
     An address takes the greatest lower bound strictly below it, or else the least of all; a null
     address takes the greatest of all. The rule is kept to reproduce and audit earlier figures.
     """
-    number = F.col(address)
-    up_to_end = F.isnull("_next") | (number <= F.col("_next"))
-    past_start = F.col("_is_least") | number.isNull() | (number > F.col(_LOWER))
-    blocked = rows.withColumn("_block", _block_of(F.coalesce(number, F.lit(ADDRESS_COUNT))))
-    segments, size_bytes = _segments_between_bounds(ip_ranges), _segments_bytes(ip_ranges)
-    return (
-        lookup_join(blocked, segments, ["_block"], size_bytes, condition=past_start & up_to_end)
-        .withColumnRenamed(_LOWER, "matched_lower_bound")
-        .withColumn("country", F.coalesce("_country", F.lit(UNKNOWN_COUNTRY)))
-        .drop("_block", "_next", "_is_least", "_country")
-    )
+    past_start = f"_is_least OR {address} IS NULL OR {address} > matched_lower_bound"
+    up_to_end = f"_next IS NULL OR {address} <= _next"
+    return lookup_join(
+        rows.selectExpr("*", f"{_nearest_block(address)} AS _block"),
+        _segments_between_bounds(ip_ranges),
+        ["_block"],
+        _segments_bytes(ip_ranges),
+        condition=f"({past_start}) AND ({up_to_end})",
+    ).selectExpr("* EXCEPT (_block, _next, _is_least, _country)", _COUNTRY)
 
 
-def _block_of(number: Column) -> Column:
-    """Numbers outside the address space count towards its first or last block."""
-    return F.greatest(F.lit(0), F.least(F.shiftright(number, _BLOCK_BITS), F.lit(_BLOCKS - 1)))
+def _nearest_block(number: str) -> str:
+    """Numbers below the address space get its first block; those above it, and null, its last."""
+    return f"greatest(0L, least(shiftright({number}, {_BLOCK_BITS}), {_BLOCKS - 1}L))"
 
 
 def _segments_bytes(ip_ranges: DataFrame) -> int:
     """A segment starts at one of a range's two ends or at the start of a block."""
-    ranges, longest_name = ip_ranges.agg(F.count("*"), F.max(F.octet_length("country"))).first()
+    ranges, longest_name = ip_ranges.selectExpr("count(*)", "max(octet_length(country))").first()
     return (2 * ranges + _BLOCKS) * (_SEGMENT_BYTES + (longest_name or 0))
 
 
-def _ranges_per_block(ip_ranges: DataFrame) -> DataFrame:
+def _claims_per_block(ip_ranges: DataFrame) -> DataFrame:
     """Gather the ranges that touch each block, cut to it, as structs of which the least wins."""
-    lower, upper = F.col(_LOWER), F.col(_UPPER)
-    block_start = F.shiftleft("_block", _BLOCK_BITS)
-    claim = F.struct(
-        F.bitwise_not(lower).alias("lower_reversed"),
-        upper,
-        F.isnull("country").alias("nameless"),
-        "country",
-        F.greatest(lower, block_start).alias("start"),
-        (F.least(upper, block_start + (2**_BLOCK_BITS - 1)) + 1).alias("stop"),
-    )
+    blocks = f"explode(sequence({_nearest_block(_LOWER)}, {_nearest_block(_UPPER)})) AS _block"
+    claim = f"""struct(
+        ~{_LOWER} AS lower_reversed, {_UPPER}, country IS NULL AS nameless, country,
+        greatest({_LOWER}, _block * {_BLOCK_WIDTH}) AS start,
+        least({_UPPER}, (_block + 1) * {_BLOCK_WIDTH} - 1) + 1 AS stop) AS claim"""
     return (
-        ip_ranges.where((lower <= upper) & (upper >= 0) & (lower < ADDRESS_COUNT))
-        .withColumn("_block", F.explode(F.sequence(_block_of(lower), _block_of(upper))))
+        ip_ranges.where(f"{_LOWER} <= {_UPPER} AND {_UPPER} >= 0 AND {_LOWER} < {ADDRESS_COUNT}")
+        .selectExpr("*", blocks)
+        .selectExpr("_block", claim)
         .groupBy("_block")
-        .agg(F.collect_set(claim).alias("claims"))
+        .agg(F.expr("collect_set(claim) AS claims"))
     )
 
 
 def _winning_segments(blocks: DataFrame) -> DataFrame:
     """Cut each block wherever a range starts or stops, and give each piece to its best claim."""
-
-    def segment(start: Column, index: Column) -> Column:
-        covering = F.filter("claims", lambda claim: (claim.start <= start) & (start < claim.stop))
-        return F.struct(
-            start.alias("_start"),
-            F.get("cuts", index + 1).alias("_stop"),
-            F.array_min(covering).country.alias("_country"),
-        )
-
+    segments = """transform(cuts, (cut, i) -> struct(
+        cut AS _start,
+        get(cuts, i + 1) AS _stop,
+        array_min(filter(claims, c -> c.start <= cut AND cut < c.stop)).country AS _country))"""
     return (
-        blocks.withColumn("cuts", F.sort_array(F.array_union("claims.start", "claims.stop")))
-        .select("_block", F.inline(F.transform("cuts", segment)))
-        .where(F.isnotnull("_country"))
+        blocks.selectExpr("*", "sort_array(array_union(claims.start, claims.stop)) AS cuts")
+        .selectExpr("_block", f"inline_outer({segments})")
+        .where("_country IS NOT NULL")
     )
 
 
 def _segments_between_bounds(ip_ranges: DataFrame) -> DataFrame:
-    """Stretch each lower bound to the next one, which lies in its own block or heads a later one."""
-    lower = F.col(_LOWER)
+    """Stretch each lower bound to the next, which lies in its own block or heads a later one."""
     bounds = (
-        ip_ranges.where(lower.isNotNull())
-        .groupBy(_LOWER)
-        .agg(F.min("country").alias("_country"))
-        .withColumn("_home", _block_of(lower))
+        ip_ranges.selectExpr(f"{_LOWER} AS bound", f"{_nearest_block(_LOWER)} AS home", "country")
+        .where("bound IS NOT NULL")
+        .groupBy("home", "bound")
+        .agg(F.expr("min(country) AS _country"))
     )
-    along_blocks = Window.orderBy("_home")
     heads = (
-        bounds.groupBy("_home")
-        .agg(F.min(lower).alias("_head"))
-        .select(
-            "_home",
-            F.lead("_head").over(along_blocks).alias("_next_head"),
-            F.first("_head").over(along_blocks).alias("_least"),
+        bounds.groupBy("home")
+        .agg(F.expr("min(bound) AS head"))
+        .selectExpr(
+            "home",
+            "lead(head) OVER (ORDER BY home) AS next_head",
+            "first(head) OVER (ORDER BY home) AS least_bound",
         )
     )
-    next_in_block = F.lead(lower).over(Window.partitionBy("_home").orderBy(lower))
-    first_block = F.when(F.col("_is_least"), 0).otherwise(_block_of(lower))
-    last_block = _block_of(F.coalesce("_next", F.lit(ADDRESS_COUNT)))
+    first_block, last_block = "IF(_is_least, 0L, home)", _nearest_block("_next")
     return (
-        bounds.join(heads, "_home")
-        .select(
-            _LOWER,
+        bounds.join(heads, "home")
+        .selectExpr(
+            "home",
+            "bound AS matched_lower_bound",
             "_country",
-            F.coalesce(next_in_block, "_next_head").alias("_next"),
-            (lower == F.col("_least")).alias("_is_least"),
+            "coalesce(lead(bound) OVER (PARTITION BY home ORDER BY bound), next_head) AS _next",
+            "bound = least_bound AS _is_least",
         )
-        .withColumn("_block", F.explode(F.sequence(first_block, last_block)))
+        .selectExpr("* EXCEPT (home)", f"explode(sequence({first_block}, {last_block})) AS _block")
     )

@@ -7,19 +7,22 @@ fingerprint or a guest account runs into here.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import limits
+from riskloom.functions.draws import draw_fraction
 from riskloom.settings import KEY
 
 LANE = "_lane"
 
+_SAMPLED_PER_TASK = 200
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Measure a table generously, as the length of its rows in JSON plus a slot per value."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = f"octet_length(to_json(struct(*))) + {8 * len(table.columns)}"
+    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
 def lookup_join(
@@ -28,84 +31,91 @@ def lookup_join(
     keys: Sequence[str],
     table_bytes: int | None = None,
     *,
-    condition: Column | None = None,
+    condition: str = "true",
     spread_by: str = KEY,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add a table's columns to the rows that match it on ``keys`` and ``condition`` (a left join).
 
     The table is broadcast if ``table_bytes`` shows that it is small. Otherwise both sides are
-    shuffled, with the rows of frequent keys dealt out by the column ``spread_by``.
+    shuffled, with the rows of frequent keys dealt out by the column ``spread_by``. Those keys are
+    looked for in ``like``, if that has about the same rows and is cheaper to read.
     """
     if table_bytes is not None and table_bytes <= limits.BROADCAST_BYTES:
         table = F.broadcast(table)
     elif not rows.isStreaming:
-        rows, table = spread_over_lanes(rows, table, keys, spread_by)
+        frequent = frequent_keys(rows if like is None else like, keys, spread_by)
+        rows, table = spread_over_lanes(rows, table, frequent, spread_by)
         keys = [*keys, LANE]
-    twins = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    if condition is not None:
-        matches.append(condition)
-    return rows.join(table.withColumnsRenamed(twins), matches, "left").drop(LANE, *twins.values())
+    return _join(rows, table, keys, "=", "left", condition).drop(LANE)
 
 
 def spread_over_lanes(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, table: DataFrame, frequent: DataFrame, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Cut the rows of frequent keys into task-sized lanes and copy their table rows to each lane.
+    """Cut the rows of ``frequent_keys`` into task-sized lanes, and copy their table rows to each.
 
     Both results have a ``LANE`` column to join or group on along with the keys.
     """
-    hot = _hot_keys(rows, keys)
-    lanes = F.coalesce(F.ceil(F.col("_hot_rows") / limits.TASK_ROWS), F.lit(1))
-    one_lane = F.pmod(F.xxhash64(spread_by), lanes)
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    keys = [name for name in frequent.columns if name != "_lanes"]
+    lanes = "coalesce(_lanes, 1L)"
+
+    def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        marked = _join(side, F.broadcast(frequent), keys, "<=>", "left")
+        return marked.selectExpr("* EXCEPT (_lanes)", f"{lane} AS {LANE}")
+
     return (
-        _mark_hot(rows, hot, keys).withColumn(LANE, one_lane).drop("_hot_rows"),
-        _mark_hot(table, hot, keys).withColumn(LANE, every_lane).drop("_hot_rows"),
+        with_lane(rows, f"pmod(xxhash64({spread_by}), {lanes})"),
+        with_lane(table, f"explode(sequence(0L, {lanes} - 1))"),
     )
 
 
-def with_group_counts(
-    rows: DataFrame, groups: Mapping[str, Sequence[str]], spread_by: str = KEY
-) -> DataFrame:
-    """Add a column per entry of ``groups`` that counts the rows sharing those keys with this one.
+def frequent_keys(rows: DataFrame, keys: Sequence[str], spread_by: str = KEY) -> DataFrame:
+    """List the keys, null included, with more rows than a task should get, and their ``_lanes``.
+
+    The list only steers how work is shared out, never a result, so a small repeatable sample is
+    enough to draw it up. Its limit is what makes it safe to broadcast.
+    """
+    sampled_per_task = min(_SAMPLED_PER_TASK, limits.TASK_ROWS)
+    return (
+        rows.where(draw_fraction(spread_by, "frequent keys") < sampled_per_task / limits.TASK_ROWS)
+        .groupBy(*keys)
+        .agg(F.expr(f"least(ceil(count(*) / {sampled_per_task}), {limits.HOT_KEYS}) AS _lanes"))
+        .where("_lanes > 1")
+        .orderBy(F.expr("-_lanes"), *keys)
+        .limit(limits.HOT_KEYS)
+    )
+
+
+def distinct_with_counts(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Return each transaction once, with a count of those that share each of ``groups``' keys.
 
     A count is null where one of its keys is. Ordinary keys are counted in a window. Frequent keys
-    get their count from an aggregate, so their rows can be scattered over all tasks.
+    are counted by an aggregate over just their rows, which the window can then scatter.
     """
-    counted = rows
+    counted = rows.dropDuplicates([KEY])
     for name, keys in groups.items():
-        keyed = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-        scatter = F.when(F.isnotnull("_hot_rows") | ~keyed, F.xxhash64(spread_by))
-        in_window = F.count("*").over(Window.partitionBy(*keys, scatter))
-        counted = (
-            _mark_hot(counted, _hot_keys(rows, keys), keys)
-            .withColumn(name, F.when(keyed, F.coalesce("_hot_rows", in_window)))
-            .drop("_hot_rows")
+        crowded = _join(rows, F.broadcast(frequent_keys(rows, keys)), keys, "=", "left_semi")
+        crowds = crowded.groupBy(*keys).agg(F.expr(f"count(DISTINCT {KEY}) AS _crowd"))
+        keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        scatter = f"IF(_crowd IS NULL AND {keyed}, NULL, {KEY})"
+        in_window = f"count(*) OVER (PARTITION BY {', '.join(keys)}, {scatter})"
+        counted = _join(counted, F.broadcast(crowds), keys, "=", "left").selectExpr(
+            "* EXCEPT (_crowd)", f"IF({keyed}, coalesce(_crowd, {in_window}), NULL) AS {name}"
         )
     return counted
 
 
-def split_by_frequency(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Separate the rows of ordinary keys, each of which fits a task, from those of frequent keys."""
-    marked = _mark_hot(rows, _hot_keys(rows, keys), keys)
-    ordinary = F.isnull("_hot_rows")
-    return marked.where(ordinary).drop("_hot_rows"), marked.where(~ordinary).drop("_hot_rows")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """List the most frequent keys, null included; the limit is what makes this safe to broadcast."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_hot_rows"))
-        .where(F.col("_hot_rows") > limits.TASK_ROWS)
-        .orderBy(F.desc("_hot_rows"), *keys)
-        .limit(limits.HOT_KEYS)
-    )
-
-
-def _mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    twins = {key: f"_hot_key_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    marked = rows.join(F.broadcast(hot.withColumnsRenamed(twins)), matches, "left")
-    return marked.drop(*twins.values())
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    equals: str,
+    how: str,
+    also: str = "true",
+) -> DataFrame:
+    """Join by name, which stays unambiguous when the table is derived from the rows."""
+    twins = {key: f"_table_{key}" for key in keys}
+    matches = " AND ".join(f"{key} {equals} {twin}" for key, twin in twins.items())
+    joined = rows.join(table.withColumnsRenamed(twins), F.expr(f"{matches} AND ({also})"), how)
+    return joined.drop(*twins.values())

@@ -9,101 +9,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import ratio_or_zero
 from riskloom.operators.ordering import running_totals
 from riskloom.settings import DECISION_THRESHOLD, FRAUD, LABEL, LEGIT
 
 # The true class and the prediction that each confusion count stands for.
 OUTCOMES = {"tp": (FRAUD, FRAUD), "fp": (LEGIT, FRAUD), "fn": (FRAUD, LEGIT), "tn": (LEGIT, LEGIT)}
 
+_CASES, _FRAUDS, _LEGIT_CASES = "(tp + fp + fn + tn)", "(tp + fn)", "(tn + fp)"
 _TIE = 1e-9
 
 
-def predicted_class(probability: Column) -> Column:
+def predicted_class(probability: str) -> Column:
     """Predict fraud where its probability exceeds the decision threshold."""
-    return (probability > DECISION_THRESHOLD).cast("int")
-
-
-def f1_score(hits: Column, false_alarms: Column, misses: Column) -> Column:
-    """Return the harmonic mean of precision and recall, 0 where it is undefined."""
-    return ratio_or_zero(2 * hits, 2 * hits + false_alarms + misses)
+    return F.expr(f"int({probability} > {DECISION_THRESHOLD}D)")
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count ``tp``, ``fp``, ``fn`` and ``tn``, fraud being the positive class."""
-    return scored.groupBy(*by).agg(
-        *[
-            F.count_if((F.col(LABEL) == truth) & (F.col("prediction") == predicted)).alias(name)
-            for name, (truth, predicted) in OUTCOMES.items()
-        ]
-    )
+    counts = [
+        F.expr(f"count_if({LABEL} = {truth} AND prediction = {predicted}) AS {name}")
+        for name, (truth, predicted) in OUTCOMES.items()
+    ]
+    return scored.groupBy(*by).agg(*counts)
 
 
 def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lay confusion counts out as four rows of true class by prediction."""
-    cells = [
-        F.struct(
-            F.lit(truth).alias(LABEL),
-            F.lit(predicted).alias("prediction"),
-            F.col(name).alias("row_count"),
-        )
-        for name, (truth, predicted) in OUTCOMES.items()
-    ]
-    return counts.select(*by, F.inline(F.array(*cells)))
+    cells = [[truth, predicted, name] for name, (truth, predicted) in OUTCOMES.items()]
+    return counts.selectExpr(*by, f"{_as_rows(cells)} AS ({LABEL}, prediction, row_count)")
 
 
 def per_class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn confusion counts into precision, recall and F1 per class, with their averages."""
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
-    legit_cases, fraud_cases, cases = tn + fp, tp + fn, tp + fp + fn + tn
-    legit, fraud = _class_measures(tn, fn, fp), _class_measures(tp, fp, fn)
-    weighted = [a * legit_cases + b * fraud_cases for a, b in zip(legit, fraud)]
-    lines = {
-        str(LEGIT): (legit, legit_cases),
-        str(FRAUD): (fraud, fraud_cases),
-        "accuracy": ([ratio_or_zero(tp + tn, cases)] * 3, cases),
-        "macro avg": ([(a + b) / 2 for a, b in zip(legit, fraud)], cases),
-        "weighted avg": ([ratio_or_zero(total, cases) for total in weighted], cases),
-    }
-    rows = [
-        F.struct(
-            F.lit(name).alias("report_line"),
-            precision.alias("precision_value"),
-            recall.alias("recall_value"),
-            f1.alias("f1"),
-            support.alias("support"),
-        )
-        for name, ((precision, recall, f1), support) in lines.items()
+    legit, fraud = _class_measures("tn", "fn", "fp"), _class_measures("tp", "fp", "fn")
+    plain = [f"({a} + {b}) / 2" for a, b in zip(legit, fraud)]
+    weighted = [f"{a} * {_LEGIT_CASES} + {b} * {_FRAUDS}" for a, b in zip(legit, fraud)]
+    lines = [
+        [f"'{LEGIT}'", *legit, _LEGIT_CASES],
+        [f"'{FRAUD}'", *fraud, _FRAUDS],
+        ["'accuracy'", *[_share("tp + tn", _CASES)] * 3, _CASES],
+        ["'macro avg'", *plain, _CASES],
+        ["'weighted avg'", *[_share(total, _CASES) for total in weighted], _CASES],
     ]
-    return counts.select(*by, F.inline(F.array(*rows)))
+    columns = "report_line, precision_value, recall_value, f1, support"
+    return counts.selectExpr(*by, f"{_as_rows(lines)} AS ({columns})")
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each distinct score, count the cases ``flagged`` at or above it and the frauds among them.
+    """For each distinct score, count the cases ``flagged`` at or above it and the frauds in them.
 
     Nothing is binned: tied scores collapse before the shuffle, and the totals run across tasks.
     """
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
-    sums = {"point_no": F.lit(1), "flagged": tp + fp + fn + tn, "flagged_frauds": tp + fn}
-    return running_totals(confusion_counts(scored, [*by, "score"]), by, -F.col("score"), sums)
+    sums = {"point_no": "1", "flagged": _CASES, "flagged_frauds": _FRAUDS}
+    return running_totals(confusion_counts(scored, [*by, "score"]), by, "-score", sums)
 
 
 def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return a point per distinct score, after a starting point of recall 0 and precision 1."""
-    point = F.struct(
-        "point_no",
-        F.col("score").alias("threshold"),
-        "flagged",
-        "flagged_frauds",
-        (F.col("flagged_frauds") / F.col("flagged")).alias("precision_value"),
-        F.try_divide("flagged_frauds", "flagged_frauds_overall").alias("recall_value"),
-    )
-    start = F.expr(
-        "struct(0L AS point_no, double(NULL) AS threshold, 0L AS flagged, 0L AS flagged_frauds, "
-        "1D AS precision_value, 0D AS recall_value)"
-    )
-    points = F.when(F.col("point_no") == 1, F.array(start, point)).otherwise(F.array(point))
-    return threshold_sweep(scored, by).select(*by, F.inline(points))
+    point = """struct(point_no, score AS threshold, flagged, flagged_frauds,
+        flagged_frauds / flagged AS precision_value,
+        try_divide(flagged_frauds, flagged_frauds_overall) AS recall_value)"""
+    start = """struct(0L AS point_no, double(NULL) AS threshold, 0L AS flagged,
+        0L AS flagged_frauds, 1D AS precision_value, 0D AS recall_value)"""
+    points = f"IF(point_no = 1, array({start}, {point}), array({point}))"
+    return threshold_sweep(scored, by).selectExpr(*by, f"inline({points})")
 
 
 def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -112,47 +81,35 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``pr_auc`` joins the points by straight lines and ``average_precision`` by steps; both are null
     without scored frauds. MLlib's ``areaUnderPR`` starts its curve elsewhere and equals neither.
     """
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
-    new_cases, new_frauds = tp + fp + fn + tn, tp + fn
-    flagged, caught = F.col("flagged"), F.col("flagged_frauds")
-    precision = caught / flagged
-    previous = F.coalesce(F.try_divide(caught - new_frauds, flagged - new_cases), F.lit(1.0))
-
-    def area(height: Column) -> Column:
-        rise = F.when(F.isnotnull("score"), new_frauds)
-        return F.try_divide(F.sum(rise * height), F.sum(rise))
-
-    return (
-        threshold_sweep(scored, by)
-        .groupBy(*by)
-        .agg(
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in OUTCOMES],
-            area((precision + previous) / 2).alias("pr_auc"),
-            area(precision).alias("average_precision"),
-        )
-        .withColumns({"cases": new_cases, "frauds": new_frauds, "f1": f1_score(tp, fp, fn)})
+    steps = threshold_sweep(scored, by).selectExpr(
+        "*",
+        f"IF(score IS NULL, NULL, {_FRAUDS}) AS rise",
+        "flagged_frauds / flagged AS height",
+        f"coalesce(try_divide(flagged_frauds - {_FRAUDS}, flagged - {_CASES}), 1D) AS previous",
+    )
+    totals = steps.groupBy(*by).agg(
+        *[F.expr(f"coalesce(sum({name}), 0L) AS {name}") for name in OUTCOMES],
+        F.expr("try_divide(sum(rise * (height + previous) / 2), sum(rise)) AS pr_auc"),
+        F.expr("try_divide(sum(rise * height), sum(rise)) AS average_precision"),
+    )
+    return totals.selectExpr(
+        "*", f"{_CASES} AS cases", f"{_FRAUDS} AS frauds", f"{_f1('tp', 'fp', 'fn')} AS f1"
     )
 
 
 def best_thresholds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Find the (highest) score threshold with the best F1, beside the F1 of the predictions."""
-    caught = F.col("flagged_frauds")
-    false_alarms, missed = F.col("flagged") - caught, F.col("flagged_frauds_overall") - caught
-    candidate = F.struct(
-        f1_score(caught, false_alarms, missed).alias("f1"),
-        F.col("score").alias("threshold"),
-        caught.alias("tp"),
-        false_alarms.alias("fp"),
-        missed.alias("fn"),
-    )
+    tp = "flagged_frauds"
+    fp, fn = f"flagged - {tp}", f"flagged_frauds_overall - {tp}"
+    candidate = f"{_f1(tp, fp, fn)} AS f1, score AS threshold, {tp} AS tp, {fp} AS fp, {fn} AS fn"
     return (
         threshold_sweep(scored, by)
         .groupBy(*by)
         .agg(
-            F.max(candidate).alias("best"),
-            f1_score(F.sum("tp"), F.sum("fp"), F.sum("fn")).alias("default_f1"),
+            F.expr(f"max(struct({candidate})) AS best"),
+            F.expr(f"{_f1('sum(tp)', 'sum(fp)', 'sum(fn)')} AS default_f1"),
         )
-        .where(F.col("best.tp") > 0)
+        .where("best.tp > 0")
         .select(*by, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1", "default_f1")
     )
 
@@ -163,9 +120,18 @@ def is_best(measure: str, within: Sequence[str]) -> Column:
     return F.coalesce(F.col(measure) >= best - _TIE, F.lit(False))
 
 
-def _class_measures(hits: Column, false_alarms: Column, misses: Column) -> list[Column]:
-    return [
-        ratio_or_zero(hits, hits + false_alarms),
-        ratio_or_zero(hits, hits + misses),
-        f1_score(hits, false_alarms, misses),
-    ]
+def _share(part: str, whole: str) -> str:
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
+
+
+def _f1(hits: str, false_alarms: str, misses: str) -> str:
+    return _share(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}")
+
+
+def _class_measures(hits: str, false_alarms: str, misses: str) -> list[str]:
+    precision, recall = (_share(hits, f"{hits} + {errors}") for errors in (false_alarms, misses))
+    return [precision, recall, _f1(hits, false_alarms, misses)]
+
+
+def _as_rows(rows: Sequence[Sequence[object]]) -> str:
+    return f"stack({len(rows)}, {', '.join(str(cell) for row in rows for cell in row)})"

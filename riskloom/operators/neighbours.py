@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom import limits
 from riskloom.functions.draws import draw_fraction
 from riskloom.operators.boxes import Boxes
-from riskloom.operators.joins import LANE, spread_over_lanes
+from riskloom.operators.joins import LANE, frequent_keys, spread_over_lanes
 from riskloom.operators.summaries import collect_summary
 from riskloom.settings import KEY, NEIGHBOURS
 from riskloom.sources.scratch import materialize
@@ -90,7 +90,7 @@ def _search(queries: DataFrame, candidates: DataFrame, count: int, reach: float)
 
     offers = candidates.selectExpr("cell AS cell", f"{KEY} AS id", "features AS point")
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = spread_over_lanes(queries, offers, ["cell"], KEY)
+    sides = spread_over_lanes(queries, offers, frequent_keys(queries, ["cell"]), KEY)
     left, right = (side.repartition(tasks, "cell", LANE).groupBy("cell", LANE) for side in sides)
     schema = f"{sides[0].schema.toDDL()}, {_ANSWER}"
     return left.cogroup(right).applyInArrow(answer, schema).drop(LANE)

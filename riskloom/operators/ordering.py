@@ -34,23 +34,21 @@ def number_rows(
     stored = materialize(
         rows.repartitionByRange(*within, *order)
         .sortWithinPartitions(*within, *order)
-        .withColumns({"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _slot")
     )
-    earlier = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_part")) - F.col("_rows")
-    shifts = (
-        stored.groupBy(*within, "_part")
-        .agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first"))
-        .select(*within, "_part", (earlier - F.col("_first") + 1).alias("_shift"))
+    parts = stored.groupBy(*within, "_part").agg(
+        F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot")
     )
-    number = (F.col("_slot") + F.col("_shift")).alias(name)
-    return stored.join(shifts, [*within, "_part"]).select(*rows.columns, number)
+    ends = _windowed_totals(parts, within, "_part", {"_last_number": "_rows"})
+    number = F.expr(f"_last_number - (_last_slot - _slot) AS {name}")
+    return stored.join(ends, [*within, "_part"]).select(*rows.columns, number)
 
 
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
-    along: Column,
-    sums: Mapping[str, Column],
+    along: str,
+    sums: Mapping[str, str],
     largest_group: int | None = None,
 ) -> DataFrame:
     """Accumulate each of ``sums`` within non-null groups, along a number that is unique in each.
@@ -68,47 +66,40 @@ def running_totals(
 
 
 def _windowed_totals(
-    rows: DataFrame, by: Sequence[str], along: Column, sums: Mapping[str, Column]
+    rows: DataFrame, by: Sequence[str], along: str, sums: Mapping[str, str]
 ) -> DataFrame:
-    ordered = Window.partitionBy(*by).orderBy(along)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overall = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.select(
-        "*",
-        *[F.sum(term).over(so_far).alias(name) for name, term in sums.items()],
-        *[F.sum(term).over(overall).alias(f"{name}_overall") for name, term in sums.items()],
-    )
-
-
-def _with_slice(rows: DataFrame, along: Column, slices: int) -> DataFrame:
+    groups = f"PARTITION BY {', '.join(by)}" if by else ""
+    from_start = f"{groups} ORDER BY {along} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ends = {"": "CURRENT ROW", "_overall": "UNBOUNDED FOLLOWING"}
+    totals = [
+        f"sum({term}) OVER ({from_start} {end}) AS {name}{suffix}"
+        for name, term in sums.items()
+        for suffix, end in ends.items()
+    ]
+    return rows.selectExpr("*", *totals)
+
+
+def _with_slice(rows: DataFrame, along: str, slices: int) -> DataFrame:
     slices = min(slices, _MAX_SLICES)
-    positioned = rows.withColumn("_position", along.cast("double"))
+    positioned = rows.selectExpr("*", f"double({along}) AS _position")
     shares = [number / slices for number in range(1, slices)]
     cuts = sorted(set(positioned.approxQuantile("_position", shares, 0.25 / slices)))
-    slicer = Bucketizer(
-        splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_slice"
-    )
-    sliced = slicer.transform(positioned)
-    return sliced.select(*rows.columns, F.col("_slice").cast("int").alias("_slice", metadata={}))
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_bin")
+    return slicer.transform(positioned).selectExpr("* EXCEPT (_position, _bin)", "int(_bin) _slice")
 
 
 def _sliced_totals(
-    rows: DataFrame, by: Sequence[str], along: Column, sums: Mapping[str, Column]
+    rows: DataFrame, by: Sequence[str], along: str, sums: Mapping[str, str]
 ) -> DataFrame:
     keys = [*by, "_slice"]
-    slices = _windowed_totals(
-        rows.groupBy(*keys).agg(*[F.sum(term).alias(f"_in_{name}") for name, term in sums.items()]),
-        by,
-        F.col("_slice"),
-        {f"_to_{name}": F.col(f"_in_{name}") for name in sums},
-    )
-    before = {name: F.col(f"_to_{name}") - F.col(f"_in_{name}") for name in sums}
+    own = rows.groupBy(*keys).agg(*[F.expr(f"sum({sums[name]}) AS _in_{name}") for name in sums])
+    slices = _windowed_totals(own, by, "_slice", {f"_to_{name}": f"_in_{name}" for name in sums})
     return (
         _windowed_totals(rows, keys, along, sums)
         .join(slices, keys)
-        .select(
+        .selectExpr(
             *rows.drop("_slice").columns,
-            *[(F.col(name) + before[name]).alias(name) for name in sums],
-            *[F.col(f"_to_{name}_overall").alias(f"{name}_overall") for name in sums],
+            *[f"{name} + _to_{name} - _in_{name} AS {name}" for name in sums],
+            *[f"_to_{name}_overall AS {name}_overall" for name in sums],
         )
     )

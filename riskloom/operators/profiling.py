@@ -27,20 +27,20 @@ def numeric_values(
 
     A column named in ``below`` keeps only the values strictly under its limit.
     """
-    numbers = rows.selectExpr(*keep, *[f"double(`{name}`) AS `{name}`" for name in columns])
-    limited = {
-        name: F.when(F.col(name) < limit, F.col(name))
-        for name, limit in (below or {}).items()
-        if name in columns
-    }
-    long = numbers.withColumns(limited).unpivot(list(keep), list(columns), "feature", "value")
-    return long.where(F.isnotnull("value") & ~F.isnan("value"))
+
+    def number(name: str) -> str:
+        within_limit = f"`{name}` < {below[name]}" if below and name in below else "true"
+        return f"IF({within_limit}, double(`{name}`), NULL) AS `{name}`"
+
+    numbers = rows.selectExpr(*keep, *map(number, columns))
+    long = numbers.unpivot(list(keep), None, "feature", "value")
+    return long.where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def text_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot columns to ``feature`` and ``feature_value`` text, leaving out nulls."""
     texts = rows.selectExpr(*keep, *[f"string(`{name}`) AS `{name}`" for name in columns])
-    long = texts.unpivot(list(keep), list(columns), "feature", "feature_value")
+    long = texts.unpivot(list(keep), None, "feature", "feature_value")
     return long.where(F.isnotnull("feature_value"))
 
 
@@ -62,12 +62,12 @@ def overview(rows: DataFrame) -> DataFrame:
 
 def missing_values(columns: DataFrame) -> DataFrame:
     """Rank the columns of an ``overview`` that have missing values, worst first."""
-    missing = F.col("row_count") - F.col("filled_count")
-    return columns.where(missing > 0).select(
+    gaps = columns.selectExpr("*", "row_count - filled_count AS missing_count")
+    return gaps.where("missing_count > 0").select(
         "column_name",
-        missing.alias("missing_count"),
-        round_half_even(missing / F.col("row_count") * 100, 2).alias("missing_percent"),
-        place(missing.desc(), "column_name").alias("place"),
+        "missing_count",
+        round_half_even("missing_count / row_count * 100", 2).alias("missing_percent"),
+        place(F.desc("missing_count"), "column_name").alias("place"),
     )
 
 
@@ -129,7 +129,7 @@ def class_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def calendar_counts(purchases: DataFrame) -> DataFrame:
     """Count the purchases of each class per hour of the day and per weekday."""
-    weekday = F.when(F.col("feature") == "day_of_week", day_name(F.col("feature_value")))
+    weekday = F.when(F.col("feature") == "day_of_week", day_name("feature_value"))
     return (
         purchases.unpivot(LABEL, ["hour_of_day", "day_of_week"], "feature", "feature_value")
         .where(F.isnotnull("feature_value"))

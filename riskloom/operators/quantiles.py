@@ -1,8 +1,6 @@
 """Exact and approximate quantiles of long ``value`` tables, without sorting a group in one task."""
 
-import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +30,9 @@ def exact_quantiles(
     only counts the others, so under one percent of the data is shuffled. ``values`` is read twice
     and has no null, in ``value`` or in the groups.
     """
-    shares = [share + side for share in quantiles.values() for side in (-_REACH, _REACH)]
-    edges = F.percentile_approx("value", [min(max(s, 0.0), 1.0) for s in shares], _SKETCH_ACCURACY)
-    sketch = values.groupBy(*by).agg(F.count("*").alias("value_count"), *also, edges.alias("_edges"))
+    shares = [min(max(p + side, 0), 1) for p in quantiles.values() for side in (-_REACH, _REACH)]
+    edges = F.expr(f"{_sketch(shares)} AS _edges")
+    sketch = values.groupBy(*by).agg(F.expr("count(*) AS value_count"), *also, edges)
     sketched = collect_summary(sketch, "groups to take quantiles of")
     groups = F.broadcast(values.sparkSession.createDataFrame(sketched, sketch.schema))
 
@@ -42,8 +40,8 @@ def exact_quantiles(
     ranked = running_totals(
         _condense(values.join(groups, list(by)), by, len(quantiles)),
         by,
-        F.col("value"),
-        {"_rank": F.col("_rows")},
+        "value",
+        {"_rank": "_rows"},
         largest_group=_SMALL_GROUP + int(3 * _REACH * len(quantiles) * most_values),
     )
     found = ranked.groupBy(*by).agg(*[_interpolate(p).alias(name) for name, p in quantiles.items()])
@@ -51,31 +49,34 @@ def exact_quantiles(
 
 
 def approximate_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Return exact extremes and, in the same pass, values within 0.05 % in rank of the quartiles."""
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), _SKETCH_ACCURACY)
+    """Return exact extremes and, in that pass, values within 0.05 % in rank of the quartiles."""
+    sketch = _sketch(QUARTILES.values())
     return values.groupBy(*by).agg(
         F.count("*").alias("value_count"),
         F.min("value").alias("minimum"),
-        *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
+        *[F.expr(f"{sketch}[{index}] AS {name}") for index, name in enumerate(QUARTILES)],
         F.max("value").alias("maximum"),
     )
 
 
+def _sketch(shares: Iterable[float]) -> str:
+    listed = ", ".join(f"{share!r}D" for share in shares)
+    return f"percentile_approx(value, array({listed}), {_SKETCH_ACCURACY})"
+
+
 def _condense(values: DataFrame, by: Sequence[str], brackets: int) -> DataFrame:
     """Count each distinct value inside a bracket, and each stretch between brackets as a whole."""
-    value, edges = F.col("value"), F.col("_edges")
-    inside = [value.between(edges[2 * n], edges[2 * n + 1]) for n in range(brackets)]
-    kept = reduce(operator.or_, inside, F.col("value_count") <= _SMALL_GROUP)
-    brackets_passed = sum((value > edges[2 * n + 1]).cast("int") for n in range(brackets))
+    ends = [(f"_edges[{2 * n}]", f"_edges[{2 * n + 1}]") for n in range(brackets)]
+    inside = " OR ".join(f"value BETWEEN {low} AND {high}" for low, high in ends)
+    passed = " + ".join(f"int(value > {high})" for _, high in ends)
     return values.groupBy(
-        *by, brackets_passed.alias("_stretch"), F.when(kept, value).alias("_kept")
-    ).agg(F.count("*").alias("_rows"), F.min("value").alias("value"))
+        *by,
+        F.expr(f"{passed} AS _stretch"),
+        F.expr(f"IF(value_count <= {_SMALL_GROUP} OR {inside}, value, NULL) AS _kept"),
+    ).agg(F.expr("count(*) AS _rows"), F.expr("min(value) AS value"))
 
 
 def _interpolate(share: float) -> Column:
-    position = (F.col("_rank_overall") - 1) * share
-    below, above = (
-        F.min(F.when(F.col("_rank") > index, F.col("value")))
-        for index in (F.floor(position), F.ceil(position))
-    )
-    return below + (above - below) * F.first(position - F.floor(position))
+    position = f"(_rank_overall - 1) * {share!r}D"
+    below, above = (f"min(IF(_rank > {end}({position}), value, NULL))" for end in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * first({position} - floor({position}))")

@@ -26,7 +26,7 @@ def riskiest_countries(
     """Rank countries with enough purchases by fraud rate, which is rounded only afterwards."""
     rates = fraud_rates(purchases, ["country"], min_rows)
     ranked = top(rates, count, F.desc("fraud_rate"), "country")
-    return ranked.withColumn("fraud_rate", round_half_even(F.col("fraud_rate"), 4))
+    return ranked.withColumn("fraud_rate", round_half_even("fraud_rate", 4))
 
 
 def busiest_countries(purchases: DataFrame, count: int = 10) -> DataFrame:

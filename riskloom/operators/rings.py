@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.components import connected_components
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.rates import fraud_rates
+from riskloom.settings import FRAUD, KEY, LABEL
 from riskloom.sources.scratch import materialize
 
 
@@ -14,37 +14,39 @@ def device_rings(purchases: DataFrame) -> DataFrame:
 
     Users of a device are never paired with each other. Each is tied to the device's ``anchor``, its
     least user, and belongs with the least of their anchors, their ``home``. Only users with several
-    anchors add edges, so the graph to be solved is far smaller than the purchases.
+    anchors add edges, so the graph to be solved is far smaller than the purchases, of which
+    repeated ones count once.
     """
-    known = purchases.dropna(subset=["user_id", "device_id"])
-    usage = materialize(fraud_rates(known, ["user_id", "device_id"]).drop("fraud_rate"))
-    anchors = usage.groupBy("device_id").agg(F.min("user_id").alias("anchor"))
-    ties = materialize(lookup_join(usage, anchors, ["device_id"], spread_by="user_id"))
-    users = ties.groupBy("user_id").agg(
-        F.min("anchor").alias("home"),
-        F.count_if(F.col("anchor") == F.col("user_id")).alias("anchored_devices"),
-        F.sum("transactions").alias("transactions"),
-        F.sum("frauds").alias("frauds"),
+    known = purchases.select(KEY, "user_id", "device_id", LABEL).dropna()
+    anchors = known.groupBy("device_id").agg(F.min("user_id").alias("anchor"))
+    ties = materialize(lookup_join(known.distinct(), anchors, ["device_id"], like=known))
+    homes = (
+        ties.groupBy("user_id")
+        .agg(F.min("anchor").alias("home"), F.max("anchor").alias("last_anchor"))
+        .where("home < last_anchor")
     )
-    bridges = lookup_join(ties, users.select("user_id", "home"), ["user_id"], spread_by="device_id")
-    return _with_ring_totals(users, connected_components(bridges.selectExpr("home a", "anchor b")))
+    bridges = lookup_join(ties, homes, ["user_id"]).selectExpr("home AS a", "anchor AS b")
+    of_anchor = connected_components(bridges.dropna()).withColumnRenamed("node", "anchor")
+    placed = lookup_join(ties, of_anchor, ["anchor"])
+    return _ring_members(placed.withColumn("component", F.coalesce("component", "anchor")))
 
 
-def _with_ring_totals(users: DataFrame, components: DataFrame) -> DataFrame:
-    of_home = components.withColumnRenamed("node", "home")
+def _ring_members(purchases: DataFrame) -> DataFrame:
+    """A ring's devices are counted at their anchors, so that each counts once."""
     members = materialize(
-        lookup_join(users, of_home, ["home"], spread_by="user_id")
-        .withColumn("component", F.coalesce("component", "home"))
-        .drop("home")
+        purchases.groupBy("component", "user_id").agg(
+            F.expr("count(DISTINCT IF(anchor = user_id, device_id, NULL)) AS devices"),
+            F.expr("count(*) AS transactions"),
+            F.expr(f"count_if({LABEL} = {FRAUD}) AS frauds"),
+        )
     )
     rings = members.groupBy("component").agg(
-        F.min("user_id").alias("ring_id"),
-        F.count("*").alias("ring_users"),
-        F.sum("anchored_devices").alias("ring_devices"),
-        F.sum("transactions").alias("ring_transactions"),
-        F.sum("frauds").alias("ring_frauds"),
+        F.expr("min(user_id) AS ring_id"),
+        F.expr("count(*) AS ring_users"),
+        F.expr("sum(devices) AS ring_devices"),
+        F.expr("sum(transactions) AS ring_transactions"),
+        F.expr("sum(frauds) AS ring_frauds"),
     )
-    listed = lookup_join(
-        members.select("user_id", "component"), rings, ["component"], spread_by="user_id"
-    )
-    return listed.where(F.col("ring_users") > 1).drop("component")
+    users = members.select("user_id", "component")
+    listed = lookup_join(users, rings, ["component"], spread_by="user_id")
+    return listed.where("ring_users > 1").drop("component")

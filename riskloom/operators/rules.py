@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero
-from riskloom.operators.joins import lookup_join, with_group_counts
+from riskloom.operators.joins import distinct_with_counts, lookup_join
 from riskloom.operators.rates import country_risk
 from riskloom.operators.summaries import pin_summary
 from riskloom.settings import DEVICE_DAILY_PURCHASES, DEVICE_USERS, FAST_SIGNUP_HOURS, FRAUD, LABEL
@@ -24,14 +24,15 @@ def is_busy_device(daily_purchases: Column, users: Column) -> Column:
 
 
 def with_device_velocity(purchases: DataFrame) -> DataFrame:
-    """Add the device's purchases that day, its users at any time, and whether it is ``flagged``."""
-    users = purchases.groupBy("device_id").agg(
-        F.count_distinct("user_id").alias("device_user_count")
-    )
+    """Add the device's purchases that day, its users at any time, and whether it is ``flagged``.
+
+    ``purchases`` are typed and may repeat; each is counted and returned once.
+    """
+    users = purchases.groupBy("device_id").agg(F.expr("count(DISTINCT user_id) device_user_count"))
     dated = purchases.withColumn("_day", F.to_date("purchase_time"))
-    counted = with_group_counts(dated, {"device_day_count": ["device_id", "_day"]}).drop("_day")
+    counted = distinct_with_counts(dated, {"device_day_count": ["device_id", "_day"]}).drop("_day")
     flagged = is_busy_device(F.col("device_day_count"), F.col("device_user_count"))
-    return lookup_join(counted, users, ["device_id"]).withColumn("flagged", flagged)
+    return lookup_join(counted, users, ["device_id"], like=purchases).withColumn("flagged", flagged)
 
 
 def with_country_risk(purchases: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -48,20 +49,21 @@ def with_country_risk(purchases: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def backtest(purchases: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Measure in one pass the fraud that each rule catches and the honest purchases it disturbs."""
-    fraud = F.col(LABEL) == FRAUD
+    fraud = f"{LABEL} = {FRAUD}"
 
-    def measures(name: str, flag: Column) -> Column:
-        flagged, caught = F.count_if(flag), F.count_if(flag & fraud)
-        value = F.sum(F.when(flag & fraud, F.col("purchase_value")))
+    def measures(rule: str) -> Column:
+        flagged, caught = f"count_if({rule})", f"count_if({rule} AND {fraud})"
+        disturbed = ratio_or_zero(f"{flagged} - {caught}", f"count_if(NOT {fraud})")
         return F.struct(
-            F.lit(name).alias("rule_name"),
-            flagged.alias("flagged"),
-            caught.alias("flagged_frauds"),
+            F.expr(f"'{rule}' AS rule_name"),
+            F.expr(f"{flagged} AS flagged"),
+            F.expr(f"{caught} AS flagged_frauds"),
             ratio_or_zero(caught, flagged).alias("precision_value"),
-            ratio_or_zero(caught, F.count_if(fraud)).alias("recall_value"),
-            ratio_or_zero(flagged - caught, F.count_if(~fraud)).alias("legit_flagged_share"),
-            F.coalesce(value, F.lit(0.0)).alias("fraud_value_caught"),
+            ratio_or_zero(caught, f"count_if({fraud})").alias("recall_value"),
+            disturbed.alias("legit_flagged_share"),
+            F.expr(f"coalesce(sum(IF({rule}, fraud_value, NULL)), 0D) AS fraud_value_caught"),
         )
 
-    results = F.array(*[measures(name, flag) for name, flag in rules.items()])
-    return purchases.agg(results.alias("results")).select(F.inline("results"))
+    fraud_value = F.expr(f"IF({fraud}, purchase_value, NULL)")
+    verdicts = purchases.withColumns({**rules, "fraud_value": fraud_value})
+    return verdicts.agg(F.array(*map(measures, rules)).alias("results")).select(F.inline("results"))

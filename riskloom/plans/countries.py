@@ -17,8 +17,8 @@ def ipv4_to_long(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return datasets.purchases(spark, inputs).select(
         KEY,
         "ip_address",
-        address_number(F.col("ip_address")).alias("checked_number"),
-        unchecked_address_number(F.col("ip_address")).alias("unchecked_number"),
+        address_number("ip_address").alias("checked_number"),
+        unchecked_address_number("ip_address").alias("unchecked_number"),
     )
 
 
@@ -59,5 +59,5 @@ def fraud_rate_by_group(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def _locate_by_older_rule(purchases: DataFrame, inputs: Inputs) -> DataFrame:
-    numbered = purchases.withColumn("ip_address_int", unchecked_address_number(F.col("ip_address")))
+    numbered = purchases.withColumn("ip_address_int", unchecked_address_number("ip_address"))
     return locate_by_lower_bound(numbered, read_input(purchases.sparkSession, inputs, "ip_ranges"))

@@ -38,7 +38,12 @@ def located_purchases(spark: SparkSession, inputs: Inputs, name: str = "purchase
 
 def purchase_features(spark: SparkSession, inputs: Inputs, name: str = "purchases") -> DataFrame:
     """The unscaled model features of each purchase."""
-    return derive_features(located_purchases(spark, inputs, name))
+    return derive_features(read_input(spark, inputs, name), country_lookup(spark, inputs))
+
+
+def unlocated_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The same without the country, for jobs that need no address ranges."""
+    return derive_features(read_input(spark, inputs, "purchases"))
 
 
 def card_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -5,7 +5,6 @@ a score are left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import metrics
 from riskloom.sources.inputs import Inputs, read_input
@@ -54,4 +53,4 @@ def best_f1_threshold(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def _logged_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     entries = read_input(spark, inputs, "score_log").dropna(subset=["score"]).distinct()
-    return entries.withColumn("prediction", metrics.predicted_class(F.col("score")))
+    return entries.withColumn("prediction", metrics.predicted_class("score"))

@@ -50,7 +50,7 @@ def handle_missing(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fill gaps in the features with the median or the commonest value; mark rows that had none."""
     categories = ["source", "browser", "sex"]
     numbers = [F.col(name).cast("double") for name in PURCHASE_NUMBERS]
-    features = derive_features(datasets.purchases(spark, inputs))
+    features = datasets.unlocated_features(spark, inputs)
     rows = materialize(features.select(KEY, *numbers, *categories))
     fills = imputation.typical_values(rows, PURCHASE_NUMBERS, categories)
     return imputation.fill_missing(rows, fills)
@@ -91,8 +91,7 @@ def prepare_all_datasets(
     output = OutputFolder(spark, output_dir)
 
     def ecommerce() -> DataFrame:
-        located = lookup.locate(cleaning.clean_purchases(raw_purchases))
-        features = materialize(derive_features(located).drop("user_id", "device_id"))
+        features = materialize(derive_features(raw_purchases, lookup).drop("user_id", "device_id"))
         table, width = store_ecommerce_table(features, output)
         reports = output.report(
             "ecommerce_preparation",
@@ -141,7 +140,7 @@ def refresh_feature_table(
     try:
         stored = output.read(FEATURE_TABLE).drop("change_kind")
     except FileNotFoundError:
-        features = derive_features(lookup.locate(datasets.purchases(spark, inputs)))
+        features = derive_features(read_input(spark, inputs, "purchases"), lookup)
         stored = output.write(FEATURE_TABLE, features)
     return output.write(FEATURE_TABLE, merge_features(stored, batch))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import hour_cycle
 from riskloom.operators import cleaning, correlation, distributions, profiling
-from riskloom.operators.features import derive_features
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.profiling import numeric_values
 from riskloom.operators.quantiles import approximate_quartiles
@@ -132,7 +131,7 @@ def signup_density_by_class(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def ecommerce_box_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give box statistics by class of five features of the distinct purchases."""
     columns = ["purchase_value", "age", *BOX_CHART_LIMITS]
-    features = derive_features(datasets.purchases(spark, inputs)).select(*columns, LABEL)
+    features = datasets.unlocated_features(spark, inputs).select(*columns, LABEL)
     return boxes_by_class(materialize(features), columns)
 
 
@@ -181,7 +180,7 @@ def boxes_by_class(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def charted_card_values(payments: DataFrame) -> DataFrame:
     """Return the time, hour of day and amount of card payments as a long table."""
-    on_the_dial = payments.withColumn("hour_cycle", hour_cycle(F.col("time")))
+    on_the_dial = payments.withColumn("hour_cycle", hour_cycle("time"))
     return numeric_values(on_the_dial, [*CARD_BINS])
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from riskloom.models.preparation import PURCHASE_INPUTS, scaled_points
 from riskloom.operators import sampling
 from riskloom.operators.cleaning import drop_repeats
-from riskloom.operators.features import derive_features
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.oversampling import add_synthetic, oversample, synthetic_rows
@@ -84,7 +83,7 @@ def minority_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def approx_minority_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find five near other frauds for each fraudulent purchase, by its seven numeric features."""
-    features = derive_features(datasets.purchases(spark, inputs))
+    features = datasets.unlocated_features(spark, inputs)
     numbers = materialize(features.select(KEY, LABEL, *PURCHASE_NUMBERS))
     frauds = _frauds(scaled_points(numbers, PURCHASE_NUMBERS))
     return nearest_neighbours(frauds, reach=APPROXIMATE_REACH)

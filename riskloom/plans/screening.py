@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import rules
+from riskloom.operators.cleaning import drop_repeats
 from riskloom.operators.rings import device_rings
 from riskloom.plans import datasets
 from riskloom.settings import KEY
-from riskloom.sources.inputs import Inputs
+from riskloom.sources.inputs import Inputs, read_input
 
 
 def rule_fast_signup(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -22,7 +23,7 @@ def rule_fast_signup(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def rule_device_velocity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Flag purchases on devices with more than five purchases that day or more than one user."""
-    flagged = rules.with_device_velocity(datasets.purchases(spark, inputs))
+    flagged = rules.with_device_velocity(datasets.delivered_purchases(spark, inputs))
     return flagged.select(KEY, "device_id", "device_day_count", "device_user_count", "flagged")
 
 
@@ -36,9 +37,10 @@ def rule_geo_risk(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure on labelled purchases what each of the three rules catches, alone and together."""
-    purchases, lookup = datasets.purchases(spark, inputs), datasets.country_lookup(spark, inputs)
+    delivered = datasets.delivered_purchases(spark, inputs)
+    lookup = datasets.country_lookup(spark, inputs)
     screened = rules.with_country_risk(
-        lookup.locate(rules.with_device_velocity(purchases)), lookup.locate(purchases)
+        lookup.locate(rules.with_device_velocity(delivered)), lookup.locate(drop_repeats(delivered))
     )
     fast, busy, risky = rules.is_fast_signup(), F.col("flagged"), F.col("escalate")
     flags = {"fast_signup": fast, "device_velocity": busy, "geo_risk": risky}
@@ -47,4 +49,4 @@ def rule_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def shared_device_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group the accounts that are linked through shared devices, however long the chain."""
-    return device_rings(datasets.purchases(spark, inputs))
+    return device_rings(read_input(spark, inputs, "purchases"))

@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT 'purchases' AS table_name, unnest(['purchase_value', 'age', 'class']) AS column_name,
-        unnest([nullif(purchase_value, 'NaN'::DOUBLE), age, class]) AS number
+        unnest([if(isnan(purchase_value), NULL, purchase_value), age, class]) AS number
     FROM purchases
     UNION ALL SELECT 'card_payments', feature, number FROM card_values
     UNION ALL SELECT 'card_payments', 'class', class FROM card_payments

@@ -1,6 +1,5 @@
 WITH payments AS (
-    SELECT DISTINCT txn_id, nullif(COLUMNS('time|v\d+|amount'), 'NaN'::DOUBLE), class
-    FROM card_payments
+    SELECT DISTINCT CASE WHEN NOT isnan(COLUMNS(*)) THEN COLUMNS(*) END FROM card_payments
 )
 SELECT txn_id,
     (COLUMNS('time|v\d+|amount') - avg(COLUMNS('time|v\d+|amount')) OVER ())

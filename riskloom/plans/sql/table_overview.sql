@@ -12,12 +12,12 @@ WITH layout AS (
     FROM (DESCRIBE card_payments)
 ), counts AS (
     SELECT 'purchases' AS table_name, count(COLUMNS(* EXCLUDE (purchase_value))),
-        count(nullif(purchase_value, 'NaN'::DOUBLE)) AS purchase_value
+        count(*) FILTER (NOT isnan(purchase_value)) AS purchase_value
     FROM purchases
     UNION ALL BY NAME
     SELECT 'ip_ranges' AS table_name, count(COLUMNS(*)) FROM ip_ranges
     UNION ALL BY NAME
-    SELECT 'card_payments' AS table_name, count(nullif(COLUMNS(*)::DOUBLE, 'NaN'::DOUBLE))
+    SELECT 'card_payments' AS table_name, count(CASE WHEN NOT isnan(COLUMNS(*)) THEN 1 END)
     FROM card_payments
 ), filled AS (
     UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE filled_count

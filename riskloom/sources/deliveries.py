@@ -29,10 +29,10 @@ def load_delivery(lines: DataFrame, schema: StructType) -> Delivery:
 
     Unknown columns are ignored; absent columns and unreadable values are null.
     """
-    names = F.transform("names", lambda name: F.lower(name))
-    positions = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name) - 1)
-    layouts = _headers(lines).select(
-        "file_name", "width", positions.cast("array<int>").alias("positions")
+    wanted = ", ".join(f"'{name.lower()}'" for name in schema.names)
+    position = "int(array_position(transform(names, found -> lower(found)), name)) - 1"
+    layouts = _headers(lines).selectExpr(
+        "file_name", "width", f"transform(array({wanted}), name -> {position}) AS positions"
     )
     fields = _records(lines, layouts).selectExpr(
         "file_name",
@@ -41,7 +41,7 @@ def load_delivery(lines: DataFrame, schema: StructType) -> Delivery:
         "IF(problem IS NULL, NULL, line_text) AS line_text",
         *[f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(schema.names)],
     )
-    values = {f.name: csv_text.typed_value(F.col(f.name), f.dataType) for f in schema}
+    values = {f.name: csv_text.typed_value(f.name, f.dataType) for f in schema}
     parsed = materialize(fields.withColumns(values))
 
     sound = F.col("problem").isNull()
@@ -57,23 +57,15 @@ def load_delivery(lines: DataFrame, schema: StructType) -> Delivery:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Give each column of each file the narrowest type that holds every one of its values."""
     headers = _headers(lines)
-    field = F.col("field")
-    types = F.lit(["empty", "integer", "double", "string"])
-    type_no = (
-        F.when(csv_text.is_missing(field), 0)
-        .when(csv_text.is_integer(field), 1)
-        .when(csv_text.is_decimal(field), 2)
-        .otherwise(3)
-    )
-    sound_fields = F.when(F.isnull("problem"), F.col("fields"))
     evidence = (
         _records(lines, headers.select("file_name", "width"))
-        .select("file_name", F.posexplode(sound_fields).alias("position", "field"))
+        .selectExpr("file_name", "posexplode(IF(problem IS NULL, fields, NULL)) (position, field)")
+        .withColumn("type_no", csv_text.field_type("field"))
         .groupBy("file_name", "position")
         .agg(
-            F.max(type_no).alias("type_no"),
-            F.count_if(~csv_text.is_missing(field)).alias("filled_count"),
-            F.count_if(csv_text.is_missing(field)).alias("missing_count"),
+            F.expr("max(type_no) AS widest"),
+            F.expr("count_if(type_no > 0) AS filled_count"),
+            F.expr("count_if(type_no = 0) AS missing_count"),
         )
     )
     return (
@@ -84,7 +76,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("position") + 1).alias("column_no"),
             "column_name",
-            F.get(types, "type_no").alias("inferred_type"),
+            F.get(F.lit(list(csv_text.FIELD_TYPES)), "widest").alias("inferred_type"),
             "filled_count",
             "missing_count",
         )
@@ -94,7 +86,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def _headers(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_name", csv_text.split_fields(F.col("line_text")).alias("names"))
+        .select("file_name", csv_text.split_fields("line_text").alias("names"))
         .withColumn("width", F.array_size("names"))
     )
 
@@ -109,6 +101,6 @@ def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(body, layouts, ["file_name"], estimated_bytes(layouts), spread_by="line_no")
-        .withColumn("fields", csv_text.split_fields(F.col("line_text")))
+        .withColumn("fields", csv_text.split_fields("line_text"))
         .withColumn("problem", problem)
     )

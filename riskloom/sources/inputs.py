@@ -47,7 +47,7 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     needed = schemas.without(schema, KEY) if keyless else schema
     _require_columns(stored, needed, path)
     if as_csv:
-        rows = stored.select([typed_value(F.col(f.name), f.dataType).alias(f.name) for f in needed])
+        rows = stored.select([typed_value(f.name, f.dataType).alias(f.name) for f in needed])
     else:
         rows = stored.to(needed)
     return with_row_key(rows, _file_order()) if keyless else rows

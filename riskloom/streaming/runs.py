@@ -1,5 +1,6 @@
 """Reading an input as a stream and keeping a stored table in step with it across restarts."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ class StreamRun:
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        with _STARTING, _session_defaults(self.spark, _STATE_DEFAULTS):
             query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
         try:
             query.awaitTermination()

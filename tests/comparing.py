@@ -6,14 +6,22 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from riskloom import limits
 from riskloom.plans.definitions import sql_definitions
 from riskloom.sources.schemas import INPUTS
 
 DEFINITIONS = sql_definitions()
 
 
+def cramp(patch: pytest.MonkeyPatch) -> None:
+    """Make a few hundred rows take the paths that are meant for billions."""
+    patch.setattr(limits, "TASK_ROWS", 25)
+    patch.setattr(limits, "BROADCAST_BYTES", 0)
+
+
 @cache
 def defined(folder: str, name: str) -> pa.Table:
     """Evaluate an SQL definition, or read an input table, with DuckDB."""
@@ -33,6 +41,12 @@ def fetch(rows: DataFrame, index: str | list[str] | None = None) -> pd.DataFrame
     return frame.set_index(index, verify_integrity=True).sort_index() if index else frame
 
 
+def vectors(rows: DataFrame, key: str = "txn_id") -> pd.DataFrame:
+    """Expand the ``features`` vectors into a matrix, indexed and ordered by key."""
+    found = {row[key]: row.features.toArray() for row in rows.collect()}
+    return pd.DataFrame(list(found.values()), list(found)).sort_index()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows

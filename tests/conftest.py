@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from riskloom import limits
 from riskloom.session import build_session
 from tests import tables
+from tests.comparing import cramp
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,4 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def cramped(monkeypatch):
-    """Make a few hundred rows take the paths that are meant for billions."""
-    monkeypatch.setattr(limits, "TASK_ROWS", 25)
-    monkeypatch.setattr(limits, "BROADCAST_BYTES", 0)
+    cramp(monkeypatch)
