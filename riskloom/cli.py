@@ -10,6 +10,7 @@ from riskloom.catalogue import all_jobs
 from riskloom.session import build_session
 from riskloom.sources.inputs import InputError
 from riskloom.sources.outputs import OutputFolder
+from riskloom.sources.scratch import discarding_scratch
 
 _COMMON_PARAMETERS = ("spark", "inputs", "output_dir")
 
@@ -23,13 +24,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(options.master, dict(options.conf))
     job = jobs[options.job]
-    try:
-        result = job(spark, options.data or dict(options.input), **_job_arguments(job, options))
-    except InputError as error:
-        raise SystemExit(f"riskloom: {error}") from error
-    if options.output:
-        result = OutputFolder(spark, options.output).write(f"results/{options.job}", result)
-    result.show(truncate=40)
+    with discarding_scratch(spark):
+        try:
+            result = job(spark, options.data or dict(options.input), **_job_arguments(job, options))
+        except InputError as error:
+            raise SystemExit(f"riskloom: {error}") from error
+        if options.output:
+            result = OutputFolder(spark, options.output).write(f"results/{options.job}", result)
+        result.show(truncate=40)
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:

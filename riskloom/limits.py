@@ -11,6 +11,12 @@ TASK_ROWS = 100_000
 # 1 / HOT_KEYS of the table, whichever is more.
 HOT_KEYS = 10_000
 
+# Tasks over which one key, one sort order or one neighbour search is spread at most.
+MOST_TASKS = 10_000
+
+# Rows that may be picked by having every task hand in that many; more are found by counting.
+TOP_ROWS = 5_000
+
 # Size up to which a lookup table is sent to every executor instead of being shuffled.
 BROADCAST_BYTES = 128 * 2**20
 

@@ -21,7 +21,7 @@ from riskloom.settings import FOLDS, KEY, LABEL, SEED
 from riskloom.sources.scratch import checkpoint
 
 # Training runs hundreds of passes, so a task should have enough rows to be worth scheduling.
-_FEWEST_TASK_ROWS = 5_000
+_FEWEST_TASK_ROWS = 20_000
 _MOST_TASK_ROWS = 1_000_000
 
 
@@ -43,7 +43,8 @@ class TrainingSet:
             min(cores, counts.total() // _FEWEST_TASK_ROWS),
             math.ceil(counts.total() / _MOST_TASK_ROWS),
         )
-        vectors = prepared.select(KEY, LABEL, "features")
+        # Feature names are dropped because they would travel with every task of every pass.
+        vectors = prepared.select(KEY, LABEL, "features").withMetadata("features", {})
         return cls(checkpoint(vectors.repartition(tasks, KEY).sortWithinPartitions(KEY)), counts)
 
 

@@ -10,6 +10,7 @@ from riskloom.models.shapley import with_contributions
 from riskloom.models.trees import TreeModel
 from riskloom.operators.ordering import place, top
 from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.values import NumericValues
 from riskloom.settings import FRAUD, KEY, LABEL
 
 MARGIN_DECIMALS = 9
@@ -43,46 +44,33 @@ def split_gains(nodes: DataFrame) -> DataFrame:
 
 def per_feature(explained: DataFrame, model: TreeModel, keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``contributions`` to rows of ``feature``, ``feature_value`` and ``contribution``."""
-    names = F.lit([feature.name for feature in model.features]).cast("array<string>")
-    values = F.array(*model.arguments()).alias("values")
-    return (
-        explained.select(*keep, values, "contributions")
-        .select(*keep, "values", F.posexplode("contributions").alias("index", "contribution"))
-        .select(
-            *keep,
-            F.get(names, "index").alias("feature"),
-            F.get("values", "index").alias("feature_value"),
-            "contribution",
-        )
-    )
+    values = _contributions(explained, model, keep)
+    return values.named(values.rows).withColumnRenamed("value", "contribution")
 
 
 def mean_contributions(explained: DataFrame, model: TreeModel) -> DataFrame:
     """Rank features by their mean absolute contribution over ``row_count`` explained rows."""
-    return (
-        per_feature(explained, model)
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
-        )
-        .withColumn("place", place(F.desc("mean_abs_contribution"), "feature"))
+    values = _contributions(explained, model)
+    means = values.rows.groupBy("feature").agg(
+        F.count("*").alias("row_count"), F.avg(F.abs("value")).alias("mean_abs_contribution")
     )
+    return values.named(means).withColumn("place", _place_by_contribution())
 
 
 def contribution_spread(explained: DataFrame, model: TreeModel) -> DataFrame:
     """Rank features as ``mean_contributions`` does, with percentiles and the link to their values.
 
     A positive ``value_correlation`` means that high values push towards fraud. ``explained`` is
-    read twice.
+    read three times.
     """
-    contributions = per_feature(explained, model).withColumnRenamed("contribution", "value")
-    measures = [
+    values = _contributions(explained, model)
+    measures = values.rows.groupBy("feature").agg(
         F.avg(F.abs("value")).alias("mean_abs_contribution"),
         pearson("feature_value", "value", _NOISE).alias("value_correlation"),
-    ]
-    return exact_quantiles(contributions, ["feature"], _SPREAD, measures).select(
-        place(F.desc("mean_abs_contribution"), "feature").alias("place"),
+    )
+    percentiles = exact_quantiles(values.rows, ["feature"], _SPREAD)
+    return values.named(measures.join(percentiles, "feature")).select(
+        _place_by_contribution().alias("place"),
         "feature",
         "mean_abs_contribution",
         *_SPREAD,
@@ -90,16 +78,24 @@ def contribution_spread(explained: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
-def leading_drivers(
-    explained: DataFrame, model: TreeModel, columns: Sequence[str], count: int = 5
+def per_input(
+    explained: DataFrame, model: TreeModel, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank input columns by mean absolute contribution; a category's indicators count as one."""
+    """Give each input column its contribution; that of a category is the sum of its indicators'."""
 
-    def mean_effect(column: str) -> str:
+    def effect(column: str) -> str:
         own = [f"contributions[{n}]" for n, f in enumerate(model.features) if f.column == column]
-        return f"avg(abs({' + '.join(own) or '0D'})) AS `{column}`"
+        return f"{' + '.join(own) or '0D'} AS `{column}`"
 
-    means = explained.selectExpr(*map(mean_effect, columns))
+    return explained.selectExpr(*keep, *map(effect, columns))
+
+
+def leading_drivers(
+    explained: DataFrame, model: TreeModel, columns: Sequence[str], count: int = 5
+) -> DataFrame:
+    """Rank input columns by mean absolute contribution; a category's indicators count as one."""
+    effects = per_input(explained, model, columns)
+    means = effects.selectExpr(*[f"avg(abs(`{name}`)) AS `{name}`" for name in columns])
     drivers = means.unpivot([], list(columns), "driver", "mean_abs_contribution")
     total = F.sum("mean_abs_contribution").over(Window.partitionBy())
     shares = drivers.withColumn("driver_share", F.try_divide("mean_abs_contribution", total))
@@ -150,3 +146,18 @@ def clearest_cases(rows: DataFrame, model: TreeModel, count: int = 5) -> DataFra
         .select("outcome", rank, KEY, "margin", "feature", "feature_value", "contribution")
         .where(F.col("place") <= count)
     )
+
+
+def _contributions(
+    explained: DataFrame, model: TreeModel, keep: Sequence[str] = ()
+) -> NumericValues:
+    """List each contribution as a ``value``, beside the ``feature_value`` that it is owed to."""
+    pairs = F.arrays_zip(F.array(*model.arguments()).alias("features"), "contributions")
+    long = explained.select(*keep, F.posexplode(pairs).alias("feature", "pair")).selectExpr(
+        *keep, "feature", "pair.features AS feature_value", "pair.contributions AS value"
+    )
+    return NumericValues(long.where("value IS NOT NULL"), tuple(f.name for f in model.features))
+
+
+def _place_by_contribution() -> Column:
+    return place(F.desc("mean_abs_contribution"), "feature")

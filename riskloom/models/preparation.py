@@ -11,14 +11,18 @@ from pyspark.ml import Model
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.profiling import numeric_values
 from riskloom.operators.summaries import collect_summary, small_table
+from riskloom.operators.values import NumericValues
 from riskloom.session import side_by_side
 from riskloom.settings import CARD_FEATURES, PURCHASE_CATEGORIES, PURCHASE_NUMBERS
 
+_LAYOUT = (
+    "position int, feature string, column_name string, category string, mean double, divisor double"
+)
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -65,24 +69,30 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
     def inputs(self) -> FeatureSet:
         """Return the columns that this was fitted on."""
         return FeatureSet(
-            tuple(name for name, *_ in self.getOrDefault(self.scaling)),
-            tuple(name for name, _ in self.getOrDefault(self.vocabularies)),
+            tuple(self.scales()), tuple(name for name, _ in self.getOrDefault(self.vocabularies))
         )
 
+    def scales(self) -> dict[str, tuple[float, float]]:
+        """Return the mean and the divisor of each number."""
+        return {name: (mean, divisor) for name, mean, divisor in self.getOrDefault(self.scaling)}
+
     def feature_names(self) -> list[str]:
         """Name the positions of the vector; an indicator is ``<column>_<value>``."""
-        return list(self.inputs().numbers) + [
-            f"{name} missing" if value is None else f"{name}_{value}"
-            for name, values in self.getOrDefault(self.vocabularies)
-            for value in values[1:]
-        ]
+        return [*self.scales(), *(feature for feature, _, _ in self._indicators())]
+
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """Describe each position of the vector: its column, and its scaling or its category."""
+        numbers = [(name, name, None, *scale) for name, scale in self.scales().items()]
+        indicators = [(*indicator, None, None) for indicator in self._indicators()]
+        rows = [(position, *row) for position, row in enumerate(numbers + indicators)]
+        return small_table(spark, rows, _LAYOUT)
 
     def scale(self, rows: DataFrame) -> DataFrame:
         """Standardise the numbers in place; missing values stay null."""
         return rows.withColumns(
             {
                 name: F.expr(f"(nanvl(double(`{name}`), NULL) - ({mean!r}D)) / {divisor!r}D")
-                for name, mean, divisor in self.getOrDefault(self.scaling)
+                for name, (mean, divisor) in self.scales().items()
             }
         )
 
@@ -126,6 +136,14 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
         names = {"ml_attr": {"attrs": {"numeric": named}, "num_attrs": len(named)}}
         return rows.select(*prepared.columns, F.col("features").alias("features", metadata=names))
 
+    def _indicators(self) -> list[tuple[str, str, str | None]]:
+        """List the name, the column and the value of each indicator."""
+        return [
+            (f"{column} missing" if value is None else f"{column}_{value}", column, value)
+            for column, values in self.getOrDefault(self.vocabularies)
+            for value in values[1:]
+        ]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         kept = dataset.select(F.struct("*").alias("_unprepared"), *self.inputs().columns)
         return self.assemble(self.encode(self.scale(kept))).select("_unprepared.*", "features")
@@ -141,15 +159,12 @@ def scaled_points(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
 def _fit_scaling(rows: DataFrame, numbers: Sequence[str]) -> list[list]:
     """A constant column is recognised by its extremes, since its deviation may round above 0."""
     constant = F.min("value") == F.max("value")
-    moments = (
-        numeric_values(rows, numbers)
-        .groupBy("feature")
-        .agg(
-            F.when(constant, F.min("value")).otherwise(F.avg("value")),
-            F.when(constant | (F.stddev_pop("value") == 0), 1.0).otherwise(F.stddev_pop("value")),
-        )
+    per_feature = NumericValues.of(rows, numbers).rows.groupBy("feature")
+    moments = per_feature.agg(
+        F.when(constant, F.min("value")).otherwise(F.avg("value")),
+        F.when(constant | (F.stddev_pop("value") == 0), 1.0).otherwise(F.stddev_pop("value")),
     )
-    fitted = {name: [mean, divisor] for name, mean, divisor in moments.collect()}
+    fitted = {numbers[feature]: [mean, divisor] for feature, mean, divisor in moments.collect()}
     return [[name, *fitted.get(name, [0.0, 1.0])] for name in numbers]
 
 

@@ -7,16 +7,21 @@ depend on a row only through the set of path features on which it strays from th
 works them out once per set and looks them up for a whole Arrow batch.
 """
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.trees import Branch, Leaf, TreeModel, as_columns
+from riskloom.models.trees import Branch, Leaf, TreeModel, as_columns, distinct_routes
 
 # Gauss-Legendre points and weights on [-1, 1]; n points are exact for a path of 2n features.
 _QUADRATURES = {points: np.polynomial.legendre.leggauss(points) for points in range(1, 32)}
 
+# Paths with more features than this have too many patterns to keep a table of them all.
+_TABULATED_FEATURES = 7
+
 
 def base_value(model: TreeModel) -> float:
     """Return the margin to expect when no feature is known."""
@@ -25,13 +30,15 @@ def base_value(model: TreeModel) -> float:
 
 def with_contributions(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Add ``contributions``, one per model feature; with the base value they sum to the margin."""
-    trees, width = model.trees, len(model.features)
+    trees, width, tables = model.trees, len(model.features), {}
 
     def contributions(*features: pa.Array) -> pa.Array:
         columns = as_columns(features)
         totals = np.zeros((width, len(columns[0])))
         for tree in trees:
-            _add_leaves(tree, {}, np.zeros(len(columns[0]), np.intp), columns, totals)
+            examples, route = distinct_routes(tree, columns)
+            for feature, by_route in _tree_contributions(tree, examples, tables).items():
+                totals[feature] += by_route.take(route)
         offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
@@ -45,37 +52,42 @@ def _expected_value(node: Branch | Leaf) -> float:
     return sum(child.cover / node.cover * _expected_value(child) for child in (node.yes, node.no))
 
 
-def _add_leaves(
-    node: Branch | Leaf,
-    shares: dict[int, float],
-    strayed: np.ndarray,
-    columns: list[np.ndarray],
-    totals: np.ndarray,
-) -> None:
-    """Add the contributions of all leaves below a node to ``totals``.
+def _tree_contributions(
+    tree: Branch | Leaf, columns: list[np.ndarray], tables: dict[tuple, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """Sum, for each feature that a tree tests, what its leaves contribute to each row.
 
-    ``shares`` holds, per feature on the path, the share of cover that its splits let through.
-    ``strayed`` has a bit for each of these features, set for the rows that fail one of its splits.
+    On the way down, ``shares`` holds per feature on the path the share of cover that its splits let
+    through. ``strayed`` has a bit for each of these features, set for rows that fail such a split.
     """
-    if isinstance(node, Branch):
-        bit = 1 << [*shares, node.feature].index(node.feature)
-        says_yes = node.answers(columns)
-        for child, elsewhere in ((node.yes, ~says_yes), (node.no, says_yes)):
-            share = shares.get(node.feature, 1.0) * child.cover / node.cover
-            narrowed = shares | {node.feature: share}
-            _add_leaves(child, narrowed, strayed | elsewhere * bit, columns, totals)
-    elif shares:
-        if 2 ** len(shares) <= len(strayed):
-            patterns, pattern_of_row = np.arange(2 ** len(shares)), strayed
-        else:
-            patterns, pattern_of_row = np.unique(strayed, return_inverse=True)
-        table = node.value * _leaf_shapley(np.array(list(shares.values())), patterns)
-        for feature, by_pattern in zip(shares, table):
-            totals[feature] += by_pattern.take(pattern_of_row)
+    totals = defaultdict(float)
+    pending = [(tree, {}, np.zeros(len(columns[0]), np.intp))]
+    while pending:
+        node, shares, strayed = pending.pop()
+        if isinstance(node, Branch):
+            bit = 1 << [*shares, node.feature].index(node.feature)
+            says_yes = node.answers(columns)
+            for child, elsewhere in ((node.yes, ~says_yes), (node.no, says_yes)):
+                share = shares.get(node.feature, 1.0) * child.cover / node.cover
+                pending.append((child, shares | {node.feature: share}, strayed | elsewhere * bit))
+        elif shares:
+            values = node.value * _look_up(tuple(shares.values()), strayed, tables)
+            for feature, per_row in zip(shares, values):
+                totals[feature] += per_row
+    return totals
+
+
+def _look_up(shares: tuple, strayed: np.ndarray, tables: dict[tuple, np.ndarray]) -> np.ndarray:
+    """Take ``_leaf_shapley`` from ``tables``, which a task fills once and keeps for all batches."""
+    if len(shares) > _TABULATED_FEATURES:
+        return _leaf_shapley(np.array(shares), strayed)
+    if shares not in tables:
+        tables[shares] = _leaf_shapley(np.array(shares), np.arange(2 ** len(shares)))
+    return tables[shares].take(strayed, axis=1)
 
 
 def _leaf_shapley(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    """Return the Shapley values, feature by pattern, of a leaf worth 1."""
+    """Return the Shapley values, feature by pattern of straying, of a leaf worth 1."""
     follows = 1 - (patterns >> np.arange(len(shares))[:, None] & 1)
     change = follows - shares[:, None]
     points, weights = _QUADRATURES[(len(shares) + 1) // 2]

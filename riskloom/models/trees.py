@@ -1,6 +1,10 @@
-"""Boosted-tree models kept as a table of nodes, and scoring transactions with them."""
+"""Boosted-tree models kept as a table of nodes, and scoring transactions with them.
 
-from collections.abc import Sequence
+Trees are walked with NumPy, an Arrow batch at a time. As one SQL expression, even fifty trees would
+outgrow the method size that Spark can compile.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +17,8 @@ from riskloom.models.preparation import FeatureSet
 from riskloom.operators.metrics import predicted_class
 from riskloom.operators.summaries import collect_summary
 
+_ANSWERS_PER_WORD = 16
+
 
 class Leaf(NamedTuple):
     """The end of a path, with the log-odds that it adds and the training weight that reached it."""
@@ -95,13 +101,16 @@ class TreeModel:
         return [feature.values() for feature in self.features] or [F.lit(0.0)]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin`` (log-odds), ``probability`` and ``prediction``, in batch or in a stream."""
+        """Add ``margin`` (log-odds), ``probability`` and ``prediction``, also to a stream."""
         trees = self.trees
 
         def margins(*features: pa.Array) -> pa.Array:
             columns = as_columns(features)
-            leaves = (_reached(tree, columns) for tree in trees)
-            return pa.array(sum(leaves, np.zeros_like(columns[0])))
+            total = np.zeros_like(columns[0])
+            for tree in trees:
+                examples, route = distinct_routes(tree, columns)
+                total += np.take(_reached(tree, examples), route)
+            return pa.array(total)
 
         return (
             rows.withColumn("margin", F.arrow_udf(margins, "double")(*self.arguments()))
@@ -115,6 +124,34 @@ def as_columns(features: Sequence[pa.Array]) -> list[np.ndarray]:
     return [feature.to_numpy(zero_copy_only=False) for feature in features]
 
 
+def distinct_routes(
+    tree: Branch | Leaf, columns: list[np.ndarray]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Reduce a batch to one example row for each way in which it answers all of a tree's splits.
+
+    Returns the examples' columns and the number of each row's example. A tree tells few kinds of
+    rows apart, so scoring and explaining the examples saves most of the work.
+    """
+    splits = list(_splits(tree))
+    route = np.zeros(len(columns[0]), np.int64)
+    for start in range(0, len(splits), _ANSWERS_PER_WORD):
+        word = np.zeros(len(route), np.uint16)
+        for split in splits[start : start + _ANSWERS_PER_WORD]:
+            word += word + split.answers(columns)
+        encoded = pa.array(route << _ANSWERS_PER_WORD | word).dictionary_encode()
+        route = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(route.max() + 1, np.int64)
+    examples[route] = np.arange(len(route))
+    return [column[examples] for column in columns], route
+
+
+def _splits(node: Branch | Leaf) -> Iterator[Branch]:
+    if isinstance(node, Branch):
+        yield node
+        yield from _splits(node.yes)
+        yield from _splits(node.no)
+
+
 def _bind(feature: str, inputs: FeatureSet, model: str) -> Feature:
     if feature in inputs.numbers:
         return Feature(feature, feature)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom import limits
 from riskloom.functions.draws import draw
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import lookup_join, numeric_table_bytes
 from riskloom.sources.scratch import materialize
 
 
@@ -17,30 +17,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every step merges each node into the neighbour with the lowest draw. That shrinks any graph by
     a constant factor, so even a long chain takes logarithmically many steps (randomised
-    contraction: Bögeholz, Brand and Todor, 2020). One task finishes what little then remains.
+    contraction: Bögeholz, Brand and Todor, 2020). Once no more than ``limits.TASK_ROWS`` edges are
+    left, one task labels them, and the labels are handed back down through the merges.
     """
     merges = []
     edges = _simple_edges(edges)
     while edges.count() > limits.TASK_ROWS:
         parents = materialize(_lowest_neighbours(edges, f"contraction {len(merges)}"))
-        edges = _simple_edges(_move_end(_move_end(edges, parents, "a"), parents, "b"))
+        edges = _simple_edges(_between_parents(edges, parents))
         merges.append(parents)
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
+    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
     for parents in reversed(merges):
-        of_parent = labels.withColumnRenamed("node", "parent")
-        labelled = lookup_join(parents, of_parent, ["parent"], spread_by="node")
-        component = F.coalesce("component", "parent").alias("component")
-        labels = materialize(labelled.select("node", component))
+        labels = materialize(_inherit_labels(parents, labels))
     return labels
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
+    """Store each edge once, whatever its direction, and drop loops."""
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.where("a <> b").distinct()).withColumn("edge", F.xxhash64("a", "b"))
+    return materialize(ends.where("a <> b").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame, purpose: str) -> DataFrame:
+    """Give each node a ``parent``: whichever drew lowest among its neighbours and itself."""
     lower_end = F.when(draw("a", purpose) < draw("b", purpose), F.col("a")).otherwise(F.col("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("parent"))
@@ -49,9 +49,22 @@ def _lowest_neighbours(edges: DataFrame, purpose: str) -> DataFrame:
     )
 
 
-def _move_end(edges: DataFrame, parents: DataFrame, end: str) -> DataFrame:
-    moved = lookup_join(edges, parents.withColumnRenamed("node", end), [end], spread_by="edge")
-    return moved.withColumn(end, F.col("parent")).drop("parent")
+def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    size_bytes = numeric_table_bytes(parents)
+    moved = edges.withColumn("edge", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        of_end = parents.withColumnRenamed("node", end)
+        joined = lookup_join(moved, of_end, [end], size_bytes, spread_by="edge", like=edges)
+        moved = joined.withColumn(end, F.col("parent")).drop("parent")
+    return moved
+
+
+def _inherit_labels(parents: DataFrame, labels: DataFrame) -> DataFrame:
+    """A parent without a label had no edges left, and so stands for its whole component."""
+    of_parent = labels.withColumnRenamed("node", "parent")
+    size_bytes = numeric_table_bytes(labels)
+    labelled = lookup_join(parents, of_parent, ["parent"], size_bytes, spread_by="node")
+    return labelled.select("node", F.coalesce("component", "parent").alias("component"))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import pearson, round_half_even
 from riskloom.operators.ordering import top
-from riskloom.operators.profiling import numeric_values
 from riskloom.operators.summaries import small_table
+from riskloom.operators.values import NumericValues
 from riskloom.settings import LABEL
 
-# Per ordered pair of columns: the rows with both, column a's statistics over them, and the co-moment.
+# Per ordered pair of columns: the rows with both, statistics over those rows, and the co-moment.
 _MOMENTS = (
     "a int, b int, pairs bigint, mean_a double, mean_b double, squares_a double, "
     "products double, least_a double, greatest_a double"
@@ -23,13 +23,10 @@ _CHUNK_VALUES = 4_000_000
 
 def strongest_correlations(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """Rank columns by their absolute correlation with the label, skipping undefined ones."""
-    correlations = (
-        numeric_values(rows, columns, keep=[LABEL])
-        .groupBy("feature")
-        .agg(pearson("value", LABEL).alias("correlation"))
-        .where(F.isnotnull("correlation"))
-    )
-    strongest = top(correlations, count, F.abs("correlation").desc(), "feature")
+    values = NumericValues.of(rows, columns, by=[LABEL])
+    correlations = values.rows.groupBy("feature").agg(pearson("value", LABEL).alias("correlation"))
+    defined = values.named(correlations).where(F.isnotnull("correlation"))
+    strongest = top(defined, count, F.abs("correlation").desc(), "feature")
     return strongest.withColumn("abs_correlation", round_half_even("abs(correlation)", 4))
 
 

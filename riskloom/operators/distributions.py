@@ -1,10 +1,9 @@
 """The numbers behind histograms, density curves and box plots.
 
-Each takes a long table from ``profiling.numeric_values`` and reads it two or three times: first for
-a few statistics per feature, then to add up a bounded number of cells without shuffling values.
+Each reads its values two or three times: first for a few statistics per feature, which are then
+broadcast, and again to add up a bounded number of cells. The values themselves are not shuffled.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.operators.summaries import pin_summary
+from riskloom.operators.values import NumericValues
 
 GRID_POINTS = 200
 WHISKER_REACH = 1.5
@@ -23,97 +23,64 @@ APPROXIMATE_TERMS = 7
 _CELLS_PER_BANDWIDTH = 16
 _KERNEL_UNDERFLOW_BANDWIDTHS = 39
 _NEGLIGIBLE = 1e-9
+_LAST_POINT = GRID_POINTS - 1
+_GRID_VALUE = f"low + point_no * span / {_LAST_POINT}"
 
 
-def histogram(values: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
+def histogram(values: NumericValues, bins: Mapping[str, int]) -> DataFrame:
     """Count values in equal-width bins from each feature's minimum to its maximum, empty ones too.
 
-    The groups of ``by`` share their feature's bins.
+    The groups of a feature share its bins.
     """
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    spans = values.groupBy("feature").agg(
+    spans = values.rows.groupBy("feature").agg(
         (F.min("value") - padding).alias("low"),
         (F.max("value") + padding).alias("high"),
-        _per_feature(bins).alias("bins"),
+        values.setting(bins).alias("bins"),
     )
-    low, width, count = F.col("low"), F.col("high") - F.col("low"), F.col("bins")
-    bin_no = F.least(F.floor(F.try_divide((F.col("value") - low) * count, width)), count - 1)
-    groups = ["feature", *by, "low", "high", "bins"]
+    bin_no = F.expr("int(least(floor(try_divide((value - low) * bins, high - low)), bins - 1))")
+    charts = [*values.groups, "low", "high", "bins"]
     counted = (
-        values.join(F.broadcast(pin_summary(spans, "features")), "feature")
-        .groupBy(*groups, bin_no.cast("int").alias("bin_no"))
+        values.rows.join(F.broadcast(pin_summary(spans, "features")), "feature")
+        .groupBy(*charts, bin_no.alias("bin_no"))
         .agg(F.count("*").alias("row_count"))
     )
-    return _fill_with_zeros(counted, groups, "bin_no", count, "row_count").select(
-        "feature",
-        *by,
+    filled = _fill_with_zeros(counted, charts, "bin_no", F.col("bins"), "row_count")
+    return values.named(filled).selectExpr(
+        *values.groups,
         "bin_no",
-        (low + F.col("bin_no") * width / count).alias("bin_low"),
-        (low + (F.col("bin_no") + 1) * width / count).alias("bin_high"),
+        "low + bin_no * (high - low) / bins AS bin_low",
+        "low + (bin_no + 1) * (high - low) / bins AS bin_high",
         "row_count",
     )
 
 
-def density(values: DataFrame, by: Sequence[str] = (), terms: int = EXACT_TERMS) -> DataFrame:
+def density(values: NumericValues, terms: int = EXACT_TERMS) -> DataFrame:
     """Estimate each group's Gaussian kernel density, with Scott's bandwidth, on a feature's grid.
 
-    Instead of evaluating every value at every grid point, values are added up as power series
-    around the centres of narrow cells, and only the cells are evaluated (the fast Gauss transform:
-    Greengard and Strain, 1991). Groups with fewer than two different values have no curve.
+    Groups with fewer than two different values have no curve.
     """
-    groups = ["feature", *by]
-    curves = F.broadcast(pin_summary(_curve_settings(values, groups), "density curves"))
-    cells = _series_per_cell(values.join(curves, groups), groups, terms).join(curves, groups)
-
-    low, width, bandwidth = F.col("low"), F.col("span"), F.col("bandwidth")
-    grid_value = low + F.col("point_no") * width / (GRID_POINTS - 1)
-    nearest = (F.col("centre") - low) / width * (GRID_POINTS - 1)
-    reach = _KERNEL_UNDERFLOW_BANDWIDTHS * bandwidth / width * (GRID_POINTS - 1)
-    points_in_reach = F.sequence(
-        F.greatest(F.floor(nearest - reach), F.lit(0)).cast("int"),
-        F.least(F.ceil(nearest + reach), F.lit(GRID_POINTS - 1)).cast("int"),
-    )
-    series = "0D"
-    for power in reversed(range(terms)):
-        series = f"(moment_{power} + gap / {power + 1}D * {series})"
-    summed = (
-        cells.withColumn("point_no", F.explode(points_in_reach))
-        .withColumn("gap", (grid_value - F.col("centre")) / bandwidth)
-        .groupBy(*groups, "point_no")
-        .agg(F.expr(f"sum(exp(-gap * gap / 2) * {series}) AS kernels"))
-    )
-    unit_area = F.col("value_count") * bandwidth * math.sqrt(2 * math.pi)
-    return (
-        _fill_with_zeros(summed, groups, "point_no", F.lit(GRID_POINTS), "kernels")
-        .join(curves, groups)
-        .withColumns({"grid_value": grid_value, "density": F.col("kernels") / unit_area})
-        .select(*groups, "point_no", "grid_value", "bandwidth", "density", "value_count", "span")
-    )
+    return values.named(_curves(values, terms)).drop("value_count", "span")
 
 
-def density_as_counts(
-    values: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ()
-) -> DataFrame:
+def density_as_counts(values: NumericValues, bins: Mapping[str, int]) -> DataFrame:
     """Scale density curves so that they overlay the histograms with the same bins."""
-    scaled = F.col("density") * F.col("value_count") * F.col("span") / _per_feature(bins)
-    return (
-        density(values, by)
-        .withColumn("scaled_density", F.when(scaled < _NEGLIGIBLE, 0.0).otherwise(scaled))
-        .drop("density", "value_count", "span")
-    )
+    scaled = F.expr("density * value_count * span") / values.setting(bins)
+    floored = F.when(scaled < _NEGLIGIBLE, 0.0).otherwise(scaled)
+    curves = _curves(values, EXACT_TERMS).withColumn("scaled_density", floored)
+    return values.named(curves).drop("density", "value_count", "span")
 
 
-def box_statistics(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def box_statistics(values: NumericValues) -> DataFrame:
     """Give each group's exact quartiles, its whiskers and the number of values beyond them."""
-    groups = ["feature", *by]
-    boxes = pin_summary(exact_quantiles(values, groups, QUARTILES), "boxes")
+    boxes = pin_summary(exact_quantiles(values.rows, values.groups, QUARTILES), "boxes")
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     too_low = value < q1 - WHISKER_REACH * (q3 - q1) - _NEGLIGIBLE
     too_high = value > q3 + WHISKER_REACH * (q3 - q1) + _NEGLIGIBLE
     ordinary = F.when(~too_low & ~too_high, value)
-    return (
-        values.join(F.broadcast(boxes), groups)
-        .groupBy(*groups)
+    return values.named(
+        values.rows.join(F.broadcast(boxes), values.groups)
+        .groupBy(*values.groups)
         .agg(
             *[F.first(name).alias(name) for name in ("value_count", *QUARTILES)],
             F.min(F.least(ordinary, q1)).alias("whisker_low"),
@@ -124,12 +91,6 @@ def box_statistics(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _per_feature(settings: Mapping[str, int]) -> Column:
-    return F.create_map(*[F.lit(part) for item in settings.items() for part in item])[
-        F.col("feature")
-    ]
-
-
 def _fill_with_zeros(
     sparse: DataFrame, groups: Sequence[str], index: str, length: Column, measure: str
 ) -> DataFrame:
@@ -139,16 +100,39 @@ def _fill_with_zeros(
         sparse.groupBy(*groups)
         .agg(entries.alias("_entries"))
         .withColumn(index, F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn(measure, F.coalesce(F.col("_entries")[F.col(index)], F.lit(0)))
+        .withColumn(measure, F.expr(f"coalesce(_entries[{index}], 0)"))
         .drop("_entries")
     )
 
 
-def _curve_settings(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _curves(values: NumericValues, terms: int) -> DataFrame:
+    """Take densities without evaluating every value at every grid point.
+
+    Values are added up as power series around the centres of narrow cells, and only the cells are
+    evaluated (the fast Gauss transform: Greengard and Strain, 1991).
+    """
+    groups = values.groups
+    curves = F.broadcast(pin_summary(_curve_settings(values), "density curves"))
+    cells = _series_per_cell(values.rows.join(curves, groups), groups, terms)
+    summed = _kernels_per_point(cells.join(curves, groups), groups, terms)
+    filled = _fill_with_zeros(summed, groups, "point_no", F.lit(GRID_POINTS), "kernels")
+    return filled.join(curves, groups).selectExpr(
+        *groups,
+        "point_no",
+        f"{_GRID_VALUE} AS grid_value",
+        "bandwidth",
+        "kernels / (value_count * bandwidth * sqrt(2 * pi())) AS density",
+        "value_count",
+        "span",
+    )
+
+
+def _curve_settings(values: NumericValues) -> DataFrame:
+    """Give each group its bandwidth, and the ``low`` end and ``span`` of its feature's grid."""
     feature = Window.partitionBy("feature")
     low, high = F.min("least").over(feature), F.max("greatest").over(feature)
     return (
-        values.groupBy(*groups)
+        values.rows.groupBy(*values.groups)
         .agg(
             F.count("*").alias("value_count"),
             (F.stddev_samp("value") * F.pow(F.count("*"), -1 / 5)).alias("bandwidth"),
@@ -156,19 +140,35 @@ def _curve_settings(values: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.max("value").alias("greatest"),
         )
         .withColumns({"low": low, "span": high - low})
-        .where((F.col("least") < F.col("greatest")) & (F.col("bandwidth") > 0))
+        .where("least < greatest AND bandwidth > 0")
     )
 
 
 def _series_per_cell(values: DataFrame, groups: Sequence[str], terms: int) -> DataFrame:
     """Sum ``exp(-u²/2)·uᵏ`` per cell, where u is a value's offset from the centre in bandwidths."""
-    step = F.col("bandwidth") / _CELLS_PER_BANDWIDTH
-    centre = F.col("least") + F.rint((F.col("value") - F.col("least")) / step) * step
+    step = f"(bandwidth / {_CELLS_PER_BANDWIDTH})"
     moments = [f"sum(weight{' * u' * power}) AS moment_{power}" for power in range(terms)]
     return (
-        values.withColumn("centre", centre)
-        .withColumn("u", (F.col("value") - F.col("centre")) / F.col("bandwidth"))
-        .withColumn("weight", F.expr("exp(-u * u / 2)"))
+        values.selectExpr("*", f"least + rint((value - least) / {step}) * {step} AS centre")
+        .selectExpr("*", "(value - centre) / bandwidth AS u")
+        .selectExpr("*", "exp(-u * u / 2) AS weight")
         .groupBy(*groups, "centre")
         .agg(*map(F.expr, moments))
     )
+
+
+def _kernels_per_point(cells: DataFrame, groups: Sequence[str], terms: int) -> DataFrame:
+    """Evaluate each cell's series, by Horner's rule, at the grid points that it can reach."""
+    nearest = f"(centre - low) / span * {_LAST_POINT}"
+    reach = f"{_KERNEL_UNDERFLOW_BANDWIDTHS} * bandwidth / span * {_LAST_POINT}"
+    first = f"int(greatest(floor({nearest} - {reach}), 0))"
+    last = f"int(least(ceil({nearest} + {reach}), {_LAST_POINT}))"
+    series = "0D"
+    for power in reversed(range(terms)):
+        series = f"(moment_{power} + gap / {power + 1}D * {series})"
+    return (
+        cells.selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
+        .selectExpr("*", f"({_GRID_VALUE} - centre) / bandwidth AS gap")
+        .groupBy(*groups, "point_no")
+        .agg(F.expr(f"sum(exp(-gap * gap / 2) * {series}) AS kernels"))
+    )

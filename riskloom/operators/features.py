@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import hours_between
 from riskloom.operators.cleaning import type_purchases
 from riskloom.operators.geolocation import CountryLookup
-from riskloom.operators.joins import distinct_with_counts, estimated_bytes, lookup_join
+from riskloom.operators.groups import distinct_with_measures, transaction_count
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.settings import BEHAVIOUR_FEATURES, KEY, LABEL, PURCHASE_CATEGORIES
 from riskloom.sources.scratch import materialize
 
@@ -41,8 +42,8 @@ def derive_features(purchases: DataFrame, countries: CountryLookup | None = None
     The two counts cover the whole table, later purchases included. ``operators.history`` has
     counts that do not look ahead.
     """
-    groups = {name: [key] for name, key in _COUNTED_BY.items()}
-    features = with_time_features(distinct_with_counts(type_purchases(purchases), groups))
+    counts = {name: transaction_count(per=[key]) for name, key in _COUNTED_BY.items()}
+    features = with_time_features(distinct_with_measures(type_purchases(purchases), counts))
     return _feature_columns(countries.locate(features) if countries else features)
 
 
@@ -56,7 +57,8 @@ def merge_features(stored: DataFrame, batch: DataFrame) -> DataFrame:
     batch = materialize(_feature_columns(with_time_features(batch)).drop(LABEL))
     batch_keys = batch.select(KEY, F.lit(True).alias("_known"))
     marked = lookup_join(stored, batch_keys, [KEY], estimated_bytes(batch_keys))
-    outgoing = materialize(marked.where("_known").select(KEY, *_COUNTED_BY.values(), LABEL, "_known"))
+    replaced = marked.where("_known")
+    outgoing = materialize(replaced.select(KEY, *_COUNTED_BY.values(), LABEL, "_known"))
 
     incoming = batch.join(outgoing.select(KEY, LABEL, "_known"), KEY, "left").withColumn(
         "change_kind", F.when(F.col("_known"), "replaced").otherwise("inserted")

@@ -47,7 +47,7 @@ class CountryLookup:
     def locate(self, rows: DataFrame, address: str = "ip_address_int") -> DataFrame:
         """Add the ``country`` whose range contains each row's address number, else 'Unknown'."""
         blocked = rows.selectExpr("*", f"shiftright({address}, {_BLOCK_BITS}) AS _block")
-        inside = f"_start <= {address} AND {address} < _stop"
+        inside = F.expr(f"_start <= {address} AND {address} < _stop")
         matched = lookup_join(blocked, self.segments, ["_block"], self.size_bytes, condition=inside)
         return matched.selectExpr("* EXCEPT (_block, _start, _stop, _country)", _COUNTRY)
 
@@ -67,7 +67,7 @@ def locate_by_lower_bound(
         _segments_between_bounds(ip_ranges),
         ["_block"],
         _segments_bytes(ip_ranges),
-        condition=f"({past_start}) AND ({up_to_end})",
+        condition=F.expr(past_start) & F.expr(up_to_end),
     ).selectExpr("* EXCEPT (_block, _next, _is_least, _country)", _COUNTRY)
 
 

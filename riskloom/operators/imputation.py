@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import nans_as_nulls
-from riskloom.operators.profiling import numeric_values, text_summary
+from riskloom.operators.profiling import text_summary
 from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.values import NumericValues
 from riskloom.session import side_by_side
 
 
@@ -17,8 +18,9 @@ def typical_values(
     """Find the exact median of each number and the most frequent value of each category."""
 
     def medians() -> dict[str, float]:
-        found = exact_quantiles(numeric_values(rows, numbers), ["feature"], {"median": 0.5})
-        return dict(found.select("feature", "median").collect())
+        values = NumericValues.of(rows, numbers)
+        found = exact_quantiles(values.rows, values.groups, {"median": 0.5})
+        return dict(values.named(found).select("feature", "median").collect())
 
     def modes() -> dict[str, str | None]:
         return dict(text_summary(rows, categories).select("column_name", "top_value").collect())

@@ -1,28 +1,27 @@
-"""Joins and group counts that stay balanced when one key holds much of the table.
+"""A left join that broadcasts a table of proven small size and salts hot keys otherwise."""
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. It does
-nothing for windows, for co-groups or for a join with an aggregate, which is what a default device
-fingerprint or a guest account runs into here.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import limits
-from riskloom.functions.draws import draw_fraction
+from riskloom.operators.skew import LANE, find_hot_keys
 from riskloom.settings import KEY
 
-LANE = "_lane"
-
-_SAMPLED_PER_TASK = 200
+_SLOT_BYTES = 8
+_ROW_OVERHEAD_BYTES = 32
 
 
 def estimated_bytes(table: DataFrame) -> int:
     """Measure a table generously, as the length of its rows in JSON plus a slot per value."""
-    row_bytes = f"octet_length(to_json(struct(*))) + {8 * len(table.columns)}"
-    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _fixed_row_bytes(table)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def numeric_table_bytes(table: DataFrame) -> int:
+    """Measure a table without text or arrays, for which counting its rows is enough."""
+    return table.count() * _fixed_row_bytes(table)
 
 
 def lookup_join(
@@ -31,91 +30,33 @@ def lookup_join(
     keys: Sequence[str],
     table_bytes: int | None = None,
     *,
-    condition: str = "true",
+    condition: Column | None = None,
     spread_by: str = KEY,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add a table's columns to the rows that match it on ``keys`` and ``condition`` (a left join).
+    """Add a table's columns to the rows that match it on ``keys`` and ``condition``.
 
     The table is broadcast if ``table_bytes`` shows that it is small. Otherwise both sides are
-    shuffled, with the rows of frequent keys dealt out by the column ``spread_by``. Those keys are
-    looked for in ``like``, if that has about the same rows and is cheaper to read.
-    """
-    if table_bytes is not None and table_bytes <= limits.BROADCAST_BYTES:
-        table = F.broadcast(table)
-    elif not rows.isStreaming:
-        frequent = frequent_keys(rows if like is None else like, keys, spread_by)
-        rows, table = spread_over_lanes(rows, table, frequent, spread_by)
-        keys = [*keys, LANE]
-    return _join(rows, table, keys, "=", "left", condition).drop(LANE)
-
-
-def spread_over_lanes(
-    rows: DataFrame, table: DataFrame, frequent: DataFrame, spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """Cut the rows of ``frequent_keys`` into task-sized lanes, and copy their table rows to each.
-
-    Both results have a ``LANE`` column to join or group on along with the keys.
-    """
-    keys = [name for name in frequent.columns if name != "_lanes"]
-    lanes = "coalesce(_lanes, 1L)"
-
-    def with_lane(side: DataFrame, lane: str) -> DataFrame:
-        marked = _join(side, F.broadcast(frequent), keys, "<=>", "left")
-        return marked.selectExpr("* EXCEPT (_lanes)", f"{lane} AS {LANE}")
-
-    return (
-        with_lane(rows, f"pmod(xxhash64({spread_by}), {lanes})"),
-        with_lane(table, f"explode(sequence(0L, {lanes} - 1))"),
-    )
-
-
-def frequent_keys(rows: DataFrame, keys: Sequence[str], spread_by: str = KEY) -> DataFrame:
-    """List the keys, null included, with more rows than a task should get, and their ``_lanes``.
-
-    The list only steers how work is shared out, never a result, so a small repeatable sample is
-    enough to draw it up. Its limit is what makes it safe to broadcast.
-    """
-    sampled_per_task = min(_SAMPLED_PER_TASK, limits.TASK_ROWS)
-    return (
-        rows.where(draw_fraction(spread_by, "frequent keys") < sampled_per_task / limits.TASK_ROWS)
-        .groupBy(*keys)
-        .agg(F.expr(f"least(ceil(count(*) / {sampled_per_task}), {limits.HOT_KEYS}) AS _lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.expr("-_lanes"), *keys)
-        .limit(limits.HOT_KEYS)
-    )
-
-
-def distinct_with_counts(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Return each transaction once, with a count of those that share each of ``groups``' keys.
-
-    A count is null where one of its keys is. Ordinary keys are counted in a window. Frequent keys
-    are counted by an aggregate over just their rows, which the window can then scatter.
+    shuffled, with the rows of hot keys dealt out by the column ``spread_by``. Those keys are looked
+    for in ``like``, if that has about the same rows and is cheaper to read.
     """
-    counted = rows.dropDuplicates([KEY])
-    for name, keys in groups.items():
-        crowded = _join(rows, F.broadcast(frequent_keys(rows, keys)), keys, "=", "left_semi")
-        crowds = crowded.groupBy(*keys).agg(F.expr(f"count(DISTINCT {KEY}) AS _crowd"))
-        keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        scatter = f"IF(_crowd IS NULL AND {keyed}, NULL, {KEY})"
-        in_window = f"count(*) OVER (PARTITION BY {', '.join(keys)}, {scatter})"
-        counted = _join(counted, F.broadcast(crowds), keys, "=", "left").selectExpr(
-            "* EXCEPT (_crowd)", f"IF({keyed}, coalesce(_crowd, {in_window}), NULL) AS {name}"
-        )
-    return counted
+    fits = table_bytes is not None and table_bytes <= limits.BROADCAST_BYTES
+    if not fits and not rows.isStreaming:
+        (hot,) = find_hot_keys(rows if like is None else like, keys)
+        if hot:
+            # Equal keys hash alike only if they have the same type.
+            alike = table.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
+            rows, table, keys = hot.spread(rows, spread_by), hot.replicate(alike), [*keys, LANE]
+    if table_bytes is not None:
+        table = F.broadcast(table) if fits else table.hint("merge")
+
+    # Distinct names keep the join unambiguous when the table is derived from the rows.
+    twins = {key: f"_table_{key}" for key in keys}
+    matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(table.withColumnsRenamed(twins), matches, "left").drop(LANE, *twins.values())
 
 
-def _join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    equals: str,
-    how: str,
-    also: str = "true",
-) -> DataFrame:
-    """Join by name, which stays unambiguous when the table is derived from the rows."""
-    twins = {key: f"_table_{key}" for key in keys}
-    matches = " AND ".join(f"{key} {equals} {twin}" for key, twin in twins.items())
-    joined = rows.join(table.withColumnsRenamed(twins), F.expr(f"{matches} AND ({also})"), how)
-    return joined.drop(*twins.values())
+def _fixed_row_bytes(table: DataFrame) -> int:
+    return _ROW_OVERHEAD_BYTES + _SLOT_BYTES * len(table.columns)

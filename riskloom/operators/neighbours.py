@@ -11,22 +11,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom import limits
 from riskloom.functions.draws import draw_fraction
 from riskloom.operators.boxes import Boxes
-from riskloom.operators.joins import LANE, frequent_keys, spread_over_lanes
+from riskloom.operators.skew import LANE, find_hot_keys
 from riskloom.operators.summaries import collect_summary
+from riskloom.operators.vectors import as_matrix
 from riskloom.settings import KEY, NEIGHBOURS
 from riskloom.sources.scratch import materialize
 
 _ANSWER = "neighbour_id array<bigint>, distance array<double>"
-_SMALLEST_CELL = 8_000
+_SMALLEST_CELL = 2_000
 _SAMPLE_PER_CELL = 32
-_SMALLEST_SAMPLE = 2_000
+_SMALLEST_SAMPLE = 1_000
 _POINTS_PER_PRODUCT = 256
 _ROUNDING = 1e-11
 
@@ -34,24 +35,21 @@ _ROUNDING = 1e-11
 def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS, reach: float = 1.0) -> DataFrame:
     """Return ``place``, ``neighbour_id`` and Euclidean ``distance`` of each key's nearest others.
 
-    ``points`` has unique keys and a ``features`` array without gaps, and is read several times.
-    Ties go to the smaller key. A ``reach`` below 1 skips the regions that start beyond that share
-    of a point's distance bound, which is faster and now and then settles for a farther point.
+    ``points`` has unique keys and a ``features`` array or vector without gaps, and is read several
+    times. Ties go to the smaller key. A ``reach`` below 1 skips the regions that start beyond that
+    share of a point's distance bound, which is faster and now and then settles for a farther point.
     """
-    identical = Window.partitionBy("features").orderBy(KEY)
-    # Of many identical points, only the first few can be among anyone's neighbours.
-    candidates = points.select(KEY, "features", F.row_number().over(identical).alias("copy"))
-    candidates = candidates.where(F.col("copy") <= count + 1).drop("copy")
-    queries = points.select(KEY, "features", F.lit(math.inf).alias("radius"))
     search = partial(_search, count=count, reach=reach)
-
+    queries = points.select(KEY, "features", F.lit(math.inf).alias("radius"))
     cells = _cut_into_cells(points)
     if cells is None:
-        answers = search(*(side.withColumn("cell", F.lit(0)) for side in (queries, candidates)))
+        placed = queries.withColumn("cell", F.lit(0))
+        answers = search(placed, _candidates(placed, count))
     else:
-        cell = F.arrow_udf(lambda vectors: pa.array(cells.containing(_matrix(vectors))), "int")
-        candidates = materialize(candidates.withColumn("cell", cell("features")))
-        at_home = materialize(search(queries.withColumn("cell", cell("features")), candidates))
+        cell = F.arrow_udf(lambda vectors: pa.array(cells.containing(as_matrix(vectors))), "int")
+        placed = materialize(queries.withColumn("cell", cell("features")))
+        candidates = materialize(_candidates(placed, count))
+        at_home = materialize(search(placed, candidates))
         radius = F.coalesce(F.get("distance", count - 1), "radius").alias("radius")
         bounded = at_home.select(KEY, "features", radius, "cell")
         visits = bounded.mapInArrow(partial(_other_cells, cells, reach), bounded.schema)
@@ -69,13 +67,20 @@ def _cut_into_cells(points: DataFrame) -> Boxes | None:
     """Place the cells' borders from a sample; None if the points are too few to share out."""
     total = points.count()
     busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, total // _SMALLEST_CELL)
-    cells = min(max(math.ceil(total / limits.TASK_ROWS), busy_cores), limits.HOT_KEYS)
+    cells = min(max(math.ceil(total / limits.TASK_ROWS), busy_cores), limits.MOST_TASKS)
     if cells <= 1:
         return None
     share = max(cells * _SAMPLE_PER_CELL, _SMALLEST_SAMPLE) / total
     drawn = points.where(draw_fraction(KEY, "cell borders") < share).select(KEY, "features")
     sample = collect_summary(drawn, "sampled points").sort_by(KEY)
-    return Boxes(_matrix(sample["features"]), 1.25 * sample.num_rows / cells)
+    return Boxes(as_matrix(sample["features"]), 1.25 * sample.num_rows / cells)
+
+
+def _candidates(placed: DataFrame, count: int) -> DataFrame:
+    """Of many identical points, only the first few can be among anyone's neighbours."""
+    copy_no = F.row_number().over(Window.partitionBy("features").orderBy(KEY))
+    first_copies = placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1)
+    return first_copies.selectExpr("cell AS cell", f"{KEY} AS id", "features AS point")
 
 
 def _search(queries: DataFrame, candidates: DataFrame, count: int, reach: float) -> DataFrame:
@@ -88,20 +93,22 @@ def _search(queries: DataFrame, candidates: DataFrame, count: int, reach: float)
             asking = asking.append_column(name, pa.ListArray.from_arrays(offsets, values))
         return asking
 
-    offers = candidates.selectExpr("cell AS cell", f"{KEY} AS id", "features AS point")
+    (crowded,) = find_hot_keys(queries, ["cell"])
+    sides = crowded.spread(queries, KEY), crowded.replicate(candidates)
+    # Searching is slow per byte, so Spark must not merge these partitions for being small.
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = spread_over_lanes(queries, offers, frequent_keys(queries, ["cell"]), KEY)
     left, right = (side.repartition(tasks, "cell", LANE).groupBy("cell", LANE) for side in sides)
-    schema = f"{sides[0].schema.toDDL()}, {_ANSWER}"
+    schema = StructType([*sides[0].schema, *StructType.fromDDL(_ANSWER)])
     return left.cogroup(right).applyInArrow(answer, schema).drop(LANE)
 
 
 def _other_cells(
     cells: Boxes, reach: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Repeat each query for the cells, other than its own, that its radius touches."""
     for batch in batches:
         homes, radius = batch["cell"].to_numpy(), batch["radius"].to_numpy() * (reach + _ROUNDING)
-        for cell, rows in cells.within_reach(_matrix(batch["features"]), radius**2):
+        for cell, rows in cells.within_reach(as_matrix(batch["features"]), radius**2):
             visitors = batch.drop_columns("cell").take(rows[homes[rows] != cell])
             yield visitors.append_column("cell", pa.repeat(np.int32(cell), visitors.num_rows))
 
@@ -113,7 +120,7 @@ def _nearest(
     if asking.num_rows == 0 or offered.num_rows == 0:
         return np.empty(0, int), np.empty(0, np.int64), np.empty(0)
     offered = offered.sort_by("id")
-    queries, points = _matrix(asking["features"]), _matrix(offered["point"])
+    queries, points = as_matrix(asking["features"]), as_matrix(offered["point"])
     radius = asking["radius"].to_numpy()
     rows, members, distances = _close_pairs(queries, radius, points, count + 1, reach)
     ids = offered["id"].to_numpy()[members]
@@ -160,7 +167,3 @@ def _close_pairs(
     rows, members = rows[kept], members[kept]
     gaps = sum((x[rows] - y[members]) ** 2 for x, y in zip(queries.T, points.T))
     return rows, members, np.sqrt(gaps)
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import limits
+from riskloom.settings import SEED
 from riskloom.sources.scratch import materialize
 
-_MAX_SLICES = 20_000
+_SAMPLED_PER_SLICE = 1_000
 
 
 def place(*order: Column | str, within: Sequence[str] = ()) -> Column:
@@ -59,9 +60,8 @@ def running_totals(
     """
     if largest_group is None or largest_group > limits.TASK_ROWS:
         rows = materialize(rows)
-        slices = math.ceil(rows.count() / limits.TASK_ROWS)
-        if slices > 1:
-            return _sliced_totals(_with_slice(rows, along, slices), by, along, sums)
+        if (row_count := rows.count()) > limits.TASK_ROWS:
+            return _sliced_totals(_with_slice(rows, along, row_count), by, along, sums)
     return _windowed_totals(rows, by, along, sums)
 
 
@@ -79,11 +79,13 @@ def _windowed_totals(
     return rows.selectExpr("*", *totals)
 
 
-def _with_slice(rows: DataFrame, along: str, slices: int) -> DataFrame:
-    slices = min(slices, _MAX_SLICES)
+def _with_slice(rows: DataFrame, along: str, row_count: int) -> DataFrame:
+    """Number task-sized stretches of the order, with borders taken from a sample."""
+    slices = min(math.ceil(row_count / limits.TASK_ROWS), limits.MOST_TASKS)
     positioned = rows.selectExpr("*", f"double({along}) AS _position")
+    sample = positioned.sample(min(slices * _SAMPLED_PER_SLICE / row_count, 1.0), SEED)
     shares = [number / slices for number in range(1, slices)]
-    cuts = sorted(set(positioned.approxQuantile("_position", shares, 0.25 / slices)))
+    cuts = sorted(set(sample.approxQuantile("_position", shares, 0.25 / slices)))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_bin")
     return slicer.transform(positioned).selectExpr("* EXCEPT (_position, _bin)", "int(_bin) _slice")
 

@@ -1,93 +1,71 @@
 """Synthetic minority rows that balance the classes (SMOTE: Chawla et al., 2002)."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import draw_below, draw_fraction
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.sampling import class_counts
-from riskloom.operators.summaries import small_table
+from riskloom.operators.vectors import point_between
 from riskloom.settings import KEY, LABEL, NEIGHBOURS, SEED
 from riskloom.sources.scratch import materialize
 
-_SYNTHETIC_COLUMNS = (
-    f"row_no bigint, {LABEL} int, base_id bigint, neighbour_id bigint, fraction double, "
-    "features array<double>"
-)
-_ROW_OVERHEAD_BYTES = 64
+# The columns that tell how a synthetic row was made.
+_PROVENANCE = {
+    "row_no": "bigint",
+    "base_id": "bigint",
+    "neighbour_id": "bigint",
+    "fraction": "double",
+}
 
 
-def oversample(prepared: DataFrame, reach: float = 1.0) -> DataFrame:
-    """Balance rows that have a ``features`` vector; the added rows have no key but a ``row_no``."""
-    names = prepared.schema["features"].metadata
-    arrays = prepared.withColumn("features", vector_to_array(F.col("features")))
-    dense = array_to_vector(F.col("features")).alias("dense", metadata=names)
-    made = synthetic_rows(arrays, reach=reach).select("*", dense).drop("features")
-    # The assembler stores a vector sparsely where that is smaller.
-    made = VectorAssembler(inputCols=["dense"], outputCol="features").transform(made).drop("dense")
-    return add_synthetic(prepared, made).withMetadata("features", names)
-
-
-def add_synthetic(originals: DataFrame, made: DataFrame) -> DataFrame:
-    """Put real and made rows together, told apart by ``synthetic``."""
-    made = made.select(F.lit(True).alias("synthetic"), "*")
-    real = originals.withColumn("synthetic", F.lit(False))
-    return made.unionByName(real, allowMissingColumns=True)
-
-
-def synthetic_rows(
+def oversample(
     rows: DataFrame, neighbours: int = NEIGHBOURS, reach: float = 1.0, seed: int = SEED
 ) -> DataFrame:
-    """Make the rows that raise the smaller class to the size of the larger.
+    """Add the ``synthetic`` rows that raise the smaller class to the size of the larger.
 
-    Each lies a random ``fraction`` of the way from a random minority row to one of its nearest
-    neighbours. ``rows`` has unique keys, the label and a ``features`` array; ``reach`` is that of
+    ``rows`` has unique keys, the label and a ``features`` array or vector. An added row has no key
+    but a ``row_no`` from 1, and lies a random ``fraction`` of the way from a random minority row
+    (``base_id``) to one of its nearest neighbours (``neighbour_id``). ``reach`` is that of
     ``nearest_neighbours``. Equal classes, or a single class, need no rows.
     """
-    spark = rows.sparkSession
+    untraced = [f"{kind}(NULL) AS {name}" for name, kind in _PROVENANCE.items()]
+    real = rows.selectExpr("false AS synthetic", *untraced, "*")
     counts = class_counts(rows)
     if len(set(counts.values())) < 2:
-        return small_table(spark, [], _SYNTHETIC_COLUMNS)
+        return real
     (_, majority), (label, minority) = counts.most_common()
     if minority < 2:
         raise ValueError(f"Oversampling needs at least two rows of class {label}, but it has one.")
 
     neighbours = min(neighbours, minority - 1)
-    points = materialize(rows.where(F.col(LABEL) == label).select(KEY, "features"))
-    points_bytes = minority * (8 * len(points.first().features) + _ROW_OVERHEAD_BYTES)
-    segments = _numbered_segments(points, points_bytes, neighbours, reach)
-
-    draws = spark.range(1, majority - minority + 1).select(
+    segment = draw_below(minority * neighbours, "id", "oversampling segment", seed) + 1
+    draws = rows.sparkSession.range(1, majority - minority + 1).select(
+        F.lit(True).alias("synthetic"),
         F.col("id").alias("row_no"),
-        draw_below(minority * neighbours, "id", "oversampling segment", seed).alias("segment"),
-        draw_fraction("id", "oversampling fraction", seed).alias("fraction"),
-    )
-    between = F.zip_with("base", "neighbour", lambda x, y: x + F.col("fraction") * (y - x))
-    return lookup_join(
-        draws, segments, ["segment"], 2 * neighbours * points_bytes, spread_by="row_no"
-    ).select(
-        "row_no",
         F.lit(label).alias(LABEL),
-        "base_id",
-        "neighbour_id",
-        "fraction",
-        between.alias("features"),
+        segment.alias("segment"),
+        draw_fraction("id", "oversampling fraction", seed).alias("fraction"),
     )
+    points = materialize(rows.where(F.col(LABEL) == label).select(KEY, "features"))
+    made = _interpolate(draws, points, neighbours, reach)
+    return real.unionByName(made, allowMissingColumns=True)
 
 
-def _numbered_segments(
-    points: DataFrame, points_bytes: int, neighbours: int, reach: float
-) -> DataFrame:
-    """Number the lines from each point to its neighbours, so that one draw picks both ends."""
-    bases = number_rows(points, [KEY], "base_no").withColumnRenamed("features", "base")
-    ends = points.toDF("neighbour_id", "neighbour")
-    pairs = nearest_neighbours(points, neighbours, reach)
-    return (
-        lookup_join(pairs.join(bases, KEY), ends, ["neighbour_id"], points_bytes)
-        .withColumn("segment", (F.col("base_no") - 1) * neighbours + F.col("place") - 1)
-        .select("segment", F.col(KEY).alias("base_id"), "neighbour_id", "base", "neighbour")
-    )
+def _interpolate(draws: DataFrame, points: DataFrame, neighbours: int, reach: float) -> DataFrame:
+    """The segments from each point to its neighbours are numbered, so one draw picks both ends."""
+    pairs = nearest_neighbours(points, neighbours, reach).withColumnRenamed(KEY, "base_id")
+    numbered = number_rows(pairs, ["base_id", "place"], "segment").drop("place", "distance")
+
+    segments, points_bytes = numbered, estimated_bytes(points)
+    for end in ("base", "neighbour"):
+        ends = points.toDF(f"{end}_id", end)
+        segments = lookup_join(
+            segments, ends, [f"{end}_id"], points_bytes, spread_by="segment", like=numbered
+        )
+    segments_bytes = 2 * neighbours * points_bytes
+    drawn = lookup_join(draws, segments, ["segment"], segments_bytes, spread_by="row_no")
+    between = point_between("base", "neighbour", "fraction", points.schema["features"].dataType)
+    return drawn.withColumn("features", between).drop("segment", "base", "neighbour")

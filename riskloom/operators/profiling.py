@@ -1,6 +1,6 @@
 """Data-quality and summary reports. The number of scans never grows with the number of columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,39 +11,13 @@ from riskloom.operators.cleaning import nans_as_nulls
 from riskloom.operators.ordering import number_rows, place
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.operators.summaries import small_table
+from riskloom.operators.values import NumericValues, text_values
 from riskloom.settings import FRAUD, KEY, LABEL, LEGIT
 
 # 2^14 registers estimate a distinct count with a standard error of about 0.8 %.
 _DISTINCT_SKETCH_BITS = 14
 
 
-def numeric_values(
-    rows: DataFrame,
-    columns: Sequence[str],
-    keep: Sequence[str] = (),
-    below: Mapping[str, float] | None = None,
-) -> DataFrame:
-    """Unpivot columns to ``feature`` and ``value`` doubles, leaving out the missing ones.
-
-    A column named in ``below`` keeps only the values strictly under its limit.
-    """
-
-    def number(name: str) -> str:
-        within_limit = f"`{name}` < {below[name]}" if below and name in below else "true"
-        return f"IF({within_limit}, double(`{name}`), NULL) AS `{name}`"
-
-    numbers = rows.selectExpr(*keep, *map(number, columns))
-    long = numbers.unpivot(list(keep), None, "feature", "value")
-    return long.where("value IS NOT NULL AND NOT isnan(value)")
-
-
-def text_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot columns to ``feature`` and ``feature_value`` text, leaving out nulls."""
-    texts = rows.selectExpr(*keep, *[f"string(`{name}`) AS `{name}`" for name in columns])
-    long = texts.unpivot(list(keep), None, "feature", "feature_value")
-    return long.where(F.isnotnull("feature_value"))
-
-
 def first_rows(rows: DataFrame, count: int = 5) -> DataFrame:
     """Preview the rows with the smallest keys."""
     return rows.orderBy(KEY).limit(count)
@@ -57,7 +31,8 @@ def overview(rows: DataFrame) -> DataFrame:
         f"count(`{name}`) AS filled_count)"
         for number, (name, kind) in enumerate(rows.dtypes, start=1)
     )
-    return nans_as_nulls(rows).selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+    counted = nans_as_nulls(rows).selectExpr(f"array({columns}) AS columns")
+    return counted.select(F.inline("columns"))
 
 
 def missing_values(columns: DataFrame) -> DataFrame:
@@ -73,13 +48,15 @@ def missing_values(columns: DataFrame) -> DataFrame:
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's count, mean, sample deviation, extremes and exact quartiles."""
-    moments = [
+    values = NumericValues.of(rows, columns)
+    moments = values.rows.groupBy("feature").agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std_dev"),
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
-    ]
-    summary = exact_quantiles(numeric_values(rows, columns), ["feature"], QUARTILES, moments)
+    )
+    quartiles = exact_quantiles(values.rows, values.groups, QUARTILES)
+    summary = values.named(moments.join(quartiles, "feature"))
     return _for_every_column(summary, columns, ["value_count"]).select(
         "column_name", "value_count", "mean", "std_dev", "minimum", *QUARTILES, "maximum"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import running_totals
@@ -10,73 +10,80 @@ from riskloom.operators.summaries import collect_summary
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# A sketch misplaces a value by at most 1 / accuracy of the group. Brackets reach twice that far,
-# which leaves room for the two ranks around a quantile in any group that is not small.
+# Each bin ends 2 % further from zero than it starts, so 150,000 of them cover all doubles.
+_BINS_PER_LOG_UNIT = 50
+
+# A sketch misplaces a value by at most 1 / accuracy of its group.
 _SKETCH_ACCURACY = 2_000
-_REACH = 2 / _SKETCH_ACCURACY
-_SMALL_GROUP = 4 * _SKETCH_ACCURACY
 
 
 def exact_quantiles(
-    values: DataFrame,
-    by: Sequence[str],
-    quantiles: Mapping[str, float],
-    also: Sequence[Column] = (),
+    values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Return ``value_count``, the aggregates in ``also`` and interpolated quantiles per group.
+    """Return each group's ``value_count`` and its quantiles, interpolated linearly.
 
-    Spark's ``percentile`` gathers all of a group's values in one task. Here a first pass sketches a
-    narrow bracket around each quantile. A second keeps the distinct values inside the brackets and
-    only counts the others, so under one percent of the data is shuffled. ``values`` is read twice
-    and has no null, in ``value`` or in the groups.
+    Spark's ``percentile`` gathers all of a group's values in one task. Here a first pass counts
+    them in logarithmic bins, which shows the few bins that hold the wanted ranks. A second ranks
+    just the values in those. ``values`` has no null, in ``value`` or in the groups.
     """
-    shares = [min(max(p + side, 0), 1) for p in quantiles.values() for side in (-_REACH, _REACH)]
-    edges = F.expr(f"{_sketch(shares)} AS _edges")
-    sketch = values.groupBy(*by).agg(F.expr("count(*) AS value_count"), *also, edges)
-    sketched = collect_summary(sketch, "groups to take quantiles of")
-    groups = F.broadcast(values.sparkSession.createDataFrame(sketched, sketch.schema))
-
-    most_values = max(sketched["value_count"].to_pylist(), default=0)
+    wanted = _bins_at(quantiles.values(), values, by)
+    collected = collect_summary(wanted, "groups to take quantiles of")
+    bins = values.sparkSession.createDataFrame(collected, wanted.schema)
+
+    in_bin = [*by, "value_count", "_before"]
+    mixed = (
+        values.join(F.broadcast(bins.where("_low < _high")), list(by))
+        .where("value BETWEEN _low AND _high")
+        .groupBy(*in_bin, "value")
+        .agg(F.count("*").alias("_rows"))
+    )
+    uniform = bins.where("_low = _high").selectExpr(*in_bin, "_low AS value", "_rows")
+    sizes = [row["_rows"] for row in collected.to_pylist() if row["_low"] < row["_high"]]
     ranked = running_totals(
-        _condense(values.join(groups, list(by)), by, len(quantiles)),
-        by,
-        "value",
-        {"_rank": "_rows"},
-        largest_group=_SMALL_GROUP + int(3 * _REACH * len(quantiles) * most_values),
+        mixed.union(uniform), in_bin, "value", {"_rank": "_rows"}, max(sizes, default=1)
     )
-    found = ranked.groupBy(*by).agg(*[_interpolate(p).alias(name) for name, p in quantiles.items()])
-    return found.join(groups, list(by)).select(*sketch.drop("_edges").columns, *quantiles)
+    found = [_interpolate(share).alias(name) for name, share in quantiles.items()]
+    return ranked.groupBy(*by, "value_count").agg(*found)
 
 
 def approximate_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return exact extremes and, in that pass, values within 0.05 % in rank of the quartiles."""
-    sketch = _sketch(QUARTILES.values())
+    sketch = F.percentile_approx("value", list(QUARTILES.values()), _SKETCH_ACCURACY)
     return values.groupBy(*by).agg(
         F.count("*").alias("value_count"),
         F.min("value").alias("minimum"),
-        *[F.expr(f"{sketch}[{index}] AS {name}") for index, name in enumerate(QUARTILES)],
+        *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)],
         F.max("value").alias("maximum"),
     )
 
 
-def _sketch(shares: Iterable[float]) -> str:
-    listed = ", ".join(f"{share!r}D" for share in shares)
-    return f"percentile_approx(value, array({listed}), {_SKETCH_ACCURACY})"
+def _bins_at(shares: Iterable[float], values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """List the bins on either side of each quantile, with the number of values ``_before`` them."""
+    magnitude = F.floor(F.log(F.abs("value")) * _BINS_PER_LOG_UNIT)
+    bins = values.groupBy(*by, F.col("value") < 0, magnitude).agg(
+        F.count("*").alias("_rows"), F.min("value").alias("_low"), F.max("value").alias("_high")
+    )
+    group = Window.partitionBy(*by)
+    placed = bins.select(
+        *by,
+        "_low",
+        "_high",
+        "_rows",
+        F.sum("_rows").over(group).alias("value_count"),
+        (F.sum("_rows").over(group.orderBy("_low")) - F.col("_rows")).alias("_before"),
+    )
+    borders = [f"(_before - 1 < {at} AND {at} < _before + _rows)" for at in map(_position, shares)]
+    return placed.where(" OR ".join(borders))
 
 
-def _condense(values: DataFrame, by: Sequence[str], brackets: int) -> DataFrame:
-    """Count each distinct value inside a bracket, and each stretch between brackets as a whole."""
-    ends = [(f"_edges[{2 * n}]", f"_edges[{2 * n + 1}]") for n in range(brackets)]
-    inside = " OR ".join(f"value BETWEEN {low} AND {high}" for low, high in ends)
-    passed = " + ".join(f"int(value > {high})" for _, high in ends)
-    return values.groupBy(
-        *by,
-        F.expr(f"{passed} AS _stretch"),
-        F.expr(f"IF(value_count <= {_SMALL_GROUP} OR {inside}, value, NULL) AS _kept"),
-    ).agg(F.expr("count(*) AS _rows"), F.expr("min(value) AS value"))
+def _position(share: float) -> str:
+    """The zero-based, possibly fractional position of a quantile among the sorted values."""
+    return f"(value_count - 1) * {share!r}D"
 
 
 def _interpolate(share: float) -> Column:
-    position = f"(_rank_overall - 1) * {share!r}D"
-    below, above = (f"min(IF(_rank > {end}({position}), value, NULL))" for end in ("floor", "ceil"))
-    return F.expr(f"{below} + ({above} - {below}) * first({position} - floor({position}))")
+    position = _position(share)
+    below, above = (
+        f"min(IF(_before + _rank > {end}({position}), value, NULL))" for end in ("floor", "ceil")
+    )
+    return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")

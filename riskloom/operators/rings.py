@@ -1,10 +1,16 @@
-"""Groups of accounts that are linked through shared devices."""
+"""Groups of accounts that are linked through shared devices.
+
+The users of a device are never paired with each other. Each is tied to the device's ``anchor``, its
+least user, and belongs with the least of their anchors, their ``home``. Only users with several
+anchors link anchors together, so the graph that is left to solve is far smaller than the purchases.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.components import connected_components
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.groups import distinct_with_measures, least
+from riskloom.operators.joins import lookup_join, numeric_table_bytes
 from riskloom.settings import FRAUD, KEY, LABEL
 from riskloom.sources.scratch import materialize
 
@@ -12,41 +18,56 @@ from riskloom.sources.scratch import materialize
 def device_rings(purchases: DataFrame) -> DataFrame:
     """List each user who is linked to another by a chain of devices, with the ring's totals.
 
-    Users of a device are never paired with each other. Each is tied to the device's ``anchor``, its
-    least user, and belongs with the least of their anchors, their ``home``. Only users with several
-    anchors add edges, so the graph to be solved is far smaller than the purchases, of which
-    repeated ones count once.
+    Repeated purchases count once, and those without a user or a device not at all.
     """
+    ties = materialize(_ties_to_anchors(purchases))
+    users = materialize(
+        ties.groupBy("user_id").agg(
+            F.min("anchor").alias("home"),
+            (F.min("anchor") < F.max("anchor")).alias("is_bridge"),
+            F.count_if("stands_for_device").alias("devices"),
+            F.count("*").alias("transactions"),
+            F.count_if(F.col(LABEL) == FRAUD).alias("frauds"),
+        )
+    )
+    components = connected_components(_links(ties, users)).withColumnRenamed("node", "home")
+    placed = lookup_join(
+        users, components, ["home"], numeric_table_bytes(components), spread_by="user_id"
+    )
+    return _ring_members(placed.withColumn("component", F.coalesce("component", "home")))
+
+
+def _ties_to_anchors(purchases: DataFrame) -> DataFrame:
+    """One purchase of each device stands for it, so that devices can be counted by summing."""
     known = purchases.select(KEY, "user_id", "device_id", LABEL).dropna()
-    anchors = known.groupBy("device_id").agg(F.min("user_id").alias("anchor"))
-    ties = materialize(lookup_join(known.distinct(), anchors, ["device_id"], like=known))
-    homes = (
-        ties.groupBy("user_id")
-        .agg(F.min("anchor").alias("home"), F.max("anchor").alias("last_anchor"))
-        .where("home < last_anchor")
+    first_use = least(F.struct("user_id", KEY), per=["device_id"])
+    return distinct_with_measures(known, {"first_use": first_use}).select(
+        KEY,
+        "user_id",
+        LABEL,
+        F.col("first_use.user_id").alias("anchor"),
+        (F.col(f"first_use.{KEY}") == F.col(KEY)).alias("stands_for_device"),
     )
-    bridges = lookup_join(ties, homes, ["user_id"]).selectExpr("home AS a", "anchor AS b")
-    of_anchor = connected_components(bridges.dropna()).withColumnRenamed("node", "anchor")
-    placed = lookup_join(ties, of_anchor, ["anchor"])
-    return _ring_members(placed.withColumn("component", F.coalesce("component", "anchor")))
-
-
-def _ring_members(purchases: DataFrame) -> DataFrame:
-    """A ring's devices are counted at their anchors, so that each counts once."""
-    members = materialize(
-        purchases.groupBy("component", "user_id").agg(
-            F.expr("count(DISTINCT IF(anchor = user_id, device_id, NULL)) AS devices"),
-            F.expr("count(*) AS transactions"),
-            F.expr(f"count_if({LABEL} = {FRAUD}) AS frauds"),
-        )
+
+
+def _links(ties: DataFrame, users: DataFrame) -> DataFrame:
+    """Link the home of each user who has several anchors to all of them."""
+    bridges = users.where("is_bridge").select("user_id", "home")
+    homed = lookup_join(ties, bridges, ["user_id"], numeric_table_bytes(bridges))
+    return homed.where("home < anchor").selectExpr("home AS a", "anchor AS b")
+
+
+def _ring_members(users: DataFrame) -> DataFrame:
+    totals = users.groupBy("component").agg(
+        F.min("user_id").alias("ring_id"),
+        F.count("*").alias("ring_users"),
+        F.sum("devices").alias("ring_devices"),
+        F.sum("transactions").alias("ring_transactions"),
+        F.sum("frauds").alias("ring_frauds"),
     )
-    rings = members.groupBy("component").agg(
-        F.expr("min(user_id) AS ring_id"),
-        F.expr("count(*) AS ring_users"),
-        F.expr("sum(devices) AS ring_devices"),
-        F.expr("sum(transactions) AS ring_transactions"),
-        F.expr("sum(frauds) AS ring_frauds"),
+    rings = materialize(totals.where("ring_users > 1"))
+    members = users.select("user_id", "component")
+    listed = lookup_join(
+        members, rings, ["component"], numeric_table_bytes(rings), spread_by="user_id"
     )
-    users = members.select("user_id", "component")
-    listed = lookup_join(users, rings, ["component"], spread_by="user_id")
-    return listed.where("ring_users > 1").drop("component")
+    return listed.where(F.isnotnull("ring_id")).drop("component")

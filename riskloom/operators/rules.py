@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero
-from riskloom.operators.joins import distinct_with_counts, lookup_join
+from riskloom.operators.groups import distinct_count, distinct_with_measures, transaction_count
 from riskloom.operators.rates import country_risk
 from riskloom.operators.summaries import pin_summary
 from riskloom.settings import DEVICE_DAILY_PURCHASES, DEVICE_USERS, FAST_SIGNUP_HOURS, FRAUD, LABEL
@@ -28,11 +28,13 @@ def with_device_velocity(purchases: DataFrame) -> DataFrame:
 
     ``purchases`` are typed and may repeat; each is counted and returned once.
     """
-    users = purchases.groupBy("device_id").agg(F.expr("count(DISTINCT user_id) device_user_count"))
+    counts = {
+        "device_day_count": transaction_count(per=["device_id", "_day"]),
+        "device_user_count": distinct_count("user_id", per=["device_id"]),
+    }
     dated = purchases.withColumn("_day", F.to_date("purchase_time"))
-    counted = distinct_with_counts(dated, {"device_day_count": ["device_id", "_day"]}).drop("_day")
     flagged = is_busy_device(F.col("device_day_count"), F.col("device_user_count"))
-    return lookup_join(counted, users, ["device_id"], like=purchases).withColumn("flagged", flagged)
+    return distinct_with_measures(dated, counts).withColumn("flagged", flagged).drop("_day")
 
 
 def with_country_risk(purchases: DataFrame, labelled: DataFrame) -> DataFrame:

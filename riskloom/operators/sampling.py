@@ -1,31 +1,23 @@
 """Seeded splits, folds and samples of exact sizes, and the weights that offset class imbalance.
 
-Every row draws a number from its key, and a subset of an exact size is "the rows that drew at most
-so much". Finding that cut-off takes a few counting passes; applying it is a comparison. No row is
-sorted or shuffled, and the outcome does not depend on partitioning. Keys must be unique bigints.
+Every choice follows from a row's key and the seed, so it does not depend on partitioning and comes
+out the same when a lost task runs again. Keys must be unique bigints.
 """
 
 import math
-import operator
 from collections import Counter
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from fractions import Fraction
-from functools import reduce
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import limits
 from riskloom.functions.draws import draw
-from riskloom.operators.ordering import number_rows, place
+from riskloom.operators.dealing import LotSizes, deal
+from riskloom.operators.ordering import number_rows, top
 from riskloom.settings import FOLDS, FRAUD, KEY, LABEL, LEGIT, SEED, TEST_SHARE
 
-LotSizes = Mapping[int, list[int]]
-
-_BITS_PER_PASS = 10
-
 
 def class_counts(rows: DataFrame) -> Counter[int]:
     """Count the rows of each class; an absent class counts 0."""
@@ -97,81 +89,15 @@ def with_undersample(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 def sample(rows: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     """Draw exactly ``count`` rows, or all if there are fewer, numbered by ``draw_no`` from 1."""
+    drawn = draw(KEY, "sample", seed)
+    if count <= limits.TOP_ROWS:
+        return top(rows, count, drawn).selectExpr("* EXCEPT (place)", "bigint(place) AS draw_no")
 
     def sizes(counts: Counter[int]) -> LotSizes:
         return {0: [min(count, counts[0]), max(counts[0] - count, 0)]}
 
-    drawn = draw(KEY, "sample", seed)
     lot, _ = deal(rows, F.lit(0), sizes, drawn)
-    if count > limits.TASK_ROWS:
-        return number_rows(rows.where(lot == 0), [drawn], "draw_no")
-    return rows.where(lot == 0).withColumn("draw_no", place(drawn).cast("bigint"))
-
-
-def deal(
-    rows: DataFrame, stratum: Column, sizes: Callable[[Counter[int]], LotSizes], drawn: Column
-) -> tuple[Column, LotSizes]:
-    """Deal each stratum's rows, in the order of their draws, into lots of exact sizes.
-
-    ``sizes`` turns the row counts of the strata into the lot sizes of each. Returns an expression
-    for a row's lot, from 0, and those sizes.
-    """
-    draws = rows.select(stratum.alias("stratum"), drawn.alias("draw"))
-    shift = 64 - _BITS_PER_PASS
-    buckets = _count_buckets(draws, shift)
-    counts = Counter()
-    for bucket in buckets:
-        counts[bucket.stratum] += bucket.size
-    dealt = sizes(counts)
-
-    ends = {name: list(accumulate(lots[:-1])) for name, lots in dealt.items()}
-    inner = {(name, end) for name in ends for end in ends[name] if 0 < end < counts[name]}
-    cuts = {(name, end): _Cut(name, end).narrow(buckets, shift) for name, end in inner}
-    while cuts and shift > 0:
-        few_left = max(cut.size for cut in cuts.values()) <= 2**_BITS_PER_PASS
-        nearby = _near_cuts(draws, list(cuts.values()), shift)
-        shift = 0 if few_left else max(shift - _BITS_PER_PASS, 0)
-        buckets = _count_buckets(nearby, shift)
-        cuts = {key: cut.narrow(buckets, shift) for key, cut in cuts.items()}
-
-    def lot_in(name: int) -> Column:
-        beyond = [drawn > cuts[name, end].prefix for end in ends[name] if (name, end) in cuts]
-        return sum((passed.cast("int") for passed in beyond), F.lit(ends[name].count(0)))
-
-    return F.coalesce(*[F.when(stratum == name, lot_in(name)) for name in ends], F.lit(0)), dealt
-
-
-@dataclass(frozen=True)
-class _Cut:
-    """A wanted draw: the ``rank``-th among a stratum's ``size`` draws whose leading bits are known."""
-
-    stratum: int
-    rank: int
-    prefix: int | None = None
-    shift: int = 64
-    size: int = 0
-
-    def narrow(self, buckets: list[Row], shift: int) -> "_Cut":
-        """Learn more leading bits from counts of finer buckets."""
-        rank = self.rank
-        for stratum, prefix, size in buckets:
-            if stratum == self.stratum and self.prefix in (None, prefix >> (self.shift - shift)):
-                if rank <= size:
-                    return _Cut(stratum, rank, prefix, shift, size)
-                rank -= size
-        raise RuntimeError("The rows changed while they were being sampled.")
-
-
-def _count_buckets(draws: DataFrame, shift: int) -> list[Row]:
-    prefix = F.shiftright("draw", shift).alias("prefix")
-    return sorted(draws.groupBy("stratum", prefix).agg(F.count("*").alias("size")).collect())
-
-
-def _near_cuts(draws: DataFrame, cuts: list[_Cut], shift: int) -> DataFrame:
-    """The first filter needs the key alone, so Spark applies it before removing repeated rows."""
-    prefix = F.shiftright("draw", shift)
-    wanted = [(F.col("stratum") == cut.stratum) & (prefix == cut.prefix) for cut in cuts]
-    return draws.where(prefix.isin([cut.prefix for cut in cuts])).where(reduce(operator.or_, wanted))
+    return number_rows(rows.where(lot == 0), [drawn], "draw_no")
 
 
 def _per_class(values: Mapping[int, float]) -> Column:

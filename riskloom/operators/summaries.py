@@ -1,6 +1,6 @@
 """Small tables whose size follows from the columns or the model, not from the number of rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ def pin_summary(summary: DataFrame, what: str) -> DataFrame:
     return summary.sparkSession.createDataFrame(table, summary.schema)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Make a table from a few Python rows; going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,12 +1,11 @@
 """Locating purchases by their IP address, and the fraud picture per country."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions.addresses import address_number, unchecked_address_number
 from riskloom.operators import rates
 from riskloom.operators.geolocation import locate_by_lower_bound
-from riskloom.operators.profiling import text_values
+from riskloom.operators.values import text_values
 from riskloom.plans import datasets
 from riskloom.settings import KEY, LABEL, MIN_GROUP_ROWS
 from riskloom.sources.inputs import Inputs, read_input

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import importance
 from riskloom.models.preparation import PURCHASE_INPUTS
 from riskloom.models.shapley import base_value, with_contributions
+from riskloom.models.trees import TreeModel
 from riskloom.operators import metrics
 from riskloom.operators.sampling import sample
 from riskloom.operators.summaries import pin_summary, stack
@@ -33,14 +34,14 @@ def evaluate_card_model(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Measure the saved card model on all payments: confusion counts, F1, precision-recall area."""
-    scored = saved_model(spark, inputs, CARD).score(datasets.card_payments(spark, inputs))
-    # Margins that differ only by rounding must tie.
-    ranked = scored.withColumn("score", F.round("margin", importance.MARGIN_DECIMALS))
-    judged = pin_summary(metrics.evaluate(ranked), "models")
-    OutputFolder(spark, output_dir).report(
-        "saved_card_model", classification_report=metrics.per_class_report(judged)
-    )
-    return judged.select(*metrics.OUTCOMES, "f1", "pr_auc")
+    return _evaluate(spark, inputs, output_dir, CARD)
+
+
+def evaluate_purchase_model(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+) -> DataFrame:
+    """Measure the saved purchase model on all purchases, to see whether it still holds up."""
+    return _evaluate(spark, inputs, output_dir, ECOMMERCE)
 
 
 def gain_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -57,23 +58,37 @@ def tree_shap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return contributions.withColumn("base_value", F.lit(base_value(model)))
 
 
+def explain_purchases(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Split every purchase's score into exact Shapley contributions of its eleven input columns."""
+    model = saved_model(spark, inputs, ECOMMERCE)
+    explained = with_contributions(datasets.purchase_features(spark, inputs), model)
+    effects = importance.per_input(explained, model, PURCHASE_INPUTS.columns, keep=[KEY])
+    return effects.withColumn("base_value", F.lit(base_value(model)))
+
+
 def shap_global_importance(
     spark: SparkSession, inputs: Inputs, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """Estimate the purchase model's feature ranking from the contributions of 2,000 drawn rows."""
-    model = saved_model(spark, inputs, ECOMMERCE)
-    drawn = sample(datasets.purchase_features(spark, inputs), sample_rows)
-    ranking = importance.mean_contributions(with_contributions(drawn, model), model)
-    shown = F.col("place") <= _SHOWN_BY_CONTRIBUTION
-    return ranking.withColumnRenamed("row_count", "sample_rows").withColumn("shown", shown)
+    return _sampled_ranking(spark, inputs, ECOMMERCE, sample_rows)
+
+
+def card_shap_importance(
+    spark: SparkSession, inputs: Inputs, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """Estimate the card model's feature ranking from the contributions of 2,000 drawn payments."""
+    return _sampled_ranking(spark, inputs, CARD, sample_rows)
 
 
 def shap_direction(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how the 15 leading card features' contributions spread and move with their values."""
-    model = saved_model(spark, inputs, CARD)
-    explained = materialize(with_contributions(datasets.card_payments(spark, inputs), model))
-    spread = importance.contribution_spread(explained, model)
-    return spread.where(F.col("place") <= _SHOWN_BY_CONTRIBUTION)
+    return _spread(spark, inputs, CARD, saved_model(spark, inputs, CARD)).where(_is_shown())
+
+
+def purchase_shap_direction(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show how the leading purchase features' contributions spread and move with their values."""
+    model = saved_model(spark, inputs, ECOMMERCE)
+    return _spread(spark, inputs, ECOMMERCE, model).where(_is_shown())
 
 
 def local_explanations(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -82,6 +97,12 @@ def local_explanations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return importance.clearest_cases(datasets.purchase_features(spark, inputs), model)
 
 
+def card_local_explanations(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Explain the clearest caught fraud, false alarm and missed fraud among the card payments."""
+    model = saved_model(spark, inputs, CARD)
+    return importance.clearest_cases(datasets.card_payments(spark, inputs), model)
+
+
 def importance_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how well the gain ranking and the Shapley ranking of the card model agree."""
     model = saved_model(spark, inputs, CARD)
@@ -111,11 +132,9 @@ def explain_saved_models(
     all_gains = importance.split_gains(read_input(spark, inputs, "saved_trees"))
 
     def explain(name: str) -> DataFrame:
-        model, gains = models[name], all_gains.where(F.col("model") == name)
-        features = datasets.model_features(spark, inputs, name)
-        explained = materialize(with_contributions(features, model))
-        spread = pin_summary(importance.contribution_spread(explained, model), "features")
-        shown = spread.where(F.col("place") <= _SHOWN_BY_CONTRIBUTION)
+        gains = all_gains.where(F.col("model") == name)
+        spread = pin_summary(_spread(spark, inputs, name, models[name]), "features")
+        shown = spread.where(_is_shown())
         output.report(
             f"{name}_explanation",
             top_by_gain=gains.where(F.col("place") <= _SHOWN_BY_GAIN),
@@ -129,3 +148,35 @@ def explain_saved_models(
         return by_gain.join(by_effect, "feature", "left")
 
     return stack("model", side_by_side(spark, {name: partial(explain, name) for name in models}))
+
+
+def _evaluate(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None, dataset: str
+) -> DataFrame:
+    model = saved_model(spark, inputs, dataset)
+    scored = model.score(datasets.model_features(spark, inputs, dataset))
+    # Margins that differ only by rounding must tie.
+    ranked = scored.withColumn("score", F.round("margin", importance.MARGIN_DECIMALS))
+    judged = pin_summary(metrics.evaluate(ranked), "models")
+    OutputFolder(spark, output_dir).report(
+        f"saved_{dataset}_model", classification_report=metrics.per_class_report(judged)
+    )
+    return judged.select(*metrics.OUTCOMES, "f1", "pr_auc")
+
+
+def _sampled_ranking(
+    spark: SparkSession, inputs: Inputs, dataset: str, sample_rows: int
+) -> DataFrame:
+    model = saved_model(spark, inputs, dataset)
+    drawn = sample(datasets.model_features(spark, inputs, dataset), sample_rows)
+    ranking = importance.mean_contributions(with_contributions(drawn, model), model)
+    return ranking.withColumnRenamed("row_count", "sample_rows").withColumn("shown", _is_shown())
+
+
+def _spread(spark: SparkSession, inputs: Inputs, dataset: str, model: TreeModel) -> DataFrame:
+    explained = with_contributions(datasets.model_features(spark, inputs, dataset), model)
+    return importance.contribution_spread(materialize(explained), model)
+
+
+def _is_shown() -> Column:
+    return F.col("place") <= _SHOWN_BY_CONTRIBUTION

@@ -41,7 +41,7 @@ def explore_ecommerce(
     enriched = materialize(
         with_time_features(located).select("country", *profiles.COUNTED_COLUMNS, *boxed, LABEL)
     )
-    charted = profiling.numeric_values(raw, [*PURCHASE_BINS])
+    charted = profiles.charted_purchase_values(raw)
     reports = OutputFolder(spark, output_dir).report(
         "ecommerce_exploration",
         box_statistics=lambda: profiles.boxes_by_class(enriched, boxed),
@@ -119,7 +119,7 @@ def review_features(
             countries=features.agg(F.count_distinct("country").alias("countries")),
             calendar_counts=profiling.calendar_counts(features),
             box_statistics=lambda: profiles.boxes_by_class(features, [*BOX_CHART_LIMITS]),
-            signup_histogram=lambda: distributions.histogram(signup_hours, SIGNUP_BINS, [LABEL]),
+            signup_histogram=lambda: distributions.histogram(signup_hours, SIGNUP_BINS),
             riskiest_countries=rates.riskiest_countries(features, _CHARTED_COUNTRIES),
         )
 

@@ -8,7 +8,7 @@ from riskloom.operators import cleaning, imputation, profiling
 from riskloom.operators.features import derive_features, merge_features
 from riskloom.operators.history import counts_at_purchase_time
 from riskloom.operators.rates import riskiest_countries
-from riskloom.operators.summaries import small_table, stack
+from riskloom.operators.summaries import stack
 from riskloom.plans import datasets
 from riskloom.plans.datasets import CARD, ECOMMERCE
 from riskloom.session import side_by_side
@@ -43,7 +43,7 @@ def engineer_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def point_in_time_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count each user's and device's purchases as of each purchase, without looking ahead."""
-    return counts_at_purchase_time(datasets.purchases(spark, inputs))
+    return counts_at_purchase_time(datasets.delivered_purchases(spark, inputs))
 
 
 def handle_missing(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -69,6 +69,12 @@ def prepare_ecommerce(
     return table.select(KEY, *PURCHASE_NUMBERS, *_POSITIONS, feature_count, LABEL)
 
 
+def feature_layout(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List what each position of the purchase feature vector holds, and how it is scaled."""
+    features = materialize(datasets.model_features(spark, inputs, ECOMMERCE))
+    return PURCHASE_INPUTS.fit(features).layout(spark)
+
+
 def prepare_card(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Drop repeated card payments, scale every feature, and store and return the result."""
     raw = read_input(spark, inputs, "card_payments")
@@ -116,7 +122,7 @@ def transform_new_purchases(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the scaling and encoding on labelled purchases, then apply it to new ones."""
-    fitted = PURCHASE_INPUTS.fit(datasets.purchase_features(spark, inputs))
+    fitted = PURCHASE_INPUTS.fit(materialize(datasets.model_features(spark, inputs, ECOMMERCE)))
     path = OutputFolder(spark, output_dir).save_model("purchase_preparation", fitted)
     preparation = FeaturePreparation.load(path)
 
@@ -137,9 +143,9 @@ def refresh_feature_table(
     lookup = datasets.country_lookup(spark, inputs)
     batch = lookup.locate(datasets.purchases(spark, inputs, "new_purchases"))
     output = OutputFolder(spark, output_dir)
-    try:
+    if output.has(FEATURE_TABLE):
         stored = output.read(FEATURE_TABLE).drop("change_kind")
-    except FileNotFoundError:
+    else:
         features = derive_features(read_input(spark, inputs, "purchases"), lookup)
         stored = output.write(FEATURE_TABLE, features)
     return output.write(FEATURE_TABLE, merge_features(stored, batch))
@@ -149,15 +155,13 @@ def store_ecommerce_table(features: DataFrame, output: OutputFolder) -> tuple[Da
     """Store scaled and encoded purchase features; return the table and the number of features.
 
     The table has the scaled numbers and indicator positions as columns, and all features as a
-    vector that carries their names. The names are also stored as a table of their own.
+    vector that carries their names. The vector's layout is also stored as a table of its own.
     """
     preparation = PURCHASE_INPUTS.fit(features)
-    names = preparation.feature_names()
     prepared = preparation.assemble(preparation.encode(preparation.scale(features)))
     table = prepared.select(KEY, *PURCHASE_NUMBERS, *_POSITIONS, "features", LABEL)
-    listing = small_table(output.spark, list(enumerate(names)), "position int, feature string")
-    output.write("ecommerce_feature_names", listing.coalesce(1))
-    return output.write("ecommerce_model_input", table), len(names)
+    output.write("ecommerce_feature_names", preparation.layout(output.spark))
+    return output.write("ecommerce_model_input", table), len(preparation.feature_names())
 
 
 def _store_card_table(raw: DataFrame, output: OutputFolder) -> DataFrame:

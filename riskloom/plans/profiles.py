@@ -4,6 +4,7 @@ They describe the tables as delivered, repeats included, unless they say otherwi
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import hour_cycle
 from riskloom.operators import cleaning, correlation, distributions, profiling
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.profiling import numeric_values
 from riskloom.operators.quantiles import approximate_quartiles
 from riskloom.operators.summaries import stack
+from riskloom.operators.values import NumericValues
 from riskloom.plans import datasets
 from riskloom.plans.datasets import CARD, ECOMMERCE
+from riskloom.session import side_by_side
 from riskloom.settings import (
     BOX_CHART_LIMITS,
     CARD_BINS,
@@ -38,6 +40,11 @@ CARD_MEASURES = (*CARD_FEATURES, LABEL)
 CARD_BOX_FEATURES = ("amount", *CARD_COMPONENTS[:8])
 
 
+def preview_purchases(spark: SparkSession, inputs: Inputs, count: int = 10) -> DataFrame:
+    """Show the first ten purchases as cleaned, with their time features and country."""
+    return profiling.first_rows(datasets.located_purchases(spark, inputs), count)
+
+
 def table_overview(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the shape, column types and filled counts of the three raw inputs."""
     names = ("purchases", "ip_ranges", "card_payments")
@@ -61,10 +68,10 @@ def duplicate_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def describe_numeric(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Summarise the numeric columns of both transaction tables, with exact quartiles."""
     summaries = {
-        name: profiling.numeric_summary(read_input(spark, inputs, name), columns)
+        name: partial(profiling.numeric_summary, read_input(spark, inputs, name), columns)
         for name, columns in (("purchases", PURCHASE_MEASURES), ("card_payments", CARD_MEASURES))
     }
-    return stack("table_name", summaries)
+    return stack("table_name", side_by_side(spark, summaries))
 
 
 def describe_categorical(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -119,13 +126,13 @@ def density_curves(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def signup_histogram_by_class(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bin the first 500 hours after signup of distinct purchases, per class on shared bins."""
     values = _signup_hours(spark, inputs)
-    return distributions.histogram(values, SIGNUP_BINS, by=[LABEL]).drop("feature")
+    return distributions.histogram(values, SIGNUP_BINS).drop("feature")
 
 
 def signup_density_by_class(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give the smooth curves, one per class, that overlay the histogram of hours after signup."""
     values = _signup_hours(spark, inputs)
-    return distributions.density_as_counts(values, SIGNUP_BINS, by=[LABEL]).drop("feature")
+    return distributions.density_as_counts(values, SIGNUP_BINS).drop("feature")
 
 
 def ecommerce_box_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -154,8 +161,8 @@ def top_correlated_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the quartiles of every card feature per class in a single pass."""
-    values = numeric_values(read_input(spark, inputs, "card_payments"), CARD_FEATURES, [LABEL])
-    return approximate_quartiles(values, ["feature", LABEL])
+    values = NumericValues.of(read_input(spark, inputs, "card_payments"), CARD_FEATURES, [LABEL])
+    return values.named(approximate_quartiles(values.rows, values.groups))
 
 
 def approx_distinct_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -167,32 +174,35 @@ def approx_distinct_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def approx_density_curves(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the density of all 28 card components per class, to well within one percent."""
-    values = numeric_values(read_input(spark, inputs, "card_payments"), CARD_COMPONENTS, [LABEL])
-    curves = distributions.density(values, [LABEL], distributions.APPROXIMATE_TERMS)
-    return curves.drop("value_count", "span")
+    values = NumericValues.of(read_input(spark, inputs, "card_payments"), CARD_COMPONENTS, [LABEL])
+    return distributions.density(values, distributions.APPROXIMATE_TERMS)
 
 
 def boxes_by_class(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give box statistics by class of some columns, within their chart limits."""
-    values = numeric_values(rows, columns, [LABEL], below=BOX_CHART_LIMITS)
-    return distributions.box_statistics(values, by=[LABEL])
+    values = NumericValues.of(rows, columns, by=[LABEL], below=BOX_CHART_LIMITS)
+    return distributions.box_statistics(values)
+
+
+def charted_purchase_values(purchases: DataFrame) -> NumericValues:
+    """Return the value of purchases and the age of their buyers."""
+    return NumericValues.of(purchases, [*PURCHASE_BINS])
 
 
-def charted_card_values(payments: DataFrame) -> DataFrame:
-    """Return the time, hour of day and amount of card payments as a long table."""
-    on_the_dial = payments.withColumn("hour_cycle", hour_cycle("time"))
-    return numeric_values(on_the_dial, [*CARD_BINS])
+def charted_card_values(payments: DataFrame) -> NumericValues:
+    """Return the time, hour of day and amount of card payments."""
+    return NumericValues.of(payments.withColumn("hour_cycle", hour_cycle("time")), [*CARD_BINS])
 
 
-def charted_signup_hours(purchases: DataFrame) -> DataFrame:
-    """Return the hours since signup that are within the chart limit, as a long table with class."""
-    return numeric_values(purchases, [*SIGNUP_BINS], [LABEL], below=SIGNUP_CHART_LIMITS)
+def charted_signup_hours(purchases: DataFrame) -> NumericValues:
+    """Return the hours since signup that are within the chart limit, by class."""
+    return NumericValues.of(purchases, [*SIGNUP_BINS], by=[LABEL], below=SIGNUP_CHART_LIMITS)
 
 
-def _charted_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    purchases = numeric_values(read_input(spark, inputs, "purchases"), [*PURCHASE_BINS])
-    return purchases.unionByName(charted_card_values(read_input(spark, inputs, "card_payments")))
+def _charted_values(spark: SparkSession, inputs: Inputs) -> NumericValues:
+    purchases = charted_purchase_values(read_input(spark, inputs, "purchases"))
+    return purchases.followed_by(charted_card_values(read_input(spark, inputs, "card_payments")))
 
 
-def _signup_hours(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return materialize(charted_signup_hours(datasets.purchases(spark, inputs)))
+def _signup_hours(spark: SparkSession, inputs: Inputs) -> NumericValues:
+    return charted_signup_hours(datasets.purchases(spark, inputs)).stored()

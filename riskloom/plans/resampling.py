@@ -8,10 +8,11 @@ from riskloom.operators import sampling
 from riskloom.operators.cleaning import drop_repeats
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.oversampling import add_synthetic, oversample, synthetic_rows
+from riskloom.operators.oversampling import oversample
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.summaries import small_table, stack
 from riskloom.plans import datasets
+from riskloom.session import side_by_side
 from riskloom.settings import CARD_FEATURES, FRAUD, KEY, LABEL, LEGIT, PURCHASE_NUMBERS, SAMPLE_ROWS
 from riskloom.sources.inputs import Inputs, read_input
 from riskloom.sources.outputs import OutputFolder
@@ -94,9 +95,17 @@ def smote_oversample(
 ) -> DataFrame:
     """Balance the card classes with synthetic rows between neighbouring minority payments."""
     points = _card_points(spark, inputs)
-    originals = points.selectExpr(f"{KEY} AS row_no", LABEL, f"{KEY} AS base_id", "features")
+    traced = oversample(points).select(
+        "synthetic",
+        F.coalesce("row_no", KEY).alias("row_no"),
+        LABEL,
+        F.coalesce("base_id", KEY).alias("base_id"),
+        "neighbour_id",
+        "fraction",
+        "features",
+    )
     output = OutputFolder(spark, output_dir)
-    balanced = output.write("oversampled_cards", add_synthetic(originals, synthetic_rows(points)))
+    balanced = output.write("oversampled_cards", traced)
     output.report("oversampling", class_balance=_balance_before_and_after(points, balanced))
     return balanced
 
@@ -111,11 +120,14 @@ def balanced_training_set(
     train, test = (preparation.transform(side).select(KEY, LABEL, "features") for side in sides)
 
     output = OutputFolder(spark, output_dir)
-    written = {
-        "train": output.write("balanced_training_set", oversample(train, APPROXIMATE_REACH)),
-        "test": output.write("test_set", test.withColumn("synthetic", F.lit(False))),
-    }
-    return _count_sets(written)
+
+    def write_train() -> DataFrame:
+        return output.write("balanced_training_set", oversample(train, reach=APPROXIMATE_REACH))
+
+    def write_test() -> DataFrame:
+        return output.write("test_set", test.withColumn("synthetic", F.lit(False)))
+
+    return _count_sets(side_by_side(spark, {"train": write_train, "test": write_test}))
 
 
 def _card_points(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,16 +1 @@
-WITH scored AS (
-    SELECT class, margin > 0 AS flagged, round(margin, 9) AS score
-    FROM saved_model_scores WHERE model = 'card'
-), points AS (
-    SELECT DISTINCT score, avg(class) OVER (ORDER BY score DESC) AS p,
-        sum(class) OVER (ORDER BY score DESC) / nullif(sum(class) OVER (), 0) AS r
-    FROM scored
-), strips AS (
-    SELECT (r - lag(r, 1, 0) OVER curve) * (p + lag(p, 1, 1) OVER curve) / 2 AS area
-    FROM points WINDOW curve AS (ORDER BY score DESC)
-)
-SELECT count(*) FILTER (flagged AND class = 1) AS tp, count(*) FILTER (flagged AND class = 0) AS fp,
-    count(*) FILTER (NOT flagged AND class = 1) AS fn,
-    count(*) FILTER (NOT flagged AND class = 0) AS tn,
-    if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1, (SELECT sum(area) FROM strips) AS pr_auc
-FROM scored
+SELECT * EXCLUDE (model) FROM saved_model_measures WHERE model = 'card'

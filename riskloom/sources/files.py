@@ -25,6 +25,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that is in it."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
     return file_system.globStatus(location) or []

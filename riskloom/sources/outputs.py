@@ -34,6 +34,10 @@ class OutputFolder:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "output")
 
+    def has(self, name: str) -> bool:
+        """Tell whether an output has ever been written completely."""
+        return files.any_matching(self.spark, f"{self.root}/{name}/{_ANY_VERSION}/{_MARKER}")
+
     def current(self, name: str) -> str:
         """Return the path of the latest complete version of an output."""
         markers = files.matching(self.spark, f"{self.root}/{name}/{_ANY_VERSION}/{_MARKER}")

@@ -3,10 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources import files
+
 _CHOOSING_FOLDER = threading.Lock()
+_tables_written: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
+    _tables_written.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -44,3 +50,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keeping their partitions and the order within them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def discarding_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of a block the tables that ``materialize`` wrote, in any thread, during it.
+
+    A job's result may still read those tables, so it has to be used or stored inside the block.
+    """
+    earlier = len(_tables_written)
+    try:
+        yield
+    finally:
+        while len(_tables_written) > earlier:
+            files.remove_folder(spark, _tables_written.pop())

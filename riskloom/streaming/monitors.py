@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import rules
-from riskloom.operators.cleaning import clean_card_payments, clean_purchases, type_purchases
+from riskloom.operators.cleaning import clean_card_payments, drop_repeats, type_purchases
 from riskloom.operators.features import with_time_features
-from riskloom.operators.geolocation import CountryLookup
 from riskloom.operators.rates import fraud_rates
 from riskloom.plans import datasets
-from riskloom.settings import KEY, MIN_GROUP_ROWS
+from riskloom.settings import KEY, LABEL, MIN_GROUP_ROWS
 from riskloom.sources.inputs import Inputs
 from riskloom.streaming.runs import Pace, StreamRun
 
@@ -25,7 +24,9 @@ def stream_ingest_purchases(
     """Clean and locate purchases as they arrive, and keep a table that holds each exactly once."""
     run = StreamRun(spark, "purchases", output_dir, pace)
     lookup = datasets.country_lookup(spark, inputs).stored()
-    return run.append(_enrich(run.read(inputs, "purchases"), lookup))
+    arriving = run.read(inputs, "purchases")
+    columns = ["ip_address_int" if name == "ip_address" else name for name in arriving.columns]
+    return run.append(with_time_features(lookup.locate(_first_arrivals(arriving, *columns))))
 
 
 def stream_country_risk(
@@ -34,7 +35,8 @@ def stream_country_risk(
     """Keep each country's counts up to date, and its fraud rate once it has 50 purchases."""
     run = StreamRun(spark, "country_risk", output_dir, pace)
     lookup = datasets.country_lookup(spark, inputs).stored()
-    rates = fraud_rates(_enrich(run.read(inputs, "purchases"), lookup), ["country"])
+    arriving = _first_arrivals(run.read(inputs, "purchases"), KEY, "ip_address_int", LABEL)
+    rates = fraud_rates(lookup.locate(arriving), ["country"])
     trusted = F.when(F.col("transactions") >= MIN_GROUP_ROWS, F.col("fraud_rate"))
     return run.upsert(rates.withColumn("fraud_rate", trusted), ["country"])
 
@@ -55,7 +57,8 @@ def stream_verification_alerts(
     """Ask for verification as new purchases arrive soon after signup or from a risky country."""
     run = StreamRun(spark, "verification_alerts", output_dir, pace)
     lookup = datasets.country_lookup(spark, inputs).stored()
-    arriving = _enrich(run.read(inputs, "new_purchases"), lookup)
+    columns = (KEY, "user_id", "ip_address_int", "time_since_signup_hours")
+    arriving = lookup.locate(_first_arrivals(run.read(inputs, "new_purchases"), *columns))
     screened = rules.with_country_risk(arriving, lookup.locate(datasets.purchases(spark, inputs)))
     reasons = {"fast_signup": rules.is_fast_signup(), "risky_country": F.col("escalate")}
     alerts = screened.withColumns(reasons).where("fast_signup OR risky_country")
@@ -72,10 +75,9 @@ def stream_score_cards(
     return run.append(scored.select(KEY, "margin", "probability", "prediction"))
 
 
-def _enrich(purchases: DataFrame, lookup: CountryLookup) -> DataFrame:
-    """Clean and locate purchases, the address number taking the place of the address text."""
-    columns = ["ip_address_int" if name == "ip_address" else name for name in purchases.columns]
-    return with_time_features(lookup.locate(clean_purchases(purchases).select(columns)))
+def _first_arrivals(purchases: DataFrame, *columns: str) -> DataFrame:
+    """Pass each purchase once, typed, with just the columns that a monitor needs."""
+    return drop_repeats(with_time_features(type_purchases(purchases)).select(*columns))
 
 
 def _device_days(purchases: DataFrame) -> DataFrame:
@@ -84,16 +86,12 @@ def _device_days(purchases: DataFrame) -> DataFrame:
     A purchase is two sightings, of its key and of its user. Only first sightings pass, so both
     distinct counts become plain counts and no set of users has to be kept for a crowded device.
     """
-    sightings = F.array(
-        F.struct(F.lit(False).alias("of_user"), F.col(KEY).alias("sighted")),
-        F.struct(F.lit(True).alias("of_user"), F.col("user_id").alias("sighted")),
+    both = f"stack(2, false, {KEY}, true, user_id) AS (of_user, sighted)"
+    sightings = type_purchases(purchases).selectExpr(
+        "device_id", "purchase_time", "date(purchase_time) AS purchase_day", both
     )
     return (
-        type_purchases(purchases)
-        .select("device_id", "purchase_time", F.inline(sightings))
-        .dropna()
-        .withColumn("purchase_day", F.to_date("purchase_time"))
-        .dropDuplicates(["device_id", "purchase_day", "of_user", "sighted"])
+        drop_repeats(sightings.dropna(), ["device_id", "purchase_day", "of_user", "sighted"])
         .groupBy("device_id", "purchase_day")
         .agg(
             F.count_if(~F.col("of_user")).alias("transactions"),

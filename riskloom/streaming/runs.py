@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.sources import schemas
 from riskloom.sources.inputs import Inputs, locate
 from riskloom.sources.outputs import OutputFolder
+from riskloom.streaming.tables import KeyedTable
 
 # Remembering every key ever seen takes state that can spill to disk and is checkpointed by change.
 _STATE_DEFAULTS = {
@@ -19,6 +19,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 
@@ -28,11 +29,13 @@ class Pace:
     """How much a stream takes per batch, and whether it keeps running.
 
     Without an ``interval`` such as "30 seconds" it works off the files that are there and returns;
-    the next run into the same output folder goes on from that point.
+    the next run into the same output folder goes on from that point. A table that is updated by key
+    takes in its changes every ``batches_per_merge`` batches and at the end of a run.
     """
 
     files_per_batch: int = 1_000
     interval: str | None = None
+    batches_per_merge: int = 10
 
 
 class StreamRun:
@@ -41,8 +44,7 @@ class StreamRun:
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None, pace: Pace):
         self.spark = spark
         self.pace = pace
-        folder = f"{OutputFolder(spark, output_dir).root}/streams/{name}"
-        self.table_path, self.checkpoint_path = f"{folder}/table", f"{folder}/checkpoint"
+        self.folder = f"{OutputFolder(spark, output_dir).root}/streams/{name}"
 
     def read(self, inputs: Inputs, name: str) -> DataFrame:
         """Read the Parquet files of an input as they arrive, under its declared schema."""
@@ -54,31 +56,27 @@ class StreamRun:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add each streamed row to the table exactly once, and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", self.table_path))
-        return self.spark.read.schema(rows.schema).parquet(self.table_path)
+        path = f"{self.folder}/table"
+        self._run(rows.writeStream.format("parquet").option("path", path))
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert or update the rows that each batch changes, and return the table.
-
-        A batch appends its changes under its number, and a key's latest change is its row. So a
-        batch costs what it changes, whatever the table's size, and one that is replayed after a
-        stop only repeats itself.
-        """
+        """Insert or update the rows that each batch changes, and return the table."""
+        table = KeyedTable(OutputFolder(self.spark, self.folder), "table", rows.schema, keys)
 
         def store(changes: DataFrame, batch_no: int) -> None:
-            numbered = changes.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-            numbered.write.mode("append").parquet(self.table_path)
+            table.record(changes, batch_no)
+            if (batch_no + 1) % self.pace.batches_per_merge == 0:
+                table.merge()
 
         self._run(rows.writeStream.outputMode("update").foreachBatch(store))
-        reader = self.spark.read.schema(f"{rows.schema.toDDL()}, batch_no bigint")
-        latest = F.max_by(F.struct(*rows.columns), "batch_no").alias("latest")
-        return reader.parquet(self.table_path).groupBy(*keys).agg(latest).select("latest.*")
+        return table.merge().drop("batch_no")
 
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _STARTING, _session_defaults(self.spark, _STATE_DEFAULTS):
-            query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
         finally:

@@ -19,6 +19,7 @@ DEFINITIONS = sql_definitions()
 def cramp(patch: pytest.MonkeyPatch) -> None:
     """Make a few hundred rows take the paths that are meant for billions."""
     patch.setattr(limits, "TASK_ROWS", 25)
+    patch.setattr(limits, "TOP_ROWS", 25)
     patch.setattr(limits, "BROADCAST_BYTES", 0)
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta
+from ipaddress import IPv4Address
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,8 +16,9 @@ from riskloom.sources.schemas import INPUTS
 # Deliberately damaged or borderline text, made up for the tests.
 ODD_TIMES = (
     *(None, "", "soon", "2024-03-10", "10/03/2024 12:00", "2024-03-10T12:00:00"),
+    *("2024-3-10 12:00:00", "2024-03-10 12:00:00Z", "２０２４-03-10 12:00:00"),
     *("2024-02-30 10:00:00", "2024-03-10 24:00:00", "2024-03-10 12:00:60", "0000-01-01 00:00:00"),
-    *(" 2024-03-10 12:00:00", "2024-03-10 12:00:00\n", "2024-03-10 12:00:00.0", "2024-3-10 12:00:00"),
+    *(" 2024-03-10 12:00:00", "2024-03-10 12:00:00\n", "2024-03-10 12:00:00.0"),
     *("2024-03-10 02:30:00", "2024-02-29 23:59:59", "1582-10-10 12:00:00", "0001-01-01 00:00:00"),
 )
 ODD_ADDRESSES = (
@@ -105,7 +107,7 @@ def _purchase(rng: random.Random, key: int, is_new: bool = False) -> dict:
         "purchase_time": _mostly(rng, str(bought), ODD_TIMES),
         "purchase_value": _mostly(rng, rng.choice([9.99, rng.uniform(-5, 90)]), [None, math.nan]),
         "device_id": _mostly(rng, rng.choice(["HOT", f"D{chain}", f"own{key}"]), ODD_LABELS),
-        "ip_address": _mostly(rng, ".".join(map(str, address.to_bytes(4, "big"))), ODD_ADDRESSES, 0.2),
+        "ip_address": _mostly(rng, str(IPv4Address(address)), ODD_ADDRESSES, 0.2),
         "source": _mostly(rng, rng.choice(["Ads", "Mail" if is_new else "Direct"]), ODD_LABELS),
         "browser": _mostly(rng, rng.choice(["Kite", "Moth"]), ODD_LABELS),
         "sex": _mostly(rng, rng.choice("MF"), [None if is_new else "X"]),

@@ -50,7 +50,8 @@ def test_contributions_at_any_depth(spark, depth):
     nodes = tables.random_trees(random.Random(5), "m", dict.fromkeys(names, [1.0, 2.0]), 3, depth)
     cells = np.random.default_rng(5).choice([0.0, 1.0, 2.0, np.nan], (30, len(names)))
     rows = pd.DataFrame(cells, columns=names).assign(txn_id=range(30))
-    model = TreeModel.load(spark.createDataFrame(pa.Table.from_pylist(nodes)), "m", FeatureSet(names))
+    node_table = spark.createDataFrame(pa.Table.from_pylist(nodes))
+    model = TreeModel.load(node_table, "m", FeatureSet(names))
     found = fetch(with_contributions(model.score(spark.createDataFrame(rows)), model), "txn_id")
 
     expected, base = brute_force.shapley_values(pd.DataFrame(nodes), rows)
@@ -71,27 +72,36 @@ def test_every_card_feature_gets_its_contribution(spark, awkward, truths):
 def test_contributions_of_the_saved_model_add_up_to_its_margin(spark, medium):
     found = fetch(explanation.tree_shap(spark, medium)).groupby("txn_id")
     margins = defined_frame(medium, "stream_score_cards").margin
-    np.testing.assert_allclose(found.contribution.sum() + found.base_value.max(), margins, atol=1e-9)
+    totals = found.contribution.sum() + found.base_value.max()
+    np.testing.assert_allclose(totals, margins, atol=1e-9)
 
 
-def test_spread_and_direction(spark, awkward, truths):
-    truth, found = truths["card"], fetch(explanation.shap_direction(spark, awkward), "place")
+@pytest.mark.parametrize(
+    "model, job",
+    [("card", explanation.shap_direction), ("ecommerce", explanation.purchase_shap_direction)],
+)
+def test_spread_and_direction(spark, awkward, truths, model, job):
+    truth, found = truths[model], fetch(job(spark, awkward), "place")
     order = list(truth.ranking.index)
     assert found.feature.tolist() == order
     np.testing.assert_allclose(found.mean_abs_contribution, truth.ranking)
     percentiles = truth.contributions[order].quantile([0.05, 0.5, 0.95]).T
     np.testing.assert_allclose(found[["p05", "p50", "p95"]], percentiles, atol=1e-12)
-    correlations = truth.contributions.corrwith(truth.rows)[order]
+    values = {name: brute_force.feature_values(truth.rows, name) for name in order}
+    correlations = truth.contributions.corrwith(pd.DataFrame(values, truth.rows.index))[order]
     np.testing.assert_allclose(found.value_correlation, correlations, atol=1e-9)
 
 
-def test_global_importance_is_exact_on_all_rows_and_close_on_a_sample(spark, awkward, truths):
-    truth = truths["ecommerce"]
-    whole = fetch(explanation.shap_global_importance(spark, awkward), "place")
+@pytest.mark.parametrize(
+    "model, job",
+    [("ecommerce", explanation.shap_global_importance), ("card", explanation.card_shap_importance)],
+)
+def test_importance_is_exact_on_all_rows_and_close_on_a_sample(spark, awkward, truths, model, job):
+    truth, whole = truths[model], fetch(job(spark, awkward), "place")
     assert whole.feature.tolist() == list(truth.ranking.index) and whole.shown.all()
     np.testing.assert_allclose(whole.mean_abs_contribution, truth.ranking)
 
-    part = fetch(explanation.shap_global_importance(spark, awkward, sample_rows=100), "feature")
+    part = fetch(job(spark, awkward, sample_rows=100), "feature")
     assert set(part.sample_rows) == {100}
     standard_error = truth.contributions.abs().std() / 10
     assert ((part.mean_abs_contribution - truth.ranking).abs() < 5 * standard_error).all()
@@ -105,19 +115,26 @@ def test_ranking_agreement(spark, awkward, truths):
 
 def test_indicators_count_as_one_input(spark, awkward, truths):
     contributions = truths["ecommerce"].contributions
-    effects = {
-        column: contributions.filter(regex=f"^{column}").sum(axis=1).abs().mean()
-        for column in PURCHASE_INPUTS.columns
-    }
-    expected = greatest_first(pd.Series(effects))
+    effects = pd.DataFrame(
+        {c: contributions.filter(regex=f"^{c}").sum(axis=1) for c in PURCHASE_INPUTS.columns}
+    )
+    explained = fetch(explanation.explain_purchases(spark, awkward), "txn_id")
+    np.testing.assert_allclose(explained.pop("base_value"), truths["ecommerce"].base)
+    pd.testing.assert_frame_equal(explained, effects, rtol=0, atol=1e-12)
+
+    expected = greatest_first(effects.abs().mean())
     found = fetch(explanation.top_drivers(spark, awkward), "place")
     assert found.driver.tolist() == list(expected.index[:5])
     np.testing.assert_allclose(found.mean_abs_contribution, expected[:5])
     np.testing.assert_allclose(found.driver_share, expected[:5] / expected.sum())
 
 
-def test_the_clearest_case_of_each_outcome_is_explained(spark, awkward, truths):
-    truth = truths["ecommerce"]
+@pytest.mark.parametrize(
+    "model, job",
+    [("ecommerce", explanation.local_explanations), ("card", explanation.card_local_explanations)],
+)
+def test_the_clearest_case_of_each_outcome_is_explained(spark, awkward, truths, model, job):
+    truth = truths[model]
     margins = (truth.base + truth.contributions.sum(axis=1)).round(9)
     flagged, fraud = margins > 0, truth.rows["class"] == 1
     cases = {
@@ -125,7 +142,7 @@ def test_the_clearest_case_of_each_outcome_is_explained(spark, awkward, truths):
         "false_positive": margins[flagged & ~fraud].idxmax(),
         "false_negative": margins[~flagged & fraud].idxmin(),
     }
-    found = fetch(explanation.local_explanations(spark, awkward), ["outcome", "place"])
+    found = fetch(job(spark, awkward), ["outcome", "place"])
     assert len(found) == 15
     for outcome, key in cases.items():
         lines, contributions = found.loc[outcome], truth.contributions.loc[key]

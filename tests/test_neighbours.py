@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.models.preparation import PURCHASE_INPUTS
 from riskloom.operators.neighbours import nearest_neighbours
-from riskloom.operators.oversampling import synthetic_rows
+from riskloom.operators.oversampling import oversample
 from riskloom.operators.summaries import small_table
 from riskloom.plans import resampling
 from riskloom.settings import CARD_FEATURES, PURCHASE_NUMBERS
@@ -20,6 +20,10 @@ def as_points(spark, matrix, labels=None):
     return small_table(spark, rows, "txn_id bigint, class int, features array<double>")
 
 
+def synthetic_rows(points):
+    return oversample(points).where("synthetic")
+
+
 def scaled_cards(folder: str) -> tuple[pd.DataFrame, pd.Series]:
     cards = defined_frame(folder, "card_payments")
     features = cards[list(CARD_FEATURES)]

@@ -29,6 +29,20 @@ def test_stored_vectors_hold_every_named_feature(spark, awkward, tmp_path):
     assert (stored[names.index("browser missing")] == features.browser.isna()).all()
 
 
+def test_the_layout_rebuilds_every_vector(spark, awkward):
+    features = defined_frame(awkward, "engineer_features")
+    layout = sorted(preparation.feature_layout(spark, awkward).collect())
+    expected = brute_force.design_matrix(features, features, PURCHASE_INPUTS)
+    assert [slot.position for slot in layout] == list(range(expected.shape[1]))
+    for slot in layout:
+        column = features[slot.column_name]
+        if slot.mean is not None:
+            rebuilt = ((column - slot.mean) / slot.divisor).fillna(0.0)
+        else:
+            rebuilt = column.isna() if slot.category is None else column == slot.category
+        np.testing.assert_allclose(rebuilt, expected.iloc[:, slot.position], atol=1e-12)
+
+
 def test_cleaning_reports_what_it_found(spark, awkward, tmp_path):
     preparation.clean_transactions(spark, awkward, tmp_path)
     reports = OutputFolder(spark, tmp_path / "reports" / "ecommerce_cleaning")

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import limits
-from riskloom.operators.joins import distinct_with_counts, lookup_join
+from riskloom.operators.groups import (
+    distinct_count,
+    distinct_with_measures,
+    least,
+    transaction_count,
+)
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.summaries import collect_summary
 from riskloom.plans import countries, explanation, preparation, resampling, screening
 
@@ -34,14 +40,17 @@ def skewed(spark, monkeypatch):
 
 
 def assert_balanced_and_right(counted) -> None:
-    sizes = [size for _, size in counted.groupBy(F.spark_partition_id()).agg(F.count("n")).collect()]
+    per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("n"))
+    sizes = [size for _, size in per_task.collect()]
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
     expected = {ROWS // 3: ROWS // 3, 1: ROWS // 3, None: ROWS // 3}
     assert dict(counted.groupBy("n").count().collect()) == expected
 
 
 def test_counts_of_a_hot_key_load_all_tasks_alike(skewed):
-    assert_balanced_and_right(distinct_with_counts(skewed, {"n": ["device"]}))
+    with_copies = skewed.union(skewed.where("txn_id < 1000"))
+    counts = {"n": transaction_count(per=["device"])}
+    assert_balanced_and_right(distinct_with_measures(with_copies, counts))
 
 
 def test_a_join_on_a_hot_key_loads_all_tasks_alike(skewed):
@@ -65,7 +74,8 @@ def test_no_nested_loop_and_no_row_at_a_time_python(plan_of, job):
 def test_ranges_are_broadcast_only_while_they_are_small(plan_of, spark, monkeypatch):
     assert "SortMergeJoin" not in plan_of(countries.geo_range_join)
     monkeypatch.setattr(limits, "BROADCAST_BYTES", 1_000)
-    assert "_lane" in plan_of(countries.geo_range_join)
+    shuffled = plan_of(countries.geo_range_join)
+    assert "SortMergeJoin" in shuffled and "BroadcastHashJoin" not in shuffled
 
 
 def test_only_the_needed_columns_are_read(plan_of):
@@ -81,3 +91,32 @@ def test_an_oversized_summary_is_refused(spark, monkeypatch):
     monkeypatch.setattr(limits, "SUMMARY_ROWS", 10)
     with pytest.raises(ValueError, match="more than 10 labels"):
         collect_summary(spark.range(11), "labels")
+
+
+def test_features_take_one_shuffle_of_the_purchases_per_count(plan_of):
+    shuffles = re.findall(r"hashpartitioning\(([a-z_]+)", plan_of(preparation.engineer_features))
+    assert sorted(shuffles) == ["_block", "device_id", "user_id"]
+
+
+def test_a_flood_of_copies_collapses_before_the_first_shuffle(skewed, capsys):
+    flooded = skewed.union(skewed.selectExpr("1L AS txn_id", "1L AS device"))
+    counted = distinct_with_measures(flooded, {"n": transaction_count(per=["device"])})
+    assert_balanced_and_right(counted)
+    counted.explain()
+    assert re.search(r"WindowGroupLimit .* Partial", capsys.readouterr().out)
+
+
+def test_hot_and_ordinary_groups_are_measured_alike(skewed):
+    rows = skewed.selectExpr("*", "nullif(txn_id % 7, 4) AS user")
+    user = F.col("user")
+    measures = {"users": distinct_count("user", ["device"]), "low": least(user, ["device"])}
+    measured = distinct_with_measures(rows.union(rows), measures)
+    found = measured.where("txn_id < 8").select("txn_id", "users", "low").collect()
+    hot, keyless = (6, 0), (None, None)
+    expected = [hot, (1, 1), keyless, hot, (0, None), keyless, hot, (1, 0)]
+    assert [row[1:] for row in sorted(found)] == expected
+
+
+def test_a_salted_join_matches_keys_of_different_widths(skewed):
+    names = skewed.sparkSession.sql("SELECT int(0) AS device, 'default' AS name")
+    assert lookup_join(skewed, names, ["device"]).where("name = 'default'").count() == ROWS // 3

@@ -6,9 +6,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from riskloom.sources.files import exists
 from riskloom.sources.inputs import InputError, read_input
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import materialize, shared_folder
+from riskloom.sources.scratch import discarding_scratch, materialize, shared_folder
 
 RANGES_HEADER = "lower_bound_ip_address,upper_bound_ip_address,country"
 
@@ -34,7 +35,8 @@ def test_keyless_rows_take_the_position_of_their_first_copy(spark, tmp_path, cra
 
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{RANGES_HEADER}\n1,2,Arland\n")
-    (tmp_path / "b.csv").write_text("upper_bound_ip_address,lower_bound_ip_address,country\n4,3,B\n")
+    swapped_header = "upper_bound_ip_address,lower_bound_ip_address,country"
+    (tmp_path / "b.csv").write_text(f"{swapped_header}\n4,3,Borduria\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_input(spark, {"ip_ranges": str(tmp_path)}, "ip_ranges").collect()
 
@@ -66,6 +68,15 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_scratch_tables_of_a_block_are_discarded(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_scratch(spark):
+        scratch = materialize(earlier)
+        path, stored = scratch.inputFiles()[0], OutputFolder(spark).write("kept", scratch)
+    assert not exists(spark, path)
+    assert earlier.count() == stored.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

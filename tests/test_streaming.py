@@ -2,9 +2,12 @@
 
 import pytest
 
+from riskloom.operators.summaries import small_table
+from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.schemas import INPUTS
 from riskloom.streaming import monitors
 from riskloom.streaming.runs import Pace
+from riskloom.streaming.tables import KeyedTable
 from tests import tables
 from tests.comparing import assert_same_rows, defined
 
@@ -33,6 +36,27 @@ def test_late_rows_late_copies_and_a_replayed_batch(spark, awkward, tmp_path, jo
         (commits / note).unlink()
 
     tables.write_file(arrivals / "2.parquet", streamed, shuffled[2::3])
-    table = job(spark, inputs, output, Pace(files_per_batch=1))
+    table = job(spark, inputs, output, Pace(files_per_batch=1, batches_per_merge=2))
     assert_same_rows(table.toArrow(), defined(awkward, job.__name__))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("job", [monitors.stream_device_velocity, monitors.stream_ingest_purchases])
+def test_a_folder_in_which_nothing_has_arrived_gives_an_empty_table(spark, awkward, tmp_path, job):
+    inputs = {"purchases": str(tmp_path), "ip_ranges": f"{awkward}/ip_ranges.parquet"}
+    assert job(spark, inputs).isEmpty()
+
+
+def test_a_keyed_table_holds_the_latest_change_of_each_key(spark, tmp_path):
+    def changes(**counts: int):
+        return small_table(spark, counts.items(), "name string, total int")
+
+    output = OutputFolder(spark, tmp_path)
+    table = KeyedTable(output, "totals", changes().schema, ["name"])
+    table.record(changes(a=1, b=1), 0)
+    table.record(changes(b=2), 1)
+    table.merge()
+    for batch_no, replayed_or_new in [(1, changes(b=2)), (2, changes()), (10, changes(a=0, c=5))]:
+        table.record(replayed_or_new, batch_no)
+    table.merge()
+    assert sorted(output.read("totals").collect()) == [("a", 0, 10), ("b", 2, 1), ("c", 5, 10)]

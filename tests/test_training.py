@@ -7,10 +7,10 @@ from pyspark.ml.classification import LinearSVC
 
 from riskloom.models import classifiers
 from riskloom.models.classifiers import Boosting, Logistic
-from riskloom.models.pipelines import load_boosted_pipeline
+from riskloom.models.export import export_trees
 from riskloom.models.preparation import CARD_INPUTS, PURCHASE_INPUTS
 from riskloom.models.trees import TreeModel
-from riskloom.plans import datasets, training
+from riskloom.plans import datasets, explanation, training
 from riskloom.settings import CARD_FEATURES
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.scratch import materialize
@@ -97,8 +97,10 @@ def test_a_saved_model_scores_as_before_and_as_its_node_table(spark, awkward, tm
     assert after.notna().all()
     np.testing.assert_allclose(after, before, atol=1e-12)
 
-    preparation, nodes = load_boosted_pipeline(spark, path, "shop")
-    walked = TreeModel.load(nodes, "shop", PURCHASE_INPUTS).score(preparation.scale(new))
+    nodes = export_trees(spark, path, "shop")
+    assert nodes.where("node_depth = 0").count() == FEW_TREES.trees
+    assert nodes.agg({"node_depth": "max"}).first()[0] == FEW_TREES.depth
+    walked = TreeModel.load(nodes, "shop", PURCHASE_INPUTS).score(new)
     np.testing.assert_allclose(fetch(walked, "txn_id").probability, before, atol=1e-9)
 
 
@@ -161,3 +163,7 @@ def test_the_better_model_of_each_dataset_is_saved(spark, medium, tmp_path):
         assert output.read(f"reports/{dataset}_models/classification_report").count() == 10
     validation = output.read("reports/ecommerce_models/cross_validation").first()
     assert 0.4 <= validation.mean_average_precision <= 0.75
+
+    inputs = {"card_payments": f"{medium}/card_payments.parquet"}
+    inputs["saved_trees"] = output.current("saved_trees")
+    assert explanation.evaluate_card_model(spark, inputs).first().pr_auc >= 0.4
