@@ -7,10 +7,10 @@ import logging
 from collections.abc import Callable, Sequence
 
 from riskloom.catalogue import all_jobs
+from riskloom.scratch import discarding_scratch
 from riskloom.session import build_session
 from riskloom.sources.inputs import InputError
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import discarding_scratch
 
 _COMMON_PARAMETERS = ("spark", "inputs", "output_dir")
 

@@ -16,12 +16,12 @@ from riskloom.models.preparation import FeaturePreparation, FeatureSet
 from riskloom.operators.metrics import evaluate, predicted_class
 from riskloom.operators.sampling import balanced_weight, class_counts, positive_weight, with_fold
 from riskloom.operators.summaries import stack
+from riskloom.scratch import checkpoint
 from riskloom.session import side_by_side
 from riskloom.settings import FOLDS, KEY, LABEL, SEED
-from riskloom.sources.scratch import checkpoint
 
 # Training runs hundreds of passes, so a task should have enough rows to be worth scheduling.
-_FEWEST_TASK_ROWS = 20_000
+_FEWEST_TASK_ROWS = 5_000
 _MOST_TASK_ROWS = 1_000_000
 
 

@@ -12,8 +12,8 @@ from riskloom.functions.addresses import address_number
 from riskloom.functions.times import parse_time
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordering import number_rows
+from riskloom.scratch import materialize
 from riskloom.settings import KEY
-from riskloom.sources.scratch import materialize
 
 TIME_COLUMNS = ("signup_time", "purchase_time")
 

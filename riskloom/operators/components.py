@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom import limits
 from riskloom.functions.draws import draw
 from riskloom.operators.joins import lookup_join, numeric_table_bytes
-from riskloom.sources.scratch import materialize
+from riskloom.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

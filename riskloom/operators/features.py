@@ -8,8 +8,8 @@ from riskloom.operators.cleaning import type_purchases
 from riskloom.operators.geolocation import CountryLookup
 from riskloom.operators.groups import distinct_with_measures, transaction_count
 from riskloom.operators.joins import estimated_bytes, lookup_join
+from riskloom.scratch import materialize
 from riskloom.settings import BEHAVIOUR_FEATURES, KEY, LABEL, PURCHASE_CATEGORIES
-from riskloom.sources.scratch import materialize
 
 FEATURE_TABLE_COLUMNS = (
     KEY,

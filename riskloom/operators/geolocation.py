@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.addresses import ADDRESS_COUNT
 from riskloom.operators.joins import lookup_join
+from riskloom.scratch import materialize
 from riskloom.settings import UNKNOWN_COUNTRY
-from riskloom.sources.scratch import materialize
 
 _LOWER, _UPPER = "lower_bound_ip_address", "upper_bound_ip_address"
 _BLOCK_BITS = 14

@@ -17,19 +17,20 @@ from pyspark.sql.types import StructType
 
 from riskloom import limits
 from riskloom.functions.draws import draw_fraction
-from riskloom.operators.boxes import Boxes
+from riskloom.operators.proximity import ROUNDING, Boxes, close_pairs
 from riskloom.operators.skew import LANE, find_hot_keys
 from riskloom.operators.summaries import collect_summary
 from riskloom.operators.vectors import as_matrix
+from riskloom.scratch import materialize
 from riskloom.settings import KEY, NEIGHBOURS
-from riskloom.sources.scratch import materialize
 
 _ANSWER = "neighbour_id array<bigint>, distance array<double>"
 _SMALLEST_CELL = 2_000
 _SAMPLE_PER_CELL = 32
 _SMALLEST_SAMPLE = 1_000
-_POINTS_PER_PRODUCT = 256
-_ROUNDING = 1e-11
+
+# Spare partitions make it rare that two cells hash to the same task.
+_PARTITIONS_PER_CELL = 4
 
 
 def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS, reach: float = 1.0) -> DataFrame:
@@ -39,21 +40,12 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS, reach: float
     times. Ties go to the smaller key. A ``reach`` below 1 skips the regions that start beyond that
     share of a point's distance bound, which is faster and now and then settles for a farther point.
     """
-    search = partial(_search, count=count, reach=reach)
     queries = points.select(KEY, "features", F.lit(math.inf).alias("radius"))
-    cells = _cut_into_cells(points)
-    if cells is None:
-        placed = queries.withColumn("cell", F.lit(0))
-        answers = search(placed, _candidates(placed, count))
+    if cells := _cut_into_cells(points):
+        answers = _search_across_cells(queries, cells, count, reach)
     else:
-        cell = F.arrow_udf(lambda vectors: pa.array(cells.containing(as_matrix(vectors))), "int")
-        placed = materialize(queries.withColumn("cell", cell("features")))
-        candidates = materialize(_candidates(placed, count))
-        at_home = materialize(search(placed, candidates))
-        radius = F.coalesce(F.get("distance", count - 1), "radius").alias("radius")
-        bounded = at_home.select(KEY, "features", radius, "cell")
-        visits = bounded.mapInArrow(partial(_other_cells, cells, reach), bounded.schema)
-        answers = at_home.unionByName(search(visits, candidates))
+        placed = queries.withColumn("cell", F.lit(0))
+        answers = _search(placed, _candidates(placed, count), 1, count, reach)
 
     nearest_first = Window.partitionBy(KEY).orderBy("distance", "neighbour_id")
     return (
@@ -76,6 +68,19 @@ def _cut_into_cells(points: DataFrame) -> Boxes | None:
     return Boxes(as_matrix(sample["features"]), 1.25 * sample.num_rows / cells)
 
 
+def _search_across_cells(queries: DataFrame, cells: Boxes, count: int, reach: float) -> DataFrame:
+    """Answer each query in its own cell, and then in the cells within the radius found there."""
+    cell = F.arrow_udf(lambda vectors: pa.array(cells.containing(as_matrix(vectors))), "int")
+    placed = materialize(queries.withColumn("cell", cell("features")))
+    candidates = materialize(_candidates(placed, count))
+    at_home = materialize(_search(placed, candidates, len(cells), count, reach))
+
+    radius = F.coalesce(F.get("distance", count - 1), "radius").alias("radius")
+    bounded = at_home.select(KEY, "features", radius, "cell")
+    visits = bounded.mapInArrow(partial(_other_cells, cells, reach), bounded.schema)
+    return at_home.unionByName(_search(visits, candidates, len(cells), count, reach))
+
+
 def _candidates(placed: DataFrame, count: int) -> DataFrame:
     """Of many identical points, only the first few can be among anyone's neighbours."""
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy(KEY))
@@ -83,7 +88,9 @@ def _candidates(placed: DataFrame, count: int) -> DataFrame:
     return first_copies.selectExpr("cell AS cell", f"{KEY} AS id", "features AS point")
 
 
-def _search(queries: DataFrame, candidates: DataFrame, count: int, reach: float) -> DataFrame:
+def _search(
+    queries: DataFrame, candidates: DataFrame, cells: int, count: int, reach: float
+) -> DataFrame:
     """Add to each query the nearest candidates of its cell; a crowded cell is served in lanes."""
 
     def answer(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -96,7 +103,7 @@ def _search(queries: DataFrame, candidates: DataFrame, count: int, reach: float)
     (crowded,) = find_hot_keys(queries, ["cell"])
     sides = crowded.spread(queries, KEY), crowded.replicate(candidates)
     # Searching is slow per byte, so Spark must not merge these partitions for being small.
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(_PARTITIONS_PER_CELL * (cells + sum(crowded.lanes.values())), limits.MOST_TASKS)
     left, right = (side.repartition(tasks, "cell", LANE).groupBy("cell", LANE) for side in sides)
     schema = StructType([*sides[0].schema, *StructType.fromDDL(_ANSWER)])
     return left.cogroup(right).applyInArrow(answer, schema).drop(LANE)
@@ -107,7 +114,7 @@ def _other_cells(
 ) -> Iterator[pa.RecordBatch]:
     """Repeat each query for the cells, other than its own, that its radius touches."""
     for batch in batches:
-        homes, radius = batch["cell"].to_numpy(), batch["radius"].to_numpy() * (reach + _ROUNDING)
+        homes, radius = batch["cell"].to_numpy(), batch["radius"].to_numpy() * (reach + ROUNDING)
         for cell, rows in cells.within_reach(as_matrix(batch["features"]), radius**2):
             visitors = batch.drop_columns("cell").take(rows[homes[rows] != cell])
             yield visitors.append_column("cell", pa.repeat(np.int32(cell), visitors.num_rows))
@@ -122,48 +129,9 @@ def _nearest(
     offered = offered.sort_by("id")
     queries, points = as_matrix(asking["features"]), as_matrix(offered["point"])
     radius = asking["radius"].to_numpy()
-    rows, members, distances = _close_pairs(queries, radius, points, count + 1, reach)
+    rows, members, distances = close_pairs(queries, radius, points, count + 1, reach)
     ids = offered["id"].to_numpy()[members]
     order = np.lexsort((ids, distances, rows))
     order = order[(ids != asking[KEY].to_numpy()[rows])[order]]
     order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
     return rows[order], ids[order], distances[order]
-
-
-def _close_pairs(
-    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, count: int, reach: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Find each query's ``count`` closest points within its radius, and any that tie with them.
-
-    Matrix products screen one small box of points at a time. They round, so they only choose the
-    pairs, generously, and the distances of those are then computed directly.
-    """
-    boxes = Boxes(points, _POINTS_PER_PRODUCT)
-    point_boxes, homes = boxes.containing(points), boxes.containing(queries)
-    norms = np.einsum("ij,ij->i", queries, queries)
-    closest = np.repeat(radius[:, None] ** 2, count, axis=1)
-    found = []
-
-    def bound(rows: np.ndarray | slice) -> np.ndarray:
-        return closest[rows, -1] + _ROUNDING * (closest[rows, -1] + norms[rows])
-
-    def screen(box: int, rows: np.ndarray) -> None:
-        members = np.flatnonzero(point_boxes == box)
-        squared = queries[rows] @ (-2 * points[members].T)
-        squared += (points[members] ** 2).sum(axis=1)
-        near = squared.min(axis=1, initial=np.inf) + norms[rows] <= bound(rows)
-        rows, squared = rows[near], squared[near] + norms[rows[near], None]
-        closest[rows] = np.partition(np.hstack([closest[rows], squared]), count - 1)[:, :count]
-        row, member = np.nonzero(squared <= bound(rows)[:, None])
-        found.append((rows[row], members[member], squared[row, member]))
-
-    for box in np.unique(homes):
-        screen(box, np.flatnonzero(homes == box))
-    for box, rows in boxes.within_reach(queries, bound(slice(None)) * reach**2):
-        screen(box, rows[homes[rows] != box])
-
-    rows, members, squared = map(np.concatenate, zip(*found))
-    kept = squared <= bound(rows)
-    rows, members = rows[kept], members[kept]
-    gaps = sum((x[rows] - y[members]) ** 2 for x, y in zip(queries.T, points.T))
-    return rows, members, np.sqrt(gaps)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import limits
+from riskloom.scratch import materialize
 from riskloom.settings import SEED
-from riskloom.sources.scratch import materialize
 
 _SAMPLED_PER_SLICE = 1_000
 

@@ -9,8 +9,8 @@ from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.sampling import class_counts
 from riskloom.operators.vectors import point_between
+from riskloom.scratch import materialize
 from riskloom.settings import KEY, LABEL, NEIGHBOURS, SEED
-from riskloom.sources.scratch import materialize
 
 # The columns that tell how a synthetic row was made.
 _PROVENANCE = {

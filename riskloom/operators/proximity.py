@@ -1,11 +1,16 @@
-"""Cutting a vector space into boxes that hold similar numbers of points (a k-d partition)."""
+"""The NumPy side of the neighbour search: cutting space into boxes, and searching one cell."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+# The relative error that a bound allows for, so that rounding never hides a neighbour.
+ROUNDING = 1e-11
+
 _ROWS_TO_JUDGE_SPREAD = 1_000
+_POINTS_PER_PRODUCT = 256
+_PAIRS_PER_STEP = 1_000
 
 
 class Split(NamedTuple):
@@ -19,7 +24,7 @@ class Split(NamedTuple):
 
 
 class Boxes:
-    """Numbered boxes, made by halving the points along their widest axis until few are left."""
+    """Numbered boxes, made by halving points along their widest axis (a k-d partition)."""
 
     def __init__(self, points: np.ndarray, most_points: float):
         self.splits: dict[int, Split] = {}
@@ -36,6 +41,9 @@ class Boxes:
                 pending.append((child, rows[below], extents | {axis: (low, cut)}))
                 pending.append((child + 1, rows[~below], extents | {axis: (cut, high)}))
 
+    def __len__(self) -> int:
+        return len(self.splits) + 1
+
     def containing(self, points: np.ndarray) -> np.ndarray:
         """Return the box of each point."""
         homes = np.empty(len(points), np.int32)
@@ -62,6 +70,57 @@ class Boxes:
                     pending.append((child + side, rows[touches], left[touches]))
 
 
+def close_pairs(
+    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, count: int, reach: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find each query's ``count`` closest points within its radius, and any that tie with them.
+
+    Returns the row numbers of both and their distances. Matrix products screen one small box of
+    points at a time. They round, so they only choose the pairs, generously, and the distances of
+    those are then computed directly.
+    """
+    boxes = Boxes(points, _POINTS_PER_PRODUCT)
+    point_boxes, homes = boxes.containing(points), boxes.containing(queries)
+    norms = np.einsum("ij,ij->i", queries, queries)
+    closest = np.repeat(radius[:, None] ** 2, count, axis=1)
+    found = []
+
+    def bound(rows: np.ndarray | slice) -> np.ndarray:
+        return closest[rows, -1] + ROUNDING * (closest[rows, -1] + norms[rows])
+
+    def screen(box: int, rows: np.ndarray) -> None:
+        members = np.flatnonzero(point_boxes == box)
+        offered = points[members]
+        # Most indicators are zero throughout a box, and add nothing to the product.
+        axes = np.flatnonzero(offered.any(axis=0))
+        squared = queries[np.ix_(rows, axes)] @ (-2 * offered[:, axes].T)
+        squared += (offered**2).sum(axis=1)
+        near = squared.min(axis=1, initial=np.inf) + norms[rows] <= bound(rows)
+        rows, squared = rows[near], squared[near] + norms[rows[near], None]
+        closest[rows] = np.partition(np.hstack([closest[rows], squared]), count - 1)[:, :count]
+        row, member = np.nonzero(squared <= bound(rows)[:, None])
+        found.append((rows[row], members[member], squared[row, member]))
+
+    for box in np.unique(homes):
+        screen(box, np.flatnonzero(homes == box))
+    for box, rows in boxes.within_reach(queries, bound(slice(None)) * reach**2):
+        screen(box, rows[homes[rows] != box])
+
+    rows, members, squared = map(np.concatenate, zip(*found))
+    kept = squared <= bound(rows)
+    return rows[kept], members[kept], _distances(queries, rows[kept], points, members[kept])
+
+
+def _distances(
+    queries: np.ndarray, rows: np.ndarray, points: np.ndarray, members: np.ndarray
+) -> np.ndarray:
+    distances = np.empty(len(rows))
+    for start in range(0, len(rows), _PAIRS_PER_STEP):
+        step = slice(start, start + _PAIRS_PER_STEP)
+        distances[step] = np.linalg.norm(queries[rows[step]] - points[members[step]], axis=1)
+    return distances
+
+
 def _halving(points: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
     """Cut between the two different values nearest the median; None if all points are equal."""
     some = points[rows[:: len(rows) // _ROWS_TO_JUDGE_SPREAD + 1]]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskloom.operators.components import connected_components
 from riskloom.operators.groups import distinct_with_measures, least
 from riskloom.operators.joins import lookup_join, numeric_table_bytes
+from riskloom.scratch import materialize
 from riskloom.settings import FRAUD, KEY, LABEL
-from riskloom.sources.scratch import materialize
 
 
 def device_rings(purchases: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialize
+from riskloom.scratch import materialize
 
 
 @dataclass(frozen=True)

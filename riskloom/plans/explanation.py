@@ -14,11 +14,11 @@ from riskloom.operators.sampling import sample
 from riskloom.operators.summaries import pin_summary, stack
 from riskloom.plans import datasets
 from riskloom.plans.datasets import CARD, ECOMMERCE, saved_model
+from riskloom.scratch import materialize
 from riskloom.session import side_by_side
 from riskloom.settings import CARD_FEATURES, KEY, LABEL, SAMPLE_ROWS
 from riskloom.sources.inputs import Inputs, read_input
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import materialize
 
 _SHOWN_BY_GAIN = 10
 _SHOWN_BY_CONTRIBUTION = 15

@@ -9,6 +9,7 @@ from riskloom.operators.correlation import strongest_correlations
 from riskloom.operators.features import with_time_features
 from riskloom.plans import datasets, profiles
 from riskloom.plans.preparation import store_ecommerce_table
+from riskloom.scratch import materialize
 from riskloom.session import side_by_side
 from riskloom.settings import (
     BEHAVIOUR_FEATURES,
@@ -23,7 +24,6 @@ from riskloom.settings import (
 )
 from riskloom.sources.inputs import Inputs, read_input
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import materialize
 
 _CHARTED_COUNTRIES = 15
 

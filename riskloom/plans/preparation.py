@@ -11,11 +11,11 @@ from riskloom.operators.rates import riskiest_countries
 from riskloom.operators.summaries import stack
 from riskloom.plans import datasets
 from riskloom.plans.datasets import CARD, ECOMMERCE
+from riskloom.scratch import materialize
 from riskloom.session import side_by_side
 from riskloom.settings import FRAUD, KEY, LABEL, PURCHASE_CATEGORIES, PURCHASE_NUMBERS
 from riskloom.sources.inputs import Inputs, read_input
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import materialize
 
 FEATURE_TABLE = "purchase_features"
 

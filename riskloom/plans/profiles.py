@@ -17,6 +17,7 @@ from riskloom.operators.summaries import stack
 from riskloom.operators.values import NumericValues
 from riskloom.plans import datasets
 from riskloom.plans.datasets import CARD, ECOMMERCE
+from riskloom.scratch import materialize
 from riskloom.session import side_by_side
 from riskloom.settings import (
     BOX_CHART_LIMITS,
@@ -30,7 +31,6 @@ from riskloom.settings import (
     SIGNUP_CHART_LIMITS,
 )
 from riskloom.sources.inputs import Inputs, read_input
-from riskloom.sources.scratch import materialize
 
 PURCHASE_MEASURES = ("purchase_value", "age", LABEL)
 PURCHASE_TEXTS = (*cleaning.TIME_COLUMNS, "device_id", "ip_address", "source", "browser", "sex")

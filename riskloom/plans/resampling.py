@@ -12,11 +12,11 @@ from riskloom.operators.oversampling import oversample
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.summaries import small_table, stack
 from riskloom.plans import datasets
+from riskloom.scratch import materialize
 from riskloom.session import side_by_side
 from riskloom.settings import CARD_FEATURES, FRAUD, KEY, LABEL, LEGIT, PURCHASE_NUMBERS, SAMPLE_ROWS
 from riskloom.sources.inputs import Inputs, read_input
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import materialize
 
 # How far a neighbour search looks where nearly exact is enough; see ``nearest_neighbours``.
 APPROXIMATE_REACH = 0.6

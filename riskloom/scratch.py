@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources import files
+from riskloom import files
 
 _CHOOSING_FOLDER = threading.Lock()
 _tables_written: list[str] = []

@@ -1 +1 @@
-"""Where data comes from and goes to: inputs, delivered CSV files, outputs and scratch tables."""
+"""Where data comes from and goes to: named inputs, delivered CSV files and outputs."""

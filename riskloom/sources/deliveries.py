@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions import csv_text
 from riskloom.operators.joins import estimated_bytes, lookup_join
-from riskloom.sources.scratch import materialize
+from riskloom.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Reading the named inputs, as Parquet tables or CSV files, under their declared schemas."""
+"""Reading the named inputs, from tables or CSV files, under their declared schemas."""
 
 from collections.abc import Mapping
 
@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom import files
 from riskloom.functions.csv_text import typed_value
 from riskloom.operators.cleaning import with_row_key
 from riskloom.settings import KEY
-from riskloom.sources import files, schemas
+from riskloom.sources import schemas
 
-# A folder that holds ``<name>.parquet`` or ``<name>.csv`` per input, or a path for each name.
+# A folder that holds ``<name>.parquet`` or ``<name>.csv`` per input, or a location for each name:
+# a path, or ``table:`` and the name of a table in the session's catalog.
 Inputs = str | Mapping[str, str]
 
+_CATALOG_PREFIX = "table:"
 _CSV_FILES = "*.{csv,csv.*}"
 
 
@@ -38,14 +41,11 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
 
     Transactions that come without a key get one, which identical rows share.
     """
-    path = locate(spark, inputs, name)
     schema = schemas.INPUTS[name]
-    as_csv = _holds_csv(spark, path)
-    stored = _read_csv(spark, path) if as_csv else spark.read.parquet(path)
-
+    stored, as_csv = _open(spark, inputs, name)
     keyless = KEY in schema.names and KEY not in map(str.lower, stored.columns)
     needed = schemas.without(schema, KEY) if keyless else schema
-    _require_columns(stored, needed, path)
+    _require_columns(stored, needed, name)
     if as_csv:
         rows = stored.select([typed_value(f.name, f.dataType).alias(f.name) for f in needed])
     else:
@@ -53,6 +53,20 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return with_row_key(rows, _file_order()) if keyless else rows
 
 
+def _open(spark: SparkSession, inputs: Inputs, name: str) -> tuple[DataFrame, bool]:
+    """Return an input's stored columns, and whether they are the text fields of CSV files."""
+    location = inputs.get(name, "") if isinstance(inputs, Mapping) else ""
+    if location.startswith(_CATALOG_PREFIX):
+        table = location.removeprefix(_CATALOG_PREFIX)
+        if not spark.catalog.tableExists(table):
+            raise InputError(f"Input '{name}' is absent; the catalog has no table {table}.")
+        return spark.table(table), False
+    path = locate(spark, inputs, name)
+    if _holds_csv(spark, path):
+        return _read_csv(spark, path), True
+    return spark.read.parquet(path), False
+
+
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     extensions = path.rstrip("/").rsplit("/", 1)[-1].lower().split(".")[1:]
     if "parquet" in extensions:
@@ -65,11 +79,11 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, enforceSchema=False, escape='"')
 
 
-def _require_columns(stored: DataFrame, needed: StructType, path: str) -> None:
+def _require_columns(stored: DataFrame, needed: StructType, name: str) -> None:
     found = {column.lower() for column in stored.columns}
-    absent = [name for name in needed.names if name not in found]
+    absent = [column for column in needed.names if column not in found]
     if absent:
-        raise InputError(f"{path} lacks the columns: {', '.join(absent)}.")
+        raise InputError(f"Input '{name}' lacks the columns: {', '.join(absent)}.")
 
 
 def _file_order() -> Column:

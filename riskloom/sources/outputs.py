@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import files
+from riskloom.scratch import fresh_folder
 from riskloom.session import side_by_side
-from riskloom.sources import files
-from riskloom.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 

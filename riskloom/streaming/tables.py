@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom import files
 from riskloom.operators.summaries import small_table
-from riskloom.sources import files
 from riskloom.sources.outputs import OutputFolder
 
 _BEFORE_ANY_BATCH = -1

@@ -5,9 +5,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from riskloom import files
 from riskloom.models.preparation import PURCHASE_INPUTS
 from riskloom.plans import exploration, preparation
-from riskloom.sources import files
 from riskloom.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.comparing import assert_same_rows, defined, defined_frame, vectors

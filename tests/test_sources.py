@@ -6,10 +6,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from riskloom.sources.files import exists
+from riskloom.files import exists
+from riskloom.scratch import discarding_scratch, materialize, shared_folder
 from riskloom.sources.inputs import InputError, read_input
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import discarding_scratch, materialize, shared_folder
 
 RANGES_HEADER = "lower_bound_ip_address,upper_bound_ip_address,country"
 
@@ -23,6 +23,13 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
     assert rows == [(16777216, 16777471, 'Isle, "Old"'), (None, None, None)]
 
 
+def test_an_input_can_be_a_catalog_table(spark):
+    spark.sql(f"VALUES (1, 2, 'Arland') AS ranges ({RANGES_HEADER})").createTempView("ranges")
+    assert read_input(spark, {"ip_ranges": "table:ranges"}, "ip_ranges").first() == (1, 2, "Arland")
+    with pytest.raises(InputError, match="no table elsewhere"):
+        read_input(spark, {"ip_ranges": "table:elsewhere"}, "ip_ranges")
+
+
 def test_keyless_rows_take_the_position_of_their_first_copy(spark, tmp_path, cramped):
     header = "user_id,signup_time,purchase_time,purchase_value,device_id,ip_address,"
     header += "source,browser,sex,age\n"

@@ -11,9 +11,9 @@ from riskloom.models.export import export_trees
 from riskloom.models.preparation import CARD_INPUTS, PURCHASE_INPUTS
 from riskloom.models.trees import TreeModel
 from riskloom.plans import datasets, explanation, training
+from riskloom.scratch import materialize
 from riskloom.settings import CARD_FEATURES
 from riskloom.sources.outputs import OutputFolder
-from riskloom.sources.scratch import materialize
 from tests import brute_force
 from tests.comparing import defined_frame, fetch
 
