@@ -44,8 +44,7 @@ def split_gains(nodes: DataFrame) -> DataFrame:
 
 def per_feature(explained: DataFrame, model: TreeModel, keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``contributions`` to rows of ``feature``, ``feature_value`` and ``contribution``."""
-    values = _contributions(explained, model, keep)
-    return values.named(values.rows).withColumnRenamed("value", "contribution")
+    return _contributions(explained, model).named(_beside_feature_values(explained, model, keep))
 
 
 def mean_contributions(explained: DataFrame, model: TreeModel) -> DataFrame:
@@ -64,9 +63,10 @@ def contribution_spread(explained: DataFrame, model: TreeModel) -> DataFrame:
     read three times.
     """
     values = _contributions(explained, model)
-    measures = values.rows.groupBy("feature").agg(
-        F.avg(F.abs("value")).alias("mean_abs_contribution"),
-        pearson("feature_value", "value", _NOISE).alias("value_correlation"),
+    pairs = _beside_feature_values(explained, model)
+    measures = pairs.groupBy("feature").agg(
+        F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
+        pearson("feature_value", "contribution", _NOISE).alias("value_correlation"),
     )
     percentiles = exact_quantiles(values.rows, ["feature"], _SPREAD)
     return values.named(measures.join(percentiles, "feature")).select(
@@ -148,15 +148,20 @@ def clearest_cases(rows: DataFrame, model: TreeModel, count: int = 5) -> DataFra
     )
 
 
-def _contributions(
+def _contributions(explained: DataFrame, model: TreeModel) -> NumericValues:
+    long = explained.select(F.posexplode("contributions").alias("feature", "value"))
+    return NumericValues(long, tuple(feature.name for feature in model.features))
+
+
+def _beside_feature_values(
     explained: DataFrame, model: TreeModel, keep: Sequence[str] = ()
-) -> NumericValues:
-    """List each contribution as a ``value``, beside the ``feature_value`` that it is owed to."""
+) -> DataFrame:
+    """List each ``contribution`` with its feature's number and the value that it is owed to."""
     pairs = F.arrays_zip(F.array(*model.arguments()).alias("features"), "contributions")
     long = explained.select(*keep, F.posexplode(pairs).alias("feature", "pair")).selectExpr(
-        *keep, "feature", "pair.features AS feature_value", "pair.contributions AS value"
+        *keep, "feature", "pair.features AS feature_value", "pair.contributions AS contribution"
     )
-    return NumericValues(long.where("value IS NOT NULL"), tuple(f.name for f in model.features))
+    return long.where("contribution IS NOT NULL")
 
 
 def _place_by_contribution() -> Column:

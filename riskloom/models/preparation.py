@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.summaries import collect_summary, small_table
@@ -113,28 +114,22 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
         unseen = sum((F.isnull(flag).cast("int") for flag in seen), F.lit(0))
         return rows.withColumn("unseen_values", unseen).drop(*seen)
 
-    def assemble(self, prepared: DataFrame) -> DataFrame:
-        """Add the sparse ``features`` vector, with its names, to scaled and encoded rows."""
-        parts = {f"_{name}": F.expr(f"coalesce(`{name}`, 0D)") for name in self.inputs().numbers}
-        start, blocks = len(parts), {}
-        for name, values in self.getOrDefault(self.vocabularies):
-            if width := len(values[1:]):
-                # The encoder drops its last level, which here stands for "no indicator set".
-                level = F.coalesce(F.col(f"{name}_position") - start, F.lit(width))
-                levels = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-                blocks[f"_{name}"] = level.cast("double").alias(f"_{name}_level", metadata=levels)
-                start += width
-        rows = prepared.withColumns(parts).select("*", *blocks.values())
-        if blocks:
-            encoder = OneHotEncoder(
-                inputCols=[f"{block}_level" for block in blocks], outputCols=list(blocks)
-            )
-            rows = encoder.fit(rows).transform(rows)
-        rows = VectorAssembler(inputCols=[*parts, *blocks], outputCol="features").transform(rows)
-
-        named = [{"idx": index, "name": name} for index, name in enumerate(self.feature_names())]
-        names = {"ml_attr": {"attrs": {"numeric": named}, "num_attrs": len(named)}}
-        return rows.select(*prepared.columns, F.col("features").alias("features", metadata=names))
+    def assemble(self, scaled: DataFrame) -> DataFrame:
+        """Add the ``features`` vector, which carries its names, to scaled rows."""
+        inputs = self.inputs()
+        numbers = ", ".join(f"coalesce(`{name}`, 0D)" for name in inputs.numbers)
+        rows = scaled.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
+        if indicators := [feature for feature, _, _ in self._indicators()]:
+            # Looking up the names of a row's indicators sets those of all blocks in one step.
+            encoder = CountVectorizerModel.from_vocabulary(indicators, "_names", "_indicators")
+            assembler = VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol="features")
+            named = rows.withColumn("_names", F.array(*map(_indicator_name, inputs.categories)))
+            encoded = encoder.transform(named.withColumnRenamed("features", "_numbers"))
+            rows = assembler.transform(encoded)
+
+        names = [{"idx": index, "name": name} for index, name in enumerate(self.feature_names())]
+        metadata = {"ml_attr": {"attrs": {"numeric": names}, "num_attrs": len(names)}}
+        return rows.select(*scaled.columns, "features").withMetadata("features", metadata)
 
     def _indicators(self) -> list[tuple[str, str, str | None]]:
         """List the name, the column and the value of each indicator."""
@@ -146,7 +141,7 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         kept = dataset.select(F.struct("*").alias("_unprepared"), *self.inputs().columns)
-        return self.assemble(self.encode(self.scale(kept))).select("_unprepared.*", "features")
+        return self.assemble(self.scale(kept)).select("_unprepared.*", "features")
 
 
 def scaled_points(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -156,6 +151,10 @@ def scaled_points(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     return scaled.withColumn("features", F.expr(f"array({values})")).drop(*numbers)
 
 
+def _indicator_name(column: str) -> Column:
+    return F.coalesce(F.concat(F.lit(f"{column}_"), column), F.lit(f"{column} missing"))
+
+
 def _fit_scaling(rows: DataFrame, numbers: Sequence[str]) -> list[list]:
     """A constant column is recognised by its extremes, since its deviation may round above 0."""
     constant = F.min("value") == F.max("value")

@@ -13,7 +13,7 @@ from riskloom.functions.times import parse_time
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordering import number_rows
 from riskloom.scratch import materialize
-from riskloom.settings import KEY
+from riskloom.settings import KEY, LABEL
 
 TIME_COLUMNS = ("signup_time", "purchase_time")
 
@@ -32,8 +32,9 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Keep one copy of each row, given that rows which agree in ``keys`` are copies.
 
     Comparing keys instead of whole rows lets Spark read and shuffle only the columns that are used
-    later. Copies collapse before the shuffle, so a flood of them overloads no task. A window does
-    this up to three times faster than ``dropDuplicates``, which aggregates every other column.
+    later, and apply filters on the keys first. Copies collapse before the shuffle, so a flood of
+    them overloads no task. A window does this up to three times faster than ``dropDuplicates``,
+    which aggregates every other column.
     """
     if rows.isStreaming:
         thinned = rows.mapInArrow(partial(_first_copies, list(keys)), rows.schema)
@@ -65,7 +66,7 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
 
 def clean_card_payments(payments: DataFrame) -> DataFrame:
     """Return each card payment once, with null for every missing value."""
-    return drop_repeats(nans_as_nulls(payments))
+    return drop_repeats(nans_as_nulls(payments), [KEY, LABEL])
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:

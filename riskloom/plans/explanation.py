@@ -168,7 +168,8 @@ def _sampled_ranking(
     spark: SparkSession, inputs: Inputs, dataset: str, sample_rows: int
 ) -> DataFrame:
     model = saved_model(spark, inputs, dataset)
-    drawn = sample(datasets.model_features(spark, inputs, dataset), sample_rows)
+    # Storing the sample keeps Spark from moving the explanation ahead of its limit.
+    drawn = materialize(sample(datasets.model_features(spark, inputs, dataset), sample_rows))
     ranking = importance.mean_contributions(with_contributions(drawn, model), model)
     return ranking.withColumnRenamed("row_count", "sample_rows").withColumn("shown", _is_shown())
 

@@ -7,6 +7,7 @@ from riskloom.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR
 from riskloom.operators import cleaning, distributions, profiling, rates
 from riskloom.operators.correlation import strongest_correlations
 from riskloom.operators.features import with_time_features
+from riskloom.operators.summaries import pin_summary
 from riskloom.plans import datasets, profiles
 from riskloom.plans.preparation import store_ecommerce_table
 from riskloom.scratch import materialize
@@ -129,10 +130,11 @@ def review_features(
 
 
 def _quality_reports(raw: DataFrame) -> dict[str, DataFrame]:
+    columns = pin_summary(profiling.overview(raw), "columns")
     return {
         "first_rows": profiling.first_rows(raw),
-        "columns": profiling.overview(raw),
-        "missing_values": profiling.missing_values(profiling.overview(raw)),
+        "columns": columns,
+        "missing_values": profiling.missing_values(columns),
         "repeated_rows": cleaning.repeat_summary(raw),
         "class_balance": profiling.class_balance(raw),
     }

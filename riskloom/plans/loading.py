@@ -1,14 +1,19 @@
-"""Loading delivered CSV files."""
+"""Loading delivered CSV files.
+
+The input ``export_lines`` is a table of their lines, or a folder that has the files themselves in
+subfolders named ``purchases``, ``card`` and ``ip_ranges``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom import files
 from riskloom.functions.addresses import ADDRESS_COUNT
 from riskloom.settings import KEY
 from riskloom.sources import schemas
-from riskloom.sources.deliveries import infer_column_types, load_delivery
-from riskloom.sources.inputs import Inputs, read_input
+from riskloom.sources.deliveries import infer_column_types, load_delivery, read_lines
+from riskloom.sources.inputs import CSV_FILES, Inputs, catalog_table, locate, read_input
 from riskloom.sources.outputs import OutputFolder
 
 
@@ -36,13 +41,21 @@ def load_ip_range_csv(
 
 def infer_csv_types(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Infer each delivered file's column types from all of its values, to show where they drift."""
-    return infer_column_types(read_input(spark, inputs, "export_lines"))
+    return infer_column_types(_delivered_lines(spark, inputs))
+
+
+def _delivered_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    if not catalog_table(inputs, "export_lines"):
+        pattern = f"{locate(spark, inputs, 'export_lines')}/*/{CSV_FILES}"
+        if files.any_matching(spark, pattern):
+            return read_lines(spark, pattern)
+    return read_input(spark, inputs, "export_lines")
 
 
 def _load(
     spark: SparkSession, inputs: Inputs, output_dir: str | None, kind: str, schema: StructType
 ) -> DataFrame:
-    lines = read_input(spark, inputs, "export_lines").where(F.col("kind") == kind)
+    lines = _delivered_lines(spark, inputs).where(F.col("kind") == kind)
     delivery = load_delivery(lines, schemas.without(schema, KEY))
     OutputFolder(spark, output_dir).report(
         f"{kind}_delivery", quarantine=delivery.rejected, rows_per_file=delivery.tally

@@ -69,7 +69,8 @@ def class_weights(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def undersample(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Cut the larger class of purchases down to the smaller, store what is kept, mark each row."""
-    purchases = drop_repeats(read_input(spark, inputs, "purchases"))
+    # With the label among the keys, Spark drops the rows that are not kept before it shuffles.
+    purchases = drop_repeats(read_input(spark, inputs, "purchases"), [KEY, LABEL])
     marked = sampling.with_undersample(purchases)
     output = OutputFolder(spark, output_dir)
     kept = output.write("undersampled_purchases", marked.where("kept").select(purchases.columns))
@@ -79,7 +80,8 @@ def undersample(spark: SparkSession, inputs: Inputs, output_dir: str | None = No
 
 def minority_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find exactly the five nearest other frauds of each fraudulent card payment."""
-    return nearest_neighbours(_frauds(_card_points(spark, inputs)))
+    points = scaled_points(datasets.card_payments(spark, inputs), CARD_FEATURES)
+    return nearest_neighbours(_frauds(points))
 
 
 def approx_minority_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -94,7 +96,7 @@ def smote_oversample(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Balance the card classes with synthetic rows between neighbouring minority payments."""
-    points = _card_points(spark, inputs)
+    points = scaled_points(materialize(datasets.card_payments(spark, inputs)), CARD_FEATURES)
     traced = oversample(points).select(
         "synthetic",
         F.coalesce("row_no", KEY).alias("row_no"),
@@ -130,10 +132,6 @@ def balanced_training_set(
     return _count_sets(side_by_side(spark, {"train": write_train, "test": write_test}))
 
 
-def _card_points(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return scaled_points(materialize(datasets.card_payments(spark, inputs)), CARD_FEATURES)
-
-
 def _frauds(points: DataFrame) -> DataFrame:
     return materialize(points.where(F.col(LABEL) == FRAUD).select(KEY, "features"))
 

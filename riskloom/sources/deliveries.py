@@ -1,17 +1,18 @@
 """CSV files as partners deliver them: each with its own column order, quoting and stray lines.
 
-The files arrive as a table of ``file_name``, ``line_no`` and ``line_text``, so one huge file is
-parsed by as many tasks as its lines are spread over.
+The files are handled as a table of ``file_name``, ``line_no`` and ``line_text``, so one huge file
+is parsed by as many tasks as its lines are spread over.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions import csv_text
 from riskloom.operators.joins import estimated_bytes, lookup_join
+from riskloom.operators.ordering import number_rows
 from riskloom.scratch import materialize
 
 
@@ -24,6 +25,19 @@ class Delivery:
     tally: DataFrame
 
 
+def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read files as numbered lines; a file's ``kind`` is the name of the folder that it lies in."""
+    lines = spark.read.text(pattern).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS slot",
+        "value AS line_text",
+    )
+    return number_rows(lines, ["block", "slot"], "line_no", within=["file_name"]).selectExpr(
+        "file_name", "line_no", "split_part(file_name, '/', -2) AS kind", "line_text"
+    )
+
+
 def load_delivery(lines: DataFrame, schema: StructType) -> Delivery:
     """Bind each file's fields to a schema by header name, ignoring case.
 

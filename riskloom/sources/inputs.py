@@ -16,14 +16,21 @@ from riskloom.sources import schemas
 # a path, or ``table:`` and the name of a table in the session's catalog.
 Inputs = str | Mapping[str, str]
 
+CSV_FILES = "*.{csv,csv.*}"
+
 _CATALOG_PREFIX = "table:"
-_CSV_FILES = "*.{csv,csv.*}"
 
 
 class InputError(ValueError):
     """An input, or a column that a job needs, is absent."""
 
 
+def catalog_table(inputs: Inputs, name: str) -> str | None:
+    """Return the name of the catalog table that holds an input; None if it lies at a path."""
+    location = str(inputs.get(name, "")) if isinstance(inputs, Mapping) else ""
+    return location.removeprefix(_CATALOG_PREFIX) if location.startswith(_CATALOG_PREFIX) else None
+
+
 def locate(spark: SparkSession, inputs: Inputs, name: str) -> str:
     """Return the file or folder that holds an input."""
     if isinstance(inputs, Mapping):
@@ -55,9 +62,7 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
 
 def _open(spark: SparkSession, inputs: Inputs, name: str) -> tuple[DataFrame, bool]:
     """Return an input's stored columns, and whether they are the text fields of CSV files."""
-    location = inputs.get(name, "") if isinstance(inputs, Mapping) else ""
-    if location.startswith(_CATALOG_PREFIX):
-        table = location.removeprefix(_CATALOG_PREFIX)
+    if table := catalog_table(inputs, name):
         if not spark.catalog.tableExists(table):
             raise InputError(f"Input '{name}' is absent; the catalog has no table {table}.")
         return spark.table(table), False
@@ -71,7 +76,7 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     extensions = path.rstrip("/").rsplit("/", 1)[-1].lower().split(".")[1:]
     if "parquet" in extensions:
         return False
-    return "csv" in extensions or files.any_matching(spark, f"{path}/{_CSV_FILES}")
+    return "csv" in extensions or files.any_matching(spark, f"{path}/{CSV_FILES}")
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:

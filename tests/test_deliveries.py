@@ -5,11 +5,12 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.functions.csv_text import MISSING_TOKENS
 from riskloom.plans import loading
 from riskloom.sources.outputs import OutputFolder
-from tests.comparing import defined
+from tests.comparing import assert_same_rows, defined
 
 LOADERS = {
     "purchases": loading.load_purchase_csv,
@@ -101,3 +102,16 @@ def test_types_are_inferred_from_all_values(spark, folder):
 
     expected = [column + described(values) for column, values in columns.items()]
     assert sorted(loading.infer_csv_types(spark, folder).collect()) == sorted(expected)
+
+
+def test_files_load_like_the_table_of_their_lines(spark, awkward, tmp_path):
+    lines = defined(awkward, "export_lines").to_pandas().sort_values("line_no")
+    for (kind, name), texts in lines.groupby(["kind", "file_name"]).line_text:
+        (tmp_path / kind).mkdir(exist_ok=True)
+        (tmp_path / kind / name).write_text("".join(f"{text}\r\n" for text in texts))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+
+    from_files = loading.load_purchase_csv(session, {"export_lines": str(tmp_path)})
+    renamed = from_files.withColumn("file_name", F.substring_index("file_name", "/", -1))
+    assert_same_rows(renamed.toArrow(), loading.load_purchase_csv(spark, awkward).toArrow())
