@@ -9,50 +9,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import ratio_or_zero
 from riskloom.operators.ordering import running_totals
 from riskloom.settings import DECISION_THRESHOLD, FRAUD, LABEL, LEGIT
 
 # The true class and the prediction that each confusion count stands for.
 OUTCOMES = {"tp": (FRAUD, FRAUD), "fp": (LEGIT, FRAUD), "fn": (FRAUD, LEGIT), "tn": (LEGIT, LEGIT)}
 
-_CASES, _FRAUDS, _LEGIT_CASES = "(tp + fp + fn + tn)", "(tp + fn)", "(tn + fp)"
 _TIE = 1e-9
 
 
 def predicted_class(probability: str) -> Column:
     """Predict fraud where its probability exceeds the decision threshold."""
-    return F.expr(f"int({probability} > {DECISION_THRESHOLD}D)")
+    return (F.col(probability) > DECISION_THRESHOLD).cast("int")
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count ``tp``, ``fp``, ``fn`` and ``tn``, fraud being the positive class."""
+    """Count ``tp``, ``fp``, ``fn`` and ``tn``, fraud being positive, and the cases and frauds."""
     counts = [
         F.expr(f"count_if({LABEL} = {truth} AND prediction = {predicted}) AS {name}")
         for name, (truth, predicted) in OUTCOMES.items()
     ]
-    return scored.groupBy(*by).agg(*counts)
+    counted = scored.groupBy(*by).agg(*counts)
+    return counted.selectExpr("*", "tp + fp + fn + tn AS cases", "tp + fn AS frauds")
 
 
 def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lay confusion counts out as four rows of true class by prediction."""
-    cells = [[truth, predicted, name] for name, (truth, predicted) in OUTCOMES.items()]
-    return counts.selectExpr(*by, f"{_as_rows(cells)} AS ({LABEL}, prediction, row_count)")
+    cells = [[*map(F.lit, classes), F.col(name)] for name, classes in OUTCOMES.items()]
+    return counts.select(*by, _as_rows(cells).alias(LABEL, "prediction", "row_count"))
 
 
 def per_class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn confusion counts into precision, recall and F1 per class, with their averages."""
-    legit, fraud = _class_measures("tn", "fn", "fp"), _class_measures("tp", "fp", "fn")
-    plain = [f"({a} + {b}) / 2" for a, b in zip(legit, fraud)]
-    weighted = [f"{a} * {_LEGIT_CASES} + {b} * {_FRAUDS}" for a, b in zip(legit, fraud)]
-    lines = [
-        [f"'{LEGIT}'", *legit, _LEGIT_CASES],
-        [f"'{FRAUD}'", *fraud, _FRAUDS],
-        ["'accuracy'", *[_share("tp + tn", _CASES)] * 3, _CASES],
-        ["'macro avg'", *plain, _CASES],
-        ["'weighted avg'", *[_share(total, _CASES) for total in weighted], _CASES],
-    ]
-    columns = "report_line, precision_value, recall_value, f1, support"
-    return counts.selectExpr(*by, f"{_as_rows(lines)} AS ({columns})")
+    legit = _precision_recall_f1(hits="tn", false_alarms="fn", misses="fp")
+    fraud = _precision_recall_f1(hits="tp", false_alarms="fp", misses="fn")
+    cases, frauds, fraud_share = F.col("cases"), F.col("frauds"), ratio_or_zero("frauds", "cases")
+    plain = [(a + b) / 2 for a, b in zip(legit, fraud)]
+    weighted = [a * (1 - fraud_share) + b * fraud_share for a, b in zip(legit, fraud)]
+    lines = {
+        str(LEGIT): [*legit, cases - frauds],
+        str(FRAUD): [*fraud, frauds],
+        "accuracy": [*[ratio_or_zero("tp + tn", "cases")] * 3, cases],
+        "macro avg": [*plain, cases],
+        "weighted avg": [*weighted, cases],
+    }
+    rows = _as_rows([[F.lit(name), *figures] for name, figures in lines.items()])
+    columns = ("report_line", "precision_value", "recall_value", "f1", "support")
+    return counts.select(*by, rows.alias(*columns))
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +64,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Nothing is binned: tied scores collapse before the shuffle, and the totals run across tasks.
     """
-    sums = {"point_no": "1", "flagged": _CASES, "flagged_frauds": _FRAUDS}
+    sums = {"point_no": "1", "flagged": "cases", "flagged_frauds": "frauds"}
     return running_totals(confusion_counts(scored, [*by, "score"]), by, "-score", sums)
 
 
@@ -81,34 +85,37 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``pr_auc`` joins the points by straight lines and ``average_precision`` by steps; both are null
     without scored frauds. MLlib's ``areaUnderPR`` starts its curve elsewhere and equals neither.
     """
+    # A point's own counts lead back to the previous point, so no row has to look at another.
     steps = threshold_sweep(scored, by).selectExpr(
         "*",
-        f"IF(score IS NULL, NULL, {_FRAUDS}) AS rise",
+        "IF(score IS NULL, NULL, frauds) AS rise",
         "flagged_frauds / flagged AS height",
-        f"coalesce(try_divide(flagged_frauds - {_FRAUDS}, flagged - {_CASES}), 1D) AS previous",
+        "coalesce(try_divide(flagged_frauds - frauds, flagged - cases), 1D) AS previous_height",
     )
+    counts = (*OUTCOMES, "cases", "frauds")
     totals = steps.groupBy(*by).agg(
-        *[F.expr(f"coalesce(sum({name}), 0L) AS {name}") for name in OUTCOMES],
-        F.expr("try_divide(sum(rise * (height + previous) / 2), sum(rise)) AS pr_auc"),
+        *[F.sum(name).alias(name) for name in counts],
+        F.expr("try_divide(sum(rise * (height + previous_height) / 2), sum(rise)) AS pr_auc"),
         F.expr("try_divide(sum(rise * height), sum(rise)) AS average_precision"),
     )
-    return totals.selectExpr(
-        "*", f"{_CASES} AS cases", f"{_FRAUDS} AS frauds", f"{_f1('tp', 'fp', 'fn')} AS f1"
-    )
+    return totals.fillna(0, counts).withColumn("f1", _f1("tp", "fp", "fn"))
 
 
 def best_thresholds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Find the (highest) score threshold with the best F1, beside the F1 of the predictions."""
-    tp = "flagged_frauds"
-    fp, fn = f"flagged - {tp}", f"flagged_frauds_overall - {tp}"
-    candidate = f"{_f1(tp, fp, fn)} AS f1, score AS threshold, {tp} AS tp, {fp} AS fp, {fn} AS fn"
+    candidates = threshold_sweep(scored, by).selectExpr(
+        *by,
+        "struct(tp, fp, fn) AS predicted",
+        "score AS threshold",
+        "flagged_frauds AS tp",
+        "flagged - flagged_frauds AS fp",
+        "flagged_frauds_overall - flagged_frauds AS fn",
+    )
+    figures = F.struct(_f1("tp", "fp", "fn").alias("f1"), "threshold", "tp", "fp", "fn")
+    default_f1 = _f1("sum(predicted.tp)", "sum(predicted.fp)", "sum(predicted.fn)")
     return (
-        threshold_sweep(scored, by)
-        .groupBy(*by)
-        .agg(
-            F.expr(f"max(struct({candidate})) AS best"),
-            F.expr(f"{_f1('sum(tp)', 'sum(fp)', 'sum(fn)')} AS default_f1"),
-        )
+        candidates.groupBy(*by)
+        .agg(F.max(figures).alias("best"), default_f1.alias("default_f1"))
         .where("best.tp > 0")
         .select(*by, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1", "default_f1")
     )
@@ -120,18 +127,15 @@ def is_best(measure: str, within: Sequence[str]) -> Column:
     return F.coalesce(F.col(measure) >= best - _TIE, F.lit(False))
 
 
-def _share(part: str, whole: str) -> str:
-    return f"coalesce(try_divide({part}, {whole}), 0D)"
-
-
-def _f1(hits: str, false_alarms: str, misses: str) -> str:
-    return _share(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}")
+def _f1(hits: str, false_alarms: str, misses: str) -> Column:
+    return ratio_or_zero(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}")
 
 
-def _class_measures(hits: str, false_alarms: str, misses: str) -> list[str]:
-    precision, recall = (_share(hits, f"{hits} + {errors}") for errors in (false_alarms, misses))
+def _precision_recall_f1(hits: str, false_alarms: str, misses: str) -> list[Column]:
+    precision = ratio_or_zero(hits, f"{hits} + {false_alarms}")
+    recall = ratio_or_zero(hits, f"{hits} + {misses}")
     return [precision, recall, _f1(hits, false_alarms, misses)]
 
 
-def _as_rows(rows: Sequence[Sequence[object]]) -> str:
-    return f"stack({len(rows)}, {', '.join(str(cell) for row in rows for cell in row)})"
+def _as_rows(rows: Sequence[Sequence[Column]]) -> Column:
+    return F.stack(F.lit(len(rows)), *[cell for row in rows for cell in row])

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import rules
-from riskloom.operators.cleaning import drop_repeats
 from riskloom.operators.rings import device_rings
 from riskloom.plans import datasets
-from riskloom.settings import KEY
+from riskloom.scratch import materialize
+from riskloom.settings import KEY, LABEL
 from riskloom.sources.inputs import Inputs, read_input
 
 
@@ -37,13 +37,16 @@ def rule_geo_risk(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure on labelled purchases what each of the three rules catches, alone and together."""
-    delivered = datasets.delivered_purchases(spark, inputs)
-    lookup = datasets.country_lookup(spark, inputs)
-    screened = rules.with_country_risk(
-        lookup.locate(rules.with_device_velocity(delivered)), lookup.locate(drop_repeats(delivered))
+    purchases = rules.with_device_velocity(datasets.delivered_purchases(spark, inputs))
+    located = datasets.country_lookup(spark, inputs).locate(purchases)
+    evidence = materialize(
+        located.select(
+            "country", "flagged", rules.is_fast_signup().alias("fast"), "purchase_value", LABEL
+        )
     )
-    fast, busy, risky = rules.is_fast_signup(), F.col("flagged"), F.col("escalate")
+    fast, busy, risky = F.col("fast"), F.col("flagged"), F.col("escalate")
     flags = {"fast_signup": fast, "device_velocity": busy, "geo_risk": risky}
+    screened = rules.with_country_risk(evidence, labelled=evidence)
     return rules.backtest(screened, flags | {"any_rule": fast | busy | risky})
 
 
