@@ -10,7 +10,7 @@ from riskloom.models.shapley import with_contributions
 from riskloom.models.trees import TreeModel
 from riskloom.operators.ordering import place, top
 from riskloom.operators.quantiles import exact_quantiles
-from riskloom.operators.values import NumericValues
+from riskloom.operators.values import FeatureValues
 from riskloom.settings import FRAUD, KEY, LABEL
 
 MARGIN_DECIMALS = 9
@@ -148,9 +148,9 @@ def clearest_cases(rows: DataFrame, model: TreeModel, count: int = 5) -> DataFra
     )
 
 
-def _contributions(explained: DataFrame, model: TreeModel) -> NumericValues:
+def _contributions(explained: DataFrame, model: TreeModel) -> FeatureValues:
     long = explained.select(F.posexplode("contributions").alias("feature", "value"))
-    return NumericValues(long, tuple(feature.name for feature in model.features))
+    return FeatureValues(long, tuple(feature.name for feature in model.features))
 
 
 def _beside_feature_values(

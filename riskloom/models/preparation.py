@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.summaries import collect_summary, small_table
-from riskloom.operators.values import NumericValues
+from riskloom.operators.values import numeric_values
 from riskloom.session import side_by_side
 from riskloom.settings import CARD_FEATURES, PURCHASE_CATEGORIES, PURCHASE_NUMBERS
 
@@ -158,7 +158,7 @@ def _indicator_name(column: str) -> Column:
 def _fit_scaling(rows: DataFrame, numbers: Sequence[str]) -> list[list]:
     """A constant column is recognised by its extremes, since its deviation may round above 0."""
     constant = F.min("value") == F.max("value")
-    per_feature = NumericValues.of(rows, numbers).rows.groupBy("feature")
+    per_feature = numeric_values(rows, numbers).rows.groupBy("feature")
     moments = per_feature.agg(
         F.when(constant, F.min("value")).otherwise(F.avg("value")),
         F.when(constant | (F.stddev_pop("value") == 0), 1.0).otherwise(F.stddev_pop("value")),

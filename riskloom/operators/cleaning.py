@@ -75,6 +75,12 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     return nans_as_nulls(counted.where(F.col("surplus_copies") > 0))
 
 
+def repeated_examples(rows: DataFrame, count: int = 5) -> DataFrame:
+    """List the ``repeated_rows`` with the smallest keys, shuffling only keys to find them."""
+    keys = rows.groupBy(KEY).count().where("count > 1").select(KEY).orderBy(KEY).limit(count)
+    return repeated_rows(rows.join(F.broadcast(keys), KEY, "left_semi"))
+
+
 def repeat_summary(rows: DataFrame) -> DataFrame:
     """Count all rows, the distinct ones and the surplus copies."""
     total, distinct = F.count("*"), F.count_distinct(KEY)

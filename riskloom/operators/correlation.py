@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import pearson, round_half_even
 from riskloom.operators.ordering import top
 from riskloom.operators.summaries import small_table
-from riskloom.operators.values import NumericValues
+from riskloom.operators.values import numeric_values
 from riskloom.settings import LABEL
 
 # Per ordered pair of columns: the rows with both, statistics over those rows, and the co-moment.
@@ -23,7 +23,7 @@ _CHUNK_VALUES = 4_000_000
 
 def strongest_correlations(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """Rank columns by their absolute correlation with the label, skipping undefined ones."""
-    values = NumericValues.of(rows, columns, by=[LABEL])
+    values = numeric_values(rows, columns, by=[LABEL])
     correlations = values.rows.groupBy("feature").agg(pearson("value", LABEL).alias("correlation"))
     defined = values.named(correlations).where(F.isnotnull("correlation"))
     strongest = top(defined, count, F.abs("correlation").desc(), "feature")

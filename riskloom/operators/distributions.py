@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.operators.summaries import pin_summary
-from riskloom.operators.values import NumericValues
+from riskloom.operators.values import FeatureValues
 
 GRID_POINTS = 200
 WHISKER_REACH = 1.5
@@ -27,7 +27,7 @@ _LAST_POINT = GRID_POINTS - 1
 _GRID_VALUE = f"low + point_no * span / {_LAST_POINT}"
 
 
-def histogram(values: NumericValues, bins: Mapping[str, int]) -> DataFrame:
+def histogram(values: FeatureValues, bins: Mapping[str, int]) -> DataFrame:
     """Count values in equal-width bins from each feature's minimum to its maximum, empty ones too.
 
     The groups of a feature share its bins.
@@ -55,7 +55,7 @@ def histogram(values: NumericValues, bins: Mapping[str, int]) -> DataFrame:
     )
 
 
-def density(values: NumericValues, terms: int = EXACT_TERMS) -> DataFrame:
+def density(values: FeatureValues, terms: int = EXACT_TERMS) -> DataFrame:
     """Estimate each group's Gaussian kernel density, with Scott's bandwidth, on a feature's grid.
 
     Groups with fewer than two different values have no curve.
@@ -63,7 +63,7 @@ def density(values: NumericValues, terms: int = EXACT_TERMS) -> DataFrame:
     return values.named(_curves(values, terms)).drop("value_count", "span")
 
 
-def density_as_counts(values: NumericValues, bins: Mapping[str, int]) -> DataFrame:
+def density_as_counts(values: FeatureValues, bins: Mapping[str, int]) -> DataFrame:
     """Scale density curves so that they overlay the histograms with the same bins."""
     scaled = F.expr("density * value_count * span") / values.setting(bins)
     floored = F.when(scaled < _NEGLIGIBLE, 0.0).otherwise(scaled)
@@ -71,7 +71,7 @@ def density_as_counts(values: NumericValues, bins: Mapping[str, int]) -> DataFra
     return values.named(curves).drop("density", "value_count", "span")
 
 
-def box_statistics(values: NumericValues) -> DataFrame:
+def box_statistics(values: FeatureValues) -> DataFrame:
     """Give each group's exact quartiles, its whiskers and the number of values beyond them."""
     boxes = pin_summary(exact_quantiles(values.rows, values.groups, QUARTILES), "boxes")
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
@@ -105,7 +105,7 @@ def _fill_with_zeros(
     )
 
 
-def _curves(values: NumericValues, terms: int) -> DataFrame:
+def _curves(values: FeatureValues, terms: int) -> DataFrame:
     """Take densities without evaluating every value at every grid point.
 
     Values are added up as power series around the centres of narrow cells, and only the cells are
@@ -127,7 +127,7 @@ def _curves(values: NumericValues, terms: int) -> DataFrame:
     )
 
 
-def _curve_settings(values: NumericValues) -> DataFrame:
+def _curve_settings(values: FeatureValues) -> DataFrame:
     """Give each group its bandwidth, and the ``low`` end and ``span`` of its feature's grid."""
     feature = Window.partitionBy("feature")
     low, high = F.min("least").over(feature), F.max("greatest").over(feature)

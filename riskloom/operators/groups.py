@@ -53,16 +53,10 @@ def distinct_with_measures(rows: DataFrame, measures: Mapping[str, Measure]) ->
     the first shuffle; only a flood of copies has to collapse beforehand, in a shuffle of its own.
     """
     floods, *hot_keys = find_hot_keys(rows, [KEY], *(m.per for m in measures.values()))
-    measured, has_copies = (drop_repeats(rows), False) if floods else (rows, True)
-    for (name, measure), hot in zip(measures.items(), hot_keys):
-        ordinary = F.isnull(name) & F.expr(" AND ".join(f"{k} IS NOT NULL" for k in measure.per))
-        measured = _with_hot_figures(measured, rows, name, measure, hot)
-        measured = measured.withColumn(LANE, F.when(~ordinary, F.col(KEY)))
-        group = Window.partitionBy(*measure.per, LANE)
-        if has_copies:
-            measured, has_copies = _without_copies(measured, group), False
-        figure = F.when(F.isnull(LANE), measure.windowed(group)).otherwise(F.col(name))
-        measured = measured.withColumn(name, figure).drop(LANE)
+    measured = drop_repeats(rows) if floods else rows
+    for step, ((name, measure), hot) in enumerate(zip(measures.items(), hot_keys)):
+        partly_measured = _with_hot_figures(measured, rows, name, measure, hot)
+        measured = _fill_in_window(partly_measured, name, measure, step == 0 and not floods)
     return measured
 
 
@@ -77,6 +71,13 @@ def _with_hot_figures(
     return rows.join(F.broadcast(figures), list(measure.per), "left")
 
 
-def _without_copies(rows: DataFrame, group: WindowSpec) -> DataFrame:
-    is_copy = F.lag(KEY).over(group.orderBy(KEY)).eqNullSafe(F.col(KEY))
-    return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+def _fill_in_window(rows: DataFrame, name: str, measure: Measure, drop_copies: bool) -> DataFrame:
+    """Measure the groups that have no figure yet; every other row is a partition of its own."""
+    has_keys = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in measure.per))
+    rows = rows.withColumn(LANE, F.when(F.isnotnull(name) | ~has_keys, F.col(KEY)))
+    group = Window.partitionBy(*measure.per, LANE)
+    if drop_copies:
+        is_copy = F.lag(KEY).over(group.orderBy(KEY)).eqNullSafe(F.col(KEY))
+        rows = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+    figure = F.when(F.isnull(LANE), measure.windowed(group)).otherwise(F.col(name))
+    return rows.withColumn(name, figure).drop(LANE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.cleaning import nans_as_nulls
 from riskloom.operators.profiling import text_summary
 from riskloom.operators.quantiles import exact_quantiles
-from riskloom.operators.values import NumericValues
+from riskloom.operators.values import numeric_values
 from riskloom.session import side_by_side
 
 
@@ -18,7 +18,7 @@ def typical_values(
     """Find the exact median of each number and the most frequent value of each category."""
 
     def medians() -> dict[str, float]:
-        values = NumericValues.of(rows, numbers)
+        values = numeric_values(rows, numbers)
         found = exact_quantiles(values.rows, values.groups, {"median": 0.5})
         return dict(values.named(found).select("feature", "median").collect())
 

@@ -11,7 +11,7 @@ from riskloom.operators.cleaning import nans_as_nulls
 from riskloom.operators.ordering import number_rows, place
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.operators.summaries import small_table
-from riskloom.operators.values import NumericValues, text_values
+from riskloom.operators.values import FeatureValues, numeric_values, text_values
 from riskloom.settings import FRAUD, KEY, LABEL, LEGIT
 
 # 2^14 registers estimate a distinct count with a standard error of about 0.8 %.
@@ -48,7 +48,7 @@ def missing_values(columns: DataFrame) -> DataFrame:
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's count, mean, sample deviation, extremes and exact quartiles."""
-    values = NumericValues.of(rows, columns)
+    values = numeric_values(rows, columns)
     moments = values.rows.groupBy("feature").agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std_dev"),
@@ -64,24 +64,27 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def text_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's count, exact distinct count and most frequent (then least) value."""
+    values = text_values(rows, columns)
+    commonest = F.min(F.struct(-F.col("row_count"), "feature_value"))
     summary = (
-        _frequencies(rows, columns)
+        _frequencies(values)
         .groupBy("feature")
         .agg(
             F.sum("row_count").alias("value_count"),
             F.count("*").alias("distinct_count"),
-            F.min(F.struct(-F.col("row_count"), "feature_value")).feature_value.alias("top_value"),
+            commonest["feature_value"].alias("top_value"),
             F.max("row_count").alias("top_count"),
         )
     )
-    return _for_every_column(summary, columns, ["value_count", "distinct_count"])
+    return _for_every_column(values.named(summary), columns, ["value_count", "distinct_count"])
 
 
 def ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count every value of each column and rank the values, most frequent first."""
+    values = text_values(rows, columns)
     order = [F.desc("row_count"), "feature_value"]
-    ranked = number_rows(_frequencies(rows, columns), order, "place", within=["feature"])
-    return ranked.withColumn("place", F.col("place").cast("int"))
+    ranked = number_rows(_frequencies(values), order, "place", within=["feature"])
+    return values.named(ranked).withColumn("place", F.col("place").cast("int"))
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -93,15 +96,13 @@ def class_balance(rows: DataFrame) -> DataFrame:
 
 def class_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the shares of legitimate and fraudulent rows within each value of each column."""
-    return (
-        text_values(rows, columns, keep=[LABEL])
-        .groupBy("feature", "feature_value")
-        .agg(
-            F.count("*").alias("row_count"),
-            (F.count_if(F.col(LABEL) == LEGIT) / F.count("*")).alias("legit_share"),
-            (F.count_if(F.col(LABEL) == FRAUD) / F.count("*")).alias("fraud_share"),
-        )
+    values = text_values(rows, columns, by=[LABEL])
+    shares = _frequencies(
+        values,
+        (F.count_if(F.col(LABEL) == LEGIT) / F.count("*")).alias("legit_share"),
+        (F.count_if(F.col(LABEL) == FRAUD) / F.count("*")).alias("fraud_share"),
     )
+    return values.named(shares)
 
 
 def calendar_counts(purchases: DataFrame) -> DataFrame:
@@ -138,9 +139,9 @@ def _distinct_sketch(name: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _DISTINCT_SKETCH_BITS)
 
 
-def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = text_values(rows, columns)
-    return values.groupBy("feature", "feature_value").agg(F.count("*").alias("row_count"))
+def _frequencies(values: FeatureValues, *also: Column) -> DataFrame:
+    per_value = values.rows.groupBy("feature", F.col("value").alias("feature_value"))
+    return per_value.agg(F.count("*").alias("row_count"), *also)
 
 
 def _for_every_column(summary: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:

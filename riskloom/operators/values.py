@@ -10,46 +10,28 @@ from riskloom.scratch import materialize
 
 
 @dataclass(frozen=True)
-class NumericValues:
-    """The present values of numeric columns, as rows of ``feature``, ``value`` and ``by``.
+class FeatureValues:
+    """The present values of some columns, as rows of ``feature``, ``value`` and those in ``by``.
 
-    ``feature`` is a position in ``names``, because Spark groups and joins on integers several times
-    faster than on text.
+    ``feature`` is a position in ``names``, because Spark groups, sorts and joins on integers
+    several times faster than on text.
     """
 
     rows: DataFrame
     names: tuple[str, ...]
     by: tuple[str, ...] = ()
 
-    @classmethod
-    def of(
-        cls,
-        table: DataFrame,
-        columns: Sequence[str],
-        by: Sequence[str] = (),
-        below: Mapping[str, float] | None = None,
-    ) -> "NumericValues":
-        """Unpivot columns; one named in ``below`` keeps only values strictly under its limit."""
-
-        def number(name: str) -> str:
-            limited = below and name in below
-            return f"IF(`{name}` < {below[name]}, `{name}`, NULL)" if limited else f"`{name}`"
-
-        numbers = ", ".join(f"double({number(name)})" for name in columns)
-        long = table.selectExpr(*by, f"posexplode(array({numbers})) AS (feature, value)")
-        return cls(long.where("value IS NOT NULL AND NOT isnan(value)"), tuple(columns), tuple(by))
-
     @property
     def groups(self) -> list[str]:
         """The columns that tell one distribution from another."""
         return ["feature", *self.by]
 
-    def followed_by(self, other: "NumericValues") -> "NumericValues":
+    def followed_by(self, other: "FeatureValues") -> "FeatureValues":
         """Append the features of another table."""
         shifted = other.rows.withColumn("feature", F.col("feature") + len(self.names))
         return replace(self, rows=self.rows.unionByName(shifted), names=self.names + other.names)
 
-    def stored(self) -> "NumericValues":
+    def stored(self) -> "FeatureValues":
         """Compute the values once, for when they are costly and will be read several times."""
         return replace(self, rows=materialize(self.rows))
 
@@ -63,8 +45,28 @@ class NumericValues:
         return result.withColumn("feature", F.get(names, "feature"))
 
 
-def text_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Unpivot columns to ``feature`` and ``feature_value`` text, leaving out nulls."""
-    texts = rows.selectExpr(*keep, *[f"string(`{name}`) AS `{name}`" for name in columns])
-    long = texts.unpivot(list(keep), None, "feature", "feature_value")
-    return long.where(F.isnotnull("feature_value"))
+def numeric_values(
+    table: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    below: Mapping[str, float] | None = None,
+) -> FeatureValues:
+    """Unpivot columns to doubles; one in ``below`` keeps only values strictly under its limit."""
+
+    def number(name: str) -> str:
+        limited = below and name in below
+        return f"IF(`{name}` < {below[name]}, `{name}`, NULL)" if limited else f"`{name}`"
+
+    long = _unpivot(table, [f"double({number(name)})" for name in columns], by)
+    return FeatureValues(long.where("NOT isnan(value)"), tuple(columns), tuple(by))
+
+
+def text_values(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> FeatureValues:
+    """Unpivot columns to text."""
+    long = _unpivot(table, [f"string(`{name}`)" for name in columns], by)
+    return FeatureValues(long, tuple(columns), tuple(by))
+
+
+def _unpivot(table: DataFrame, values: Sequence[str], by: Sequence[str]) -> DataFrame:
+    long = table.selectExpr(*by, f"posexplode(array({', '.join(values)})) AS (feature, value)")
+    return long.where("value IS NOT NULL")

@@ -53,8 +53,9 @@ def top_countries_by_volume(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def fraud_rate_by_group(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give the fraud rate of every country, hour of day and device with at least 50 purchases."""
     located = datasets.located_purchases(spark, inputs)
-    values = text_values(located, ["country", "hour_of_day", "device_id"], keep=[LABEL])
-    return rates.fraud_rates(values, ["feature", "feature_value"], MIN_GROUP_ROWS)
+    values = text_values(located, ["country", "hour_of_day", "device_id"], by=[LABEL])
+    per_value = rates.fraud_rates(values.rows, ["feature", "value"], MIN_GROUP_ROWS)
+    return values.named(per_value).withColumnRenamed("value", "feature_value")
 
 
 def _locate_by_older_rule(purchases: DataFrame, inputs: Inputs) -> DataFrame:

@@ -51,7 +51,7 @@ def explore_ecommerce(
         histograms=lambda: distributions.histogram(charted, PURCHASE_BINS),
         value_counts=lambda: profiling.ranked_values(enriched, profiles.COUNTED_COLUMNS),
         text_summary=profiling.text_summary(raw, profiles.PURCHASE_TEXTS),
-        repeated_examples=profiling.first_rows(cleaning.repeated_rows(raw)),
+        repeated_examples=cleaning.repeated_examples(raw),
         busiest_countries=rates.busiest_countries(enriched),
         riskiest_countries=rates.riskiest_countries(enriched, _CHARTED_COUNTRIES),
         class_shares=profiling.class_shares(raw, profiles.CROSSED_COLUMNS),

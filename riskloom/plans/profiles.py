@@ -14,7 +14,7 @@ from riskloom.operators import cleaning, correlation, distributions, profiling
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.quantiles import approximate_quartiles
 from riskloom.operators.summaries import stack
-from riskloom.operators.values import NumericValues
+from riskloom.operators.values import FeatureValues, numeric_values
 from riskloom.plans import datasets
 from riskloom.plans.datasets import CARD, ECOMMERCE
 from riskloom.scratch import materialize
@@ -161,7 +161,7 @@ def top_correlated_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the quartiles of every card feature per class in a single pass."""
-    values = NumericValues.of(read_input(spark, inputs, "card_payments"), CARD_FEATURES, [LABEL])
+    values = numeric_values(read_input(spark, inputs, "card_payments"), CARD_FEATURES, [LABEL])
     return values.named(approximate_quartiles(values.rows, values.groups))
 
 
@@ -174,35 +174,35 @@ def approx_distinct_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def approx_density_curves(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the density of all 28 card components per class, to well within one percent."""
-    values = NumericValues.of(read_input(spark, inputs, "card_payments"), CARD_COMPONENTS, [LABEL])
+    values = numeric_values(read_input(spark, inputs, "card_payments"), CARD_COMPONENTS, [LABEL])
     return distributions.density(values, distributions.APPROXIMATE_TERMS)
 
 
 def boxes_by_class(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give box statistics by class of some columns, within their chart limits."""
-    values = NumericValues.of(rows, columns, by=[LABEL], below=BOX_CHART_LIMITS)
+    values = numeric_values(rows, columns, by=[LABEL], below=BOX_CHART_LIMITS)
     return distributions.box_statistics(values)
 
 
-def charted_purchase_values(purchases: DataFrame) -> NumericValues:
+def charted_purchase_values(purchases: DataFrame) -> FeatureValues:
     """Return the value of purchases and the age of their buyers."""
-    return NumericValues.of(purchases, [*PURCHASE_BINS])
+    return numeric_values(purchases, [*PURCHASE_BINS])
 
 
-def charted_card_values(payments: DataFrame) -> NumericValues:
+def charted_card_values(payments: DataFrame) -> FeatureValues:
     """Return the time, hour of day and amount of card payments."""
-    return NumericValues.of(payments.withColumn("hour_cycle", hour_cycle("time")), [*CARD_BINS])
+    return numeric_values(payments.withColumn("hour_cycle", hour_cycle("time")), [*CARD_BINS])
 
 
-def charted_signup_hours(purchases: DataFrame) -> NumericValues:
+def charted_signup_hours(purchases: DataFrame) -> FeatureValues:
     """Return the hours since signup that are within the chart limit, by class."""
-    return NumericValues.of(purchases, [*SIGNUP_BINS], by=[LABEL], below=SIGNUP_CHART_LIMITS)
+    return numeric_values(purchases, [*SIGNUP_BINS], by=[LABEL], below=SIGNUP_CHART_LIMITS)
 
 
-def _charted_values(spark: SparkSession, inputs: Inputs) -> NumericValues:
+def _charted_values(spark: SparkSession, inputs: Inputs) -> FeatureValues:
     purchases = charted_purchase_values(read_input(spark, inputs, "purchases"))
     return purchases.followed_by(charted_card_values(read_input(spark, inputs, "card_payments")))
 
 
-def _signup_hours(spark: SparkSession, inputs: Inputs) -> NumericValues:
+def _signup_hours(spark: SparkSession, inputs: Inputs) -> FeatureValues:
     return charted_signup_hours(datasets.purchases(spark, inputs)).stored()

@@ -7,7 +7,9 @@ import pytest
 
 from riskloom import files
 from riskloom.models.preparation import PURCHASE_INPUTS
+from riskloom.operators.cleaning import repeated_examples
 from riskloom.plans import exploration, preparation
+from riskloom.sources.inputs import read_input
 from riskloom.sources.outputs import OutputFolder
 from tests import brute_force
 from tests.comparing import assert_same_rows, defined, defined_frame, vectors
@@ -58,6 +60,11 @@ def test_cleaning_reports_what_it_found(spark, awkward, tmp_path):
     }
 
 
+def test_examples_are_the_first_repeated_rows(spark, awkward):
+    examples = repeated_examples(read_input(spark, awkward, "purchases"))
+    assert_same_rows(examples.toArrow(), defined(awkward, "duplicate_rows").sort_by("txn_id")[:5])
+
+
 def test_a_second_run_from_csv_files_leaves_the_same_content(spark, small, tmp_path):
     for name in ("purchases", "ip_ranges", "card_payments"):
         rows = defined(small, name).to_pandas(integer_object_nulls=True)
