@@ -6,8 +6,11 @@ address space that it touches. A transaction hash-joins on its block and matches
 most, so it is neither multiplied nor, while the segments can be broadcast, shuffled.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,16 @@ from riskloom.operators.joins import lookup_join
 from riskloom.scratch import materialize
 from riskloom.settings import UNKNOWN_COUNTRY
 
+# The addresses from a start up to, but without, a stop, and their country.
+Span = tuple[int, int, str | None]
+
 _LOWER, _UPPER = "lower_bound_ip_address", "upper_bound_ip_address"
 _BLOCK_BITS = 14
-_BLOCK_WIDTH = 2**_BLOCK_BITS
-_BLOCKS = ADDRESS_COUNT // _BLOCK_WIDTH
+_BLOCKS = ADDRESS_COUNT >> _BLOCK_BITS
+_REGION_WIDTH = 2**26
+_SEGMENT = pa.schema({"_start": pa.int64(), "_stop": pa.int64(), "_country": pa.string()})
 _SEGMENT_BYTES = 56
+_SEGMENTS_PER_BATCH = 10_000
 _COUNTRY = f"coalesce(_country, '{UNKNOWN_COUNTRY}') AS country"
 
 
@@ -38,7 +46,9 @@ class CountryLookup:
         Where several contain an address, the greatest lower bound wins, then the least upper bound,
         then the least country.
         """
-        return cls(_winning_segments(_claims_per_block(ip_ranges)), _segments_bytes(ip_ranges))
+        blocks = f"sequence({_nearest_block('_start')}, {_nearest_block('_stop - 1')})"
+        segments = _disjoint_segments(ip_ranges).selectExpr("*", f"explode({blocks}) AS _block")
+        return cls(segments, _segments_bytes(ip_ranges))
 
     def stored(self) -> "CountryLookup":
         """Work the segments out once, for a stream that joins with them in every batch."""
@@ -82,33 +92,47 @@ def _segments_bytes(ip_ranges: DataFrame) -> int:
     return (2 * ranges + _BLOCKS) * (_SEGMENT_BYTES + (longest_name or 0))
 
 
-def _claims_per_block(ip_ranges: DataFrame) -> DataFrame:
-    """Gather the ranges that touch each block, cut to it, as structs of which the least wins."""
-    blocks = f"explode(sequence({_nearest_block(_LOWER)}, {_nearest_block(_UPPER)})) AS _block"
-    claim = f"""struct(
-        ~{_LOWER} AS lower_reversed, {_UPPER}, country IS NULL AS nameless, country,
-        greatest({_LOWER}, _block * {_BLOCK_WIDTH}) AS start,
-        least({_UPPER}, (_block + 1) * {_BLOCK_WIDTH} - 1) + 1 AS stop) AS claim"""
+def _disjoint_segments(ip_ranges: DataFrame) -> DataFrame:
+    """Cut the ranges at the borders of regions, which Spark then sorts and sweeps independently."""
+    inside = ip_ranges.where(f"{_LOWER} <= {_UPPER}").selectExpr(
+        "*", f"greatest({_LOWER}, 0) AS low", f"least({_UPPER}, {ADDRESS_COUNT - 1}) AS high"
+    )
+    regions = f"explode(sequence(low - low % {_REGION_WIDTH}, high, {_REGION_WIDTH})) AS region"
+    winner_last = [_LOWER, F.desc(_UPPER), F.desc_nulls_first("country")]
     return (
-        ip_ranges.where(f"{_LOWER} <= {_UPPER} AND {_UPPER} >= 0 AND {_LOWER} < {ADDRESS_COUNT}")
-        .selectExpr("*", blocks)
-        .selectExpr("_block", claim)
-        .groupBy("_block")
-        .agg(F.expr("collect_set(claim) AS claims"))
+        inside.where("low <= high")
+        .selectExpr("*", regions)
+        .repartition("region")
+        .sortWithinPartitions("region", *winner_last)
+        .selectExpr(
+            "greatest(low, region) AS _start",
+            f"least(high + 1, region + {_REGION_WIDTH}) AS _stop",
+            "country AS _country",
+        )
+        .mapInArrow(_sweep, "_start bigint, _stop bigint, _country string")
     )
 
 
-def _winning_segments(blocks: DataFrame) -> DataFrame:
-    """Cut each block wherever a range starts or stops, and give each piece to its best claim."""
-    segments = """transform(cuts, (cut, i) -> struct(
-        cut AS _start,
-        get(cuts, i + 1) AS _stop,
-        array_min(filter(claims, c -> c.start <= cut AND cut < c.stop)).country AS _country))"""
-    return (
-        blocks.selectExpr("*", "sort_array(array_union(claims.start, claims.stop)) AS cuts")
-        .selectExpr("_block", f"inline_outer({segments})")
-        .where("_country IS NOT NULL")
-    )
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = _visible_parts(span for batch in batches for span in zip(*batch.to_pydict().values()))
+    while some := list(islice(parts, _SEGMENTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=_SEGMENT)
+
+
+def _visible_parts(spans: Iterable[Span]) -> Iterator[Span]:
+    """Lay spans, which come in order of their starts, on top of one another; yield what shows."""
+    pile, position = [], 0
+    for start, stop, country in chain(spans, [(ADDRESS_COUNT, ADDRESS_COUNT, None)]):
+        for until, name in reversed(pile):
+            if position >= start:
+                break
+            yield position, min(until, start), name
+            position = until
+        # What ends before the new span does will never show again.
+        while pile and pile[-1][0] <= stop:
+            pile.pop()
+        pile.append((stop, country))
+        position = start
 
 
 def _segments_between_bounds(ip_ranges: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def test_an_oversized_summary_is_refused(spark, monkeypatch):
 
 def test_features_take_one_shuffle_of_the_purchases_per_count(plan_of):
     shuffles = re.findall(r"hashpartitioning\(([a-z_]+)", plan_of(preparation.engineer_features))
-    assert sorted(shuffles) == ["_block", "device_id", "user_id"]
+    assert sorted(shuffles) == ["device_id", "region", "user_id"]
 
 
 def test_a_flood_of_copies_collapses_before_the_first_shuffle(skewed, capsys):
