@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import limits
+from riskloom.operators.summaries import pin_summary
 from riskloom.scratch import materialize
 from riskloom.settings import SEED
 
@@ -40,7 +41,8 @@ def number_rows(
     parts = stored.groupBy(*within, "_part").agg(
         F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot")
     )
-    ends = _windowed_totals(parts, within, "_part", {"_last_number": "_rows"})
+    totals = _windowed_totals(parts, within, "_part", {"_last_number": "_rows"})
+    ends = F.broadcast(pin_summary(totals, "groups and partitions to number"))
     number = F.expr(f"_last_number - (_last_slot - _slot) AS {name}")
     return stored.join(ends, [*within, "_part"]).select(*rows.columns, number)
 
