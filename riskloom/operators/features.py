@@ -1,4 +1,4 @@
-"""The time and frequency features of purchases, and keeping a table of them up to date."""
+"""The time and frequency features of purchases."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,6 @@ from riskloom.functions.times import hours_between
 from riskloom.operators.cleaning import type_purchases
 from riskloom.operators.geolocation import CountryLookup
 from riskloom.operators.groups import distinct_with_measures, transaction_count
-from riskloom.operators.joins import estimated_bytes, lookup_join
-from riskloom.scratch import materialize
 from riskloom.settings import BEHAVIOUR_FEATURES, KEY, LABEL, PURCHASE_CATEGORIES
 
 FEATURE_TABLE_COLUMNS = (
@@ -22,7 +20,8 @@ FEATURE_TABLE_COLUMNS = (
     LABEL,
 )
 
-_COUNTED_BY = {"user_transaction_count": "user_id", "device_transaction_count": "device_id"}
+# Each frequency feature, with the column by which purchases are counted for it.
+COUNTED_BY = {"user_transaction_count": "user_id", "device_transaction_count": "device_id"}
 
 
 def with_time_features(purchases: DataFrame) -> DataFrame:
@@ -42,57 +41,12 @@ def derive_features(purchases: DataFrame, countries: CountryLookup | None = None
     The two counts cover the whole table, later purchases included. ``operators.history`` has
     counts that do not look ahead.
     """
-    counts = {name: transaction_count(per=[key]) for name, key in _COUNTED_BY.items()}
+    counts = {name: transaction_count(per=[key]) for name, key in COUNTED_BY.items()}
     features = with_time_features(distinct_with_measures(type_purchases(purchases), counts))
-    return _feature_columns(countries.locate(features) if countries else features)
+    return feature_columns(countries.locate(features) if countries else features)
 
 
-def merge_features(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge cleaned, located purchases into a feature table by key, adding ``change_kind``.
-
-    A known key takes the batch's values and keeps its label. Only the users and devices that the
-    batch touches are counted again, so a batch that can be broadcast is merged without shuffling
-    the stored table.
-    """
-    batch = materialize(_feature_columns(with_time_features(batch)).drop(LABEL))
-    batch_keys = batch.select(KEY, F.lit(True).alias("_known"))
-    marked = lookup_join(stored, batch_keys, [KEY], estimated_bytes(batch_keys))
-    replaced = marked.where("_known")
-    outgoing = materialize(replaced.select(KEY, *_COUNTED_BY.values(), LABEL, "_known"))
-
-    incoming = batch.join(outgoing.select(KEY, LABEL, "_known"), KEY, "left").withColumn(
-        "change_kind", F.when(F.col("_known"), "replaced").otherwise("inserted")
-    )
-    merged = marked.where(F.isnull("_known")).unionByName(incoming, allowMissingColumns=True)
-
-    result = merged
-    for name, key in _COUNTED_BY.items():
-        touched = batch.select(key).union(outgoing.select(key)).distinct()
-        result = _recount(result, merged, touched, key, name)
-    kind = F.coalesce("change_kind", F.lit("unchanged")).alias("change_kind")
-    return result.select(*FEATURE_TABLE_COLUMNS, kind)
-
-
-def _recount(
-    rows: DataFrame, merged: DataFrame, touched: DataFrame, key: str, name: str
-) -> DataFrame:
-    """Set the count ``name`` to the number of merged rows wherever ``key`` is a touched one."""
-    touched = touched.withColumn("_touched", F.lit(True))
-    size_bytes = estimated_bytes(touched)
-    counts = (
-        lookup_join(merged.select(KEY, key), touched, [key], size_bytes)
-        .where("_touched")
-        .groupBy(key)
-        .agg(F.count("*").alias("_count"))
-    )
-    kind = F.coalesce("change_kind", F.when(F.col("_count") != F.col(name), "recounted"))
-    return (
-        lookup_join(rows, counts, [key], size_bytes)
-        .withColumns({"change_kind": kind, name: F.coalesce("_count", name)})
-        .drop("_count")
-    )
-
-
-def _feature_columns(rows: DataFrame) -> DataFrame:
+def feature_columns(rows: DataFrame) -> DataFrame:
+    """Keep those columns of the feature table that the rows have, in the table's order."""
     present = set(rows.columns)
     return rows.select([name for name in FEATURE_TABLE_COLUMNS if name in present])

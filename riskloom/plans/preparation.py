@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from riskloom.models.preparation import CARD_INPUTS, PURCHASE_INPUTS, FeaturePreparation
 from riskloom.operators import cleaning, imputation, profiling
-from riskloom.operators.features import derive_features, merge_features
+from riskloom.operators.features import derive_features
 from riskloom.operators.history import counts_at_purchase_time
 from riskloom.operators.rates import riskiest_countries
+from riskloom.operators.refresh import merge_features
 from riskloom.operators.summaries import stack
 from riskloom.plans import datasets
 from riskloom.plans.datasets import CARD, ECOMMERCE

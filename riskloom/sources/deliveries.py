@@ -5,6 +5,7 @@ is parsed by as many tasks as its lines are spread over.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +44,7 @@ def load_delivery(lines: DataFrame, schema: StructType) -> Delivery:
 
     Unknown columns are ignored; absent columns and unreadable values are null.
     """
-    wanted = ", ".join(f"'{name.lower()}'" for name in schema.names)
-    position = "int(array_position(transform(names, found -> lower(found)), name)) - 1"
-    layouts = _headers(lines).selectExpr(
-        "file_name", "width", f"transform(array({wanted}), name -> {position}) AS positions"
-    )
-    fields = _records(lines, layouts).selectExpr(
+    fields = _records(lines, _layouts(lines, schema)).selectExpr(
         "file_name",
         "line_no",
         "problem",
@@ -105,6 +101,15 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Give each file its ``width`` and the ``positions`` of the schema's columns, -1 if absent."""
+    # Declared names are ASCII, and the first use of ``lower`` costs an executor seconds to set up.
+    folded = f"transform(names, name -> translate(name, '{ascii_uppercase}', '{ascii_lowercase}'))"
+    wanted = ", ".join(f"'{name.lower()}'" for name in schema.names)
+    positions = f"transform(array({wanted}), wanted -> int(array_position({folded}, wanted)) - 1)"
+    return _headers(lines).selectExpr("file_name", "width", f"{positions} AS positions")
+
+
 def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Split the lines below the headers and name the problem, if any, of each."""
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
