@@ -1,7 +1,7 @@
 """How much data one task, one broadcast or one summary may hold.
 
-These values choose between execution strategies and never change a result. They are read when a
-plan is built, so an application can tune them to its executors before it calls a job.
+These values choose between execution strategies and never change an exact result. They are read
+when a plan is built, so an application can tune them to its executors before it calls a job.
 """
 
 # Rows that one task may sort, scan or hold as a single group before the work is split.

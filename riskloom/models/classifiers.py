@@ -22,7 +22,8 @@ from riskloom.settings import FOLDS, KEY, LABEL, SEED
 
 # Training runs hundreds of passes, so a task should have enough rows to be worth scheduling.
 _FEWEST_TASK_ROWS = 5_000
-_MOST_TASK_ROWS = 1_000_000
+_MOST_TASK_ROWS = 500_000
+_TASKS_ADDED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,15 @@ class TrainingSet:
 
     @classmethod
     def of(cls, prepared: DataFrame) -> "TrainingSet":
-        """Checkpoint rows in key order, so that a fit samples the same ones after any retry."""
+        """Checkpoint rows in key order, in a number of tasks that follows from theirs alone.
+
+        A fit then samples the same rows after any retry and on a cluster of any size.
+        """
         counts = class_counts(prepared)
         if len(counts) < 2:
             raise ValueError("Training needs rows of both classes, legitimate and fraudulent.")
-        cores = prepared.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, counts.total() // _FEWEST_TASK_ROWS),
-            math.ceil(counts.total() / _MOST_TASK_ROWS),
-        )
+        task_groups = math.ceil(counts.total() / (_MOST_TASK_ROWS * _TASKS_ADDED_AT_ONCE))
+        tasks = min(task_groups * _TASKS_ADDED_AT_ONCE, counts.total() // _FEWEST_TASK_ROWS or 1)
         # Feature names are dropped because they would travel with every task of every pass.
         vectors = prepared.select(KEY, LABEL, "features").withMetadata("features", {})
         return cls(checkpoint(vectors.repartition(tasks, KEY).sortWithinPartitions(KEY)), counts)

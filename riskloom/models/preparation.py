@@ -117,8 +117,7 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
     def assemble(self, scaled: DataFrame) -> DataFrame:
         """Add the ``features`` vector, which carries its names, to scaled rows."""
         inputs = self.inputs()
-        numbers = ", ".join(f"coalesce(`{name}`, 0D)" for name in inputs.numbers)
-        rows = scaled.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
+        rows = scaled.withColumn("features", array_to_vector(_array_without_gaps(inputs.numbers)))
         if indicators := [feature for feature, _, _ in self._indicators()]:
             # Looking up the names of a row's indicators sets those of all blocks in one step.
             encoder = CountVectorizerModel.from_vocabulary(indicators, "_names", "_indicators")
@@ -147,8 +146,12 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
 def scaled_points(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Replace numbers by one ``features`` array, scaled over these rows, with missing ones as 0."""
     scaled = FeatureSet(tuple(numbers)).fit(rows).scale(rows)
+    return scaled.withColumn("features", _array_without_gaps(numbers)).drop(*numbers)
+
+
+def _array_without_gaps(numbers: Sequence[str]) -> Column:
     values = ", ".join(f"coalesce(`{name}`, 0D)" for name in numbers)
-    return scaled.withColumn("features", F.expr(f"array({values})")).drop(*numbers)
+    return F.expr(f"array({values})")
 
 
 def _indicator_name(column: str) -> Column:

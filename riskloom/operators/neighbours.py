@@ -103,7 +103,7 @@ def _search(
     (crowded,) = find_hot_keys(queries, ["cell"])
     sides = crowded.spread(queries, KEY), crowded.replicate(candidates)
     # Searching is slow per byte, so Spark must not merge these partitions for being small.
-    tasks = min(_PARTITIONS_PER_CELL * (cells + sum(crowded.lanes.values())), limits.MOST_TASKS)
+    tasks = min(_PARTITIONS_PER_CELL * cells + sum(crowded.lanes.values()), limits.MOST_TASKS)
     left, right = (side.repartition(tasks, "cell", LANE).groupBy("cell", LANE) for side in sides)
     schema = StructType([*sides[0].schema, *StructType.fromDDL(_ANSWER)])
     return left.cogroup(right).applyInArrow(answer, schema).drop(LANE)
