@@ -20,5 +20,6 @@ TOP_ROWS = 5_000
 # Size up to which a lookup table is sent to every executor instead of being shuffled.
 BROADCAST_BYTES = 128 * 2**20
 
-# Rows that a summary (statistics per feature, a vocabulary, a model's nodes) may have.
+# Rows and bytes that a summary (statistics per feature, a vocabulary, a model's nodes) may have.
 SUMMARY_ROWS = 500_000
+SUMMARY_BYTES = 128 * 2**20

@@ -28,17 +28,20 @@ def nans_as_nulls(rows: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
+def drop_repeats(
+    rows: DataFrame, keys: Sequence[str] = (KEY,), horizon: str | None = None
+) -> DataFrame:
     """Keep one copy of each row, given that rows which agree in ``keys`` are copies.
 
     Comparing keys instead of whole rows lets Spark read and shuffle only the columns that are used
     later, and apply filters on the keys first. Copies collapse before the shuffle, so a flood of
     them overloads no task. A window does this up to three times faster than ``dropDuplicates``,
     which aggregates every other column.
+
+    A stream remembers every key, or with a ``horizon`` such as "30 days" those of at least so long.
     """
     if rows.isStreaming:
-        thinned = rows.mapInArrow(partial(_first_copies, list(keys)), rows.schema)
-        return thinned.dropDuplicates(list(keys))
+        return _first_arrivals(rows, list(keys), horizon)
     copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
@@ -91,6 +94,14 @@ def repeat_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def repeats_before_and_after(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Give the ``repeat_summary`` of both stages. They have the same keys, counted only once."""
+    counts = repeat_summary(cleaned).withColumn("raw_rows", raw.select(F.count("*")).scalar())
+    stages = "stack(2, 'raw', raw_rows, 'cleaned', row_count) AS (stage, row_count)"
+    staged = counts.selectExpr(stages, "distinct_rows")
+    return staged.withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows"))
+
+
 def unreadable_times(purchases: DataFrame) -> DataFrame:
     """Count, per time column of raw purchases, the values that are present but not a valid time."""
     counts = [
@@ -100,6 +111,16 @@ def unreadable_times(purchases: DataFrame) -> DataFrame:
     return purchases.agg(*counts).unpivot([], list(TIME_COLUMNS), "column_name", "unreadable_count")
 
 
+def _first_arrivals(stream: DataFrame, keys: list[str], horizon: str | None) -> DataFrame:
+    """The watermark follows the batches' own clock, which replays keep, so no row is ever late."""
+    thinned = stream.mapInArrow(partial(_first_copies, keys), stream.schema)
+    if horizon is None:
+        return thinned.dropDuplicates(keys)
+    stamped = thinned.withColumn("_arrived", F.current_timestamp())
+    watched = stamped.withWatermark("_arrived", horizon)
+    return watched.dropDuplicatesWithinWatermark(keys).drop("_arrived")
+
+
 def _first_copies(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Collapse the copies within each Arrow batch, which Spark does not do for a stream."""
     for batch in batches:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero
 from riskloom.operators.groups import distinct_count, distinct_with_measures, transaction_count
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.operators.rates import country_risk
-from riskloom.operators.summaries import pin_summary
+from riskloom.scratch import materialize
 from riskloom.settings import DEVICE_DAILY_PURCHASES, DEVICE_USERS, FAST_SIGNUP_HOURS, FRAUD, LABEL
 
 
@@ -39,11 +40,11 @@ def with_device_velocity(purchases: DataFrame) -> DataFrame:
 
 def with_country_risk(purchases: DataFrame, labelled: DataFrame) -> DataFrame:
     """Score located purchases, batch or streaming, by their country's record in ``labelled``."""
-    risk = pin_summary(country_risk(labelled), "countries")
+    risk = materialize(country_risk(labelled))
     known = risk.first()
     overall_rate = F.lit(known.overall_rate if known else None)
     return (
-        purchases.join(F.broadcast(risk.drop("overall_rate")), "country", "left")
+        lookup_join(purchases, risk.drop("overall_rate"), ["country"], estimated_bytes(risk))
         .withColumn("risk_score", F.coalesce("risk_score", overall_rate))
         .fillna({"past_transactions": 0, "escalate": False})
     )

@@ -19,6 +19,8 @@ from riskloom.settings import SEED
 LANE = "_lane"
 
 _SAMPLED_PER_TASK = 200
+# The part of a task's usual rows from which slow work pays for a shuffle.
+_SLOW_ROWS_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -78,3 +80,15 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     for key_set, key_hash, sampled in heaviest:
         lanes[key_set][key_hash] = min(math.ceil(sampled / sampled_per_task), limits.MOST_TASKS)
     return [HotKeys(tuple(keys), found) for keys, found in zip(key_sets, lanes)]
+
+
+def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out, by unique keys, rows that are slow to work on and would leave most cores idle.
+
+    Spark sizes its tasks by stored bytes, and compressed text packs very many rows into few bytes.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    mostly_idle = 2 * rows.rdd.getNumPartitions() <= cores
+    if mostly_idle and rows.count() > limits.TASK_ROWS * _SLOW_ROWS_SHARE:
+        return rows.repartition(cores, *keys)
+    return rows

@@ -16,6 +16,8 @@ def collect_summary(summary: DataFrame, what: str) -> pa.Table:
     table = summary.limit(limits.SUMMARY_ROWS + 1).toArrow()
     if table.num_rows > limits.SUMMARY_ROWS:
         raise ValueError(f"There are more than {limits.SUMMARY_ROWS:,} {what}.")
+    if table.nbytes > limits.SUMMARY_BYTES:
+        raise ValueError(f"The {what} take more than {limits.SUMMARY_BYTES:,} bytes.")
     return table
 
 

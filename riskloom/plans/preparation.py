@@ -81,7 +81,7 @@ def prepare_card(spark: SparkSession, inputs: Inputs, output_dir: str | None = N
     raw = read_input(spark, inputs, "card_payments")
     output = OutputFolder(spark, output_dir)
     table = _store_card_table(raw, output)
-    output.report("card_preparation", repeated_rows=_repeats_before_and_after(raw, table))
+    output.report("card_preparation", repeated_rows=cleaning.repeats_before_and_after(raw, table))
     return table
 
 
@@ -173,15 +173,10 @@ def _store_card_table(raw: DataFrame, output: OutputFolder) -> DataFrame:
 def _cleaning_reports(raw: DataFrame, cleaned: DataFrame) -> dict[str, DataFrame]:
     return {
         "missing_values": profiling.missing_values(profiling.overview(raw)),
-        "repeated_rows": _repeats_before_and_after(raw, cleaned),
+        "repeated_rows": cleaning.repeats_before_and_after(raw, cleaned),
     }
 
 
-def _repeats_before_and_after(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    stages = {"raw": raw, "cleaned": cleaned}
-    return stack("stage", {stage: cleaning.repeat_summary(rows) for stage, rows in stages.items()})
-
-
 def _table_summary(table: DataFrame, feature_count: int, repeats: DataFrame) -> DataFrame:
     raw = repeats.where(F.col("stage") == "raw").first()
     return table.agg(

@@ -41,7 +41,7 @@ def rule_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     located = datasets.country_lookup(spark, inputs).locate(purchases)
     evidence = materialize(
         located.select(
-            "country", "flagged", rules.is_fast_signup().alias("fast"), "purchase_value", LABEL
+            KEY, "country", "flagged", rules.is_fast_signup().alias("fast"), "purchase_value", LABEL
         )
     )
     fast, busy, risky = F.col("fast"), F.col("flagged"), F.col("escalate")

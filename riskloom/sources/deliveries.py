@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions import csv_text
 from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.operators.ordering import number_rows
+from riskloom.operators.skew import across_cores
 from riskloom.scratch import materialize
 
 
@@ -113,6 +114,7 @@ def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
 def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Split the lines below the headers and name the problem, if any, of each."""
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    body = across_cores(body, "file_name", "line_no")
     problem = (
         F.when(F.isnull("width"), "unreadable header")
         .when(F.isnull("fields"), "broken quoting")

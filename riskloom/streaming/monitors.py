@@ -1,15 +1,17 @@
 """Jobs that follow transactions as they arrive.
 
 Each counts a repeated row once and drops no row for being late, so its table does not depend on
-batch boundaries, arrival order or restarts. That is why none sets a watermark: the price is one
-entry of state for every transaction key.
+batch boundaries, arrival order or restarts. The price is one entry of state for every transaction
+key; where the source bounds how late a copy can be, ``Pace.horizon`` lets older keys go.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import rules
-from riskloom.operators.cleaning import clean_card_payments, drop_repeats, type_purchases
+from riskloom.operators.cleaning import drop_repeats, type_purchases
 from riskloom.operators.features import with_time_features
 from riskloom.operators.rates import fraud_rates
 from riskloom.plans import datasets
@@ -26,7 +28,7 @@ def stream_ingest_purchases(
     lookup = datasets.country_lookup(spark, inputs).stored()
     arriving = run.read(inputs, "purchases")
     columns = ["ip_address_int" if name == "ip_address" else name for name in arriving.columns]
-    return run.append(with_time_features(lookup.locate(_first_arrivals(arriving, *columns))))
+    return run.append(with_time_features(lookup.locate(_once_each(arriving, columns, pace))))
 
 
 def stream_country_risk(
@@ -35,7 +37,7 @@ def stream_country_risk(
     """Keep each country's counts up to date, and its fraud rate once it has 50 purchases."""
     run = StreamRun(spark, "country_risk", output_dir, pace)
     lookup = datasets.country_lookup(spark, inputs).stored()
-    arriving = _first_arrivals(run.read(inputs, "purchases"), KEY, "ip_address_int", LABEL)
+    arriving = _once_each(run.read(inputs, "purchases"), [KEY, "ip_address_int", LABEL], pace)
     rates = fraud_rates(lookup.locate(arriving), ["country"])
     trusted = F.when(F.col("transactions") >= MIN_GROUP_ROWS, F.col("fraud_rate"))
     return run.upsert(rates.withColumn("fraud_rate", trusted), ["country"])
@@ -46,7 +48,7 @@ def stream_device_velocity(
 ) -> DataFrame:
     """Keep an alert for each day on which a device passes five purchases or shows a second user."""
     run = StreamRun(spark, "device_alerts", output_dir, pace)
-    days = _device_days(run.read(inputs, "purchases"))
+    days = _device_days(run.read(inputs, "purchases"), pace)
     alerts = days.where(rules.is_busy_device(F.col("transactions"), F.col("user_count")))
     return run.upsert(alerts, ["device_id", "purchase_day"])
 
@@ -58,7 +60,7 @@ def stream_verification_alerts(
     run = StreamRun(spark, "verification_alerts", output_dir, pace)
     lookup = datasets.country_lookup(spark, inputs).stored()
     columns = (KEY, "user_id", "ip_address_int", "time_since_signup_hours")
-    arriving = lookup.locate(_first_arrivals(run.read(inputs, "new_purchases"), *columns))
+    arriving = lookup.locate(_once_each(run.read(inputs, "new_purchases"), columns, pace))
     screened = rules.with_country_risk(arriving, lookup.locate(datasets.purchases(spark, inputs)))
     reasons = {"fast_signup": rules.is_fast_signup(), "risky_country": F.col("escalate")}
     alerts = screened.withColumns(reasons).where("fast_signup OR risky_country")
@@ -71,16 +73,17 @@ def stream_score_cards(
     """Score card payments with the saved model as they arrive."""
     run = StreamRun(spark, "card_scores", output_dir, pace)
     model = datasets.saved_model(spark, inputs, datasets.CARD)
-    scored = model.score(clean_card_payments(run.read(inputs, "card_payments")))
+    scored = model.score(drop_repeats(run.read(inputs, "card_payments"), horizon=pace.horizon))
     return run.append(scored.select(KEY, "margin", "probability", "prediction"))
 
 
-def _first_arrivals(purchases: DataFrame, *columns: str) -> DataFrame:
+def _once_each(purchases: DataFrame, columns: Sequence[str], pace: Pace) -> DataFrame:
     """Pass each purchase once, typed, with just the columns that a monitor needs."""
-    return drop_repeats(with_time_features(type_purchases(purchases)).select(*columns))
+    typed = with_time_features(type_purchases(purchases))
+    return drop_repeats(typed.select(*columns), horizon=pace.horizon)
 
 
-def _device_days(purchases: DataFrame) -> DataFrame:
+def _device_days(purchases: DataFrame, pace: Pace) -> DataFrame:
     """Count each device's daily purchases and users, with state of a fixed size per key.
 
     A purchase is two sightings, of its key and of its user. Only first sightings pass, so both
@@ -90,8 +93,9 @@ def _device_days(purchases: DataFrame) -> DataFrame:
     sightings = type_purchases(purchases).selectExpr(
         "device_id", "purchase_time", "date(purchase_time) AS purchase_day", both
     )
+    sighting = ["device_id", "purchase_day", "of_user", "sighted"]
     return (
-        drop_repeats(sightings.dropna(), ["device_id", "purchase_day", "of_user", "sighted"])
+        drop_repeats(sightings.dropna(), sighting, pace.horizon)
         .groupBy("device_id", "purchase_day")
         .agg(
             F.count_if(~F.col("of_user")).alias("transactions"),

@@ -26,16 +26,20 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a stream takes per batch, and whether it keeps running.
+    """How much a stream takes per batch, whether it keeps running and how long it remembers.
 
     Without an ``interval`` such as "30 seconds" it works off the files that are there and returns;
     the next run into the same output folder goes on from that point. A table that is updated by key
     takes in its changes every ``batches_per_merge`` batches and at the end of a run.
+
+    A ``horizon`` such as "30 days" bounds the state that finds repeated rows: keys that arrived
+    longer ago may be forgotten, and then count again. It is fixed for the life of a checkpoint.
     """
 
     files_per_batch: int = 1_000
     interval: str | None = None
     batches_per_merge: int = 10
+    horizon: str | None = None
 
 
 class StreamRun:

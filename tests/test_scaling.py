@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import limits
+from riskloom.operators.cleaning import drop_repeats, repeats_before_and_after
 from riskloom.operators.groups import (
     distinct_count,
     distinct_with_measures,
@@ -13,6 +14,7 @@ from riskloom.operators.groups import (
     transaction_count,
 )
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.skew import across_cores
 from riskloom.operators.summaries import collect_summary
 from riskloom.plans import countries, explanation, preparation, resampling, screening
 
@@ -120,3 +122,36 @@ def test_hot_and_ordinary_groups_are_measured_alike(skewed):
 def test_a_salted_join_matches_keys_of_different_widths(skewed):
     names = skewed.sparkSession.sql("SELECT int(0) AS device, 'default' AS name")
     assert lookup_join(skewed, names, ["device"]).where("name = 'default'").count() == ROWS // 3
+
+
+def test_a_summary_of_few_but_long_values_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(limits, "SUMMARY_BYTES", 1_000)
+    with pytest.raises(ValueError, match="labels take more than 1,000 bytes"):
+        collect_summary(spark.range(2).selectExpr("repeat('x', 600) AS label"), "labels")
+
+
+def test_country_risks_are_broadcast_only_while_they_are_small(plan_of, monkeypatch):
+    assert "SortMergeJoin" not in plan_of(screening.rule_geo_risk)
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", 1_000)
+    assert "BroadcastHashJoin" not in plan_of(screening.rule_geo_risk)
+
+
+@pytest.mark.parametrize("rows, spread", [(2_000, True), (100, False)])
+def test_many_rows_in_one_split_are_shared_among_the_cores(spark, monkeypatch, rows, spread):
+    monkeypatch.setattr(limits, "TASK_ROWS", 1_000)
+    cores = spark.sparkContext.defaultParallelism
+    shared = across_cores(spark.range(rows, numPartitions=1), "id")
+    assert shared.select(F.spark_partition_id()).distinct().count() == (cores if spread else 1)
+
+
+def test_rows_that_fill_the_cores_are_not_shuffled(spark):
+    rows = spark.range(ROWS)
+    assert across_cores(rows, "id") is rows
+
+
+def test_repeats_before_and_after_cleaning_take_one_shuffle_of_the_keys(skewed, capsys):
+    raw = skewed.union(skewed.where("txn_id < 10"))
+    report = repeats_before_and_after(raw, drop_repeats(raw))
+    assert report.collect() == [("raw", ROWS + 10, ROWS, 10), ("cleaned", ROWS, ROWS, 0)]
+    report.explain()
+    assert capsys.readouterr().out.count("hashpartitioning") == 1

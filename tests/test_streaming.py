@@ -60,3 +60,22 @@ def test_a_keyed_table_holds_the_latest_change_of_each_key(spark, tmp_path):
         table.record(replayed_or_new, batch_no)
     table.merge()
     assert sorted(output.read("totals").collect()) == [("a", 0, 10), ("b", 2, 1), ("c", 5, 10)]
+
+
+@pytest.mark.parametrize("job", [monitors.stream_device_velocity, monitors.stream_ingest_purchases])
+def test_a_horizon_drops_no_row_and_passes_no_copy_within_it(spark, awkward, tmp_path, job):
+    arrivals, delivered = tmp_path / "arrivals", defined(awkward, "purchases").to_pylist()
+    for part in (0, 1):
+        tables.write_file(arrivals / f"{part}.parquet", "purchases", delivered[part::2])
+    inputs = {"purchases": str(arrivals), "ip_ranges": f"{awkward}/ip_ranges.parquet"}
+    table = job(spark, inputs, pace=Pace(files_per_batch=1, horizon="1 day"))
+    assert_same_rows(table.toArrow(), defined(awkward, job.__name__))
+
+
+def test_keys_beyond_the_horizon_are_forgotten(spark, awkward, tmp_path):
+    arrivals, pace = tmp_path / "arrivals", Pace(horizon="1 millisecond")
+    inputs = {"card_payments": str(arrivals), "saved_trees": f"{awkward}/saved_trees.parquet"}
+    for part, key in enumerate([1, 2, 1]):
+        tables.write_file(arrivals / f"{part}.parquet", "card_payments", [{"txn_id": key}] * 2)
+        scores = monitors.stream_score_cards(spark, inputs, tmp_path / "output", pace)
+    assert sorted(row.txn_id for row in scores.collect()) == [1, 1, 2]
