@@ -9,7 +9,7 @@ from riskloom.functions.numbers import pearson
 from riskloom.models.shapley import with_contributions
 from riskloom.models.trees import TreeModel
 from riskloom.operators.ordering import place, top
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import exact_quantiles, with_decile
 from riskloom.operators.values import FeatureValues
 from riskloom.settings import FRAUD, KEY, LABEL
 
@@ -78,6 +78,29 @@ def contribution_spread(explained: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
+def contribution_by_value(rows: DataFrame, model: TreeModel) -> DataFrame:
+    """Summarise each feature's contributions per ``decile`` of its values, null for missing ones.
+
+    This shows thresholds and U shapes that one correlation hides. ``rows`` are read three times,
+    but explained only once.
+    """
+    values = rows.select(F.posexplode(F.array(*model.arguments())).alias("feature", "value"))
+    explained = with_contributions(rows, model)
+    pairs = _beside_feature_values(explained, model)
+    return _contributions(explained, model).named(
+        with_decile(pairs, "feature_value", values.dropna(), ["feature"])
+        .groupBy("feature", "decile")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("feature_value").alias("least_value"),
+            F.max("feature_value").alias("greatest_value"),
+            F.avg("contribution").alias("mean_contribution"),
+            F.min("contribution").alias("least_contribution"),
+            F.max("contribution").alias("greatest_contribution"),
+        )
+    )
+
+
 def per_input(
     explained: DataFrame, model: TreeModel, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -121,6 +121,51 @@ def best_thresholds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def thresholds_for_capacity(
+    scored: DataFrame, per_thousand: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """Find the lowest threshold that flags at most so many cases in a thousand, and its yield.
+
+    Tied cases are flagged together. Where even the highest score has too many, none is flagged.
+    """
+
+    def within(capacity: int) -> Column:
+        fits = f"flagged * 1000 <= flagged_overall * {capacity}"
+        return F.struct(
+            F.lit(capacity).alias("per_thousand"),
+            F.expr(f"min(IF({fits}, score, NULL)) AS threshold"),
+            F.expr(f"max(IF({fits}, flagged, 0)) AS flagged"),
+            F.expr(f"max(IF({fits}, flagged_frauds, 0)) AS flagged_frauds"),
+        )
+
+    lines = F.array(*map(within, per_thousand)).alias("lines")
+    found = threshold_sweep(scored, by).groupBy(*by).agg(lines, F.sum("frauds").alias("frauds"))
+    return found.select(*by, "frauds", F.inline("lines")).selectExpr(
+        "* EXCEPT (frauds)",
+        "try_divide(flagged_frauds, flagged) AS precision_value",
+        "try_divide(flagged_frauds, frauds) AS recall_value",
+    )
+
+
+def calibration(scored: DataFrame, bands: int, by: Sequence[str] = ()) -> DataFrame:
+    """Set the mean probability beside the true fraud rate in equal-width bands of the score.
+
+    ``calibration_error`` is the gap between the two, averaged over all of a group's cases.
+    """
+    group = Window.partitionBy(*by)
+    gaps = F.abs(F.col("mean_score") * F.col("cases") - F.col("frauds"))
+    return (
+        scored.groupBy(*by, F.expr(f"least(int(score * {bands}), {bands - 1}) AS band_no"))
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(F.col(LABEL) == FRAUD).alias("frauds"),
+            F.avg("score").alias("mean_score"),
+        )
+        .withColumn("fraud_rate", F.col("frauds") / F.col("cases"))
+        .withColumn("calibration_error", F.sum(gaps).over(group) / F.sum("cases").over(group))
+    )
+
+
 def is_best(measure: str, within: Sequence[str]) -> Column:
     """Mark every model whose measure ties with the greatest among its rivals."""
     best = F.max(measure).over(Window.partitionBy(*within))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.summaries import collect_summary
+from riskloom.operators.summaries import collect_summary, pin_summary
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+_DECILES = {f"_decile_{number}": number / 10 for number in range(1, 10)}
 
 # Each bin ends 2 % further from zero than it starts, so 150,000 of them cover all doubles.
 _BINS_PER_LOG_UNIT = 50
@@ -57,6 +58,18 @@ def approximate_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def with_decile(rows: DataFrame, column: str, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the ``decile``, 0 to 9, in which a column falls among its group's ``values``.
+
+    Equal numbers share a decile, so some may stay empty. A null, or a number whose group has no
+    values, gets null.
+    """
+    borders = pin_summary(exact_quantiles(values, by, _DECILES).drop("value_count"), "deciles")
+    passed = F.expr(" + ".join(f"int({column} > {border})" for border in _DECILES))
+    bordered = rows.join(F.broadcast(borders), list(by), "left")
+    return bordered.withColumn("decile", passed).drop(*_DECILES)
+
+
 def _bins_at(shares: Iterable[float], values: DataFrame, by: Sequence[str]) -> DataFrame:
     """List the bins on either side of each quantile, with the number of values ``_before`` them."""
     magnitude = F.floor(F.log(F.abs("value")) * _BINS_PER_LOG_UNIT)

@@ -7,6 +7,7 @@ a score are left out.
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import metrics
+from riskloom.settings import CALIBRATION_BANDS, CHECKS_PER_THOUSAND
 from riskloom.sources.inputs import Inputs, read_input
 
 _MODEL = ("dataset", "model")
@@ -51,6 +52,19 @@ def best_f1_threshold(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return metrics.best_thresholds(_logged_scores(spark, inputs), _MODEL)
 
 
+def alert_capacity(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Find how much fraud each logged model catches if only some cases in 1,000 can be checked."""
+    scores = _logged_scores(spark, inputs)
+    return metrics.thresholds_for_capacity(scores, CHECKS_PER_THOUSAND, _MODEL)
+
+
+def score_calibration(
+    spark: SparkSession, inputs: Inputs, bands: int = CALIBRATION_BANDS
+) -> DataFrame:
+    """Show how far logged scores can be read as probabilities, which class weights inflate."""
+    return metrics.calibration(_logged_scores(spark, inputs), bands, _MODEL)
+
+
 def _logged_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     entries = read_input(spark, inputs, "score_log").dropna(subset=["score"]).distinct()
     return entries.withColumn("prediction", metrics.predicted_class("score"))

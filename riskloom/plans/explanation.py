@@ -91,6 +91,13 @@ def purchase_shap_direction(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return _spread(spark, inputs, ECOMMERCE, model).where(_is_shown())
 
 
+def shap_dependence(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show for each card feature how its contribution changes from low values to high ones."""
+    model = saved_model(spark, inputs, CARD)
+    payments = materialize(datasets.card_payments(spark, inputs))
+    return importance.contribution_by_value(payments, model)
+
+
 def local_explanations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Explain the clearest caught fraud, false alarm and missed fraud among the purchases."""
     model = saved_model(spark, inputs, ECOMMERCE)

@@ -1,10 +1,13 @@
 """From raw transactions to model-ready tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.preparation import CARD_INPUTS, PURCHASE_INPUTS, FeaturePreparation
 from riskloom.operators import cleaning, imputation, profiling
+from riskloom.operators.drift import population_stability
 from riskloom.operators.features import derive_features
 from riskloom.operators.history import counts_at_purchase_time
 from riskloom.operators.rates import riskiest_countries
@@ -133,6 +136,22 @@ def transform_new_purchases(
     return prepared.select(KEY, *PURCHASE_NUMBERS, *_POSITIONS, feature_count, "unseen_values")
 
 
+def feature_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Check before scoring whether the new purchases' model inputs still resemble the labelled.
+
+    The features are those that scoring sees, so user and device counts cover each table alone.
+    """
+    lookup = datasets.country_lookup(spark, inputs)
+
+    def model_inputs(name: str) -> DataFrame:
+        features = derive_features(read_input(spark, inputs, name), lookup)
+        return materialize(features.select(*PURCHASE_INPUTS.columns))
+
+    work = {name: partial(model_inputs, name) for name in ("purchases", "new_purchases")}
+    past, recent = side_by_side(spark, work).values()
+    return population_stability(past, recent, PURCHASE_NUMBERS, PURCHASE_CATEGORIES)
+
+
 def refresh_feature_table(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:

@@ -26,6 +26,11 @@ FOLDS = 5
 NEIGHBOURS = 5
 SAMPLE_ROWS = 2_000
 DECISION_THRESHOLD = 0.5
+CALIBRATION_BANDS = 10
+CHECKS_PER_THOUSAND = (1, 5, 10, 20, 50, 100)
+
+# The population stability index above which a feature is commonly taken to have shifted.
+DRIFT_LIMIT = 0.25
 
 # Country risk: the name for addresses in no range, and the fewest rows that give a trusted rate.
 UNKNOWN_COUNTRY = "Unknown"

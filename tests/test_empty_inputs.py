@@ -17,6 +17,7 @@ from riskloom.plans import explanation, profiles, resampling, training
         resampling.smote_oversample,
         explanation.tree_shap,
         explanation.shap_direction,
+        explanation.shap_dependence,
         explanation.local_explanations,
     ],
 )

@@ -174,3 +174,16 @@ def test_a_model_that_tests_an_unknown_feature_is_refused(spark, tmp_path):
         explanation.explain_saved_models(spark, folder)
     with pytest.raises(ValueError, match="no saved model named 'card'"):
         explanation.tree_shap(spark, folder)
+
+
+def test_contributions_per_decile_of_the_value(spark, awkward, truths):
+    truth, found = truths["card"], fetch(explanation.shap_dependence(spark, awkward))
+    assert set(found.feature) == set(truth.contributions)
+    for feature, deciles in found.fillna({"decile": -1}).sort_values("decile").groupby("feature"):
+        values = truth.rows[feature]
+        passed = sum(values > values.quantile(number / 10) for number in range(1, 10))
+        decile = passed.where(values.notna(), -1)
+        spans = values.groupby(decile).agg(["size", "min", "max"])
+        effects = truth.contributions[feature].groupby(decile).agg(["mean", "min", "max"])
+        expected = np.column_stack([spans.index, spans, effects])
+        np.testing.assert_allclose(deciles.drop(columns="feature"), expected, atol=1e-12)
