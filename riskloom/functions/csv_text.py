@@ -50,7 +50,8 @@ def typed_value(field: str, data_type: DataType) -> Column:
     """Read a field as a type; null if it is missing, or no finite or whole number that fits."""
     if isinstance(data_type, DoubleType):
         number = f"try_cast(IF({field} RLIKE r'{_DECIMAL}', {field}, NULL) AS double)"
-        return F.expr(f"IF(abs({number}) < double('Infinity'), {number}, NULL)")
+        # Unlike IF, nullif lets Spark parse the field only once.
+        return F.expr(f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))")
     if isinstance(data_type, IntegralType):
         text = _whole_number_text(field)
     else:

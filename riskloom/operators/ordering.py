@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import limits
-from riskloom.operators.summaries import pin_summary
+from riskloom.operators.summaries import broadcast_if_small
 from riskloom.scratch import materialize
 from riskloom.settings import SEED
 
@@ -28,7 +28,7 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number rows from 1 along a total order, afresh in each of a few non-null groups.
+    """Number rows from 1 along a total order, afresh in each non-null group.
 
     One range shuffle sorts the rows and each partition numbers its own. Storing that fixes the
     partitions, whose sizes then shift the local numbers into place.
@@ -42,7 +42,7 @@ def number_rows(
         F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot")
     )
     totals = _windowed_totals(parts, within, "_part", {"_last_number": "_rows"})
-    ends = F.broadcast(pin_summary(totals, "groups and partitions to number"))
+    ends = broadcast_if_small(totals)
     number = F.expr(f"_last_number - (_last_slot - _slot) AS {name}")
     return stored.join(ends, [*within, "_part"]).select(*rows.columns, number)
 

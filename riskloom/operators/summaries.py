@@ -11,13 +11,17 @@ from pyspark.sql.types import StructType
 from riskloom import limits
 
 
+class SummaryTooLarge(ValueError):
+    """A table that was expected to be small exceeds the limits for a summary."""
+
+
 def collect_summary(summary: DataFrame, what: str) -> pa.Table:
     """Fetch a summary, or refuse clearly if it is too large to be one."""
     table = summary.limit(limits.SUMMARY_ROWS + 1).toArrow()
     if table.num_rows > limits.SUMMARY_ROWS:
-        raise ValueError(f"There are more than {limits.SUMMARY_ROWS:,} {what}.")
+        raise SummaryTooLarge(f"There are more than {limits.SUMMARY_ROWS:,} {what}.")
     if table.nbytes > limits.SUMMARY_BYTES:
-        raise ValueError(f"The {what} take more than {limits.SUMMARY_BYTES:,} bytes.")
+        raise SummaryTooLarge(f"The {what} take more than {limits.SUMMARY_BYTES:,} bytes.")
     return table
 
 
@@ -27,6 +31,14 @@ def pin_summary(summary: DataFrame, what: str) -> DataFrame:
     return summary.sparkSession.createDataFrame(table, summary.schema)
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Ready a summary for a join on keys that are not hot: pinned if it fits, else shuffled."""
+    try:
+        return F.broadcast(pin_summary(summary, "rows to broadcast"))
+    except SummaryTooLarge:
+        return summary.hint("merge")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Make a table from a few Python rows; going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(columns)

@@ -12,19 +12,23 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many similar queries. With one class loader and a roomy cache they, and the batches
+    # of a stream, share their generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session; what is not given here comes from spark-submit or the cluster."""
-    builder = (
-        SparkSession.builder.appName("riskloom")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map=dict(options or {}))
-    )
+    builder = SparkSession.builder.appName("riskloom").config(map=_DEFAULTS | dict(options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -14,6 +14,7 @@ from riskloom.operators.groups import (
     transaction_count,
 )
 from riskloom.operators.joins import lookup_join
+from riskloom.operators.ordering import number_rows
 from riskloom.operators.skew import across_cores
 from riskloom.operators.summaries import collect_summary
 from riskloom.plans import countries, explanation, preparation, resampling, screening
@@ -155,3 +156,10 @@ def test_repeats_before_and_after_cleaning_take_one_shuffle_of_the_keys(skewed,
     assert report.collect() == [("raw", ROWS + 10, ROWS, 10), ("cleaned", ROWS, ROWS, 0)]
     report.explain()
     assert capsys.readouterr().out.count("hashpartitioning") == 1
+
+
+def test_rows_are_numbered_in_more_groups_than_a_summary_holds(spark, monkeypatch):
+    monkeypatch.setattr(limits, "SUMMARY_ROWS", 10)
+    rows = spark.range(300).selectExpr("id", "IF(id < 100, 0, id - id % 4) AS first_id")
+    numbered = number_rows(rows, ["id"], "number", within=["first_id"])
+    assert numbered.count() == numbered.where("number = id - first_id + 1").count() == 300

@@ -167,3 +167,7 @@ def test_the_better_model_of_each_dataset_is_saved(spark, medium, tmp_path):
     inputs = {"card_payments": f"{medium}/card_payments.parquet"}
     inputs["saved_trees"] = output.current("saved_trees")
     assert explanation.evaluate_card_model(spark, inputs).first().pr_auc >= 0.4
+    scores = fetch(training.apply_card_model(spark, inputs, output.current("models/card_boosted")))
+    trees = datasets.saved_model(spark, inputs, "card")
+    walked = fetch(trees.score(datasets.card_payments(spark, inputs)), "txn_id")
+    np.testing.assert_allclose(scores.probability, walked.probability[scores.txn_id], atol=1e-9)
