@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from riskloom.functions.csv_text import MISSING_TOKENS
+from riskloom.functions.csv_text import MISSING_TOKENS, typed_value
 from riskloom.plans import loading
 from riskloom.sources.outputs import OutputFolder
 from tests.comparing import assert_same_rows, defined
@@ -115,3 +116,9 @@ def test_files_load_like_the_table_of_their_lines(spark, awkward, tmp_path):
     from_files = loading.load_purchase_csv(session, {"export_lines": str(tmp_path)})
     renamed = from_files.withColumn("file_name", F.substring_index("file_name", "/", -1))
     assert_same_rows(renamed.toArrow(), loading.load_purchase_csv(spark, awkward).toArrow())
+
+
+def test_numbers_beyond_a_double_are_null_with_either_sign(spark):
+    fields = spark.sql("SELECT explode(array('1e999', '-1e999', '-1e308')) AS field")
+    values = fields.select(typed_value("field", DoubleType())).collect()
+    assert values == [(None,), (None,), (-1e308,)]
