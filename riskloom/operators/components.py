@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom import limits
 from riskloom.functions.draws import draw
-from riskloom.operators.joins import lookup_join, numeric_table_bytes
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.scratch import materialize
 
 
@@ -50,7 +50,7 @@ def _lowest_neighbours(edges: DataFrame, purpose: str) -> DataFrame:
 
 
 def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    size_bytes = numeric_table_bytes(parents)
+    size_bytes = estimated_bytes(parents)
     moved = edges.withColumn("edge", F.xxhash64("a", "b"))
     for end in ("a", "b"):
         of_end = parents.withColumnRenamed("node", end)
@@ -62,7 +62,7 @@ def _between_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
 def _inherit_labels(parents: DataFrame, labels: DataFrame) -> DataFrame:
     """A parent without a label had no edges left, and so stands for its whole component."""
     of_parent = labels.withColumnRenamed("node", "parent")
-    size_bytes = numeric_table_bytes(labels)
+    size_bytes = estimated_bytes(labels)
     labelled = lookup_join(parents, of_parent, ["parent"], size_bytes, spread_by="node")
     return labelled.select("node", F.coalesce("component", "parent").alias("component"))
 

@@ -1,9 +1,10 @@
-"""A left join that broadcasts a table of proven small size and salts hot keys otherwise."""
+"""Joins that broadcast a table of proven small size and salt hot keys otherwise."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from riskloom import limits
 from riskloom.operators.skew import LANE, find_hot_keys
@@ -14,14 +15,23 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """Measure a table generously, as the length of its rows in JSON plus a slot per value."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _fixed_row_bytes(table)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """Measure a table as it would lie in memory; only text and nested columns have to be read."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 
-def numeric_table_bytes(table: DataFrame) -> int:
-    """Measure a table without text or arrays, for which counting its rows is enough."""
-    return table.count() * _fixed_row_bytes(table)
+def row_bytes(table: DataFrame) -> Column:
+    """The size of one row: a slot per value, plus its texts and its nested values in JSON."""
+    slots = F.lit(_ROW_OVERHEAD_BYTES + _SLOT_BYTES * len(table.columns)).cast("bigint")
+    return sum((_variable_bytes(field) for field in table.schema), slots)
+
+
+def broadcast_if_fits(table: DataFrame, table_bytes: int | None = None) -> DataFrame:
+    """Ready a table for a join: broadcast if it is small, else shuffled.
+
+    It is measured here unless its size is given, so it should be cheap to read twice.
+    """
+    size = estimated_bytes(table) if table_bytes is None else table_bytes
+    return F.broadcast(table) if size <= limits.BROADCAST_BYTES else table.hint("merge")
 
 
 def lookup_join(
@@ -33,12 +43,14 @@ def lookup_join(
     condition: Column | None = None,
     spread_by: str = KEY,
     like: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Add a table's columns to the rows that match it on ``keys`` and ``condition``.
 
     The table is broadcast if ``table_bytes`` shows that it is small. Otherwise both sides are
     shuffled, with the rows of hot keys dealt out by the column ``spread_by``. Those keys are looked
-    for in ``like``, if that has about the same rows and is cheaper to read.
+    for in ``like``, if that has about the same rows and is cheaper to read. Rows without a match
+    stay, unless ``how`` is "inner".
     """
     fits = table_bytes is not None and table_bytes <= limits.BROADCAST_BYTES
     if not fits and not rows.isStreaming:
@@ -48,15 +60,19 @@ def lookup_join(
             alike = table.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
             rows, table, keys = hot.spread(rows, spread_by), hot.replicate(alike), [*keys, LANE]
     if table_bytes is not None:
-        table = F.broadcast(table) if fits else table.hint("merge")
+        table = broadcast_if_fits(table, table_bytes)
 
     # Distinct names keep the join unambiguous when the table is derived from the rows.
     twins = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if condition is not None:
         matches.append(condition)
-    return rows.join(table.withColumnsRenamed(twins), matches, "left").drop(LANE, *twins.values())
+    return rows.join(table.withColumnsRenamed(twins), matches, how).drop(LANE, *twins.values())
 
 
-def _fixed_row_bytes(table: DataFrame) -> int:
-    return _ROW_OVERHEAD_BYTES + _SLOT_BYTES * len(table.columns)
+def _variable_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, AtomicType):
+        return 0
+    return F.zeroifnull(F.octet_length(F.to_json(field.name)))

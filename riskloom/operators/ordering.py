@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import limits
-from riskloom.operators.summaries import broadcast_if_small
+from riskloom.operators.joins import broadcast_if_fits
 from riskloom.scratch import materialize
 from riskloom.settings import SEED
 
@@ -42,7 +42,7 @@ def number_rows(
         F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot")
     )
     totals = _windowed_totals(parts, within, "_part", {"_last_number": "_rows"})
-    ends = broadcast_if_small(totals)
+    ends = broadcast_if_fits(materialize(totals))
     number = F.expr(f"_last_number - (_last_slot - _slot) AS {name}")
     return stored.join(ends, [*within, "_part"]).select(*rows.columns, number)
 

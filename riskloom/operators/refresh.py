@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import COUNTED_BY, FEATURE_TABLE_COLUMNS, feature_columns
-from riskloom.operators.joins import estimated_bytes, lookup_join, numeric_table_bytes
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.scratch import materialize
 from riskloom.settings import KEY, LABEL
 
@@ -38,7 +38,7 @@ def merge_features(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def _set_aside(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the stored rows that stay, and what is still needed of those with one of ``keys``."""
     flags = keys.withColumn("_outgoing", F.lit(True))
-    marked = lookup_join(stored, flags, [KEY], numeric_table_bytes(flags))
+    marked = lookup_join(stored, flags, [KEY], estimated_bytes(flags))
     outgoing = marked.where("_outgoing").select(KEY, LABEL, *COUNTED_BY.values())
     return marked.where(F.isnull("_outgoing")).drop("_outgoing"), materialize(outgoing)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.components import connected_components
 from riskloom.operators.groups import distinct_with_measures, least
-from riskloom.operators.joins import lookup_join, numeric_table_bytes
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.scratch import materialize
 from riskloom.settings import FRAUD, KEY, LABEL
 
@@ -32,7 +32,7 @@ def device_rings(purchases: DataFrame) -> DataFrame:
     )
     components = connected_components(_links(ties, users)).withColumnRenamed("node", "home")
     placed = lookup_join(
-        users, components, ["home"], numeric_table_bytes(components), spread_by="user_id"
+        users, components, ["home"], estimated_bytes(components), spread_by="user_id"
     )
     return _ring_members(placed.withColumn("component", F.coalesce("component", "home")))
 
@@ -53,7 +53,7 @@ def _ties_to_anchors(purchases: DataFrame) -> DataFrame:
 def _links(ties: DataFrame, users: DataFrame) -> DataFrame:
     """Link the home of each user who has several anchors to all of them."""
     bridges = users.where("is_bridge").select("user_id", "home")
-    homed = lookup_join(ties, bridges, ["user_id"], numeric_table_bytes(bridges))
+    homed = lookup_join(ties, bridges, ["user_id"], estimated_bytes(bridges))
     return homed.where("home < anchor").selectExpr("home AS a", "anchor AS b")
 
 
@@ -68,6 +68,6 @@ def _ring_members(users: DataFrame) -> DataFrame:
     rings = materialize(totals.where("ring_users > 1"))
     members = users.select("user_id", "component")
     listed = lookup_join(
-        members, rings, ["component"], numeric_table_bytes(rings), spread_by="user_id"
+        members, rings, ["component"], estimated_bytes(rings), spread_by="user_id"
     )
     return listed.where(F.isnotnull("ring_id")).drop("component")

@@ -31,14 +31,6 @@ def pin_summary(summary: DataFrame, what: str) -> DataFrame:
     return summary.sparkSession.createDataFrame(table, summary.schema)
 
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Ready a summary for a join on keys that are not hot: pinned if it fits, else shuffled."""
-    try:
-        return F.broadcast(pin_summary(summary, "rows to broadcast"))
-    except SummaryTooLarge:
-        return summary.hint("merge")
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Make a table from a few Python rows; going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(columns)

@@ -1,31 +1,36 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import files
 
 _CHOOSING_FOLDER = threading.Lock()
-_tables_written: list[str] = []
+_scope: ContextVar[list[str] | None] = ContextVar("scratch tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="riskloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -41,7 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several passes, each of which then reads only the columns it needs."""
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
-    _tables_written.append(path)
+    if (written := _scope.get()) is not None:
+        written.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -54,13 +60,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def discarding_scratch(spark: SparkSession) -> Iterator[None]:
-    """Delete at the end of a block the tables that ``materialize`` wrote, in any thread, during it.
+    """Delete at the end of a block the tables that ``materialize`` wrote for it.
 
-    A job's result may still read those tables, so it has to be used or stored inside the block.
+    That includes the work it ran side by side, but not that of other threads. A job's result may
+    still read those tables, so it has to be used or stored inside the block.
     """
-    earlier = len(_tables_written)
+    written: list[str] = []
+    token = _scope.set(written)
     try:
         yield
     finally:
-        while len(_tables_written) > earlier:
-            files.remove_folder(spark, _tables_written.pop())
+        _scope.reset(token)
+        for path in written:
+            files.remove_folder(spark, path)

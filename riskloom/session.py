@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,7 +39,7 @@ def side_by_side(
     """Run independent Spark actions concurrently, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in work.items()
         }
         return {name: future.result() for name, future in running.items()}

@@ -60,6 +60,11 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return with_row_key(rows, _file_order()) if keyless else rows
 
 
+def read_stored(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Read an input with the columns and types that it is stored with."""
+    return _open(spark, inputs, name)[0]
+
+
 def _open(spark: SparkSession, inputs: Inputs, name: str) -> tuple[DataFrame, bool]:
     """Return an input's stored columns, and whether they are the text fields of CSV files."""
     if table := catalog_table(inputs, name):
