@@ -6,12 +6,13 @@ other text. Parts that the markup openly calls something else are set aside firs
 """
 
 import re
+from collections.abc import Callable
 
-from riskloom.llm.markup import BOXES
+from riskloom.llm.markup import BOXES, HEADINGS
 from riskloom.llm.wrappers import GROUP, TEXT, Term
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_SURROUNDING_TAGS = frozenset("aside dialog footer header menu nav".split())
+_SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs complementary consent
     contentinfo cookie cookies footer form header hidden masthead menu modal nav navbar navigation
@@ -19,8 +20,8 @@ _SURROUNDING_WORDS = frozenset(
     widget""".split()
 )
 _DISCUSSION_WORDS = frozenset("comment comments discussion replies reply".split())
-_HEADER_WORDS = frozenset(("header",))
 _ARTICLE_TAGS = frozenset(("article", "main"))
+_SUBHEADS = HEADINGS - {"h1"}
 _EXHIBIT_TAGS = frozenset("blockquote figure h1 pre table".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
@@ -32,7 +33,9 @@ _DOMINANCE = 4.0
 
 def main_text(page: Term) -> str:
     """Join the blocks of the article, in page order, given a page matched with its wrapper."""
-    _set_aside_surroundings(page, _plain_chars(page), in_article=False)
+    _prune(page, _is_never_article)
+    remaining_chars = _plain_chars(page)
+    _prune(page, lambda element, in_article: _surrounds(element, in_article, remaining_chars))
     parts = _article_parts(page)
     slots = [term for part in parts for term in part.walk() if term.label == TEXT]
     titles = {slot for part in parts for title in _titles(part) for slot in title.walk()}
@@ -47,14 +50,14 @@ def main_text(page: Term) -> str:
     return "\n".join(block.text for block in sorted(b for slot in chosen for b in slot.texts))
 
 
-def _set_aside_surroundings(term: Term, page_chars: int, in_article: bool) -> None:
-    """Remove what is marked as no article, and dissolve groups into repeated terms."""
+def _prune(term: Term, unwanted: Callable[[Term, bool], bool], in_article: bool = False) -> None:
+    """Remove the unwanted elements, and dissolve groups into repeated terms."""
     body = []
     for inner in term.body:
         if inner.label == TEXT:
             body.append(inner)
-        elif inner.label == GROUP or not _surrounds(inner, page_chars, in_article):
-            _set_aside_surroundings(inner, page_chars, in_article or _tag(inner) in _ARTICLE_TAGS)
+        elif inner.label == GROUP or not unwanted(inner, in_article):
+            _prune(inner, unwanted, in_article or _tag(inner) in _ARTICLE_TAGS)
             if inner.label == GROUP:
                 for member in inner.body:
                     member.repeated = True
@@ -64,24 +67,21 @@ def _set_aside_surroundings(term: Term, page_chars: int, in_article: bool) -> No
     term.body = body
 
 
-def _surrounds(element: Term, page_chars: int, in_article: bool) -> bool:
-    words = {word.lower() for word in _NAME_WORD.findall(element.label)}
-    if words & _DISCUSSION_WORDS:
-        return True
-    marks = words & _SURROUNDING_WORDS | {_tag(element)} & _SURROUNDING_TAGS
-    if not marks:
-        return False
-    if marks == _HEADER_WORDS:
+def _is_never_article(element: Term, _in_article: bool) -> bool:
+    return _tag(element) in _SURROUNDING_TAGS or bool(_name_words(element) & _DISCUSSION_WORDS)
+
+
+def _surrounds(element: Term, in_article: bool, page_chars: int) -> bool:
+    marks = _name_words(element) & _SURROUNDING_WORDS
+    if marks == {"header"}:
         # The article's own header has its title, which is not the same on every page.
         slots = [slot for title in _titles(element) for slot in title.walk() if slot.label == TEXT]
         return not any(in_article or slot.constant is None for slot in slots)
     # A frame around the whole page may well be a form, or be named after its sidebar.
-    frames_article = (
-        _tag(element) not in _SURROUNDING_TAGS
-        and 2 * _plain_chars(element) > page_chars
+    return bool(marks) and not (
+        2 * _plain_chars(element) > page_chars
         and any(_tag(term) == "h1" or _tag(term) in _ARTICLE_TAGS for term in element.walk())
     )
-    return not frames_article
 
 
 def _article_parts(page: Term) -> list[Term]:
@@ -107,6 +107,9 @@ def _article_parts(page: Term) -> list[Term]:
         or _DOMINANCE * weights[part] >= own_weight and part is heaviest
         or any(_tag(term) in _EXHIBIT_TAGS for term in part.walk())
     ]
+    # Nor is the heading of such a box.
+    if substantial and substantial[-1] < len(parts) - 1 and _tag(parts[substantial[-1]]) in _SUBHEADS:
+        substantial.pop()
     parts = parts[substantial[0] : substantial[-1] + 1] if substantial else []
     return parts if any(map(_titles, parts)) else opening + parts
 
@@ -162,5 +165,9 @@ def _titles(term: Term) -> list[Term]:
     return [inner for inner in term.walk() if _tag(inner) == "h1"]
 
 
+def _name_words(element: Term) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(element.label)}
+
+
 def _tag(term: Term) -> str:
     return term.label.partition(".")[0]
