@@ -19,10 +19,13 @@ def any_matching(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
-    file_system, location = _resolve(spark, path)
-    file_system.create(location, False).close()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that must not exist yet."""
+    file_system, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}.")
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

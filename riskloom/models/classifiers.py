@@ -20,10 +20,16 @@ from riskloom.scratch import checkpoint
 from riskloom.session import side_by_side
 from riskloom.settings import FOLDS, KEY, LABEL, SEED
 
-# Training runs hundreds of passes, so a task should have enough rows to be worth scheduling.
-_FEWEST_TASK_ROWS = 5_000
-_MOST_TASK_ROWS = 500_000
-_TASKS_ADDED_AT_ONCE = 8
+# Training runs hundreds of passes. Beyond the first few tasks, each gets just the rows for a pass
+# to outlast its scheduling, so that a large cluster is kept busy.
+_FIRST_TASKS = 8
+_FIRST_TASK_ROWS = 5_000
+_TASK_ROWS = 25_000
+
+
+def training_tasks(rows: int) -> int:
+    """Choose the number of tasks of a fit from its rows alone."""
+    return max(math.ceil(rows / _TASK_ROWS), min(rows // _FIRST_TASK_ROWS, _FIRST_TASKS))
 
 
 @dataclass(frozen=True)
@@ -42,8 +48,7 @@ class TrainingSet:
         counts = class_counts(prepared)
         if len(counts) < 2:
             raise ValueError("Training needs rows of both classes, legitimate and fraudulent.")
-        task_groups = math.ceil(counts.total() / (_MOST_TASK_ROWS * _TASKS_ADDED_AT_ONCE))
-        tasks = min(task_groups * _TASKS_ADDED_AT_ONCE, counts.total() // _FEWEST_TASK_ROWS or 1)
+        tasks = training_tasks(counts.total())
         # Feature names are dropped because they would travel with every task of every pass.
         vectors = prepared.select(KEY, LABEL, "features").withMetadata("features", {})
         return cls(checkpoint(vectors.repartition(tasks, KEY).sortWithinPartitions(KEY)), counts)
@@ -83,6 +88,11 @@ class Boosting:
 
     def fit(self, training: TrainingSet) -> Model:
         """Fit the trees; MLlib checkpoints its running predictions to the shared folder."""
+        weighted = training.rows.withColumn("weight", positive_weight(training.counts))
+        return self.estimator().fit(weighted)
+
+    def estimator(self) -> GBTClassifier:
+        """Return MLlib's learner with these settings."""
         return GBTClassifier(
             labelCol=LABEL,
             weightCol="weight",
@@ -92,7 +102,7 @@ class Boosting:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
-        ).fit(training.rows.withColumn("weight", positive_weight(training.counts)))
+        )
 
 
 Learner = Logistic | Boosting

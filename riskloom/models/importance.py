@@ -14,6 +14,8 @@ from riskloom.operators.values import FeatureValues
 from riskloom.settings import FRAUD, KEY, LABEL
 
 MARGIN_DECIMALS = 9
+SHOWN_BY_GAIN = 10
+SHOWN_BY_CONTRIBUTION = 15
 
 _SPREAD = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 _NOISE = 1e-9
@@ -101,16 +103,32 @@ def contribution_by_value(rows: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
+def input_effects(model: TreeModel, columns: Sequence[str]) -> dict[str, Column]:
+    """Give each input column its contribution; that of a category is the sum of its indicators'."""
+
+    def effect(column: str) -> Column:
+        own = [f"contributions[{n}]" for n, f in enumerate(model.features) if f.column == column]
+        return F.expr(" + ".join(own) or "0D")
+
+    return {column: effect(column) for column in columns}
+
+
 def per_input(
     explained: DataFrame, model: TreeModel, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each input column its contribution; that of a category is the sum of its indicators'."""
+    """Replace the input columns by their ``input_effects``."""
+    effects = input_effects(model, columns)
+    return explained.select(*keep, *[effect.alias(name) for name, effect in effects.items()])
 
-    def effect(column: str) -> str:
-        own = [f"contributions[{n}]" for n, f in enumerate(model.features) if f.column == column]
-        return f"{' + '.join(own) or '0D'} AS `{column}`"
 
-    return explained.selectExpr(*keep, *map(effect, columns))
+def reasons(model: TreeModel, columns: Sequence[str], count: int = 3) -> Column:
+    """Name the input columns that push a row most towards fraud, strongest first, ties by name."""
+    pushes = [
+        F.struct((-F.round(effect, MARGIN_DECIMALS)).alias("rank"), F.lit(name).alias("name"))
+        for name, effect in input_effects(model, columns).items()
+    ]
+    towards_fraud = F.filter(F.array(*pushes), lambda push: push.rank < 0)
+    return F.slice(F.sort_array(towards_fraud)["name"], 1, count)
 
 
 def leading_drivers(
@@ -136,7 +154,7 @@ def ranking_agreement(gains: DataFrame, contributions: DataFrame) -> DataFrame:
     return both.select(
         average_rank("mean_gain").alias("by_gain"),
         average_rank("mean_abs_contribution").alias("by_contribution"),
-        ((F.col("gain_place") <= 10) & (F.col("place") <= 10)).alias("in_both_top_tens"),
+        F.expr(f"gain_place <= {SHOWN_BY_GAIN} AND place <= {SHOWN_BY_GAIN} AS in_both_top_tens"),
     ).agg(
         F.count("*").cast("int").alias("feature_count"),
         pearson("by_gain", "by_contribution").alias("spearman"),

@@ -8,17 +8,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.summaries import collect_summary, small_table
+from riskloom.models.vocabulary import Vocabulary
+from riskloom.operators.summaries import small_table
 from riskloom.operators.values import numeric_values
+from riskloom.operators.vectors import sparse_vector
 from riskloom.session import side_by_side
-from riskloom.settings import CARD_FEATURES, PURCHASE_CATEGORIES, PURCHASE_NUMBERS
+from riskloom.settings import CARD_FEATURES, KEY, PURCHASE_CATEGORIES, PURCHASE_NUMBERS
 
 _LAYOUT = (
     "position int, feature string, column_name string, category string, mean double, divisor double"
@@ -39,21 +40,18 @@ class FeatureSet:
 
     def fit(self, rows: DataFrame) -> "FeaturePreparation":
         """Learn each number's mean and population deviation, and each category's values."""
-        learned = side_by_side(
-            rows.sparkSession,
-            {
-                "scaling": lambda: _fit_scaling(rows, self.numbers),
-                "vocabularies": lambda: _fit_vocabularies(rows, self.categories),
-            },
-        )
-        return FeaturePreparation(**learned)
+        work = {"scaling": lambda: _fit_scaling(rows, self.numbers)}
+        if self.categories:
+            work["vocabulary"] = lambda: Vocabulary.fit(rows, self.categories, len(self.numbers))
+        learned = side_by_side(rows.sparkSession, work)
+        return FeaturePreparation(categories=self.categories, **learned)
 
 
 PURCHASE_INPUTS = FeatureSet(PURCHASE_NUMBERS, PURCHASE_CATEGORIES)
 CARD_INPUTS = FeatureSet(CARD_FEATURES)
 
 
-class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
+class FeaturePreparation(Model, MLReadable, MLWritable):
     """A fitted scaling and encoding; ``transform`` adds the ``features`` vector.
 
     The vector holds the scaled numbers, missing ones as 0, and then a block of indicators per
@@ -61,32 +59,47 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
     """
 
     scaling = Param(Params._dummy(), "scaling", "[column, mean, divisor] for each number")
-    vocabularies = Param(Params._dummy(), "vocabularies", "[column, values] for each category")
-
-    def __init__(self, scaling: Sequence = (), vocabularies: Sequence = ()):
+    categories = Param(Params._dummy(), "categories", "the categorical columns")
+
+    def __init__(
+        self,
+        scaling: Sequence = (),
+        categories: Sequence[str] = (),
+        vocabulary: Vocabulary | None = None,
+    ):
         super().__init__()
-        self._set(scaling=list(scaling), vocabularies=list(vocabularies))
+        self._set(scaling=list(scaling), categories=list(categories))
+        self.vocabulary = vocabulary
+
+    def write(self) -> DefaultParamsWriter:
+        """Return a writer that stores the vocabulary as a table beside the parameters."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """Return the reader for what ``write`` stores."""
+        return _Reader(cls)
 
     def inputs(self) -> FeatureSet:
         """Return the columns that this was fitted on."""
-        return FeatureSet(
-            tuple(self.scales()), tuple(name for name, _ in self.getOrDefault(self.vocabularies))
-        )
+        return FeatureSet(tuple(self.scales()), tuple(self.getOrDefault(self.categories)))
 
     def scales(self) -> dict[str, tuple[float, float]]:
         """Return the mean and the divisor of each number."""
         return {name: (mean, divisor) for name, mean, divisor in self.getOrDefault(self.scaling)}
 
-    def feature_names(self) -> list[str]:
-        """Name the positions of the vector; an indicator is ``<column>_<value>``."""
-        return [*self.scales(), *(feature for feature, _, _ in self._indicators())]
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return len(self.scales()) + (self.vocabulary.indicators if self.vocabulary else 0)
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """Describe each position of the vector: its column, and its scaling or its category."""
         numbers = [(name, name, None, *scale) for name, scale in self.scales().items()]
-        indicators = [(*indicator, None, None) for indicator in self._indicators()]
-        rows = [(position, *row) for position, row in enumerate(numbers + indicators)]
-        return small_table(spark, rows, _LAYOUT)
+        layout = small_table(spark, [(at, *row) for at, row in enumerate(numbers)], _LAYOUT)
+        if self.vocabulary:
+            return layout.unionByName(self.vocabulary.features(), allowMissingColumns=True)
+        return layout
 
     def scale(self, rows: DataFrame) -> DataFrame:
         """Standardise the numbers in place; missing values stay null."""
@@ -99,48 +112,45 @@ class FeaturePreparation(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<category>_position``, where the row has its 1, and count its ``unseen_values``."""
-        start, seen = len(self.inputs().numbers), []
-        for name, values in self.getOrDefault(self.vocabularies):
-            positions = [None, *range(start, start + len(values) - 1)]
-            start += len(positions) - 1
-            seen.append(f"_{name}_seen")
-            vocabulary = small_table(
-                rows.sparkSession,
-                [(value, position, True) for value, position in zip(values, positions)],
-                f"_value string, {name}_position int, {seen[-1]} boolean",
-            )
-            matches = F.col(name).eqNullSafe(F.col("_value"))
-            rows = rows.join(F.broadcast(vocabulary), matches, "left").drop("_value")
+        categories = self.inputs().categories
+        for name in categories:
+            rows = self.vocabulary.look_up(rows, name)
+        seen = [f"_{name}_seen" for name in categories]
         unseen = sum((F.isnull(flag).cast("int") for flag in seen), F.lit(0))
         return rows.withColumn("unseen_values", unseen).drop(*seen)
 
-    def assemble(self, scaled: DataFrame) -> DataFrame:
-        """Add the ``features`` vector, which carries its names, to scaled rows."""
+    def assemble(self, encoded: DataFrame) -> DataFrame:
+        """Add the ``features`` vector to scaled, encoded rows, with its names if they are few."""
         inputs = self.inputs()
-        rows = scaled.withColumn("features", array_to_vector(_array_without_gaps(inputs.numbers)))
-        if indicators := [feature for feature, _, _ in self._indicators()]:
-            # Looking up the names of a row's indicators sets those of all blocks in one step.
-            encoder = CountVectorizerModel.from_vocabulary(indicators, "_names", "_indicators")
-            assembler = VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol="features")
-            named = rows.withColumn("_names", F.array(*map(_indicator_name, inputs.categories)))
-            encoded = encoder.transform(named.withColumnRenamed("features", "_numbers"))
-            rows = assembler.transform(encoded)
-
-        names = [{"idx": index, "name": name} for index, name in enumerate(self.feature_names())]
-        metadata = {"ml_attr": {"attrs": {"numeric": names}, "num_attrs": len(names)}}
-        return rows.select(*scaled.columns, "features").withMetadata("features", metadata)
-
-    def _indicators(self) -> list[tuple[str, str, str | None]]:
-        """List the name, the column and the value of each indicator."""
-        return [
-            (f"{column} missing" if value is None else f"{column}_{value}", column, value)
-            for column, values in self.getOrDefault(self.vocabularies)
-            for value in values[1:]
-        ]
+        numbers = _array_without_gaps(inputs.numbers)
+        vector, indicators = array_to_vector(numbers), []
+        if self.vocabulary:
+            ones = [F.col(f"{name}_position") for name in inputs.categories]
+            vector, indicators = sparse_vector(self.width, numbers, ones), self.vocabulary.names
+        attributes = {"num_attrs": self.width}
+        if indicators is not None:
+            names = enumerate([*inputs.numbers, *indicators])
+            attributes["attrs"] = {"numeric": [{"idx": at, "name": name} for at, name in names]}
+        return encoded.select("*", vector.alias("features", metadata={"ml_attr": attributes}))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        kept = dataset.select(F.struct("*").alias("_unprepared"), *self.inputs().columns)
-        return self.assemble(self.scale(kept)).select("_unprepared.*", "features")
+        kept = dataset.select(F.struct("*").alias("_unprepared"), KEY, *self.inputs().columns)
+        return self.assemble(self.encode(self.scale(kept))).select("_unprepared.*", "features")
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.vocabulary:
+            self.instance.vocabulary.table.write.parquet(f"{path}/vocabulary")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> FeaturePreparation:
+        loaded = super().load(path)
+        if loaded.inputs().categories:
+            loaded.vocabulary = Vocabulary.of(self.sparkSession.read.parquet(f"{path}/vocabulary"))
+        return loaded
 
 
 def scaled_points(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -168,14 +178,3 @@ def _fit_scaling(rows: DataFrame, numbers: Sequence[str]) -> list[list]:
     )
     fitted = {numbers[feature]: [mean, divisor] for feature, mean, divisor in moments.collect()}
     return [[name, *fitted.get(name, [0.0, 1.0])] for name in numbers]
-
-
-def _fit_vocabularies(rows: DataFrame, categories: Sequence[str]) -> list[list]:
-    """List each category's values by code point, null last."""
-    if not categories:
-        return []
-    distinct = rows.unpivot([], list(categories), "category", "value").distinct()
-    vocabularies = {name: [] for name in categories}
-    for entry in collect_summary(distinct, "categories to encode").sort_by("value").to_pylist():
-        vocabularies[entry["category"]].append(entry["value"])
-    return [[name, values] for name, values in vocabularies.items()]

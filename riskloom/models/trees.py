@@ -48,11 +48,12 @@ class Feature(NamedTuple):
 
     name: str
     column: str
+    is_indicator: bool = False
     category: str | None = None
 
     def values(self) -> Column:
         """Return the feature as doubles, null where it is missing."""
-        if self.name == self.column:
+        if not self.is_indicator:
             return F.expr(f"nanvl(double(`{self.column}`), NULL)")
         return F.col(self.column).eqNullSafe(self.category).cast("double")
 
@@ -157,9 +158,9 @@ def _bind(feature: str, inputs: FeatureSet, model: str) -> Feature:
         return Feature(feature, feature)
     for column in inputs.categories:
         if feature.startswith(f"{column}_"):
-            return Feature(feature, column, feature.removeprefix(f"{column}_"))
-        if feature == f"{column} missing":
-            return Feature(feature, column)
+            return Feature(feature, column, True, feature.removeprefix(f"{column}_"))
+        if feature == column:
+            return Feature(feature, column, True, None)
     raise ValueError(f"Model '{model}' tests the feature '{feature}', which the data lacks.")
 
 

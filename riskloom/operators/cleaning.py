@@ -5,12 +5,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom import limits
 from riskloom.functions.addresses import address_number
 from riskloom.functions.times import parse_time
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.operators.ordering import number_rows
 from riskloom.scratch import materialize
 from riskloom.settings import KEY, LABEL
@@ -46,10 +47,10 @@ def drop_repeats(
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
-def with_row_key(rows: DataFrame, order: Column) -> DataFrame:
-    """Key rows that have no key: each gets the position, along ``order``, of its first copy."""
-    placed = materialize(rows.select(F.struct("*").alias("_row"), order.alias("_order")))
-    numbered = number_rows(placed, ["_order"], "_position")
+def with_row_key(rows: DataFrame, order: str) -> DataFrame:
+    """Key rows that have no key: each gets its first copy's place along the column ``order``."""
+    placed = materialize(rows.select(F.struct(*rows.drop(order).columns).alias("_row"), order))
+    numbered = number_rows(placed, [order], "_position")
     first_copies = numbered.groupBy("_row").agg(F.min("_position").alias(KEY))
     keyed = lookup_join(numbered, first_copies, ["_row"], spread_by="_position")
     return materialize(keyed.select(KEY, "_row.*"))
@@ -73,15 +74,25 @@ def clean_card_payments(payments: DataFrame) -> DataFrame:
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
-    """List the rows that occur more than once, with their number of ``surplus_copies``."""
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("surplus_copies"))
-    return nans_as_nulls(counted.where(F.col("surplus_copies") > 0))
+    """List the rows that occur more than once, with their number of ``surplus_copies``.
+
+    They are found by their keys, so as long as they are few no other row is shuffled whole.
+    """
+    repeated = materialize(_repeated_keys(rows))
+    if estimated_bytes(repeated) <= limits.BROADCAST_BYTES:
+        return _once(rows.join(F.broadcast(repeated), KEY))
+    return _once(rows).join(repeated.hint("merge"), KEY)
 
 
 def repeated_examples(rows: DataFrame, count: int = 5) -> DataFrame:
-    """List the ``repeated_rows`` with the smallest keys, shuffling only keys to find them."""
-    keys = rows.groupBy(KEY).count().where("count > 1").select(KEY).orderBy(KEY).limit(count)
-    return repeated_rows(rows.join(F.broadcast(keys), KEY, "left_semi"))
+    """List the ``repeated_rows`` with the smallest keys."""
+    return _once(rows.join(F.broadcast(_repeated_keys(rows).orderBy(KEY).limit(count)), KEY))
+
+
+def first_distinct_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Return the rows with the smallest keys, each once, shuffling only keys to find them."""
+    keys = rows.select(KEY).distinct().orderBy(KEY).limit(count)
+    return _once(rows.where(F.col(KEY) <= keys.agg(F.max(KEY)).first()[0]))
 
 
 def repeat_summary(rows: DataFrame) -> DataFrame:
@@ -102,27 +113,33 @@ def repeats_before_and_after(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     return staged.withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows"))
 
 
-def unreadable_times(purchases: DataFrame) -> DataFrame:
-    """Count, per time column of raw purchases, the values that are present but not a valid time."""
-    counts = [
-        F.count_if(F.isnotnull(name) & parse_time(name).isNull()).alias(name)
-        for name in TIME_COLUMNS
-    ]
-    return purchases.agg(*counts).unpivot([], list(TIME_COLUMNS), "column_name", "unreadable_count")
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Collapse nearby copies before a stream's shuffle, where a flood of them would fill one task.
+
+    Every column of every row crosses into Python for it, so it pays only under such floods.
+    """
+    return stream.mapInArrow(partial(_first_copies, [KEY]), stream.schema)
+
+
+def _repeated_keys(rows: DataFrame) -> DataFrame:
+    counted = rows.groupBy(KEY).agg((F.count("*") - 1).alias("surplus_copies"))
+    return counted.where("surplus_copies > 0")
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return drop_repeats(nans_as_nulls(rows))
 
 
 def _first_arrivals(stream: DataFrame, keys: list[str], horizon: str | None) -> DataFrame:
     """The watermark follows the batches' own clock, which replays keep, so no row is ever late."""
-    thinned = stream.mapInArrow(partial(_first_copies, keys), stream.schema)
     if horizon is None:
-        return thinned.dropDuplicates(keys)
-    stamped = thinned.withColumn("_arrived", F.current_timestamp())
+        return stream.dropDuplicates(keys)
+    stamped = stream.withColumn("_arrived", F.current_timestamp())
     watched = stamped.withWatermark("_arrived", horizon)
     return watched.dropDuplicatesWithinWatermark(keys).drop("_arrived")
 
 
 def _first_copies(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse the copies within each Arrow batch, which Spark does not do for a stream."""
     for batch in batches:
         numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(batch.num_rows)])
         firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import hours_between
 from riskloom.operators.cleaning import type_purchases
 from riskloom.operators.geolocation import CountryLookup
-from riskloom.operators.groups import distinct_with_measures, transaction_count
+from riskloom.operators.groups import Measure, distinct_with_measures, transaction_count
 from riskloom.settings import BEHAVIOUR_FEATURES, KEY, LABEL, PURCHASE_CATEGORIES
 
 FEATURE_TABLE_COLUMNS = (
@@ -35,14 +35,19 @@ def with_time_features(purchases: DataFrame) -> DataFrame:
     )
 
 
+def frequency_measures() -> dict[str, Measure]:
+    """The user's and the device's number of purchases, by feature name."""
+    return {name: transaction_count(per=[key]) for name, key in COUNTED_BY.items()}
+
+
 def derive_features(purchases: DataFrame, countries: CountryLookup | None = None) -> DataFrame:
     """Turn raw purchases into one feature row each, with a ``country`` if there is a lookup.
 
     The two counts cover the whole table, later purchases included. ``operators.history`` has
     counts that do not look ahead.
     """
-    counts = {name: transaction_count(per=[key]) for name, key in COUNTED_BY.items()}
-    features = with_time_features(distinct_with_measures(type_purchases(purchases), counts))
+    counted = distinct_with_measures(type_purchases(purchases), frequency_measures())
+    features = with_time_features(counted)
     return feature_columns(countries.locate(features) if countries else features)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.addresses import ADDRESS_COUNT
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.scratch import materialize
-from riskloom.settings import UNKNOWN_COUNTRY
+from riskloom.settings import KEY, UNKNOWN_COUNTRY
 
 # The addresses from a start up to, but without, a stop, and their country.
 Span = tuple[int, int, str | None]
@@ -34,7 +34,7 @@ _COUNTRY = f"coalesce(_country, '{UNKNOWN_COUNTRY}') AS country"
 
 @dataclass(frozen=True)
 class CountryLookup:
-    """Address ranges prepared for joining, with an upper bound on their size."""
+    """Address ranges prepared for joining, with their measured size."""
 
     segments: DataFrame
     size_bytes: int
@@ -56,7 +56,11 @@ class CountryLookup:
 
     def locate(self, rows: DataFrame, address: str = "ip_address_int") -> DataFrame:
         """Add the ``country`` whose range contains each row's address number, else 'Unknown'."""
-        blocked = rows.selectExpr("*", f"shiftright({address}, {_BLOCK_BITS}) AS _block")
+        block = f"shiftright({address}, {_BLOCK_BITS})"
+        if rows.isStreaming:
+            # A stream cannot be sampled for hot keys, so rows without an address are scattered.
+            block = f"coalesce({block}, -1 - pmod({KEY}, {_BLOCKS}))"
+        blocked = rows.selectExpr("*", f"{block} AS _block")
         inside = F.expr(f"_start <= {address} AND {address} < _stop")
         matched = lookup_join(blocked, self.segments, ["_block"], self.size_bytes, condition=inside)
         return matched.selectExpr("* EXCEPT (_block, _start, _stop, _country)", _COUNTRY)
@@ -72,11 +76,12 @@ def locate_by_lower_bound(
     """
     past_start = f"_is_least OR {address} IS NULL OR {address} > matched_lower_bound"
     up_to_end = f"_next IS NULL OR {address} <= _next"
+    segments = _segments_between_bounds(ip_ranges)
     return lookup_join(
         rows.selectExpr("*", f"{_nearest_block(address)} AS _block"),
-        _segments_between_bounds(ip_ranges),
+        segments,
         ["_block"],
-        _segments_bytes(ip_ranges),
+        estimated_bytes(segments),
         condition=F.expr(past_start) & F.expr(up_to_end),
     ).selectExpr("* EXCEPT (_block, _next, _is_least, _country)", _COUNTRY)
 
@@ -87,9 +92,18 @@ def _nearest_block(number: str) -> str:
 
 
 def _segments_bytes(ip_ranges: DataFrame) -> int:
-    """A segment starts at one of a range's two ends or at the start of a block."""
-    ranges, longest_name = ip_ranges.selectExpr("count(*)", "max(octet_length(country))").first()
-    return (2 * ranges + _BLOCKS) * (_SEGMENT_BYTES + (longest_name or 0))
+    """A segment starts at one of a range's two ends or at the start of a block.
+
+    Each range's name is counted for its own ends and blocks. Wide ranges that hide one another
+    would make that far too much, and then all possible segments with the longest name are the
+    closer figure.
+    """
+    size = f"({_SEGMENT_BYTES} + zeroifnull(octet_length(country)))"
+    blocks = f"greatest({_nearest_block(_UPPER)} - {_nearest_block(_LOWER)}, 0)"
+    by_range = f"sum(({blocks} + 2) * {size})"
+    by_longest = f"(2 * count(*) + {_BLOCKS}) * max({size})"
+    usable = ip_ranges.where(f"{_LOWER} <= {_UPPER}")
+    return usable.selectExpr(f"least({by_range}, {by_longest})").first()[0] or 0
 
 
 def _disjoint_segments(ip_ranges: DataFrame) -> DataFrame:

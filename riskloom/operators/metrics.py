@@ -4,19 +4,21 @@ All start from scored cases with the label, a ``score`` that orders them and a 0
 ``prediction``, and judge the groups of ``by`` (models, folds) separately in the same pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero
 from riskloom.operators.ordering import running_totals
+from riskloom.scratch import materialize
 from riskloom.settings import DECISION_THRESHOLD, FRAUD, LABEL, LEGIT
 
 # The true class and the prediction that each confusion count stands for.
 OUTCOMES = {"tp": (FRAUD, FRAUD), "fp": (LEGIT, FRAUD), "fn": (FRAUD, LEGIT), "tn": (LEGIT, LEGIT)}
 
 _TIE = 1e-9
+_SEGMENT = ("segment", "segment_value")
 
 
 def predicted_class(probability: str) -> Column:
@@ -166,6 +168,32 @@ def calibration(scored: DataFrame, bands: int, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def error_gaps(scored: DataFrame, segments: Mapping[str, Column], min_rows: int) -> DataFrame:
+    """Measure each value of each segment, and how its recall and false alarms differ from the rest.
+
+    One pass counts all segments and the total. Null values and small groups count only as the rest.
+    """
+    with_total = {**segments, "": F.lit("")}
+    memberships = [[F.lit(name), value] for name, value in with_total.items()]
+    members = scored.select(LABEL, "prediction", _as_rows(memberships).alias(*_SEGMENT))
+    counts = materialize(confusion_counts(members.dropna(), _SEGMENT))
+    total = counts.where("segment = ''").agg(*[F.zeroifnull(F.sum(n)) for n in OUTCOMES]).first()
+    rest = {name: f"({count}L - {name})" for name, count in zip(OUTCOMES, total)}
+
+    def rate(part: str, other: str) -> str:
+        return f"try_divide({part}, {part} + {other})"
+
+    return counts.where(f"segment <> '' AND cases >= {min_rows}").selectExpr(
+        *_SEGMENT,
+        *OUTCOMES,
+        f"{rate('tp', 'fp')} AS precision_value",
+        f"{rate('tp', 'fn')} AS recall_value",
+        f"{rate('fp', 'tn')} AS false_alarm_rate",
+        f"{rate('tp', 'fn')} - {rate(rest['tp'], rest['fn'])} AS recall_gap",
+        f"{rate('fp', 'tn')} - {rate(rest['fp'], rest['tn'])} AS false_alarm_gap",
+    )
+
+
 def is_best(measure: str, within: Sequence[str]) -> Column:
     """Mark every model whose measure ties with the greatest among its rivals."""
     best = F.max(measure).over(Window.partitionBy(*within))

@@ -1,12 +1,14 @@
 """The nearest neighbours of every point, without comparing all pairs.
 
-Space is cut into cells of one task's worth of points. Each point is first searched in its own cell,
-which bounds how far away its neighbours can be. It is then sent to just those other cells that lie
-within that distance, and Spark keeps the best few of what each cell answers.
+While the points fit into a broadcast, every task searches all of them for its own queries, and the
+shuffle stays linear. Beyond that, space is cut into cells of one task's worth of points. Each point
+is first searched in its own cell, which bounds how far away its neighbours can be. It is then sent
+to just those other cells that lie within that distance, and Spark keeps the best few of what each
+cell answers. The number of cores never shapes the search.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +27,8 @@ from riskloom.scratch import materialize
 from riskloom.settings import KEY, NEIGHBOURS
 
 _ANSWER = "neighbour_id array<bigint>, distance array<double>"
-_SMALLEST_CELL = 2_000
+_FEWEST_QUERIES_PER_TASK = 1_000
+_NUMBER_BYTES = 8
 _SAMPLE_PER_CELL = 32
 _SMALLEST_SAMPLE = 1_000
 
@@ -41,11 +44,12 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS, reach: float
     share of a point's distance bound, which is faster and now and then settles for a farther point.
     """
     queries = points.select(KEY, "features", F.lit(math.inf).alias("radius"))
-    if cells := _cut_into_cells(points):
-        answers = _search_across_cells(queries, cells, count, reach)
+    total, sample = points.count(), points.select("features").first()
+    # Tasks hold the points as a dense matrix, however they are stored.
+    if sample is None or total * (len(sample[0]) + 1) * _NUMBER_BYTES <= limits.BROADCAST_BYTES:
+        answers = _search_everywhere(queries, total, count, reach)
     else:
-        placed = queries.withColumn("cell", F.lit(0))
-        answers = _search(placed, _candidates(placed, count), 1, count, reach)
+        answers = _search_across_cells(queries, _cut_into_cells(points, total), count, reach)
 
     nearest_first = Window.partitionBy(KEY).orderBy("distance", "neighbour_id")
     return (
@@ -55,13 +59,26 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS, reach: float
     )
 
 
-def _cut_into_cells(points: DataFrame) -> Boxes | None:
-    """Place the cells' borders from a sample; None if the points are too few to share out."""
-    total = points.count()
-    busy_cores = min(points.sparkSession.sparkContext.defaultParallelism, total // _SMALLEST_CELL)
-    cells = min(max(math.ceil(total / limits.TASK_ROWS), busy_cores), limits.MOST_TASKS)
-    if cells <= 1:
-        return None
+def _search_everywhere(queries: DataFrame, total: int, count: int, reach: float) -> DataFrame:
+    """Answer each query where it lies, from a broadcast of all candidates."""
+    context = queries.sparkSession.sparkContext
+    candidates = _candidates(queries.withColumn("cell", F.lit(0)), count).drop("cell")
+    offered = context.broadcast(candidates.toArrow())
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _answered(pa.table(batch), offered.value, count, reach).to_batches()
+
+    # Searching is slow per byte, so Spark's own splits would leave most cores idle.
+    tasks = min(context.defaultParallelism, total // _FEWEST_QUERIES_PER_TASK)
+    shared_out = queries.repartition(tasks, KEY) if tasks > 1 else queries
+    schema = StructType([*queries.schema, *StructType.fromDDL(_ANSWER)])
+    return shared_out.mapInArrow(answer, schema)
+
+
+def _cut_into_cells(points: DataFrame, total: int) -> Boxes:
+    """Place the cells' borders from a sample."""
+    cells = min(math.ceil(total / limits.TASK_ROWS), limits.MOST_TASKS)
     share = max(cells * _SAMPLE_PER_CELL, _SMALLEST_SAMPLE) / total
     drawn = points.where(draw_fraction(KEY, "cell borders") < share).select(KEY, "features")
     sample = collect_summary(drawn, "sampled points").sort_by(KEY)
@@ -77,8 +94,11 @@ def _search_across_cells(queries: DataFrame, cells: Boxes, count: int, reach: fl
 
     radius = F.coalesce(F.get("distance", count - 1), "radius").alias("radius")
     bounded = at_home.select(KEY, "features", radius, "cell")
-    visits = bounded.mapInArrow(partial(_other_cells, cells, reach), bounded.schema)
-    return at_home.unionByName(_search(visits, candidates, len(cells), count, reach))
+
+    def visiting(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_other_cells, cells, reach), rows.schema)
+
+    return at_home.unionByName(_search(bounded, candidates, len(cells), count, reach, visiting))
 
 
 def _candidates(placed: DataFrame, count: int) -> DataFrame:
@@ -89,19 +109,20 @@ def _candidates(placed: DataFrame, count: int) -> DataFrame:
 
 
 def _search(
-    queries: DataFrame, candidates: DataFrame, cells: int, count: int, reach: float
+    queries: DataFrame,
+    candidates: DataFrame,
+    cells: int,
+    count: int,
+    reach: float,
+    route: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add to each query the nearest candidates of its cell; a crowded cell is served in lanes."""
+    """Add to each routed query its cell's nearest candidates; a crowded cell is served in lanes."""
 
     def answer(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        rows, ids, distances = _nearest(asking, offered, count, reach)
-        offsets = np.searchsorted(rows, np.arange(asking.num_rows + 1)).astype(np.int32)
-        for name, values in (("neighbour_id", ids), ("distance", distances)):
-            asking = asking.append_column(name, pa.ListArray.from_arrays(offsets, values))
-        return asking
-
-    (crowded,) = find_hot_keys(queries, ["cell"])
-    sides = crowded.spread(queries, KEY), crowded.replicate(candidates)
+        return _answered(asking, offered, count, reach)
+
+    (crowded,) = find_hot_keys(queries, ["cell"], after=route)
+    sides = crowded.spread(route(queries), KEY), crowded.replicate(candidates)
     # Searching is slow per byte, so Spark must not merge these partitions for being small.
     tasks = min(_PARTITIONS_PER_CELL * cells + sum(crowded.lanes.values()), limits.MOST_TASKS)
     left, right = (side.repartition(tasks, "cell", LANE).groupBy("cell", LANE) for side in sides)
@@ -120,6 +141,14 @@ def _other_cells(
             yield visitors.append_column("cell", pa.repeat(np.int32(cell), visitors.num_rows))
 
 
+def _answered(asking: pa.Table, offered: pa.Table, count: int, reach: float) -> pa.Table:
+    rows, ids, distances = _nearest(asking, offered, count, reach)
+    offsets = np.searchsorted(rows, np.arange(asking.num_rows + 1)).astype(np.int32)
+    for name, values in (("neighbour_id", ids), ("distance", distances)):
+        asking = asking.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return asking
+
+
 def _nearest(
     asking: pa.Table, offered: pa.Table, count: int, reach: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import round_half_even
-from riskloom.functions.times import day_name
-from riskloom.operators.cleaning import nans_as_nulls
+from riskloom.functions.times import day_name, parse_time
+from riskloom.operators.cleaning import TIME_COLUMNS, nans_as_nulls
 from riskloom.operators.ordering import number_rows, place
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
-from riskloom.operators.summaries import small_table
+from riskloom.operators.summaries import pin_summary, small_table
 from riskloom.operators.values import FeatureValues, numeric_values, text_values
 from riskloom.settings import FRAUD, KEY, LABEL, LEGIT
 
@@ -46,6 +46,18 @@ def missing_values(columns: DataFrame) -> DataFrame:
     )
 
 
+def gaps_and_unreadable_times(purchases: DataFrame) -> dict[str, DataFrame]:
+    """Give raw purchases' ``missing_values``, and count the times that are invalid, in one scan."""
+    invalid = [F.when(parse_time(name).isNull(), F.col(name)) for name in TIME_COLUMNS]
+    marked = purchases.select("*", *[c.alias(f"_{name}") for c, name in zip(invalid, TIME_COLUMNS)])
+    counted = pin_summary(overview(marked), "columns")
+    is_own = F.col("column_no") <= len(purchases.columns)
+    unreadable = counted.where(~is_own).selectExpr(
+        "substr(column_name, 2) AS column_name", "filled_count AS unreadable_count"
+    )
+    return {"missing_values": missing_values(counted.where(is_own)), "unreadable_times": unreadable}
+
+
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column's count, mean, sample deviation, extremes and exact quartiles."""
     values = numeric_values(rows, columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.features import COUNTED_BY, FEATURE_TABLE_COLUMNS, feature_columns
-from riskloom.operators.joins import estimated_bytes, lookup_join
+from riskloom.operators.joins import broadcast_if_fits, estimated_bytes, lookup_join
 from riskloom.scratch import materialize
 from riskloom.settings import KEY, LABEL
 
@@ -13,18 +13,23 @@ def merge_features(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge distinct purchases with their country and time features into a feature table.
 
     A known key takes the batch's values and keeps its label. ``change_kind`` tells whether a row is
-    inserted, replaced, recounted or unchanged. Only the users and devices that the batch touches
-    are counted again, so a batch that can be broadcast is merged without shuffling the table.
+    inserted, replaced, recounted or unchanged. One narrow scan finds the rows that the batch
+    replaces and the counts that it changes, and a second rewrites the table, unshuffled if the
+    batch is small.
     """
     batch = materialize(feature_columns(batch).drop(LABEL))
-    staying, outgoing = _set_aside(stored, batch.select(KEY))
+    counted = stored.select(KEY, LABEL, *COUNTED_BY, *COUNTED_BY.values())
+    affected = materialize(_essentials(related_rows(counted, batch)).distinct())
+    outgoing = affected.where(F.isnotnull(KEY))
+
     labels = outgoing.select(KEY, LABEL, F.lit("replaced").alias("change_kind"))
     incoming = batch.join(labels, KEY, "left").fillna({"change_kind": "inserted"})
+    staying = stored.join(broadcast_if_fits(outgoing.select(KEY)), KEY, "left_anti")
 
     merged = staying.unionByName(incoming, allowMissingColumns=True)
     everyone = stored.unionByName(batch, allowMissingColumns=True)
     for name, key in COUNTED_BY.items():
-        counts = _counts_afterwards(stored, batch, outgoing, key)
+        counts = materialize(_counts_afterwards(affected, batch, key, name))
         recounted = F.when(F.col("_count") != F.col(name), "recounted")
         updates = {
             name: F.coalesce("_count", name),
@@ -35,20 +40,29 @@ def merge_features(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.select(*FEATURE_TABLE_COLUMNS, "change_kind").fillna({"change_kind": "unchanged"})
 
 
-def _set_aside(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the stored rows that stay, and what is still needed of those with one of ``keys``."""
-    flags = keys.withColumn("_outgoing", F.lit(True))
-    marked = lookup_join(stored, flags, [KEY], estimated_bytes(flags))
-    outgoing = marked.where("_outgoing").select(KEY, LABEL, *COUNTED_BY.values())
-    return marked.where(F.isnull("_outgoing")).drop("_outgoing"), materialize(outgoing)
+def related_rows(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep the purchases that a batch has ``replaced``, or whose user or device it shares.
+
+    ``shares_user_id`` and ``shares_device_id`` tell which.
+    """
+    flags = {KEY: "replaced"} | {key: f"shares_{key}" for key in COUNTED_BY.values()}
+    size_bytes, marked = estimated_bytes(batch.select(*flags)), earlier
+    for key, flag in flags.items():
+        present = batch.select(key, F.lit(True).alias(flag)).distinct()
+        marked = lookup_join(marked, present, [key], size_bytes, like=earlier)
+    return marked.where(" OR ".join(flags.values())).fillna(False, list(flags.values()))
+
+
+def _essentials(related: DataFrame) -> DataFrame:
+    """Blank what the merge does not need, so that the rows of a crowded device become alike."""
+    needed = dict.fromkeys((KEY, LABEL), "replaced")
+    for name, key in COUNTED_BY.items():
+        needed |= dict.fromkeys((key, name), f"replaced OR shares_{key}")
+    return related.selectExpr(*[f"IF({needed[name]}, {name}, NULL) AS {name}" for name in needed])
 
 
-def _counts_afterwards(
-    stored: DataFrame, batch: DataFrame, outgoing: DataFrame, key: str
-) -> DataFrame:
+def _counts_afterwards(affected: DataFrame, batch: DataFrame, key: str, name: str) -> DataFrame:
     """Give the ``_count`` after the merge of each user or device that gains or loses a purchase."""
-    moves = batch.selectExpr(key, "1 AS _change").union(outgoing.selectExpr(key, "-1")).dropna()
-    touched = moves.select(key, F.lit(True).alias("_touched")).distinct()
-    earlier = lookup_join(stored.select(KEY, key), touched, [key], estimated_bytes(moves))
-    changes = earlier.where("_touched").selectExpr(key, "1 AS _change").union(moves)
-    return materialize(changes.groupBy(key).agg(F.sum("_change").alias("_count")))
+    before = affected.selectExpr(key, f"{name} AS _before", f"-int({KEY} IS NOT NULL) AS _change")
+    moves = before.union(batch.selectExpr(key, "0L", "1")).where(F.isnotnull(key))
+    return moves.groupBy(key).agg((F.max("_before") + F.sum("_change")).alias("_count"))

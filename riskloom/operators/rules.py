@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero
-from riskloom.operators.groups import distinct_count, distinct_with_measures, transaction_count
+from riskloom.operators.groups import (
+    Measure,
+    distinct_count,
+    distinct_with_measures,
+    transaction_count,
+)
 from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.operators.rates import country_risk
 from riskloom.scratch import materialize
@@ -24,14 +29,18 @@ def is_busy_device(daily_purchases: Column, users: Column) -> Column:
     return F.coalesce(busy, F.lit(False))
 
 
-def with_device_velocity(purchases: DataFrame) -> DataFrame:
+def with_device_velocity(
+    purchases: DataFrame, also: Mapping[str, Measure] | None = None
+) -> DataFrame:
     """Add the device's purchases that day, its users at any time, and whether it is ``flagged``.
 
-    ``purchases`` are typed and may repeat; each is counted and returned once.
+    ``purchases`` are typed and may repeat; each is counted and returned once. Other measures can
+    ``also`` be taken on the way.
     """
     counts = {
         "device_day_count": transaction_count(per=["device_id", "_day"]),
         "device_user_count": distinct_count("user_id", per=["device_id"]),
+        **(also or {}),
     }
     dated = purchases.withColumn("_day", F.to_date("purchase_time"))
     flagged = is_busy_device(F.col("device_day_count"), F.col("device_user_count"))

@@ -6,7 +6,7 @@ fingerprint or a guest account runs into here.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -60,15 +60,21 @@ class HotKeys:
         return marked.drop("_hash").fillna(1, ["_lanes"])
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+def find_hot_keys(
+    rows: DataFrame,
+    *key_sets: Sequence[str],
+    after: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> list[HotKeys]:
     """Look for the hot keys of several sets of columns in one small sample of the rows.
 
     At most ``limits.HOT_KEYS`` are kept, the heaviest first, which makes them safe to broadcast.
+    Where the keys arise only ``after`` a costly step, that step is applied to the sample alone.
     """
     sampled_per_task = min(_SAMPLED_PER_TASK, limits.TASK_ROWS)
     hashes = F.array(*[F.xxhash64(*keys) for keys in key_sets])
     heaviest = (
         rows.sample(fraction=sampled_per_task / limits.TASK_ROWS, seed=SEED)
+        .transform(after)
         .select(F.posexplode(hashes).alias("key_set", "key_hash"))
         .groupBy("key_set", "key_hash")
         .count()

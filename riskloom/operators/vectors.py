@@ -1,5 +1,7 @@
 """Feature vectors inside tasks. They travel as arrays or, if mostly zeros, as MLlib vectors."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,16 +34,37 @@ def point_between(start: str, end: str, fraction: str, data_type: DataType) -> C
     return F.zip_with(start, end, lambda x, y: x + F.col(fraction) * (y - x))
 
 
+def sparse_vector(size: int, leading: Column, ones: Sequence[Column]) -> Column:
+    """Make an MLlib vector of some leading values and a 1 at each rising, non-null position."""
+
+    def build(numbers: pa.Array, positions: pa.Array) -> pa.Array:
+        dense, places = as_matrix(numbers), as_matrix(positions)
+        indices = np.hstack([np.indices(dense.shape)[1], places])
+        values = np.hstack([dense, places >= 0])
+        rows, slots = np.nonzero(values)
+        return _sparse_rows((len(values), size), rows, indices[rows, slots], values[rows, slots])
+
+    positions = F.array(*[F.coalesce(position, F.lit(-1)) for position in ones])
+    return F.arrow_udf(build, VectorUDT())(leading, positions)
+
+
 def _sparse_point_between(start: pa.Array, end: pa.Array, fraction: pa.Array) -> pa.Array:
     origins = as_matrix(start)
     points = origins + fraction.to_numpy()[:, None] * (as_matrix(end) - origins)
     rows, indices = np.nonzero(points)
-    offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
+    return _sparse_rows(points.shape, rows, indices, points[rows, indices])
+
+
+def _sparse_rows(
+    shape: tuple[int, int], rows: np.ndarray, indices: np.ndarray, values: np.ndarray
+) -> pa.Array:
+    count, size = shape
+    offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
     fields = [
-        np.full(len(points), _SPARSE, np.int8),
-        np.full(len(points), points.shape[1], np.int32),
+        np.full(count, _SPARSE, np.int8),
+        np.full(count, size, np.int32),
         pa.ListArray.from_arrays(offsets, indices.astype(np.int32)),
-        pa.ListArray.from_arrays(offsets, points[rows, indices]),
+        pa.ListArray.from_arrays(offsets, values),
     ]
     return pa.StructArray.from_arrays(fields, VectorUDT.sqlType().names)
 

@@ -9,6 +9,8 @@ from riskloom.models.trees import TreeModel
 from riskloom.operators.cleaning import clean_card_payments, clean_purchases, type_purchases
 from riskloom.operators.features import derive_features, with_time_features
 from riskloom.operators.geolocation import CountryLookup
+from riskloom.operators.sampling import with_split
+from riskloom.scratch import materialize
 from riskloom.settings import KEY, LABEL
 from riskloom.sources.inputs import Inputs, read_input
 
@@ -63,6 +65,11 @@ def model_features(spark: SparkSession, inputs: Inputs, dataset: str) -> DataFra
     return read(spark, inputs).select(KEY, LABEL, *MODEL_INPUTS[dataset].columns)
 
 
+def split_features(spark: SparkSession, inputs: Inputs, dataset: str) -> DataFrame:
+    """The same, stored for many passes and split into training and test rows."""
+    return with_split(materialize(model_features(spark, inputs, dataset)))
+
+
 def saved_model(
     spark: SparkSession, inputs: Inputs, dataset: str, listed: Sequence[str] = ()
 ) -> TreeModel:

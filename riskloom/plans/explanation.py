@@ -20,9 +20,6 @@ from riskloom.settings import CARD_FEATURES, KEY, LABEL, SAMPLE_ROWS
 from riskloom.sources.inputs import Inputs, read_input
 from riskloom.sources.outputs import OutputFolder
 
-_SHOWN_BY_GAIN = 10
-_SHOWN_BY_CONTRIBUTION = 15
-
 
 def score_transactions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score every purchase with the saved purchase model."""
@@ -47,7 +44,7 @@ def evaluate_purchase_model(
 def gain_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the ten features with the greatest mean split gain in each saved model."""
     gains = importance.split_gains(read_input(spark, inputs, "saved_trees"))
-    return gains.where(F.col("place") <= _SHOWN_BY_GAIN)
+    return gains.where(F.col("place") <= importance.SHOWN_BY_GAIN)
 
 
 def tree_shap(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -70,14 +67,15 @@ def shap_global_importance(
     spark: SparkSession, inputs: Inputs, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """Estimate the purchase model's feature ranking from the contributions of 2,000 drawn rows."""
-    return _sampled_ranking(spark, inputs, ECOMMERCE, sample_rows)
+    # Storing the sample keeps Spark from moving the explanation ahead of its limit.
+    drawn = materialize(sample(datasets.model_features(spark, inputs, ECOMMERCE), sample_rows))
+    ranking = _ranking(drawn, saved_model(spark, inputs, ECOMMERCE))
+    return ranking.withColumnRenamed("row_count", "sample_rows")
 
 
-def card_shap_importance(
-    spark: SparkSession, inputs: Inputs, sample_rows: int = SAMPLE_ROWS
-) -> DataFrame:
-    """Estimate the card model's feature ranking from the contributions of 2,000 drawn payments."""
-    return _sampled_ranking(spark, inputs, CARD, sample_rows)
+def card_shap_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Rank the card model's features by their Shapley contributions to all payments."""
+    return _ranking(datasets.card_payments(spark, inputs), saved_model(spark, inputs, CARD))
 
 
 def shap_direction(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -144,7 +142,7 @@ def explain_saved_models(
         shown = spread.where(_is_shown())
         output.report(
             f"{name}_explanation",
-            top_by_gain=gains.where(F.col("place") <= _SHOWN_BY_GAIN),
+            top_by_gain=gains.where(F.col("place") <= importance.SHOWN_BY_GAIN),
             top_by_contribution=shown.select("place", "feature", "mean_abs_contribution"),
             contribution_spread=shown,
         )
@@ -171,14 +169,9 @@ def _evaluate(
     return judged.select(*metrics.OUTCOMES, "f1", "pr_auc")
 
 
-def _sampled_ranking(
-    spark: SparkSession, inputs: Inputs, dataset: str, sample_rows: int
-) -> DataFrame:
-    model = saved_model(spark, inputs, dataset)
-    # Storing the sample keeps Spark from moving the explanation ahead of its limit.
-    drawn = materialize(sample(datasets.model_features(spark, inputs, dataset), sample_rows))
-    ranking = importance.mean_contributions(with_contributions(drawn, model), model)
-    return ranking.withColumnRenamed("row_count", "sample_rows").withColumn("shown", _is_shown())
+def _ranking(rows: DataFrame, model: TreeModel) -> DataFrame:
+    ranking = importance.mean_contributions(with_contributions(rows, model), model)
+    return ranking.withColumn("shown", _is_shown())
 
 
 def _spread(spark: SparkSession, inputs: Inputs, dataset: str, model: TreeModel) -> DataFrame:
@@ -187,4 +180,4 @@ def _spread(spark: SparkSession, inputs: Inputs, dataset: str, model: TreeModel)
 
 
 def _is_shown() -> Column:
-    return F.col("place") <= _SHOWN_BY_CONTRIBUTION
+    return F.col("place") <= importance.SHOWN_BY_CONTRIBUTION

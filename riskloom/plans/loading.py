@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskloom import files
 from riskloom.functions.addresses import ADDRESS_COUNT
+from riskloom.operators.cleaning import nans_as_nulls
 from riskloom.settings import KEY
 from riskloom.sources import schemas
 from riskloom.sources.deliveries import infer_column_types, load_delivery, read_lines
@@ -52,6 +53,17 @@ def _delivered_lines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return read_input(spark, inputs, "export_lines")
 
 
+def hand_over(transactions: DataFrame, output: OutputFolder, name: str = "handover") -> DataFrame:
+    """Write transactions as CSV files for another party, and load those files as that party would.
+
+    Returns each distinct row as it reads back, with its ``record_count``. Only NaN changes, to
+    null.
+    """
+    path = output.write_csv(f"{name}.csv", nans_as_nulls(transactions))
+    loaded = read_input(output.spark, {name: path}, name, transactions.schema)
+    return loaded.groupBy(loaded.columns).agg(F.count("*").alias("record_count"))
+
+
 def _load(
     spark: SparkSession, inputs: Inputs, output_dir: str | None, kind: str, schema: StructType
 ) -> DataFrame:

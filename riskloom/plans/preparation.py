@@ -34,8 +34,8 @@ def clean_transactions(
     cleaned = cleaning.clean_purchases(raw)
     OutputFolder(spark, output_dir).report(
         "ecommerce_cleaning",
-        **_cleaning_reports(raw, cleaned),
-        unreadable_times=cleaning.unreadable_times(raw),
+        **profiling.gaps_and_unreadable_times(raw),
+        repeated_rows=cleaning.repeats_before_and_after(raw, cleaned),
     )
     return cleaned
 
@@ -105,8 +105,8 @@ def prepare_all_datasets(
         table, width = store_ecommerce_table(features, output)
         reports = output.report(
             "ecommerce_preparation",
-            **_cleaning_reports(raw_purchases, table),
-            unreadable_times=cleaning.unreadable_times(raw_purchases),
+            **profiling.gaps_and_unreadable_times(raw_purchases),
+            repeated_rows=cleaning.repeats_before_and_after(raw_purchases, table),
             riskiest_countries=riskiest_countries(features),
         )
         riskiest = reports["riskiest_countries"].where("place = 1").select("country").scalar()
@@ -115,7 +115,11 @@ def prepare_all_datasets(
 
     def card() -> DataFrame:
         table = _store_card_table(raw_payments, output)
-        reports = output.report("card_preparation", **_cleaning_reports(raw_payments, table))
+        reports = output.report(
+            "card_preparation",
+            missing_values=profiling.missing_values(profiling.overview(raw_payments)),
+            repeated_rows=cleaning.repeats_before_and_after(raw_payments, table),
+        )
         summary = _table_summary(table, len(CARD_INPUTS.numbers), reports["repeated_rows"])
         return summary.withColumn("riskiest_country", F.lit(None).cast("string"))
 
@@ -131,7 +135,7 @@ def transform_new_purchases(
     preparation = FeaturePreparation.load(path)
 
     new = datasets.purchase_features(spark, inputs, "new_purchases")
-    feature_count = F.lit(len(preparation.feature_names())).alias("feature_count")
+    feature_count = F.lit(preparation.width).alias("feature_count")
     prepared = preparation.encode(preparation.scale(new))
     return prepared.select(KEY, *PURCHASE_NUMBERS, *_POSITIONS, feature_count, "unseen_values")
 
@@ -181,7 +185,7 @@ def store_ecommerce_table(features: DataFrame, output: OutputFolder) -> tuple[Da
     prepared = preparation.assemble(preparation.encode(preparation.scale(features)))
     table = prepared.select(KEY, *PURCHASE_NUMBERS, *_POSITIONS, "features", LABEL)
     output.write("ecommerce_feature_names", preparation.layout(output.spark))
-    return output.write("ecommerce_model_input", table), len(preparation.feature_names())
+    return output.write("ecommerce_model_input", table), preparation.width
 
 
 def _store_card_table(raw: DataFrame, output: OutputFolder) -> DataFrame:
@@ -189,13 +193,6 @@ def _store_card_table(raw: DataFrame, output: OutputFolder) -> DataFrame:
     return output.write("card_model_input", CARD_INPUTS.fit(payments).scale(payments))
 
 
-def _cleaning_reports(raw: DataFrame, cleaned: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "missing_values": profiling.missing_values(profiling.overview(raw)),
-        "repeated_rows": cleaning.repeats_before_and_after(raw, cleaned),
-    }
-
-
 def _table_summary(table: DataFrame, feature_count: int, repeats: DataFrame) -> DataFrame:
     raw = repeats.where(F.col("stage") == "raw").first()
     return table.agg(

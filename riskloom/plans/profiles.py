@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import hour_cycle
 from riskloom.operators import cleaning, correlation, distributions, profiling
+from riskloom.operators.features import with_time_features
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.quantiles import approximate_quartiles
 from riskloom.operators.summaries import stack
@@ -30,7 +31,7 @@ from riskloom.settings import (
     SIGNUP_BINS,
     SIGNUP_CHART_LIMITS,
 )
-from riskloom.sources.inputs import Inputs, read_input
+from riskloom.sources.inputs import Inputs, read_input, read_stored
 
 PURCHASE_MEASURES = ("purchase_value", "age", LABEL)
 PURCHASE_TEXTS = (*cleaning.TIME_COLUMNS, "device_id", "ip_address", "source", "browser", "sex")
@@ -42,13 +43,15 @@ CARD_BOX_FEATURES = ("amount", *CARD_COMPONENTS[:8])
 
 def preview_purchases(spark: SparkSession, inputs: Inputs, count: int = 10) -> DataFrame:
     """Show the first ten purchases as cleaned, with their time features and country."""
-    return profiling.first_rows(datasets.located_purchases(spark, inputs), count)
+    first = cleaning.first_distinct_rows(read_input(spark, inputs, "purchases"), count)
+    typed = with_time_features(cleaning.type_purchases(first))
+    return datasets.country_lookup(spark, inputs).locate(typed).orderBy(KEY).limit(count)
 
 
 def table_overview(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List the shape, column types and filled counts of the three raw inputs."""
-    names = ("purchases", "ip_ranges", "card_payments")
-    return stack("table_name", {n: profiling.overview(read_input(spark, inputs, n)) for n in names})
+    """List the shape, column types and filled counts of the three raw inputs, as stored."""
+    stored = {n: read_stored(spark, inputs, n) for n in ("purchases", "ip_ranges", "card_payments")}
+    return stack("table_name", {name: profiling.overview(rows) for name, rows in stored.items()})
 
 
 def missing_report(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -18,9 +18,6 @@ from riskloom.settings import CARD_FEATURES, FRAUD, KEY, LABEL, LEGIT, PURCHASE_
 from riskloom.sources.inputs import Inputs, read_input
 from riskloom.sources.outputs import OutputFolder
 
-# How far a neighbour search looks where nearly exact is enough; see ``nearest_neighbours``.
-APPROXIMATE_REACH = 0.6
-
 
 def stratified_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Split purchases 80 to 20 into training and test rows with the same fraud share."""
@@ -84,12 +81,17 @@ def minority_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return nearest_neighbours(_frauds(points))
 
 
-def approx_minority_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Find five near other frauds for each fraudulent purchase, by its seven numeric features."""
+def approx_minority_neighbours(
+    spark: SparkSession, inputs: Inputs, reach: float = 1.0
+) -> DataFrame:
+    """Find five near other frauds for each fraudulent purchase, by its seven numeric features.
+
+    At full ``reach`` they are the nearest; less is faster, as ``nearest_neighbours`` explains.
+    """
     features = datasets.unlocated_features(spark, inputs)
     numbers = materialize(features.select(KEY, LABEL, *PURCHASE_NUMBERS))
     frauds = _frauds(scaled_points(numbers, PURCHASE_NUMBERS))
-    return nearest_neighbours(frauds, reach=APPROXIMATE_REACH)
+    return nearest_neighbours(frauds, reach=reach)
 
 
 def smote_oversample(
@@ -113,7 +115,7 @@ def smote_oversample(
 
 
 def balanced_training_set(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, reach: float = 1.0
 ) -> DataFrame:
     """Split the purchases, oversample the training rows alone, store both sets and count them."""
     features = materialize(datasets.model_features(spark, inputs, datasets.ECOMMERCE))
@@ -124,7 +126,7 @@ def balanced_training_set(
     output = OutputFolder(spark, output_dir)
 
     def write_train() -> DataFrame:
-        return output.write("balanced_training_set", oversample(train, reach=APPROXIMATE_REACH))
+        return output.write("balanced_training_set", oversample(train, reach=reach))
 
     def write_test() -> DataFrame:
         return output.write("test_set", test.withColumn("synthetic", F.lit(False)))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom import files
-from riskloom.functions.csv_text import typed_value
 from riskloom.operators.cleaning import with_row_key
 from riskloom.settings import KEY
 from riskloom.sources import schemas
+from riskloom.sources.csv_files import read_csv, read_untyped_csv
 
 # A folder that holds ``<name>.parquet`` or ``<name>.csv`` per input, or a location for each name:
 # a path, or ``table:`` and the name of a table in the session's catalog.
@@ -43,38 +43,43 @@ def locate(spark: SparkSession, inputs: Inputs, name: str) -> str:
     raise InputError(f"Input '{name}' is absent; looked for: {', '.join(candidates) or 'no path'}.")
 
 
-def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+def read_input(
+    spark: SparkSession, inputs: Inputs, name: str, schema: StructType | None = None
+) -> DataFrame:
     """Read an input with exactly its declared columns, bound by name in any case and order.
 
-    Transactions that come without a key get one, which identical rows share.
+    ``schema`` replaces the usual one of that name. Transactions that come without a key get one,
+    which identical rows share.
     """
-    schema = schemas.INPUTS[name]
-    stored, as_csv = _open(spark, inputs, name)
+    schema = schema or schemas.INPUTS[name]
+    stored, csv_path = _open(spark, inputs, name)
     keyless = KEY in schema.names and KEY not in map(str.lower, stored.columns)
     needed = schemas.without(schema, KEY) if keyless else schema
     _require_columns(stored, needed, name)
-    if as_csv:
-        rows = stored.select([typed_value(f.name, f.dataType).alias(f.name) for f in needed])
+    order = [_file_order().alias("_order")] if keyless else []
+    if csv_path:
+        rows = read_csv(spark, csv_path, needed, *order)
     else:
-        rows = stored.to(needed)
-    return with_row_key(rows, _file_order()) if keyless else rows
+        rows = stored.to(needed).select("*", *order)
+    return with_row_key(rows, "_order") if keyless else rows
 
 
 def read_stored(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
-    """Read an input with the columns and types that it is stored with."""
-    return _open(spark, inputs, name)[0]
+    """Read an input with the columns and types that it is stored with; CSV's are inferred."""
+    stored, csv_path = _open(spark, inputs, name)
+    return read_untyped_csv(spark, csv_path, infer_types=True) if csv_path else stored
 
 
-def _open(spark: SparkSession, inputs: Inputs, name: str) -> tuple[DataFrame, bool]:
-    """Return an input's stored columns, and whether they are the text fields of CSV files."""
+def _open(spark: SparkSession, inputs: Inputs, name: str) -> tuple[DataFrame, str | None]:
+    """Return an input's stored columns, and its path if they are the text fields of CSV files."""
     if table := catalog_table(inputs, name):
         if not spark.catalog.tableExists(table):
             raise InputError(f"Input '{name}' is absent; the catalog has no table {table}.")
-        return spark.table(table), False
+        return spark.table(table), None
     path = locate(spark, inputs, name)
     if _holds_csv(spark, path):
-        return _read_csv(spark, path), True
-    return spark.read.parquet(path), False
+        return read_untyped_csv(spark, path), path
+    return spark.read.parquet(path), None
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
@@ -84,11 +89,6 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return "csv" in extensions or files.any_matching(spark, f"{path}/{CSV_FILES}")
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read all fields as text, and fail rather than mix up files whose headers differ."""
-    return spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-
-
 def _require_columns(stored: DataFrame, needed: StructType, name: str) -> None:
     found = {column.lower() for column in stored.columns}
     absent = [column for column in needed.names if column not in found]

@@ -1,13 +1,18 @@
-"""Tables, reports and models that a job leaves behind.
+"""Tables, reports and models that a job leaves behind, each at the fixed path ``<root>/<name>``.
 
-Writing a name again replaces what readers get, without touching what was there: each write goes
-to a new ``<name>/v<number>`` folder and counts only once its marker file exists. A run that stops
-half-way therefore leaves the previous output in force, and a job may rewrite the table it reads.
+An output is written in ``_staging``, moves to ``_ready`` once it is whole and then takes the place
+of the earlier one. Any program can therefore read the fixed path, a run that stops half-way leaves
+a whole output in force, and a job may rewrite the table that it reads.
+
+A run deletes only what it wrote itself. What it replaces of an earlier run is kept in
+``_replaced``.
 """
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.ml.util import MLWritable
@@ -16,39 +21,41 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import files
 from riskloom.scratch import fresh_folder
 from riskloom.session import side_by_side
+from riskloom.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
 
 Report = DataFrame | Callable[[], DataFrame]
 
-_MARKER = "_PUBLISHED"
-_VERSION_DIGITS = 6
-_ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
 _LOGGED_ROWS = 20
 
 
 class OutputFolder:
-    """A folder of named outputs; without a ``root``, a new one in the cluster's shared folder."""
+    """One run's access to a folder of named outputs; without a ``root``, to a new shared one."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark, "output")
+        self._written: set[str] = set()
+
+    def path(self, name: str) -> str:
+        """Return the fixed path of an output."""
+        return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
         """Tell whether an output has ever been written completely."""
-        return files.any_matching(self.spark, f"{self.root}/{name}/{_ANY_VERSION}/{_MARKER}")
+        return any(files.exists(self.spark, path) for path in (self._ready(name), self.path(name)))
 
     def current(self, name: str) -> str:
-        """Return the path of the latest complete version of an output."""
-        markers = files.matching(self.spark, f"{self.root}/{name}/{_ANY_VERSION}/{_MARKER}")
-        if not markers:
-            raise FileNotFoundError(f"No output named '{name}' has been written to {self.root}.")
-        return markers[-1].removesuffix(f"/{_MARKER}")
+        """Return an output's fixed path, or where it waits if a run stopped between two moves."""
+        for path in (self._ready(name), self.path(name)):
+            if files.exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"No output named '{name}' has been written to {self.root}.")
 
     def superseded(self, name: str) -> list[str]:
-        """List the replaced or abandoned versions of an output, for a retention job to expire."""
-        current = self.current(name)
-        return [path for path in self._versions(name) if path < current]
+        """List what earlier runs wrote under a name, oldest first, for a retention job."""
+        return files.matching(self.spark, f"{self.root}/_replaced/{name}/*")
 
     def read(self, name: str) -> DataFrame:
         """Read a table as it was last written."""
@@ -56,15 +63,30 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a Parquet table in place of the earlier one and read them back."""
-        with self._new_version(name) as path:
-            rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self._replace(name, rows.write.parquet))
+
+    def write_csv(self, name: str, rows: DataFrame) -> str:
+        """Store rows as CSV files in place of the earlier ones and return their folder."""
+        return self._replace(name, partial(write_csv, rows))
+
+    def write_partitions(
+        self, name: str, rows: DataFrame, by: str, after_each: Callable[[], None] = lambda: None
+    ) -> None:
+        """Replace, in name order, just those partitions of a table that the rows fall into."""
+        with self._staging() as staged:
+            rows.write.partitionBy(by).parquet(staged)
+            for partition in files.matching(self.spark, f"{staged}/{by}=*"):
+                self._publish(f"{name}/{partition.rpartition('/')[2]}", partition)
+                after_each()
+
+    def recover_partitions(self, name: str) -> None:
+        """Put in place a partition that a stopped run left between two moves."""
+        for waiting in files.matching(self.spark, f"{self._ready(name)}/*=*"):
+            self._move_in(f"{name}/{waiting.rpartition('/')[2]}")
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Store a fitted model in place of the earlier one and return the path to load it from."""
-        with self._new_version(f"models/{name}") as path:
-            model.save(path)
-        return path
+        return self._replace(f"models/{name}", model.save)
 
     def report(self, topic: str, **reports: Report) -> dict[str, DataFrame]:
         """Write small tables to ``reports/<topic>/<name>`` side by side, log and return them.
@@ -83,13 +105,38 @@ class OutputFolder:
             log.info("%s\n%s", name, written.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
         return written
 
-    def _versions(self, name: str) -> list[str]:
-        return files.matching(self.spark, f"{self.root}/{name}/{_ANY_VERSION}")
+    def _ready(self, name: str) -> str:
+        return f"{self.root}/_ready/{name}"
+
+    def _replace(self, name: str, write_to: Callable[[str], None]) -> str:
+        with self._staging() as staged:
+            write_to(staged)
+            self._publish(name, staged)
+        log.info("Wrote %s", self.path(name))
+        return self.path(name)
 
     @contextmanager
-    def _new_version(self, name: str) -> Iterator[str]:
-        last = max((int(path[-_VERSION_DIGITS:]) for path in self._versions(name)), default=0)
-        path = f"{self.root}/{name}/v{last + 1:0{_VERSION_DIGITS}d}"
-        yield path
-        files.create_marker(self.spark, f"{path}/{_MARKER}")
-        log.info("Wrote %s", path)
+    def _staging(self) -> Iterator[str]:
+        staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        try:
+            yield staged
+        finally:
+            files.remove_folder(self.spark, staged)
+
+    def _publish(self, name: str, staged: str) -> None:
+        if files.exists(self.spark, self._ready(name)):
+            self._move_in(name)
+        if files.exists(self.spark, self.path(name)):
+            files.move(self.spark, staged, self._ready(name))
+            self._move_in(name)
+        else:
+            files.move(self.spark, staged, self.path(name))
+        self._written.add(name)
+
+    def _move_in(self, name: str) -> None:
+        earlier = f"{self.root}/_replaced/{name}/{datetime.now(timezone.utc):%Y%m%d-%H%M%S-%f}"
+        if files.exists(self.spark, self.path(name)):
+            files.move(self.spark, self.path(name), earlier)
+        files.move(self.spark, self._ready(name), self.path(name))
+        if name in self._written:
+            files.remove_folder(self.spark, earlier)

@@ -9,9 +9,10 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
-from riskloom.settings import CARD_FEATURES, KEY, LABEL
+from riskloom.settings import CARD_FEATURES, KEY, LABEL, PURCHASE_CATEGORIES, PURCHASE_NUMBERS
 
 
 def _schema(columns: dict[str, DataType]) -> StructType:
@@ -40,6 +41,20 @@ PURCHASES = _schema(
     }
 )
 
+PURCHASE_FEED = StructType(
+    [*_schema({"delivery_id": LongType(), "arrival_time": TimestampNTZType()}), *PURCHASES]
+)
+
+# What training needs of the feature table that an earlier run has stored.
+PURCHASE_FEATURES = _schema(
+    {
+        KEY: LongType(),
+        LABEL: IntegerType(),
+        **dict.fromkeys(PURCHASE_NUMBERS, DoubleType()),
+        **dict.fromkeys(PURCHASE_CATEGORIES, StringType()),
+    }
+)
+
 IP_RANGES = _schema(
     {
         "lower_bound_ip_address": LongType(),
@@ -92,6 +107,7 @@ SAVED_TREES = _schema(
 INPUTS = {
     "purchases": PURCHASES,
     "new_purchases": without(PURCHASES, LABEL),
+    "purchase_feed": PURCHASE_FEED,
     "ip_ranges": IP_RANGES,
     "card_payments": CARD_PAYMENTS,
     "export_lines": EXPORT_LINES,

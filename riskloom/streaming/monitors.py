@@ -50,7 +50,7 @@ def stream_device_velocity(
     run = StreamRun(spark, "device_alerts", output_dir, pace)
     days = _device_days(run.read(inputs, "purchases"), pace)
     alerts = days.where(rules.is_busy_device(F.col("transactions"), F.col("user_count")))
-    return run.upsert(alerts, ["device_id", "purchase_day"])
+    return run.upsert(alerts, ["device_id", "purchase_day"], by="purchase_day")
 
 
 def stream_verification_alerts(
@@ -88,14 +88,18 @@ def _device_days(purchases: DataFrame, pace: Pace) -> DataFrame:
 
     A purchase is two sightings, of its key and of its user. Only first sightings pass, so both
     distinct counts become plain counts and no set of users has to be kept for a crowded device.
+    Only keys may be forgotten: a user who returned after the horizon would look like a second one.
     """
-    both = f"stack(2, false, {KEY}, true, user_id) AS (of_user, sighted)"
-    sightings = type_purchases(purchases).selectExpr(
-        "device_id", "purchase_time", "date(purchase_time) AS purchase_day", both
-    )
-    sighting = ["device_id", "purchase_day", "of_user", "sighted"]
+    dated = type_purchases(purchases).withColumn("purchase_day", F.to_date("purchase_time"))
+
+    def first_sightings(column: str, horizon: str | None) -> DataFrame:
+        sighting = ["device_id", "purchase_day", column]
+        sightings = dated.select(*sighting, "purchase_time", F.lit(column != KEY).alias("of_user"))
+        return drop_repeats(sightings.dropna(), sighting, horizon).drop(column)
+
     return (
-        drop_repeats(sightings.dropna(), sighting, pace.horizon)
+        first_sightings(KEY, pace.horizon)
+        .unionByName(first_sightings("user_id", None))
         .groupBy("device_id", "purchase_day")
         .agg(
             F.count_if(~F.col("of_user")).alias("transactions"),

@@ -1,18 +1,25 @@
 """Reading an input as a stream and keeping a stored table in step with it across restarts."""
 
 import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.operators.cleaning import thin_copies
+from riskloom.scratch import discarding_scratch
+from riskloom.session import session_defaults
 from riskloom.sources import schemas
-from riskloom.sources.inputs import Inputs, locate
+from riskloom.sources.inputs import Inputs, locate, read_input
 from riskloom.sources.outputs import OutputFolder
 from riskloom.streaming.tables import KeyedTable
 
+# What is done with a batch, given its rows and its number.
+BatchStep = Callable[[DataFrame, int], None]
+
 # Remembering every key ever seen takes state that can spill to disk and is checkpointed by change.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,17 +36,19 @@ class Pace:
     """How much a stream takes per batch, whether it keeps running and how long it remembers.
 
     Without an ``interval`` such as "30 seconds" it works off the files that are there and returns;
-    the next run into the same output folder goes on from that point. A table that is updated by key
-    takes in its changes every ``batches_per_merge`` batches and at the end of a run.
+    the next run into the same output folder goes on from that point. A stored feed, whose order
+    matters, is replayed ``days_per_batch`` days of arrivals at a time.
 
     A ``horizon`` such as "30 days" bounds the state that finds repeated rows: keys that arrived
     longer ago may be forgotten, and then count again. It is fixed for the life of a checkpoint.
+    ``thin_copies`` is for sources that may flood a stream with copies of one row.
     """
 
     files_per_batch: int = 1_000
     interval: str | None = None
-    batches_per_merge: int = 10
+    days_per_batch: int = 4
     horizon: str | None = None
+    thin_copies: bool = False
 
 
 class StreamRun:
@@ -48,53 +57,73 @@ class StreamRun:
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None, pace: Pace):
         self.spark = spark
         self.pace = pace
-        self.folder = f"{OutputFolder(spark, output_dir).root}/streams/{name}"
+        self.output = OutputFolder(spark, OutputFolder(spark, output_dir).path(f"streams/{name}"))
 
     def read(self, inputs: Inputs, name: str) -> DataFrame:
         """Read the Parquet files of an input as they arrive, under its declared schema."""
-        parent, slash, leaf = locate(self.spark, inputs, name).rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(schemas.INPUTS[name])
-        # As a glob pattern the path may name one file as well as a folder.
-        pattern = f"{parent}{slash}{{{leaf}}}"
-        return reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(pattern)
+        arriving = self._files(inputs, name)
+        return thin_copies(arriving) if self.pace.thin_copies else arriving
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add each streamed row to the table exactly once, and return the table."""
-        path = f"{self.folder}/table"
+        path = self.output.path("table")
         self._run(rows.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert or update the rows that each batch changes, and return the table."""
-        table = KeyedTable(OutputFolder(self.spark, self.folder), "table", rows.schema, keys)
+    def upsert(self, rows: DataFrame, keys: Sequence[str], by: str | None = None) -> DataFrame:
+        """Insert or update the rows that each batch changes, and return the ``KeyedTable``'s."""
+        table = KeyedTable(self.output, "table", rows.schema, keys, by)
+        writer = self._each_batch(rows, lambda changes, _: table.upsert(changes))
+        self._run(writer.outputMode("update"))
+        return table.read()
+
+    def follow(self, inputs: Inputs, name: str, order: Sequence[str], step: BatchStep) -> None:
+        """Hand ``step`` the numbered batches of a feed along an ``order`` that starts with a time.
+
+        A stream that keeps running takes the files as they land, which has to be in that order. Any
+        other reads the feed as a table in no particular order, and replays what it has not seen
+        yet.
+        """
+        if self.pace.interval:
+            self._run(self._each_batch(self._files(inputs, name), step))
+            return
+        schema, arrivals = schemas.INPUTS[name], f"{self.output.path('arrivals')}/*"
+        unseen, replayed = read_input(self.spark, inputs, name), 0
+        if self.output.has("arrivals"):
+            seen = self.spark.read.schema(schema).parquet(arrivals)
+            replayed, last = seen.count(), seen.agg(F.max(F.struct(*order))).scalar()
+            unseen = unseen.where(F.struct(*order) > last)
+        period = f"datediff(date({order[0]}), DATE '0001-01-01') div {self.pace.days_per_batch}"
+        portions = unseen.withColumn("portion", F.expr(f"printf('%07d-{replayed}', {period})"))
+
+        source = self.spark.readStream.schema(schema).parquet(arrivals, recursiveFileLookup=True)
+        # Each portion is worked off before the next appears, so no batch can overtake another.
+        work_off = partial(self._run, self._each_batch(source, step))
+        if replayed:
+            work_off()
+        self.output.write_partitions("arrivals", portions, "portion", work_off)
+
+    def _files(self, inputs: Inputs, name: str) -> DataFrame:
+        parent, slash, leaf = locate(self.spark, inputs, name).rstrip("/").rpartition("/")
+        reader = self.spark.readStream.schema(schemas.INPUTS[name])
+        # As a glob pattern the path may name one file as well as a folder.
+        pattern = f"{parent}{slash}{{{leaf}}}"
+        return reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(pattern)
 
-        def store(changes: DataFrame, batch_no: int) -> None:
-            table.record(changes, batch_no)
-            if (batch_no + 1) % self.pace.batches_per_merge == 0:
-                table.merge()
+    def _each_batch(self, rows: DataFrame, step: BatchStep) -> DataStreamWriter:
+        def tidily(batch: DataFrame, batch_no: int) -> None:
+            with discarding_scratch(self.spark):
+                step(batch, batch_no)
 
-        self._run(rows.writeStream.outputMode("update").foreachBatch(store))
-        return table.merge().drop("batch_no")
+        return rows.writeStream.foreachBatch(tidily)
 
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _STARTING, _session_defaults(self.spark, _STATE_DEFAULTS):
-            query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        checkpoint = self.output.path("checkpoint")
+        with _STARTING, session_defaults(self.spark, _STATE_DEFAULTS):
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a stream starts and copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

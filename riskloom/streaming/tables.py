@@ -1,47 +1,74 @@
-"""A stored table that a stream keeps up to date by key."""
+"""Stored tables that a stream brings up to date with every batch, and that any program can read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom import files
-from riskloom.operators.summaries import small_table
+from riskloom.operators.summaries import collect_summary, small_table
+from riskloom.scratch import materialize
 from riskloom.sources.outputs import OutputFolder
 
-_BEFORE_ANY_BATCH = -1
-
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """An output with one row per key, and with the ``batch_no`` that last changed it.
+    """An output with one row per non-null key, partitioned ``by`` one of the keys if it can grow.
 
-    A batch only appends its changes under its number, so it costs what it changes whatever the
-    table's size, and one that is replayed after a stop merely repeats itself. ``merge`` folds the
-    changes that have gathered into the table.
+    A batch rewrites only the partitions that it changes. Applying it again, after a stop, changes
+    nothing more.
     """
 
-    def __init__(self, output: OutputFolder, name: str, schema: StructType, keys: Sequence[str]):
-        self.output = output
-        self.name = name
-        self.keys = keys
-        self.columns = f"{schema.toDDL()}, batch_no bigint"
-        self.changes_path = f"{output.root}/{name}_changes"
+    output: OutputFolder
+    name: str
+    schema: StructType
+    keys: Sequence[str]
+    by: str | None = None
+
+    def read(self) -> DataFrame:
+        """Return the table, which is empty before the first change."""
+        spark = self.output.spark
+        if not self.output.has(self.name):
+            return small_table(spark, [], self.schema.toDDL())
+        path = self.output.path(self.name) if self.by else self.output.current(self.name)
+        return spark.read.schema(self.schema).parquet(path).select(self.schema.names)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert the rows with new keys and replace those with known ones."""
+        changes = materialize(changes)
+        if self.by is None:
+            self.output.write(self.name, self._merged(self.read(), changes).hint("rebalance"))
+            return
+        self.output.recover_partitions(self.name)
+        partition = F.col(self.by).cast("string")
+        touched = collect_summary(changes.select(partition).distinct(), "partitions")[0].to_pylist()
+        merged = self._merged(self.read().where(partition.isin(touched)), changes)
+        self.output.write_partitions(self.name, merged.hint("rebalance", self.by), self.by)
 
-    def record(self, changes: DataFrame, batch_no: int) -> None:
-        """Store the new and the updated rows of one batch."""
-        numbered = changes.withColumn("batch_no", F.lit(batch_no))
-        numbered.write.partitionBy("batch_no").mode("append").parquet(self.changes_path)
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return changes.unionByName(stored.join(changes, list(self.keys), "left_anti"))
 
-    def merge(self) -> DataFrame:
-        """Replace the table by one that has each key's latest change, and return that."""
+
+@dataclass(frozen=True)
+class BatchLog:
+    """An output that grows by one partition, ``batch_no=<n>``, per batch."""
+
+    output: OutputFolder
+    name: str
+    columns: str
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Return all rows, or those that were there before a batch, however often that has run."""
         spark = self.output.spark
-        rows, merged_up_to = small_table(spark, [], self.columns), _BEFORE_ANY_BATCH
-        if self.output.has(self.name):
-            rows = self.output.read(self.name)
-            merged_up_to = rows.agg(F.coalesce(F.max("batch_no"), F.lit(merged_up_to))).first()[0]
-        if files.exists(spark, self.changes_path):
-            changes = spark.read.schema(self.columns).parquet(self.changes_path)
-            rows = rows.unionByName(changes.where(F.col("batch_no") > merged_up_to))
-        latest = F.max_by(F.struct(*rows.columns), "batch_no").alias("latest")
-        return self.output.write(self.name, rows.groupBy(*self.keys).agg(latest).select("latest.*"))
+        if not self.output.has(self.name):
+            return small_table(spark, [], self.columns)
+        reader = spark.read.schema(f"{self.columns}, batch_no bigint")
+        rows = reader.parquet(self.output.path(self.name))
+        return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
+
+    def add(self, batch_no: int, rows: Callable[[], DataFrame]) -> None:
+        """Make and store a batch's rows, unless a run that was stopped has stored them already."""
+        partition = f"{self.name}/batch_no={batch_no}"
+        if not self.output.has(partition):
+            self.output.write(partition, rows().select(StructType.fromDDL(self.columns).names))

@@ -55,6 +55,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "score_log": _with_copies(rng, _scores(rng)),
         "saved_trees": _saved_trees(rng),
         "export_lines": _export_lines(rng),
+        "purchase_feed": _feed(rng),
     }
 
 
@@ -116,6 +117,17 @@ def _purchase(rng: random.Random, key: int, is_new: bool = False) -> dict:
     }
 
 
+def _feed(rng: random.Random) -> list[dict]:
+    """Deliveries in no order, with tied arrivals and altered copies, some exactly a day later."""
+    keys = [*range(150), *rng.choices(range(150), k=120), *[7] * 130]
+    arrivals = [datetime(2024, 7, 1) + timedelta(rng.randrange(6), rng.randrange(2)) for _ in keys]
+    numbers = rng.sample(range(len(keys)), len(keys))
+    return [
+        _purchase(rng, key) | {"delivery_id": number, "arrival_time": arrival}
+        for key, number, arrival in zip(keys, numbers, arrivals)
+    ]
+
+
 def _ranges(rng: random.Random) -> list[dict]:
     def bound() -> int:
         return FIRST_ADDRESS + rng.randrange(36) * 4096

@@ -96,12 +96,28 @@ def test_spread_and_direction(spark, awkward, truths, model, job):
     "model, job",
     [("ecommerce", explanation.shap_global_importance), ("card", explanation.card_shap_importance)],
 )
-def test_importance_is_exact_on_all_rows_and_close_on_a_sample(spark, awkward, truths, model, job):
+def test_importance_is_exact_on_all_rows(spark, awkward, truths, model, job):
     truth, whole = truths[model], fetch(job(spark, awkward), "place")
     assert whole.feature.tolist() == list(truth.ranking.index) and whole.shown.all()
     np.testing.assert_allclose(whole.mean_abs_contribution, truth.ranking)
 
-    part = fetch(job(spark, awkward, sample_rows=100), "feature")
+
+def test_a_model_with_many_features_is_ranked_on_all_rows_and_cut(spark, medium):
+    ranking = fetch(explanation.card_shap_importance(spark, medium), "place")
+    assert set(ranking.row_count) == {len(defined_frame(medium, "card_payments"))}
+    assert len(ranking) > 15 and list(ranking.index[ranking.shown]) == list(range(1, 16))
+    shown = fetch(explanation.shap_direction(spark, medium), "place")
+    assert shown.feature.tolist() == ranking.feature.tolist()[:15]
+
+    by_gain = defined(medium, "gain_importance").to_pandas().query("model == 'card'").feature
+    agreement = explanation.importance_agreement(spark, medium).first()
+    assert agreement.shared_top_ten == len(set(by_gain) & set(ranking.feature.iloc[:10]))
+    assert agreement.feature_count == len(ranking)
+
+
+def test_importance_is_close_on_a_sample(spark, awkward, truths):
+    truth = truths["ecommerce"]
+    part = fetch(explanation.shap_global_importance(spark, awkward, sample_rows=100), "feature")
     assert set(part.sample_rows) == {100}
     standard_error = truth.contributions.abs().std() / 10
     assert ((part.mean_abs_contribution - truth.ranking).abs() < 5 * standard_error).all()

@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
+from riskloom import limits
 from riskloom.models.preparation import PURCHASE_INPUTS
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.oversampling import oversample
@@ -66,7 +68,7 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, medium, cramped)
     frauds = defined_frame(medium, "prepare_ecommerce").query("`class` == 1")
     points = frauds[list(PURCHASE_NUMBERS)].fillna(0.0)
     exact = brute_force.neighbours(points)
-    found = fetch(resampling.approx_minority_neighbours(spark, medium), ["txn_id", "place"])
+    found = fetch(resampling.approx_minority_neighbours(spark, medium, 0.6), ["txn_id", "place"])
     assert list(found.index) == list(exact.index)
 
     keys = found.index.get_level_values("txn_id")
@@ -78,6 +80,17 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, medium, cramped)
     assert (found.distance <= fifth + 1e-9).mean() >= 0.95
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**27, 0])
+def test_a_short_reach_finds_the_same_on_any_number_of_cores(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(limits, "TASK_ROWS", 2_500)
+    points, found = as_points(spark, np.random.default_rng(4).normal(size=(9_000, 7))), []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        found.append(fetch(nearest_neighbours(points, reach=0.5), ["txn_id", "place"]))
+    assert found[0].equals(found[1])
+
+
 def test_synthetic_cards_lie_between_neighbours(spark, awkward, tmp_path, request):
     points, labels = scaled_cards(awkward)
     rows = fetch(resampling.smote_oversample(spark, awkward, tmp_path), ["synthetic", "row_no"])
@@ -117,7 +130,10 @@ def test_oversampling_needs_two_classes_and_two_minority_rows(spark):
         synthetic_rows(as_points(spark, matrix, [0, 0, 0, 1]))
 
 
-def test_only_training_rows_are_oversampled(spark, awkward, tmp_path):
+@pytest.mark.parametrize("many_cells", [False, True])
+def test_only_training_rows_are_oversampled(spark, awkward, tmp_path, request, many_cells):
+    if many_cells:
+        request.getfixturevalue("cramped")
     counts = resampling.balanced_training_set(spark, awkward, tmp_path)
     counts = fetch(counts, ["split_name", "class"])
     output, features = OutputFolder(spark, tmp_path), defined_frame(awkward, "engineer_features")

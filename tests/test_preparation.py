@@ -1,11 +1,10 @@
 """What the preparation and exploration jobs store, and running them again."""
 
-from pathlib import Path
-
 import numpy as np
+import pyarrow.csv
 import pytest
 
-from riskloom import files
+from riskloom import files, limits
 from riskloom.models.preparation import PURCHASE_INPUTS
 from riskloom.operators.cleaning import repeated_examples
 from riskloom.plans import exploration, preparation
@@ -28,7 +27,13 @@ def test_stored_vectors_hold_every_named_feature(spark, awkward, tmp_path):
     attributes = table.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]
     assert [attribute["name"] for attribute in attributes] == names
     assert (stored[names.index("source_ads")] == (features.source == "ads")).all()
-    assert (stored[names.index("browser missing")] == features.browser.isna()).all()
+    assert (stored[names.index("browser")] == features.browser.isna()).all()
+
+
+def test_a_vocabulary_larger_than_a_summary_still_encodes(spark, awkward, monkeypatch, cramped):
+    monkeypatch.setattr(limits, "SUMMARY_ROWS", 10)
+    for job in (preparation.prepare_ecommerce, preparation.transform_new_purchases):
+        assert_same_rows(job(spark, awkward).toArrow(), defined(awkward, job.__name__))
 
 
 def test_the_layout_rebuilds_every_vector(spark, awkward):
@@ -67,9 +72,7 @@ def test_examples_are_the_first_repeated_rows(spark, awkward):
 
 def test_a_second_run_from_csv_files_leaves_the_same_content(spark, small, tmp_path):
     for name in ("purchases", "ip_ranges", "card_payments"):
-        rows = defined(small, name).to_pandas(integer_object_nulls=True)
-        # CSV has no way to tell empty text from a gap, so it travels as a blank.
-        rows.mask(rows == "", " ").to_csv(tmp_path / f"{name}.csv", index=False)
+        pyarrow.csv.write_csv(defined(small, name), tmp_path / f"{name}.csv")
     output = OutputFolder(spark, tmp_path / "output")
 
     def run(inputs: str) -> list:
@@ -82,22 +85,23 @@ def test_a_second_run_from_csv_files_leaves_the_same_content(spark, small, tmp_p
 
 
 def test_a_merge_can_be_stopped_and_repeated(spark, awkward, tmp_path, monkeypatch):
-    publish = files.create_marker
+    move = files.move
 
-    def stop_before_the_merge_counts(session, path: str) -> None:
-        if Path(path).parent.name != "v000001":
+    def stop_before_the_merge_counts(session, source: str, target: str) -> None:
+        if "/_ready/" in target:
             raise InterruptedError
-        publish(session, path)
+        move(session, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "create_marker", stop_before_the_merge_counts)
+        patch.setattr(files, "move", stop_before_the_merge_counts)
         preparation.refresh_feature_table(spark, awkward, tmp_path)
     stored = OutputFolder(spark, tmp_path).read(preparation.FEATURE_TABLE)
     assert_same_rows(stored.toArrow(), defined(awkward, "engineer_features"))
 
     expected = defined(awkward, "refresh_feature_table")
-    merged, again = (preparation.refresh_feature_table(spark, awkward, tmp_path) for _ in range(2))
+    merged = preparation.refresh_feature_table(spark, awkward, tmp_path)
     assert_same_rows(merged.toArrow(), expected)
+    again = preparation.refresh_feature_table(spark, awkward, tmp_path)
     assert_same_rows(again.drop("change_kind").toArrow(), expected.drop_columns("change_kind"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom import limits
 from riskloom.operators.cleaning import drop_repeats, repeats_before_and_after
+from riskloom.operators.geolocation import CountryLookup
 from riskloom.operators.groups import (
     distinct_count,
     distinct_with_measures,
@@ -15,9 +16,20 @@ from riskloom.operators.groups import (
 )
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordering import number_rows
+from riskloom.operators.refresh import merge_features
 from riskloom.operators.skew import across_cores
 from riskloom.operators.summaries import collect_summary
-from riskloom.plans import countries, explanation, preparation, resampling, screening
+from riskloom.plans import (
+    countries,
+    datasets,
+    explanation,
+    preparation,
+    profiles,
+    resampling,
+    screening,
+)
+from riskloom.scratch import materialize
+from riskloom.sources.inputs import read_input
 
 ROWS = 120_000
 
@@ -81,6 +93,35 @@ def test_ranges_are_broadcast_only_while_they_are_small(plan_of, spark, monkeypa
     assert "SortMergeJoin" in shuffled and "BroadcastHashJoin" not in shuffled
 
 
+def test_one_long_country_name_keeps_the_ranges_small(spark, large):
+    ranges = read_input(spark, large, "ip_ranges")
+    with_long_name = ranges.union(spark.sql("SELECT 5L, 9L, repeat('x', 2000)"))
+    assert CountryLookup.of(with_long_name).size_bytes < 1.01 * CountryLookup.of(ranges).size_bytes
+
+
+def test_a_preview_reads_only_the_first_keys(plan_of):
+    assert "LessThanOrEqual(txn_id" in plan_of(profiles.preview_purchases)
+
+
+def test_only_repeated_rows_are_shuffled_whole(plan_of):
+    tree = plan_of(profiles.duplicate_rows).partition("\n\n")[0]
+    assert re.findall(r"- (Exchange|BroadcastHashJoin)", tree) == ["Exchange", "BroadcastHashJoin"]
+
+
+def test_a_small_batch_is_merged_in_two_scans_of_the_table(spark, small):
+    features = materialize(preparation.engineer_features(spark, small))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    batch = datasets.located_purchases(spark, small, "new_purchases")
+    merge_features(features.mapInArrow(counting, features.schema), batch).collect()
+    assert rows_read.value == 2 * features.count()
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     scans = re.findall(r"ReadSchema: struct<(txn_id.*)>", plan_of(countries.top_risky_countries))
     assert scans == ["txn_id:bigint,ip_address:string,class:int"]
@@ -158,8 +199,9 @@ def test_repeats_before_and_after_cleaning_take_one_shuffle_of_the_keys(skewed,
     assert capsys.readouterr().out.count("hashpartitioning") == 1
 
 
-def test_rows_are_numbered_in_more_groups_than_a_summary_holds(spark, monkeypatch):
+def test_rows_are_numbered_in_more_groups_than_a_broadcast_holds(spark, monkeypatch):
     monkeypatch.setattr(limits, "SUMMARY_ROWS", 10)
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", 100)
     rows = spark.range(300).selectExpr("id", "IF(id < 100, 0, id - id % 4) AS first_id")
     numbered = number_rows(rows, ["id"], "number", within=["first_id"])
     assert numbered.count() == numbered.where("number = id - first_id + 1").count() == 300

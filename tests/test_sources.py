@@ -1,13 +1,15 @@
 """Reading inputs, replacing outputs and choosing the shared folder. All rows are made up."""
 
-from pathlib import Path
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from riskloom.files import exists
+from riskloom import files
+from riskloom.plans.profiles import table_overview
 from riskloom.scratch import discarding_scratch, materialize, shared_folder
+from riskloom.session import side_by_side
 from riskloom.sources.inputs import InputError, read_input
 from riskloom.sources.outputs import OutputFolder
 
@@ -17,10 +19,10 @@ RANGES_HEADER = "lower_bound_ip_address,upper_bound_ip_address,country"
 def test_csv_columns_bind_by_name(spark, tmp_path):
     (tmp_path / "ip_ranges.csv").write_text(
         "Country,note,UPPER_bound_ip_address,lower_bound_ip_address\n"
-        '"Isle, ""Old""",x,16777471,16777216.0\nNA,y,many,\n'
+        '"Isle, ""Old""",x,16777471,16777216.0\nNA,y,NA,\n'
     )
     rows = read_input(spark, str(tmp_path), "ip_ranges").collect()
-    assert rows == [(16777216, 16777471, 'Isle, "Old"'), (None, None, None)]
+    assert rows == [(16777216, 16777471, 'Isle, "Old"'), (None, None, "NA")]
 
 
 def test_an_input_can_be_a_catalog_table(spark):
@@ -67,7 +69,31 @@ def test_a_stopped_write_leaves_the_earlier_table_in_force(spark, tmp_path):
 
     output.write("numbers", output.read("numbers").where("id > 0"))
     assert output.read("numbers").count() == 2
-    assert [Path(path).name for path in output.superseded("numbers")] == ["v000001", "v000002"]
+    assert {file.parent.name for file in tmp_path.rglob("*.parquet")} == {"numbers"}
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2])
+def test_a_fixed_path_has_the_last_run_once(spark, tmp_path, monkeypatch, moves_before_the_stop):
+    OutputFolder(spark, tmp_path).write("numbers", spark.range(3))
+    moves = iter([files.move] * moves_before_the_stop + [Mock(side_effect=InterruptedError)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", lambda *paths: next(moves)(*paths))
+        OutputFolder(spark, tmp_path).write("numbers", spark.range(4))
+
+    output = OutputFolder(spark, tmp_path)
+    assert output.read("numbers").count() == (4 if moves_before_the_stop else 3)
+    output.write("numbers", output.read("numbers").limit(2))
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 2
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2
+    assert spark.read.parquet(output.superseded("numbers")[0]).count() == 3
+
+
+def test_an_overview_shows_the_columns_as_stored(spark, small, tmp_path):
+    (tmp_path / "ranges.csv").write_text(f"note,{RANGES_HEADER}\nx,1.5,5000000000,Arland\n")
+    inputs = {name: f"{small}/{name}.parquet" for name in ("purchases", "card_payments")}
+    overview = table_overview(spark, inputs | {"ip_ranges": f"{tmp_path}/ranges.csv"})
+    ranges = overview.where("table_name = 'ip_ranges'").orderBy("column_no").collect()
+    assert [row.data_type for row in ranges] == ["string", "double", "bigint", "string"]
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
@@ -80,10 +106,20 @@ def test_only_the_scratch_tables_of_a_block_are_discarded(spark):
     with discarding_scratch(spark):
         scratch = materialize(earlier)
         path, stored = scratch.inputFiles()[0], OutputFolder(spark).write("kept", scratch)
-    assert not exists(spark, path)
+    assert not files.exists(spark, path)
     assert earlier.count() == stored.count() == 3
 
 
+def test_a_block_discards_the_tables_of_its_own_threads_only(spark):
+    def scratch_file() -> str:
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    with ThreadPoolExecutor(1) as stranger, discarding_scratch(spark):
+        theirs = stranger.submit(scratch_file).result()
+        own = side_by_side(spark, {"own": scratch_file})["own"]
+    assert files.exists(spark, theirs) and not files.exists(spark, own)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -1,10 +1,13 @@
 """Models reach their optimum or a useful held-out accuracy, and survive being saved."""
 
+import inspect
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC
 
+from riskloom.catalogue import all_jobs
 from riskloom.models import classifiers
 from riskloom.models.classifiers import Boosting, Logistic
 from riskloom.models.export import export_trees
@@ -60,6 +63,20 @@ def test_logistic_scores_come_from_the_training_rows(spark, medium, tmp_path, jo
     assert report.tp == (test["class"] & test.prediction).sum()
 
 
+def test_boosting_has_its_full_settings_by_default(spark):
+    learner = Boosting().estimator()
+    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getStepSize()) == (200, 6, 0.1)
+    assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy()) == (0.8, "0.8")
+    for job in all_jobs().values():
+        boosting = inspect.signature(job).parameters.get("boosting")
+        assert boosting is None or boosting.default == Boosting()
+
+
+def test_the_tasks_of_a_fit_grow_with_its_rows():
+    sizes = [1, 20_000, 120_000, 2_000_000, 12_000_000]
+    assert [classifiers.training_tasks(rows) for rows in sizes] == [1, 4, 8, 80, 480]
+
+
 def test_training_on_one_class_is_refused(spark, small):
     honest = datasets.card_payments(spark, small).where("class = 0")
     with pytest.raises(ValueError, match="both classes"):
