@@ -1,7 +1,8 @@
 """All jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from riskloom.plans import (
     evaluation,
     explanation,
     exploration,
+    lifecycle,
     loading,
     preparation,
     profiles,
@@ -17,7 +19,7 @@ from riskloom.plans import (
     screening,
     training,
 )
-from riskloom.streaming import monitors
+from riskloom.streaming import feed, monitors
 
 _MODULES = (
     loading,
@@ -29,16 +31,18 @@ _MODULES = (
     training,
     evaluation,
     explanation,
+    lifecycle,
     screening,
     monitors,
+    feed,
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Collect the job modules' public functions that start from a session and the inputs."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

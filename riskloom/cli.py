@@ -9,15 +9,16 @@ from collections.abc import Callable, Sequence
 from riskloom.catalogue import all_jobs
 from riskloom.scratch import discarding_scratch
 from riskloom.session import build_session
+from riskloom.sources.csv_files import BadRecords
 from riskloom.sources.inputs import InputError
 from riskloom.sources.outputs import OutputFolder
 
 _COMMON_PARAMETERS = ("spark", "inputs", "output_dir")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run one job, store its result if there is an output folder, and show its first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.WARNING if options.quiet else logging.INFO)
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with discarding_scratch(spark):
         try:
             result = job(spark, options.data or dict(options.input), **_job_arguments(job, options))
-        except InputError as error:
+        except (InputError, BadRecords) as error:
             raise SystemExit(f"riskloom: {error}") from error
         if options.output:
             result = OutputFolder(spark, options.output).write(f"results/{options.job}", result)
@@ -60,6 +61,8 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default: object) -
     flag = f"--{name.replace('_', '-')}"
     if default is inspect.Parameter.empty:
         command.add_argument(flag, required=True)
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:
         kind = str if default is None else type(default)
         command.add_argument(flag, type=kind, default=default, help=f"default: {default}")

@@ -1,14 +1,22 @@
-"""Rule-based screening of distinct purchases."""
+"""Screening distinct purchases by rules, and queueing the suspicious ones for review."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models import importance
+from riskloom.models.preparation import PURCHASE_INPUTS
+from riskloom.models.shapley import with_contributions
 from riskloom.operators import rules
+from riskloom.operators.cleaning import type_purchases
+from riskloom.operators.features import frequency_measures, with_time_features
+from riskloom.operators.ordering import number_rows
+from riskloom.operators.refresh import related_rows
 from riskloom.operators.rings import device_rings
 from riskloom.plans import datasets
 from riskloom.scratch import materialize
 from riskloom.settings import KEY, LABEL
 from riskloom.sources.inputs import Inputs, read_input
+from riskloom.sources.outputs import OutputFolder
 
 
 def rule_fast_signup(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -50,6 +58,40 @@ def rule_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return rules.backtest(screened, flags | {"any_rule": fast | busy | risky})
 
 
+def build_review_queue(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
+) -> DataFrame:
+    """Queue the new purchases that the saved model or a rule flags, most suspicious first.
+
+    They are judged among all purchases, with corrections applied. ``reasons`` names up to three
+    inputs that raised the score most.
+    """
+    lookup = datasets.country_lookup(spark, inputs)
+    model = datasets.saved_model(spark, inputs, datasets.ECOMMERCE)
+    new = read_input(spark, inputs, "new_purchases").withColumn("is_new", F.lit(True))
+    evidence = (KEY, "user_id", "device_id", "purchase_time")
+    past = read_input(spark, inputs, "purchases").select(*evidence)
+    context = related_rows(past, new).where("NOT replaced").select(past.columns)
+    merged = type_purchases(new.unionByName(materialize(context), allowMissingColumns=True))
+    counted = rules.with_device_velocity(merged, frequency_measures()).where("is_new")
+
+    located = lookup.locate(with_time_features(counted))
+    risks = rules.with_country_risk(located, lookup.locate(datasets.purchases(spark, inputs)))
+    flags = {
+        "model_alert": F.col("margin") > 0,
+        "fast_signup": rules.is_fast_signup(),
+        "device_velocity": F.col("flagged"),
+        "geo_risk": F.col("escalate"),
+    }
+    suspicious = model.score(risks).withColumns(flags).where(" OR ".join(flags))
+    reasons = importance.reasons(model, PURCHASE_INPUTS.columns).alias("reasons")
+    explained = with_contributions(suspicious, model)
+    cases = materialize(explained.select(KEY, "margin", "probability", *flags, reasons))
+    queue = number_rows(cases, [F.round("margin", importance.MARGIN_DECIMALS).desc(), KEY], "place")
+    in_order = queue.select(KEY, "place", *cases.columns[1:])
+    return OutputFolder(spark, output_dir).write("review_queue", in_order)
+
+
 def shared_device_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Group the accounts that are linked through shared devices, however long the chain."""
     return device_rings(read_input(spark, inputs, "purchases"))

@@ -1,7 +1,10 @@
--- Every address text of old and new purchases, with its number and the country that contains it.
+-- Every address text of any purchase, with its number and the country that contains it.
 WITH texts AS (
     SELECT ip_address, trim(ip_address, ' ') AS bare, string_split(bare, '.') AS parts
-    FROM (SELECT ip_address FROM purchases UNION SELECT ip_address FROM new_purchases)
+    FROM (
+        SELECT ip_address FROM purchases UNION SELECT ip_address FROM new_purchases
+        UNION SELECT ip_address FROM purchase_feed
+    )
 ), split AS (
     SELECT *, TRY_CAST(parts AS BIGINT[]) AS numbers FROM texts
 ), numbered AS (

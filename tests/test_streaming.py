@@ -1,15 +1,30 @@
 """Streams end with the same table however their input is cut up, and when they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskloom.models.preparation import PURCHASE_INPUTS
 from riskloom.operators.summaries import small_table
+from riskloom.plans import datasets
 from riskloom.sources.outputs import OutputFolder
 from riskloom.sources.schemas import INPUTS
-from riskloom.streaming import monitors
+from riskloom.streaming import feed, monitors
 from riskloom.streaming.runs import Pace
 from riskloom.streaming.tables import KeyedTable
 from tests import tables
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, defined, defined_frame, fetch
+
+
+def forget_last_commit(output) -> None:
+    """The last batch has been written, but as if the job had stopped before it could note that."""
+    note = max(output.glob("streams/*/checkpoint/commits/[0-9]"))
+    note.with_name(f".{note.name}.crc").unlink()
+    note.unlink()
 
 
 @pytest.mark.parametrize(
@@ -29,14 +44,10 @@ def test_late_rows_late_copies_and_a_replayed_batch(spark, awkward, tmp_path, jo
     for part in (0, 1):
         tables.write_file(arrivals / f"{part}.parquet", streamed, shuffled[part::3])
     job(spark, inputs, output, Pace(files_per_batch=1))
-
-    # The second batch has been written, but as if the job had stopped before it could note that.
-    (commits,) = output.glob("streams/*/checkpoint/commits")
-    for note in ("1", ".1.crc"):
-        (commits / note).unlink()
+    forget_last_commit(output)
 
     tables.write_file(arrivals / "2.parquet", streamed, shuffled[2::3])
-    table = job(spark, inputs, output, Pace(files_per_batch=1, batches_per_merge=2))
+    table = job(spark, inputs, output, Pace(files_per_batch=1, thin_copies=True))
     assert_same_rows(table.toArrow(), defined(awkward, job.__name__))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -47,19 +58,36 @@ def test_a_folder_in_which_nothing_has_arrived_gives_an_empty_table(spark, awkwa
     assert job(spark, inputs).isEmpty()
 
 
-def test_a_keyed_table_holds_the_latest_change_of_each_key(spark, tmp_path):
-    def changes(**counts: int):
-        return small_table(spark, counts.items(), "name string, total int")
+def test_a_batch_rewrites_only_its_partitions_and_leaves_no_copies(spark, tmp_path):
+    def changes(*rows):
+        return small_table(spark, rows, "day int, name string, total int")
 
     output = OutputFolder(spark, tmp_path)
-    table = KeyedTable(output, "totals", changes().schema, ["name"])
-    table.record(changes(a=1, b=1), 0)
-    table.record(changes(b=2), 1)
-    table.merge()
-    for batch_no, replayed_or_new in [(1, changes(b=2)), (2, changes()), (10, changes(a=0, c=5))]:
-        table.record(replayed_or_new, batch_no)
-    table.merge()
-    assert sorted(output.read("totals").collect()) == [("a", 0, 10), ("b", 2, 1), ("c", 5, 10)]
+    table = KeyedTable(output, "totals", changes().schema, ["day", "name"], by="day")
+    table.upsert(changes((1, "a", 1), (2, "a", 1), (2, "b", 1)))
+    untouched = set(tmp_path.glob("totals/day=1/*"))
+    for batch in (changes((2, "a", 5)), changes((2, "a", 5)), changes(), changes((3, "c", 1))):
+        table.upsert(batch)
+    assert sorted(table.read().collect()) == [(1, "a", 1), (2, "a", 5), (2, "b", 1), (3, "c", 1)]
+    assert set(tmp_path.glob("totals/day=1/*")) == untouched
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+def test_the_first_batch_can_be_read_while_the_stream_runs(spark, awkward, tmp_path):
+    table, pace = tmp_path / "streams" / "country_risk" / "table", Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_country_risk, spark, awkward, tmp_path, pace)
+        try:
+            deadline = time.monotonic() + 120
+            while not (table.parent / "checkpoint" / "commits" / "0").exists():
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.2)
+            seen = spark.read.parquet(str(table)).toArrow()
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(seen, defined(awkward, "stream_country_risk"))
 
 
 @pytest.mark.parametrize("job", [monitors.stream_device_velocity, monitors.stream_ingest_purchases])
@@ -79,3 +107,52 @@ def test_keys_beyond_the_horizon_are_forgotten(spark, awkward, tmp_path):
         tables.write_file(arrivals / f"{part}.parquet", "card_payments", [{"txn_id": key}] * 2)
         scores = monitors.stream_score_cards(spark, inputs, tmp_path / "output", pace)
     assert sorted(row.txn_id for row in scores.collect()) == [1, 1, 2]
+
+
+def test_a_horizon_invents_no_second_user(spark, tmp_path):
+    arrivals, pace = tmp_path / "arrivals", Pace(horizon="1 millisecond")
+    for key, device in enumerate("ABA"):
+        purchase = {"user_id": 1, "device_id": device, "purchase_time": "2024-01-01 10:00:00"}
+        tables.write_file(arrivals / f"{key}.parquet", "purchases", [purchase | {"txn_id": key}])
+        inputs = {"purchases": str(arrivals)}
+        assert monitors.stream_device_velocity(spark, inputs, tmp_path / "output", pace).isEmpty()
+
+
+def in_two_runs(job, spark, awkward, folder):
+    """Follow the feed's first days, stop before the last batch is noted, then follow it all."""
+    deliveries = defined(awkward, feed.FEED).to_pylist()
+    inputs = {name: f"{awkward}/{name}.parquet" for name in INPUTS} | {feed.FEED: f"{folder}/feed"}
+    for is_late in (False, True):
+        part = [d for d in deliveries if (d["arrival_time"] > datetime(2024, 7, 3)) == is_late]
+        tables.write_file(folder / "feed" / f"{is_late}.parquet", feed.FEED, part)
+        table = job(spark, inputs, folder / "output", pace=Pace(days_per_batch=2))
+        forget_last_commit(folder / "output")
+    return table
+
+
+def test_overdue_copies_are_quarantined_and_the_state_stays_recent(spark, awkward, tmp_path):
+    expected = defined(awkward, "stream_ingest_with_horizon")
+    table = in_two_runs(feed.stream_ingest_with_horizon, spark, awkward, tmp_path)
+    assert_same_rows(table.toArrow(), expected)
+
+    first_arrivals = defined_frame(awkward, "stream_ingest_with_horizon").arrival_time
+    cutoff = max(defined(awkward, feed.FEED)["arrival_time"].to_pylist()) - timedelta(hours=24)
+    stream = OutputFolder(spark, tmp_path / "output" / "streams" / "feed_purchases")
+    state = fetch(stream.read("recent_keys"), "txn_id")
+    assert list(state.index) == list(first_arrivals.index[first_arrivals >= cutoff])
+
+
+def test_purchases_are_scored_on_what_was_known_at_their_arrival(spark, awkward, tmp_path):
+    found = fetch(in_two_runs(feed.stream_count_and_score, spark, awkward, tmp_path), "txn_id")
+    history = defined_frame(awkward, "purchases")
+    rows = defined_frame(awkward, "stream_ingest_with_horizon")
+    in_order = rows.sort_values(["arrival_time", "delivery_id"])
+    for key in ("user_id", "device_id"):
+        name, earlier = key.replace("id", "transaction_count"), history[key].value_counts()
+        rows[name] = in_order.groupby(key).cumcount() + 1 + rows[key].map(earlier).fillna(0)
+        np.testing.assert_allclose(found[name], rows[name])
+    model = datasets.saved_model(spark, awkward, "ecommerce")
+    features = pa.Table.from_pandas(rows[list(PURCHASE_INPUTS.columns)].reset_index())
+    expected = fetch(model.score(spark.createDataFrame(features)), "txn_id")
+    assert found.country.equals(rows.country)
+    np.testing.assert_allclose(found.margin, expected.margin)
