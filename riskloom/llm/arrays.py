@@ -38,7 +38,7 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Cut values into lists at ``offsets``."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:

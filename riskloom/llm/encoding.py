@@ -2,6 +2,7 @@
 
 import os
 from itertools import chain, product
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ class Encoder:
     """Gives exactly the tokenizer's ids for whole texts, without special tokens added.
 
     Many tokenizers drop white space and never merge across it. With those, each distinct word is
-    encoded once and remembered, which is several times faster. All others get the texts as they are.
+    encoded once and remembered, which is several times faster. Where they also part letters from
+    the punctuation after them, so does the memory. All other tokenizers get the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -35,6 +37,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = self._ignores_gaps()
+        self._marks = "".join(filter(self._starts_a_piece, punctuation)).encode()
         self._words = pa.array([], pa.large_binary())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -44,7 +47,7 @@ class Encoder:
             calls = range(0, len(texts), _TEXTS_PER_CALL)
             parts = (texts[at : at + _TEXTS_PER_CALL].to_pylist() for at in calls)
             return pa.concat_arrays([self._encode_each(part) for part in parts])
-        words = Words.of(texts)
+        words = Words.of(texts).cut_before(self._marks)
         encoded = words.encoded()
         by_word = self._recall(encoded.dictionary).take(encoded.indices)
         return lists_of(by_word.values, by_word.offsets.to_numpy()[words.offsets])
@@ -58,6 +61,18 @@ class Encoder:
             for left, gap, right in product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)
         )
 
+    def _starts_a_piece(self, mark: str) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        return (
+            splitter is not None
+            and len(splitter.pre_tokenize_str(f"The{mark}")) == 2
+            and not any(mark in token.content for token in added.values())
+            and all(
+                self._ids(f"The{mark}{rest}") == self._ids("The") + self._ids(mark + rest)
+                for rest in ("", "s", *_PROBE_WORDS)
+            )
+        )
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of distinct words, encoding only those that are not remembered."""
         matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()

@@ -1,6 +1,6 @@
 """The words of a batch of texts as flat arrays, without a Python object per word."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import xxhash
 from riskloom.llm.arrays import offsets_of, scramble
 
 _SPACE, _TAB, _NEWLINE, _RETURN = b" \t\n\r"
+_FIRST_LETTER, _LETTERS, _CASE_BIT = ord("a"), 26, 0x20
 # The base of the polynomial that combines word hashes; any odd number with mixed bits will do.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -47,6 +48,17 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def cut_before(self, marks: bytes) -> "Words":
+        """Split the words further, wherever one of some ASCII marks follows an ASCII letter."""
+        is_letter = (self.data | _CASE_BIT) - np.uint8(_FIRST_LETTER) < _LETTERS
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & self.in_word[1:]) + 1
+        cuts = after_letters[np.isin(self.data[after_letters], list(marks))]
+        places = self.starts.searchsorted(cuts)
+        starts = np.insert(self.starts, places, cuts)
+        stops = np.insert(self.stops, places - 1, cuts)
+        offsets = starts.searchsorted(self.text_offsets)
+        return replace(self, starts=starts, stops=stops, offsets=offsets)
+
     def encoded(self) -> pa.DictionaryArray:
         """All words, as positions in a dictionary of the distinct ones."""
         words = _binaries(self.data[self.in_word], offsets_of(self.stops - self.starts))
