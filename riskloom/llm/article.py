@@ -16,8 +16,8 @@ _SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs complementary consent
     contentinfo cookie cookies footer form header hidden masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    newsletter notice pagination popup promo related share sidebar social sponsor sponsored
+    subscribe widget""".split()
 )
 _DISCUSSION_WORDS = frozenset("comment comments discussion replies reply".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
@@ -27,7 +27,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 # How much a character counts towards being the article, by where it stands.
 _IN_FIXED_TEXT, _IN_RECORD, _IN_ARTICLE_TAG = 0.001, 0.05, 5.0
-# An element is left for the heaviest box in it only if that outweighs its own prose this many times.
+# The search enters an element's heaviest box only if that outweighs its prose this many times.
 _DOMINANCE = 4.0
 
 
@@ -85,7 +85,7 @@ def _surrounds(element: Term, in_article: bool, page_chars: int) -> bool:
 
 
 def _article_parts(page: Term) -> list[Term]:
-    """Descend to the article's element, and take along a title and lead that stand just before it."""
+    """Descend to the article's element, taking along a title and lead that stand just before it."""
     weights = _weights(page)
     element, opening = page, []
     while True:
@@ -95,7 +95,7 @@ def _article_parts(page: Term) -> list[Term]:
         if heaviest is None or weights[heaviest] <= _DOMINANCE * own_weight:
             break
         before = parts[: parts.index(heaviest)]
-        titled = [at for at, part in enumerate(before) if any(weights[t] >= 1 for t in _titles(part))]
+        titled = [at for at, p in enumerate(before) if any(weights[t] >= 1 for t in _titles(p))]
         opening = before[titled[-1] :] if titled else opening
         element = heaviest
 
@@ -108,7 +108,8 @@ def _article_parts(page: Term) -> list[Term]:
         or any(_tag(term) in _EXHIBIT_TAGS for term in part.walk())
     ]
     # Nor is the heading of such a box.
-    if substantial and substantial[-1] < len(parts) - 1 and _tag(parts[substantial[-1]]) in _SUBHEADS:
+    ends_early = substantial and substantial[-1] < len(parts) - 1
+    if ends_early and _tag(parts[substantial[-1]]) in _SUBHEADS:
         substantial.pop()
     parts = parts[substantial[0] : substantial[-1] + 1] if substantial else []
     return parts if any(map(_titles, parts)) else opening + parts

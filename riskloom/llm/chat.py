@@ -29,8 +29,8 @@ _TOKEN = r"[\p{L}\p{M}]{1,6}|\S"
 class Budget:
     """A window has at most ``tokens``, markers included.
 
-    Of those, up to ``history_tokens`` repeat up to ``history_turns`` whole turns from just before it.
-    A window also opens after every ``segment_turns`` turns, which bounds the work of a task.
+    Of those, up to ``history_tokens`` repeat up to ``history_turns`` whole turns from just before
+    it. A window also opens after every ``segment_turns`` turns, which bounds the work of a task.
     """
 
     tokens: int = 1_024
@@ -50,7 +50,8 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per window.
 
-    ``tokens`` counts a row's tokens; without it they are estimated. Beside ``conv_id``, a window has:
+    ``tokens`` counts a row's tokens; without it they are estimated. Beside ``conv_id``, a window
+    has:
 
     - ``first_turn``: the place of its first new turn in the conversation, from 0;
     - ``n_turns``, of which the first ``n_repeated`` are context from earlier windows;
@@ -60,8 +61,8 @@ def format_conversations(
 
     The system turn is the first turn if it has that role. A null text or role reads as empty, and a
     null count as 0. Null turn numbers come last, ties follow role and text, and repeated rows are
-    turns of their own. The rows without ``conv_id`` are one conversation. Other columns are ignored,
-    and an empty table gives an empty result.
+    turns of their own. The rows without ``conv_id`` are one conversation. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     counted = F.regexp_count(text_of(), F.lit(_TOKEN)) if tokens is None else tokens
     turns = conversations.select(
@@ -101,7 +102,8 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
 def _with_prefix_sums(turns: DataFrame, budget: Budget) -> DataFrame:
     """Give each turn the tokens before its ``start`` and ``stop``, not counting the system turn.
 
-    A window that opened at the turn would take in the history from ``origin`` on, and end by ``reach``.
+    A window that opened at the turn would take in the history from ``origin`` on, and end by
+    ``reach``.
     """
     segment = Window.partitionBy("chat", "segment")
     in_order = segment.orderBy("position")
@@ -126,7 +128,7 @@ def _with_prefix_sums(turns: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _pack(turns: DataFrame) -> DataFrame:
-    """Fill windows greedily: the next opens at the first turn that ends beyond the last one's reach."""
+    """Fill windows greedily: the next opens at the first turn beyond the last one's reach."""
     turn = F.struct(
         *("position", "start", "stop", "origin", "reach", "tokens", "pinned", "handed_on"),
         (F.col("role") == ASSISTANT).alias("is_target"),
@@ -148,7 +150,10 @@ def _pack(turns: DataFrame) -> DataFrame:
         return F.when(is_full, F.concat(openers, F.array(turn))).otherwise(openers)
 
     def window(opener: Column) -> Column:
-        inside = F.filter("turns", lambda t: t.pinned | (t.start >= opener.origin) & fits(t, opener))
+        def belongs(turn: Column) -> Column:
+            return turn.pinned | (turn.start >= opener.origin) & fits(turn, opener)
+
+        inside = F.filter("turns", belongs)
         return F.struct(opener.position.alias("first_turn"), inside.alias("turns"))
 
     openers = F.aggregate("own", F.array(F.get("own", 0)), open_if_full)
@@ -166,7 +171,8 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
         spans = F.when(turn.is_target & is_new(turn), longer).otherwise(so_far.spans)
         return F.struct((stop + len(template.CLOSE)).alias("chars"), spans.alias("spans"))
 
-    no_mask = F.expr("CAST((0, array()) AS struct<chars int, spans array<struct<start int, stop int>>>)")
+    no_spans = F.array().cast("array<struct<start: int, stop: int>>")
+    no_mask = F.struct(F.lit(0).alias("chars"), no_spans.alias("spans"))
     written = F.transform("turns", lambda t: F.concat(t.header, t.text, F.lit(template.CLOSE)))
     n_tokens = F.aggregate("turns.tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
     return windows.select(

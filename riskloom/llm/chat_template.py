@@ -1,8 +1,8 @@
 """The chat template, as column expressions that write it and read it back.
 
-A turn is ``<turn>ROLE<say>TEXT</turn>`` and a newline. Where a role or a text has one of these three
-markers, a backslash goes after its ``<``; so does one more where there are backslashes already. No
-text can then end its turn or pose as another, and all else stays as it was written.
+A turn is ``<turn>ROLE<say>TEXT</turn>`` and a newline. Where a role or a text has one of these
+three markers, a backslash goes after its ``<``; so does one more where there are backslashes
+already. No text can then end its turn or pose as another, and all else stays as it was written.
 """
 
 from pyspark.sql import Column
@@ -44,5 +44,5 @@ def read_turns(formatted: Column | str) -> Column:
 def read_targets(formatted: Column | str, loss_spans: Column | str) -> Column:
     """Return the array of the texts under the loss mask, as they were written."""
     return F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.stop - span.start))
+        loss_spans, lambda at: unescape(F.substr(formatted, at.start + 1, at.stop - at.start))
     )

@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also where their numbers, names or units were swapped.
 
 Texts are reduced to templates, in which those values are typed placeholders and all else is lower
-case without punctuation. Windows of the templates are hash-joined. The windows that match an item at
-one offset form an alignment, which counts if its slots are filled consistently. Everything is built
-from Spark's own functions.
+case without punctuation. Windows of the templates are hash-joined. The windows that match an item
+at one offset form an alignment, which counts if its slots are filled consistently. Everything is
+built from Spark's own functions.
 """
 
 from dataclasses import dataclass
@@ -20,16 +20,17 @@ _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°]"
 
 # English number words, units of measure and money, and words that often open a sentence.
 _NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen""".split()
+    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
+    ninety hundred thousand million billion dozen""".split()
 _UNITS = """$ € £ ¥ % ° percent degree degrees cent cents dollar dollars euro euros pound pounds
-    mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres inch inches foot
-    feet yard yards mile miles mph mg g kg gram grams kilogram kilograms ounce ounces lb lbs ton tons
+    mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres
+    inch inches foot feet yard yards mile miles mph
+    mg g kg gram grams kilogram kilograms ounce ounces lb lbs ton tons
     ml liter liters litre litres gallon gallons cup cups
     second seconds minute minutes hour hours day days week weeks month months year years""".split()
-_OPENERS = """a after all an and are as at before but by calculate can compute did do does each every
-    find for from given he her his how i if in is it its let of on she so suppose that the their then
-    there they this to was we what when where which who why with you""".split()
+_OPENERS = """a after all an and are as at before but by calculate can compute did do does each
+    every find for from given he her his how i if in is it its let of on she so suppose that the
+    their then there they this to was we what when where which who why with you""".split()
 
 # The window filter has 64 bits per slot. This many slots at most make it safe to broadcast.
 _MOST_SLOTS = 2**20
@@ -44,9 +45,9 @@ class Overlap:
     Matches are found by windows of ``window`` tokens; a shorter item is one window, unless it has
     fewer than ``shortest_item`` tokens and so is too common to tell anything.
 
-    An alignment may have ``max_conflicts``: one value of the item replaced by two different ones, or
-    two of its names by the same. With fewer than ``min_literals`` plain words it says nothing about
-    the question, and so counts only if the values are the item's own.
+    An alignment may have ``max_conflicts``: one value of the item replaced by two different ones,
+    or two of its names by the same. With fewer than ``min_literals`` plain words it says nothing
+    about the question, and so counts only if the values are the item's own.
     """
 
     window: int = 8
@@ -69,9 +70,10 @@ def find_contamination(
     Returns per row ``doc_id``, ``contaminated`` and ``n_items``, and for the item with the greatest
     ``coverage`` (then the smallest id) its ``item_id`` and whether it was ``reparameterised``.
 
-    Null and empty texts match nothing, on either side, and so does an empty benchmark. Items without
-    an id are found like others, and repeated items count once. Documents with null or repeated ids
-    come back row by row. Other columns are ignored, and no documents give an empty result.
+    Null and empty texts match nothing, on either side, and so does an empty benchmark. Items
+    without an id are found like others, and repeated items count once. Documents with null or
+    repeated ids come back row by row. Other columns are ignored, and no documents give an empty
+    result.
     """
     rank = F.struct(-F.col("coverage"), "item_id", "reparameterised")
     best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), rank).alias("best")
@@ -103,7 +105,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overl
 
     items = index.withColumnsRenamed({"at": "item_at", "values": "item_values"})
     hits = _prefiltered(windows, index, size).join(items, ["window", "template"])
-    covered = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
+    covered = F.size(_union(F.col("positions")))
+    is_long = F.col("longest") >= overlap.min_tokens
     return (
         _consistent_alignments(hits, overlap)
         .groupBy(*ROW, "item_id", "item_hash", "item_tokens")
@@ -112,7 +115,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overl
             F.max(F.size("positions")).alias("longest"),
             F.bool_or("changed").alias("reparameterised"),
         )
-        .where((F.col("longest") >= overlap.min_tokens) | (F.col("coverage") >= overlap.min_coverage))
+        .where(is_long | (F.col("coverage") >= overlap.min_coverage))
         .select(*ROW, "item_id", "coverage", "reparameterised")
     )
 
@@ -191,7 +194,7 @@ def _prefiltered(windows: DataFrame, index: DataFrame, index_size: int) -> DataF
 
 
 def _consistent_alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """Group hits by their offset, and keep the groups that replace the item's values consistently."""
+    """Group hits by their offset, and keep the groups that fill the item's slots consistently."""
     positions = F.sequence("item_at", F.col("item_at") + F.size("template") - 1)
     pairs = F.arrays_zip(
         positions.alias("position"),
@@ -200,7 +203,8 @@ def _consistent_alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
         F.col("values").alias("now"),
     )
     offset = (F.col("at") - F.col("item_at")).alias("offset")
-    alignments = hits.groupBy(*ROW, "item_id", "item_hash", "item_tokens", "with_names", offset).agg(
+    reading = ("item_id", "item_hash", "item_tokens", "with_names")
+    alignments = hits.groupBy(*ROW, *reading, offset).agg(
         F.sort_array(_union(positions)).alias("positions"),
         _union(F.filter(pairs, lambda pair: _is_slot(pair.kind))).alias("slots"),
     )

@@ -1,9 +1,10 @@
 """Extracting the main text of web pages with a wrapper that is learnt for each host.
 
-Every page takes part in its host's wrapper. Pages of the same shape merge where they are read, in any
-order with the same result. Different shapes are then aligned one after another in a fixed order, in
-lanes that merge level by level, so the largest host is spread over many tasks and the wrapper does
-not depend on the partitioning. Only wrappers are shuffled for that, and each has a bounded size.
+Every page takes part in its host's wrapper. Pages of the same shape merge where they are read, in
+any order with the same result. Different shapes are then aligned one after another in a fixed
+order, in lanes that merge level by level, so the largest host is spread over many tasks and the
+wrapper does not depend on the partitioning. Only wrappers are shuffled for that, and each has a
+bounded size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,12 +34,12 @@ _WRAPPERS_AT_HAND = 128
 
 
 def extract_articles(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Give each row's ``page_id`` and ``url`` the main ``text`` of its ``html``, and its ``n_chars``.
+    """Give each row's ``page_id`` and ``url`` the main ``text`` of its ``html``, with ``n_chars``.
 
-    That is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    reader comments. Character references are decoded, white space in a block becomes one space, and
-    blocks are joined by ``\\n``. The wrappers are ``known`` from ``learn_wrappers``, or else learnt
-    from these pages. A page without a host or a wrapper is its own wrapper.
+    That is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts
+    and reader comments. Character references are decoded, white space in a block becomes one space,
+    and blocks are joined by ``\\n``. The wrappers are ``known`` from ``learn_wrappers``, or else
+    learnt from these pages. A page without a host or a wrapper is its own wrapper.
 
     Null html, and html without an article, give an empty text. Broken markup is read as far as it
     goes. Every row comes back, whatever its id. Other columns are ignored, and an empty table gives

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over whole tables, each returning a row of findings per input row."""
+"""The corpus operators as jobs over whole tables."""
 
 import os
 
@@ -59,7 +59,7 @@ def mix_sources(spark: SparkSession, inputs: Inputs, raking: Raking = Raking())
 
 
 def dedup_passages(spark: SparkSession, inputs: Inputs, repeats: Repeats = Repeats()) -> DataFrame:
-    """Remove the passages that an earlier document has, and give a digest of the words that stay."""
+    """Remove the passages that an earlier document has, and digest the words that stay."""
     kept_words = F.array_join(words_of("text"), " ")
     return remove_repeats(read_stored(spark, inputs, "documents"), repeats).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
@@ -118,11 +118,11 @@ def write_and_verify_tokens(
 
 
 def format_and_verify_chats(conversations: DataFrame, budget: Budget = Budget()) -> DataFrame:
-    """Format conversations, parse the windows again and give digests of each one's turns and targets.
+    """Format conversations, parse the windows again and digest each one's turns and targets.
 
-    They equal those of the input if every turn is new in one window and every assistant text is under
-    the mask once. A SHA-256 cannot be taken in parts, so this check, unlike the formatting, needs
-    each conversation's text in one row.
+    They equal those of the input if every turn is new in one window and every assistant text is
+    under the mask once. A SHA-256 cannot be taken in parts, so this check, unlike the formatting,
+    needs each conversation's text in one row.
     """
     turns = F.slice(chat_template.read_turns("text"), F.col("n_repeated") + 1, "n_turns")
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))

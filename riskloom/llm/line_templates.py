@@ -1,10 +1,10 @@
 """Dropping boilerplate lines, also where their dates, names or numbers change from page to page.
 
-Lines descend a tree of fixed depth, by their token count and then by their leading tokens, as in the
-Drain log parser (He, Zhu, Zheng and Lyu, 2017). Within a leaf, the fields that vary are generalised
-to a wildcard. Drain finds them by comparing one line after another. Here every token is counted at
-its position in its leaf instead, which takes only aggregates and salted joins: no leaf has to fit
-in a task, and the templates do not depend on the order of the lines.
+Lines descend a tree of fixed depth, by their token count and then by their leading tokens, as in
+the Drain log parser (He, Zhu, Zheng and Lyu, 2017). Within a leaf, the fields that vary are
+generalised to a wildcard. Drain finds them by comparing one line after another. Here every token is
+counted at its position in its leaf instead, which takes only aggregates and salted joins: no leaf
+has to fit in a task, and the templates do not depend on the order of the lines.
 """
 
 from dataclasses import dataclass
@@ -45,14 +45,16 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """Remove every line whose template occurs in ``tree.min_documents`` documents or more.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and the
-    ``dropped_lines``, numbered from 0. All occurrences go, so remove copies of whole documents first.
+    ``dropped_lines``, numbered from 0. All occurrences go, so remove copies of whole documents
+    first.
 
     Lines end at ``\\n``, and blank ones always stay. A null text reads as one empty line. Rows with
     the same id, or with none, count as one document but come back one by one. Other columns are
     ignored, and an empty table gives an empty result.
     """
     numbers = F.array_sort(F.collect_set("line_no")).alias("dropped_lines")
-    marked = with_decisions(keyed_texts(docs), template_lines(docs, tree).groupBy(*ROW).agg(numbers))
+    by_row = template_lines(docs, tree).groupBy(*ROW).agg(numbers)
+    marked = with_decisions(keyed_texts(docs), by_row)
     lines, dropped = F.col("lines"), F.coalesce("dropped_lines", F.array())
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     return marked.withColumn("lines", F.split("text", "\n")).select(
@@ -65,7 +67,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 
 def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """List the boilerplate lines by ``ROW`` and ``line_no``, with ``template`` and ``n_documents``."""
+    """List boilerplate lines by ``ROW`` and ``line_no``, with ``template`` and ``n_documents``."""
     routed = _route(keyed_texts(docs), tree.depth)
     in_busy_leaves = spread_join(routed, _recurring(routed, "leaf", tree), ["leaf"], "id_order")
     lines = materialize(
@@ -93,7 +95,7 @@ def _masked(token: Column) -> Column:
 
 
 def _form(tokens: Column) -> Column:
-    """A line with single spaces, and with its obvious variables masked unless little else is left."""
+    """A line with single spaces, and its obvious variables masked unless little else is left."""
     variables = F.size(F.filter(tokens, lambda token: token.rlike(_VARIABLE)))
     masked = F.when(3 * variables <= 2 * F.size(tokens), F.transform(tokens, _masked))
     return F.array_join(masked.otherwise(tokens), " ")
@@ -105,7 +107,7 @@ def _recurring(lines: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Find the ``template`` of each distinct form, from how many lines of its leaf share its fields."""
+    """Find each distinct form's ``template``, from how many lines of its leaf share its fields."""
     forms = materialize(lines.groupBy("leaf", "form_hash", "form").count())
     fields = forms.select(
         "leaf", "form_hash", "count", F.posexplode(F.split("form", " ")).alias("position", "token")
@@ -125,7 +127,7 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         spread_join(fields, frequent, ["field"], "form_hash", "left")
         .groupBy("leaf", "form_hash")
         .agg(F.sort_array(F.collect_list(field)).alias("fields"))
-        # A generator computes the bar once per line; a plain column would be inlined for each token.
+        # A generator computes this once per line; a plain column would be inlined for each token.
         .select("*", F.explode(F.array(least_support)).alias("least"))
         .select("leaf", "form_hash", F.array_join(tokens, " ").alias("template"))
     )

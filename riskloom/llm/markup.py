@@ -15,7 +15,8 @@ BOXES = frozenset(
     table tbody td tfoot th thead tr""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = "address blockquote caption dd dl dt figcaption figure hgroup legend li ol p pre summary ul"
+_PROSE = """address blockquote caption dd dl dt figcaption figure hgroup legend li ol p pre
+    summary ul"""
 _BLOCKS = BOXES | HEADINGS | frozenset(_PROSE.split())
 _BREAKS = frozenset(("br", "hr"))
 _WIDGETS = frozenset("audio button canvas noscript object select svg template video".split())
@@ -109,7 +110,8 @@ class _Reader:
         elif tag in _WIDGETS and not attributes.endswith("/"):
             self._push(tag, None)
         elif tag in _BLOCKS:
-            while self._stack[-1][0] in _ENDED_BY_ANY or self._stack[-1][0] in _ENDED_BY.get(tag, ()):
+            ended = _ENDED_BY.get(tag, ())
+            while self._stack[-1][0] in _ENDED_BY_ANY or self._stack[-1][0] in ended:
                 self._pop()
             content = self._stack[-1][1]
             if content is not None:

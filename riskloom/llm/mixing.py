@@ -2,8 +2,9 @@
 
 Tokens are summed per cell: one combination of the margins' values. Iterative proportional fitting
 (Deming and Stephan, 1940) then scales the cells' weights to one margin after another until they
-settle. A weight, capped at 1, is the probability with which the cell's documents are drawn. The cells
-stay a table throughout, so a margin may have any number of values; all is built from Spark's functions.
+settle. A weight, capped at 1, is the probability with which the cell's documents are drawn. The
+cells stay a table throughout, so a margin may have any number of values; all is built from Spark's
+functions.
 """
 
 import logging
@@ -41,8 +42,8 @@ class Margin:
 class Raking:
     """The sample holds the ``fraction`` of the tokens that may be drawn, in expectation.
 
-    Fitting ends when a sweep over all margins moves less than the share ``tolerance`` of the sample,
-    or after ``max_sweeps``.
+    Fitting ends when a sweep over all margins moves less than the share ``tolerance`` of the
+    sample, or after ``max_sweeps``.
     """
 
     fraction: float = 0.6
@@ -58,11 +59,11 @@ class Raking:
 def weigh_documents(
     docs: DataFrame, margins: Mapping[str, Margin], tokens: Column, raking: Raking = Raking()
 ) -> DataFrame:
-    """Give each row its margins' values, ``n_tokens``, ``probability`` and whether it is ``selected``.
+    """Give each row its margins' values, ``n_tokens``, ``probability`` and ``selected``.
 
     No document is drawn twice. A value with too few tokens for its share is taken whole, and the
-    others make up for it in proportion. If the margins contradict one another, the last one prevails
-    and a warning is logged.
+    others make up for it in proportion. If the margins contradict one another, the last one
+    prevails and a warning is logged.
 
     Null is a value like any other. A document with no tokens, or a null count, is never drawn. The
     draw is a hash of id and text, so it is the same under any partitioning, works without an id and
@@ -94,7 +95,8 @@ def _drawn(
 
     cells = materialize(described.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")))
     weights = _rake(_drawable(cells, in_order), in_order, raking)
-    weighed = lookup_join(described, weights, ["cell"], estimated_bytes(weights), spread_by="draw_key")
+    size_bytes = estimated_bytes(weights)
+    weighed = lookup_join(described, weights, ["cell"], size_bytes, spread_by="draw_key")
     probability = F.expr("if(n_tokens > 0, least(zeroifnull(weight), 1d), 0d)")
     selected = draw_fraction("draw_key", "mixing", raking.seed) < probability
     return weighed.withColumns({"probability": probability, "selected": selected})
@@ -117,7 +119,7 @@ def _share(margin: Margin, value: Column, tokens: Column) -> Column:
 
 
 def _drawable(cells: DataFrame, margins: list[Margin]) -> DataFrame:
-    """Keep the cells that have tokens and are wanted, with a non-null ``key_<n>`` for each margin."""
+    """Keep the cells that have tokens and are wanted, with a non-null ``key_<n>`` per margin."""
     for number, margin in enumerate(margins):
         value = F.col("cell")[number]
         wanted = cells.where(_share(margin, value, F.col("tokens")) > 0)

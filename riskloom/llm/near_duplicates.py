@@ -78,7 +78,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     """Make a ``node`` of each distinct set, with its first row. Storing them fixes the numbers."""
     first = F.min(F.struct(*ROW, "doc_id", "n_shingles", "bands")).alias("first")
     distinct = rows.where("n_shingles > 0").groupBy("digest").agg(first)
-    return materialize(distinct.selectExpr("monotonically_increasing_id() node", "digest", "first.*"))
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(distinct.select(node, "digest", "first.*"))
 
 
 def _read_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

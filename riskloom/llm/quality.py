@@ -1,8 +1,8 @@
 """Quality rules that reject short texts and texts that repeat themselves.
 
 Each text's words get a suffix array. The intervals of its longest common prefixes are the text's
-repeats; the spans of the maximal ones are united, which measures repetition at every length at once.
-Nothing is shuffled, and memory follows the longest single text.
+repeats; the spans of the maximal ones are united, which measures repetition at every length at
+once. Nothing is shuffled, and memory follows the longest single text.
 """
 
 from dataclasses import dataclass

@@ -21,7 +21,7 @@ TOPIC_KEYWORDS = {
 
 
 def standard_margins() -> dict[str, Margin]:
-    """Flatten the sources most, so that none dominates, and lift small languages and topics a little."""
+    """Flatten the sources, so that none dominates, and lift small languages and topics a little."""
     return {
         "source": Margin("source", exponent=0.5),
         "lang": Margin("lang", exponent=0.7),

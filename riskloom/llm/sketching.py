@@ -4,7 +4,8 @@ A sketch of t coordinates is filled in up to 2t passes over a set. In each of th
 element is hashed into a random bin, and a bin keeps the lowest hash of the earliest pass that
 reached it. Pass t + i sends all elements to bin i, so no coordinate stays empty. A set is done once
 its bins are full, after O(|set| + t log t) expected work. Two sketches agree at a coordinate with
-probability equal to the sets' Jaccard similarity, and the number of agreements obeys Chernoff bounds.
+probability equal to the sets' Jaccard similarity, and the number of agreements obeys Chernoff
+bounds.
 """
 
 import math
@@ -113,7 +114,7 @@ def fast_sketches(sets: pa.ListArray, bins: int, seed: int) -> np.ndarray:
 
 
 def summarise(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
-    """Reduce each text's set to a 128-bit digest, its size and one bucket per band of its sketch."""
+    """Reduce each text's set to a 128-bit digest, its size and a bucket per band of its sketch."""
     sets = shingle_sets(texts, similarity.shingle_words)
     sketches = fast_sketches(sets, similarity.bands * similarity.band_size, similarity.seed)
     buckets = scramble(np.arange(len(sets) * similarity.bands, dtype=np.uint64) % similarity.bands)

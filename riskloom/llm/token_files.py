@@ -1,7 +1,7 @@
 """A tokenised corpus as bit-packed blocks, in the order of the document ids.
 
-A store is a folder with two Parquet tables, so that Spark commits each file once, on any storage and
-however often a task is run:
+A store is a folder with two Parquet tables, so that Spark commits each file once, on any storage
+and however often a task is run:
 
 - ``blocks``: a file per shard and a row per block of whole documents. ``payload`` has their ids at
   the least width that fits the vocabulary, ``offset`` counts the shard's earlier ids, and ``ends``
@@ -42,7 +42,7 @@ _ENCODED_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Layout:
-    """About how many bytes of text make a shard, and how many ids a block. No id depends on them."""
+    """About how many bytes of text make a shard, and how many ids a block. No id depends on it."""
 
     shard_bytes: int = 192 * 2**20
     block_ids: int = 16_384
@@ -90,15 +90,17 @@ class TokenStore:
     def documents(self, as_bytes: bool = False) -> DataFrame:
         """Read back each document's ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids``.
 
-        The ids are an array, or with ``as_bytes`` a string of little-endian unsigned 32-bit integers.
+        The ids are an array, or with ``as_bytes`` a string of little-endian unsigned 32-bit
+        integers.
         """
         blocks = self._table("blocks").join(broadcast_if_fits(self._table("shards")), "shard")
-        placed = blocks.selectExpr("shard_start + offset start", "doc_ids", "ends", "width", "payload")
+        start = "shard_start + offset AS start"
+        placed = blocks.selectExpr(start, "doc_ids", "ends", "width", "payload")
         columns = f"{_DOCUMENTS}, ids {'binary' if as_bytes else 'array<int>'}"
         return placed.mapInArrow(partial(_unpacked_documents, as_bytes), columns)
 
     def read_ids(self, start: int, count: int) -> np.ndarray:
-        """Fetch the ids at up to ``count`` positions from ``start`` on, reading only their blocks."""
+        """Fetch up to ``count`` ids from the position ``start`` on, reading only their blocks."""
         found, stop = [np.empty(0, "<u4")], start + count
         shards = self._table("shards").where(f"shard_stop > {start} AND shard_start < {stop}")
         for shard in sorted(shards.collect()):

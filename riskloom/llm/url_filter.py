@@ -1,8 +1,8 @@
 """Allowing and blocking pages by rules on their host and path.
 
-The rules form a trie: host labels from the top-level domain down, then path segments. It is broadcast,
-so a page is judged where it lies, in time that follows its address and not the number of rules. Only
-host and path cross into Python.
+The rules form a trie: host labels from the top-level domain down, then path segments. It is
+broadcast, so a page is judged where it lies, in time that follows its address and not the number of
+rules. Only host and path cross into Python.
 """
 
 from collections.abc import Iterable, Iterator
@@ -39,16 +39,16 @@ class Rule(NamedTuple):
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) -> DataFrame:
-    """Give each row's ``page_id`` the ``host`` and ``path`` of its ``url``, a ``rule`` and a ``verdict``.
+    """Give each ``page_id`` the ``host`` and ``path`` of its ``url``, a ``rule`` and a ``verdict``.
 
     The longest fitting rule wins, counting host and path. In a tie the longer host wins, and then a
     block. Without a rule, the verdict is ``default``. Rules beyond the size of one broadcast are
     applied in several passes.
 
-    The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
-    path from there to a ``?`` or ``#``. Both are matched as written, so a port is part of the host.
-    They are empty for an address that is null or has no ``://``. Each row is judged alone, whatever its
-    id. Other columns are ignored, and an empty table gives an empty result.
+    The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and
+    the path from there to a ``?`` or ``#``. Both are matched as written, so a port is part of the
+    host. They are empty for an address that is null or has no ``://``. Each row is judged alone,
+    whatever its id. Other columns are ignored, and an empty table gives an empty result.
     """
     _require_verdict(default)
     url = F.make_valid_utf8(text_of("url"))

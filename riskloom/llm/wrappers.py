@@ -18,7 +18,7 @@ from riskloom.llm.markup import BOXES, Element, Text
 
 TEXT, GROUP = "#text", "#group"
 
-# Terms in a wrapper. Beyond that the rarest are forgotten, and a page that has them speaks for itself.
+# Terms in a wrapper. Beyond that the rarest are forgotten, and are judged page by page.
 MOST_TERMS = 1_000
 _LONGEST_GROUP = 4
 
@@ -27,9 +27,9 @@ _LONGEST_GROUP = 4
 class Term:
     """A text, an element around a ``body`` of terms, or a group of terms that repeat together.
 
-    Terms with the same ``key`` can be aligned. A term counts the ``pages`` that have it. A text also
-    sums its ``chars`` and ``link_chars``, and keeps its hash as ``constant`` as long as it never
-    changed. In a single page's expression, ``texts`` are the blocks that filled it.
+    Terms with the same ``key`` can be aligned. A term counts the ``pages`` that have it. A text
+    also sums its ``chars`` and ``link_chars``, and keeps its hash as ``constant`` as long as it
+    never changed. In a single page's expression, ``texts`` are the blocks that filled it.
     """
 
     key: str
@@ -60,10 +60,11 @@ class Term:
 
 
 def expression_of(node: Element | Text) -> Term:
-    """Describe a page by itself, with its runs folded and without the elements that have no text."""
+    """Describe a page by itself, with its runs folded and without elements that have no text."""
     if isinstance(node, Text):
         constant = xxhash.xxh3_64_intdigest(node.text.encode(errors="replace"))
-        return Term(TEXT, TEXT, [], False, False, 1, len(node.text), node.link_chars, constant, [node])
+        figures = {"chars": len(node.text), "link_chars": node.link_chars, "constant": constant}
+        return Term(TEXT, TEXT, [], texts=[node], **figures)
     body = _fold([term for term in map(expression_of, node.children) if term.body or term.texts])
     # A box without a name of its own is known by the tags that it opens with.
     nameless = body and (node.label in BOXES or "*" in node.label)
@@ -90,7 +91,7 @@ def generalise(wrapper: Term, other: Term, count: Callable = operator.add) -> Te
 
 
 def match(page: Term, wrapper: Term) -> None:
-    """Give the terms of a page what the wrapper knows of them. The others keep the page's figures."""
+    """Give a page's terms what the wrapper knows of them. The others keep the page's figures."""
     page.repeated |= wrapper.repeated
     page.pages, page.constant = wrapper.pages, wrapper.constant
     page.chars, page.link_chars = wrapper.chars, wrapper.link_chars
@@ -113,7 +114,7 @@ def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Te
             yield own, theirs
             at_left, at_right = at_left + 1, at_right + 1
         # Look for each side's term further on in the other, and skip where that is nearer.
-        elif _distance(left_places[theirs.key], at_left) <= _distance(right_places[own.key], at_right):
+        elif _gap(left_places[theirs.key], at_left) <= _gap(right_places[own.key], at_right):
             yield own, None
             at_left += 1
         else:
@@ -209,7 +210,7 @@ def _places(terms: list[Term]) -> dict[str, deque]:
     return places
 
 
-def _distance(places: deque, start: int) -> float:
+def _gap(places: deque, start: int) -> float:
     while places and places[0] < start:
         places.popleft()
     return places[0] - start if places else float("inf")

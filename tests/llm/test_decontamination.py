@@ -8,11 +8,15 @@ from riskloom.llm import jobs
 from riskloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.texts import ODD_TEXTS, documents, in_any_order, is_native, prose, table
 
-TRIP = "{a} walks {x} {u} to the market and {b} walks {y} {u}. How much farther does {a} walk than {b}?"
+TRIP = (
+    "{a} walks {x} {u} to the market and {b} walks {y} {u}. "
+    "How much farther does {a} walk than {b}?"
+)
 ASKED = TRIP.format(a="Mira", b="Tom", x=12, y=5, u="km")
 LONG = prose(random.Random(1), 40)
 ITEMS = [(1, ASKED), (1, ASKED), (2, "Name the largest rocky planet."), (3, "What is 12 + 7?")]
-ITEMS += [(None, " ".join(LONG)), (4, "Why not?"), (5, None), (6, ""), (7, " ".join("314159265358979"))]
+ITEMS += [(None, " ".join(LONG)), (4, "Why not?"), (5, None), (6, "")]
+ITEMS += [(7, " ".join("314159265358979"))]
 FILLER = " ".join(prose(random.Random(2), 30))
 
 # Each text with the item that is in it and whether its values differ; None if it is clean.
@@ -37,7 +41,7 @@ CASES = {
     "other figures": (" ".join("271828182845904"), None),
     "13 words of an item": (f"{FILLER} {' '.join(LONG[9:22])}", (None, False)),
     "12 words of an item": (f"{FILLER} {' '.join(LONG[9:21])}", None),
-    "broken up": (" oh ".join(" ".join(LONG[at : at + 10]) for at in (0, 10, 20, 30)), (None, False)),
+    "broken up": (" oh ".join(" ".join(LONG[n : n + 10]) for n in (0, 10, 20, 30)), (None, False)),
     "very long": (f"{' '.join(prose(random.Random(3), 200_000))} {ASKED}", (1, False)),
 } | {f"odd {number}": (text, None) for number, text in enumerate(ODD_TEXTS)}
 
@@ -49,7 +53,8 @@ def benchmark(spark, items=ITEMS):
 @pytest.fixture(scope="module")
 def findings(spark):
     docs = documents(spark, enumerate(text for text, _ in CASES.values()))
-    return dict(zip(CASES, sorted(find_contamination(docs, benchmark(spark)).collect()), strict=True))
+    found = sorted(find_contamination(docs, benchmark(spark)).collect())
+    return dict(zip(CASES, found, strict=True))
 
 
 @pytest.mark.parametrize("case", CASES)

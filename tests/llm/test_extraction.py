@@ -25,7 +25,8 @@ LAYOUTS = {
         <aside><p>{other}</p></aside><form><label>Mail</label><button>Send</button></form>""",
     "named": """<div class="cookieBanner"><p>We bake cookies.</p></div><div id="menu">{menu}</div>
         <div class="page sidebar-left"><div class="story"><h1>{title}</h1>{lead}{body}</div>
-        <div class="sidebar"><p>{other}</p></div></div><div class="comment-list">{comments}</div>""",
+        <div class="sidebar"><p>{other}</p></div></div>
+        <div class="comment-list">{comments}</div>""",
     "opaque": """<div class="x1">{menu}</div><div class="x2"><p>We bake cookies.</p></div>
         <div class="x3"><h1>{title}</h1><div class="x4">{lead}<div class="x5">Join our club.</div>
         {body}</div><div class="x6"><h3>Your views</h3>{comments}</div></div>
@@ -49,8 +50,8 @@ def page_and_article(rng: random.Random, layout: str) -> tuple[str, str]:
         title=title,
         lead=f"<p>{lead}</p>",
         body="\n".join(rng.choice(forms).format(text) for text in body),
-        menu="<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(rng, 5)) + "</ul>",
-        comments="".join(comment.format(sentence(1), sentence(70)) for _ in range(rng.randrange(6))),
+        menu="<ul>" + "".join(f'<li><a href="/{w}">{w}</a>' for w in prose(rng, 5)) + "</ul>",
+        comments="".join(comment.format(by, sentence(70)) for by in prose(rng, rng.randrange(6))),
         other=sentence(12),
         more=sentence(8),
     )
@@ -65,7 +66,7 @@ def expression(page: str) -> wrappers.Term:
     "pages, inferred",
     [
         (["<h1>a</h1><p>same", "<h1>b</h1><p>same"], "<h1>#slot</> <p>#fixed</>"),
-        (["<h1>a</h1><p>b", "<h1>a</h1><h2>c</h2><p>d"], "<h1>#fixed</> <h2>#fixed</>? <p>#slot</>"),
+        (["<h1>a<p>b", "<h1>a<h2>c<p>d"], "<h1>#fixed</> <h2>#fixed</>? <p>#slot</>"),
         (["<ul><li>a</ul>", "<ul><li>b<li>c<li>d</ul>"], "<ul><li>#slot</>+</>"),
         (["<dt>a<dd>b", "<dt>c<dd>d<dd>e<dt>f<dd>g"], "(<dt>#slot</> <dd>#slot</>+)+"),
         (["<h1>a</h1>", "<h1>b</h1><p>c<p>d"], "<h1>#slot</> <p>#slot</>*"),
@@ -82,7 +83,7 @@ def test_mismatches_become_slots_options_and_repeats(pages, inferred):
     [
         ("<p>a &amp;lt; b&nbsp;&#233;\n c<b>d</b> <a href=x>e</a><br>f", "a &lt; b é cd e\nf"),
         ('<script>"</p>"</script><style>p{}</style><!-- <p>no --><P title="a>b">1 < 2', "1 < 2"),
-        ("<p>one <button><div>Buy</div></button>two</b></div><p hidden>no<p>three<!--", "one two\nthree"),
+        ("<p>a <button><div>Buy</div></button>b</b></div><p hidden>no<p>c<!--", "a b\nc"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("plain text", "plain text"),
         ("<div>" * 5_000 + "deep", "deep"),
@@ -100,7 +101,8 @@ SOUP = "<p> </p> <div> </div> <h1> <li> <td> <nav> <svg> <br> <!-- --> < > \" =
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=60).map("".join), min_size=1, max_size=4))
 def test_matching_any_markup_loses_no_block(pages):
-    wrapper = wrappers.from_bytes(wrappers.to_bytes(reduce(wrappers.generalise, map(expression, pages))))
+    learnt = reduce(wrappers.generalise, map(expression, pages))
+    wrapper = wrappers.from_bytes(wrappers.to_bytes(learnt))
     for page in map(expression, pages):
         wrappers.match(page, wrapper)
         places = sorted(block.place for term in page.walk() for block in term.texts)
@@ -112,7 +114,8 @@ def test_matching_any_markup_loses_no_block(pages):
 def sites(spark):
     rng, rows, articles = random.Random(1), [], []
     for host in [*LAYOUTS, "mixed"] * 30:
-        page, article = page_and_article(rng, rng.choice(list(LAYOUTS)) if host == "mixed" else host)
+        layout = rng.choice(list(LAYOUTS)) if host == "mixed" else host
+        page, article = page_and_article(rng, layout)
         rows.append((len(rows), f"https://{host}.invalid/{len(rows)}", page))
         articles.append(article)
     pages = table(spark, rows, COLUMNS)
@@ -150,7 +153,8 @@ def test_odd_rows_and_a_page_larger_than_any_wrapper(spark, cramped):
     cases += [(2, "http://copies/", "<nav>x</nav><h1>same</h1><p>again", "same\nagain")] * 3
     cases += [(3, "http://huge/", huge, "\n".join(words))]
     found = extract_articles(table(spark, [case[:3] for case in cases], COLUMNS)).collect()
-    assert in_any_order(found) == in_any_order((n, url, text, len(text)) for n, url, _, text in cases)
+    expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_no_pages(spark):

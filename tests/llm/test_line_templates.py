@@ -84,7 +84,8 @@ def test_sample_documents(spark, small):
 
 def test_very_long_lines_and_very_many(spark):
     words = prose(random.Random(3), 60_000)
-    texts = [" ".join(words), " ".join([*words[:-1], "other"]), "\nsee you\n".join(words), "see you"]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"])]
+    texts += ["\nsee you\n".join(words), "see you"]
     cleaned = drop_template_lines(documents(spark, enumerate(texts)), TemplateTree(min_documents=2))
     assert [row.text for row in sorted(cleaned.collect())] == ["", "", "\n".join(words), ""]
 

@@ -15,7 +15,8 @@ from tests.llm.texts import ODD_TEXTS, documents, in_any_order, prose, split
 def grouped_by_all_pairs(texts: list[str | None], length: int) -> list[tuple]:
     def shingles(text: str | None) -> set:
         words = [word.encode().lower() for word in split(text)]
-        return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} - {()}
+        starts = range(max(len(words) - length + 1, 1))
+        return {tuple(words[at : at + length]) for at in starts} - {()}
 
     sets, labels = list(map(shingles, texts)), list(range(len(texts)))
     for n, own in enumerate(sets):

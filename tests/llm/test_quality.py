@@ -18,7 +18,7 @@ from tests.llm.texts import ODD_TEXTS, documents, in_any_order, prose, split
 def in_repeated_windows(words: list[str], length: int) -> set[int]:
     windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
     counts = Counter(windows)
-    return {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(length)}
+    return {at + n for at, seen in enumerate(windows) if counts[seen] > 1 for n in range(length)}
 
 
 def assert_measured(row, text: str | None) -> None:
@@ -36,7 +36,7 @@ def assert_measured(row, text: str | None) -> None:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("abc"), max_size=40), min_size=1, max_size=4), st.booleans())
+@given(st.lists(st.text("abc", max_size=40).map(list), min_size=1, max_size=4), st.booleans())
 def test_every_position_knows_its_longest_repeat(texts, across_texts):
     tree = SuffixTree.of(Words.of(pa.array(map(" ".join, texts), pa.string())), across_texts)
     suffixes = [(n, at, text[at:]) for n, text in enumerate(texts) for at in range(len(text) + 1)]
@@ -49,7 +49,8 @@ def test_every_position_knows_its_longest_repeat(texts, across_texts):
 
 
 def test_sample_documents_are_measured_whole(spark, small):
-    texts = dict(spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect())
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    texts = dict(docs.select("doc_id", "text").collect())
     judged = jobs.check_quality(spark, small).collect()
     assert sorted(row.doc_id for row in judged) == sorted(texts)
     for row in judged:

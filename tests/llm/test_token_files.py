@@ -88,7 +88,8 @@ def test_odd_rows_in_many_shards_at_three_bits(spark, tmp_path):
     rng = random.Random(2)
     texts = [" ".join(rng.choices("abcd", k=length)) for length in [*range(60), 400_000]]
     rows = [*enumerate(ODD_TEXTS + texts, start=-5), (90, "a b"), (90, "a b"), (None, "c")]
-    docs, store = documents(spark, rng.sample(rows, len(rows))), TokenStore(spark, f"{tmp_path}/ids")
+    docs = documents(spark, rng.sample(rows, len(rows)))
+    store = TokenStore(spark, f"{tmp_path}/ids")
     store.write(docs, str(tmp_path / "tiny.json"), 4, Layout(shard_bytes=200_000, block_ids=64))
 
     ids = [[*own, 4] for own in plain_ids(tokenizer, (text for _, text in rows))]

@@ -22,8 +22,10 @@ def test_the_longest_rule_wins_in_one_pass_or_several(spark, monkeypatch, broadc
         return host, "".join(rng.choices(["/", "/a", "/ab", "/b"], k=rng.randrange(longest + 1)))
 
     def by_trying_all(host: str, path: str) -> tuple:
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
-        best = max(fitting, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), default=None)
+        of_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if path.startswith(rule.path)]
+        fitting.sort(key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict))
+        best = fitting[-1] if fitting else None
         return (best.host + best.path, best.verdict) if best else (None, BLOCK)
 
     rules = [Rule(rng.choice([ALLOW, BLOCK]), *address(2)) for _ in range(60)]
