@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``. Null and empty texts contain none."""
+    """Drop the documents that contain an item of ``benchmark``; null and empty texts have none."""
     return drop_contaminated(docs, read_stored(spark, sf_dir, "benchmark"))
 
 
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and list every row as it reads back. A null text is the end id alone."""
+    """Write the token files and list each row as it reads back. A null text is just the end id."""
     return write_and_verify_tokens(docs)
 
 
