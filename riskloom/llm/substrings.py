@@ -5,49 +5,32 @@ groups that do fit, as in ERA (Mansour, Allam, Skiadopoulos and Kalnis, 2011). S
 with its own words would multiply the corpus by the window, so neighbours travel together:
 
 1. Each suffix follows a lead: among the next few suffixes, the one whose prefix hashes lowest. That
-   prefix lies inside the follower's window, so equal windows follow equal prefixes. The followers of
-   one lead form a bundle, which holds their words once.
+   prefix lies inside the follower's window, so equal windows follow equal prefixes. The followers
+   of one lead form a bundle, which holds their words once.
 2. Prefixes are counted. One that occurs in a single document leads to no repeat and is left out.
-3. Where a prefix has too many bundles, identical ones merge, and the others split into narrower
-   bundles under longer prefixes: 15, 45 and at last 50 words for a window of 50.
-4. Each group's subtree is built on the real words. The leaves below an internal node at least a window
-   deep are the occurrences of a repeat, and those outside its earliest document are covered.
+3. Each group's subtree is built on the real words. The leaves below an internal node at least a
+   window deep are the occurrences of a repeat, and those outside its earliest document are covered.
+4. A group that is too large is searched in lanes. The suffixes that no lane covers go on in
+   narrower bundles under longer prefixes: 15, 45 and at last 50 words for a window of 50.
 
-Hashes of prefixes only route; what is equal is decided on the words or their SHA-256.
+Hashes of prefixes only route; what is equal is always decided on the words.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import (
-    lists_of,
-    merge_spans,
-    offsets_of,
-    owners_of,
-    pieces,
-    ranges,
-    run_heads,
-    text_function,
-)
+from riskloom.llm.arrays import text_function
+from riskloom.llm.bundles import BUNDLE, cut_marked_bundles, lead_prefixes, search_subtree
 from riskloom.llm.corpus import ROW, keyed_texts, spread_join, with_decisions
-from riskloom.llm.suffixes import SuffixTree
-from riskloom.llm.words import Words, run_hashes
 from riskloom.scratch import materialize
 
-# ``start`` is the word at which a bundle's first suffix begins, and ``lead`` counts from there.
-_BUNDLES = "id_order long, text_hash long, start long, lead long, prefix long, words string"
-_SPANS = "id_order long, text_hash long, start long, stop long"
 _WIDEST_SHARE = 0.72
 _NARROWING = 6
-_BUNDLES_PER_BATCH = 8_192
 
 
 @dataclass(frozen=True)
@@ -77,8 +60,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """Remove each word in a window of words that a document with a smaller id also has.
 
     Returns per row ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and the
-    ``removed_spans``. Windows are judged on the input. Words keep the white space that follows them,
-    and a text without a repeat comes back unchanged.
+    ``removed_spans``. Windows are judged on the input. Words keep the white space that follows
+    them, and a text without a repeat comes back unchanged.
 
     A null text reads as empty, and a text shorter than the window loses nothing. Null ids count as
     larger than all others. Rows with the same id, or with none, take nothing from one another, and
@@ -106,22 +89,19 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """List per ``ROW`` the maximal ``spans`` of words, ``start`` to before ``stop``, that repeat."""
+    """List per ``ROW`` the maximal repeated ``spans`` of words, ``start`` to before ``stop``."""
     bundles = _shared_bundles(keyed_texts(docs), repeats)
-    fitting, covered = [], []
-    for narrower in [*repeats.widths[1:], None]:
-        fitting.append(bundles.where("NOT crowded").drop("crowded"))
-        crowded = bundles.where("crowded").drop("crowded")
-        if crowded.isEmpty():
+    covered = []
+    for narrower in repeats.widths[1:]:
+        searched = materialize(_search_subtrees(bundles, repeats, narrower))
+        covered.append(searched.where(F.isnull("words")).select(*ROW, "start", "stop"))
+        undecided = searched.where(F.isnotnull("words"))
+        if undecided.isEmpty():
             break
-        earliest, copies = _merge_identical(crowded)
-        covered.append(copies)
-        # At the last step a prefix is a whole window, and its earliest bundles repeat nothing.
-        if narrower:
-            split = materialize(_lengthen_prefixes(earliest, repeats.window, narrower))
-            bundles = _in_shared_groups(split, repeats)
-
-    covered.append(_search_subtrees(reduce(DataFrame.unionByName, fitting), repeats))
+        bundles = _in_shared_groups(undecided, repeats)
+    else:
+        covered.append(_later_windows(bundles))
+
     spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
     by_row = reduce(DataFrame.unionByName, covered).groupBy(*ROW).agg(spans)
     return by_row.withColumn("spans", _united(F.col("spans")))
@@ -129,74 +109,44 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 def _shared_bundles(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Count the shortest prefixes, then read again to cut out the bundles of the shared ones."""
-    prefixes = text_function(partial(_lead_prefixes, repeats=repeats), "array<bigint>")
+    shape = {"window": repeats.window, "width": repeats.widths[0]}
+    prefixes = text_function(partial(lead_prefixes, **shape), "array<bigint>")
     leads = materialize(texts.select(*ROW, prefixes("text").alias("prefixes"))).select(
         *ROW, F.posexplode("prefixes").alias("bundle_no", "prefix")
     )
-    # The lowest bit carries whether a bundle's group is crowded.
-    marks = F.collect_set(2 * F.col("bundle_no") + F.col("crowded").cast("int")).alias("marks")
+    marks = F.collect_set(F.expr("shiftleft(lanes - 1, 32) | bundle_no")).alias("marks")
     wanted = _in_shared_groups(leads, repeats).groupBy(*ROW).agg(marks)
     marked = with_decisions(texts.drop("doc_id"), wanted, "inner")
-    cut = partial(_cut_bundles, repeats=repeats)
-    return materialize(marked.mapInArrow(cut, f"{_BUNDLES}, crowded boolean"))
+    cut = partial(cut_marked_bundles, **shape)
+    return materialize(marked.mapInArrow(cut, f"{BUNDLE}, lanes long"))
 
 
 def _in_shared_groups(bundles: DataFrame, repeats: Repeats) -> DataFrame:
-    """Keep the bundles whose prefix two documents have, and mark those of ``crowded`` groups."""
+    """Keep the bundles whose prefix two documents have, with the ``lanes`` that its group needs."""
     groups = bundles.groupBy("prefix").agg(
         (F.min("id_order") < F.max("id_order")).alias("shared"),
-        (F.count("*") > repeats.group_bundles).alias("crowded"),
+        F.ceil(F.count("*") / repeats.group_bundles).alias("lanes"),
     )
     return spread_join(bundles, groups.where("shared").drop("shared"), ["prefix"], "id_order")
 
 
-def _merge_identical(bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the earliest of identical bundles, and the spans of the others, which repeat in full."""
-    named = bundles.withColumn("digest", F.unhex(F.sha2("words", 256)))
-    firsts = named.groupBy("digest").agg(F.min("id_order").alias("earliest"))
-    dated = spread_join(named, firsts, ["digest"], "id_order")
-    stop = F.col("start") + F.size(F.split("words", " "))
-    return (
-        dated.where("id_order = earliest").select(bundles.columns).distinct(),
-        dated.where("id_order > earliest").select(*ROW, "start", stop.alias("stop")),
-    )
-
-
-def _lengthen_prefixes(bundles: DataFrame, window: int, width: int) -> DataFrame:
-    """Split bundles into parts of ``width`` suffixes, counted back from the lead.
-
-    Equal windows lie equally far before their leads, so they land in the same part. Its last possible
-    suffix is the new lead, whose first ``window - width + 1`` words all windows of the part contain.
-    """
-    last_suffix = f"size(tokens) - {window}"
-    return (
-        bundles.withColumn("tokens", F.split("words", " "))
-        .selectExpr("*", f"explode(sequence(lead, 0L, -{width}L)) AS new_lead")
-        .selectExpr(
-            "*",
-            f"greatest(new_lead - {width - 1}, 0) AS first",
-            f"least(new_lead, {last_suffix}) AS last",
-        )
-        .where("first <= last")
-        .selectExpr(
-            *ROW,
-            "start + first AS start",
-            "new_lead - first AS lead",
-            f"xxhash64(slice(tokens, new_lead + 1, {window - width + 1})) AS prefix",
-            f"array_join(slice(tokens, first + 1, last - first + {window}), ' ') AS words",
-        )
-    )
-
-
-def _search_subtrees(bundles: DataFrame, repeats: Repeats) -> DataFrame:
-    """Pack small groups together, so that each tree has about the size that fits, and search them."""
+def _search_subtrees(bundles: DataFrame, repeats: Repeats, narrower: int) -> DataFrame:
+    """Pack small groups together, into trees of about the size that fits, and search those."""
     trees = max(1, math.ceil(bundles.count() / repeats.group_bundles))
+    lane = F.pmod(F.xxhash64(*ROW, "start"), "lanes")
 
     def search(group: pa.Table) -> pa.Table:
-        return _later_occurrences(group, repeats.window)
+        return search_subtree(group, repeats.window, narrower)
+
+    packed = bundles.withColumn("tree", F.pmod(F.xxhash64("prefix", lane), F.lit(trees)))
+    return packed.drop("prefix", "stop").groupBy("tree").applyInArrow(search, BUNDLE)
 
-    packed = bundles.select(F.pmod("prefix", F.lit(trees)).alias("tree"), *ROW, "start", "words")
-    return packed.groupBy("tree").applyInArrow(search, _SPANS)
+
+def _later_windows(bundles: DataFrame) -> DataFrame:
+    """Under a prefix as long as the window, a subtree is one deep node: an aggregate finds it."""
+    nodes = bundles.groupBy("words").agg(F.min("id_order").alias("earliest"))
+    leaves = spread_join(bundles, nodes, ["words"], "id_order")
+    return leaves.where("id_order > earliest").select(*ROW, "start", "stop")
 
 
 def _united(spans: Column) -> Column:
@@ -207,81 +157,3 @@ def _united(spans: Column) -> Column:
     return F.zip_with(
         opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.stop.alias("stop"))
     )
-
-
-class _Bundles(NamedTuple):
-    """The widest bundles of some texts, cut by ``offsets``; positions count all the texts' words."""
-
-    offsets: np.ndarray
-    firsts: np.ndarray
-    counts: np.ndarray
-    leads: np.ndarray
-    prefixes: np.ndarray
-
-
-def _widest_bundles(words: Words, repeats: Repeats) -> _Bundles:
-    width = repeats.widths[0]
-    prefixes = run_hashes(words.hashes(), repeats.window - width + 1).view(np.int64)
-    # With the position in the low half, a minimum names the leftmost of the lowest hashes.
-    lowest, seen = prefixes >> 32 << 32 | np.arange(len(prefixes)), 1
-    while seen < width:
-        step = min(seen, width - seen)
-        lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step
-
-    suffixes = ranges(words.offsets[:-1], np.maximum(words.counts - repeats.window + 1, 0))
-    leads = lowest[suffixes] & 0xFFFFFFFF
-    heads = np.flatnonzero(run_heads(leads))
-    firsts, counts = suffixes[heads], np.diff(heads, append=len(suffixes))
-    offsets = firsts.searchsorted(words.offsets)
-    return _Bundles(offsets, firsts, counts, leads[heads], prefixes[leads[heads]])
-
-
-def _lead_prefixes(texts: pa.Array, repeats: Repeats) -> pa.ListArray:
-    bundles = _widest_bundles(Words.of(texts), repeats)
-    return lists_of(bundles.prefixes, bundles.offsets)
-
-
-def _cut_bundles(batches: Iterator[pa.RecordBatch], repeats: Repeats) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
-        words = Words.of(docs["text"])
-        bundles, (spaced, places) = _widest_bundles(words, repeats), words.spaced()
-        all_marks = docs["marks"].flatten().to_numpy()
-        all_owners = owners_of(docs["marks"].offsets.to_numpy())
-        for at in range(0, len(all_marks), _BUNDLES_PER_BATCH):
-            marks, owners = (a[at : at + _BUNDLES_PER_BATCH] for a in (all_marks, all_owners))
-            chosen = bundles.offsets[owners] + marks // 2
-            firsts = bundles.firsts[chosen]
-            stops = firsts + bundles.counts[chosen] + repeats.window - 1
-            cuts = zip(places[firsts].tolist(), (places[stops] - 1).tolist())
-            columns = {name: docs[name].take(owners) for name in ROW} | {
-                "start": firsts - words.offsets[owners],
-                "lead": bundles.leads[chosen] - firsts,
-                "prefix": bundles.prefixes[chosen],
-                "words": pa.array([spaced[a:b] for a, b in cuts], pa.binary()).view(pa.string()),
-                "crowded": marks % 2 == 1,
-            }
-            yield pa.record_batch(columns)
-
-
-def _later_occurrences(bundles: pa.Table, window: int) -> pa.Table:
-    """Build a group's subtree and cover the leaves whose deep node has an earlier document."""
-    ids = bundles["id_order"].to_numpy()
-    # Identical bundles share their leaves.
-    texts = bundles["words"].combine_chunks().dictionary_encode()
-    words, text_numbers = Words.of(texts.dictionary), texts.indices.to_numpy()
-    tree = SuffixTree.of(words, across_texts=True)
-
-    counts = words.counts[text_numbers] - window + 1
-    nodes = tree.nodes_at(window)[ranges(tree.text_starts[text_numbers], counts)]
-    leaf_ids = np.repeat(ids, counts)
-    earliest = np.full(len(tree.order), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, nodes, leaf_ids)
-
-    # Spread out with a gap after each, the spans of different bundles cannot touch.
-    origins = offsets_of(counts + window)[:-1]
-    later = ranges(origins, counts)[leaf_ids > earliest[nodes]]
-    starts, stops = merge_spans(later, later + window)
-    owners = origins.searchsorted(starts, "right") - 1
-    shifts = bundles["start"].to_numpy()[owners] - origins[owners]
-    spans = {"start": starts + shifts, "stop": stops + shifts}
-    return pa.table({name: bundles[name].take(owners) for name in ROW} | spans)
