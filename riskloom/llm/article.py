@@ -26,7 +26,7 @@ _EXHIBIT_TAGS = frozenset("blockquote figure h1 pre table".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 # How much a character counts towards being the article, by where it stands.
-_IN_FIXED_TEXT, _IN_RECORD, _IN_ARTICLE_TAG = 0.001, 0.05, 5.0
+_IN_FIXED_TEXT, _IN_RECORD, _IN_REPEATED_BOX, _IN_STORY = 0.001, 0.05, 0.3, 5.0
 # The search enters an element's heaviest box only if that outweighs its prose this many times.
 _DOMINANCE = 4.0
 
@@ -89,42 +89,49 @@ def _article_parts(page: Term) -> list[Term]:
     weights = _weights(page)
     element, opening = page, []
     while True:
-        parts, boxes = element.body, _boxes(element)
-        heaviest = max(boxes, key=weights.get, default=None)
-        own_weight = sum(weights[part] for part in parts if part not in boxes)
+        boxes = _boxes(element)
+        own_weight = sum(weights[part] for part in element.body if part not in boxes)
+        # Only running text can outweigh or continue running text.
+        is_open = not _has_running_text(element)
+        rivals = [box for box in boxes if is_open or _holds_running_text(box)]
+        heaviest = max(rivals, key=weights.get, default=None)
         if heaviest is None or weights[heaviest] <= _DOMINANCE * own_weight:
             break
-        before = parts[: parts.index(heaviest)]
+        before = element.body[: element.body.index(heaviest)]
         titled = [at for at, p in enumerate(before) if any(weights[t] >= 1 for t in _titles(p))]
         opening = before[titled[-1] :] if titled else opening
         element = heaviest
 
-    # Light boxes before and after the prose are not part of it; those in its midst are.
-    substantial = [
+    if heaviest and _DOMINANCE * weights[heaviest] >= own_weight:
+        del boxes[heaviest]
+    parts = _without_margins(element.body, {*boxes, *(p for p in element.body if not weights[p])})
+    return parts if any(map(_titles, parts)) else opening + parts
+
+
+def _without_margins(parts: list[Term], others: set[Term]) -> list[Term]:
+    """Drop what else stands before and after the prose, with its heading. What is between stays."""
+    inside = [
         at
         for at, part in enumerate(parts)
-        if part not in boxes
-        or _DOMINANCE * weights[part] >= own_weight and part is heaviest
-        or any(_tag(term) in _EXHIBIT_TAGS for term in part.walk())
+        if part not in others or any(_tag(term) in _EXHIBIT_TAGS for term in part.walk())
     ]
-    # Nor is the heading of such a box.
-    ends_early = substantial and substantial[-1] < len(parts) - 1
-    if ends_early and _tag(parts[substantial[-1]]) in _SUBHEADS:
-        substantial.pop()
-    parts = parts[substantial[0] : substantial[-1] + 1] if substantial else []
-    return parts if any(map(_titles, parts)) else opening + parts
+    if inside and inside[-1] < len(parts) - 1 and _is_standing_head(parts[inside[-1]]):
+        inside.pop()
+    return parts[inside[0] : inside[-1] + 1] if inside else []
 
 
 def _boxes(element: Term) -> dict[Term, None]:
     """The parts that divide the page, in order, as opposed to those that carry on the prose."""
-    sections = sum(_tag(part) == "section" and "." not in part.label for part in element.body)
-    return dict.fromkeys(
-        part
-        for part in element.body
-        if _tag(part) in BOXES
-        and (_is_record(part) or not part.repeated)
-        and (part.label != "section" or sections == 1)
-    )
+    boxes = [part for part in element.body if _tag(part) in BOXES]
+    has_chapters = sum(box.label == "section" for box in boxes) > 1
+    has_running_text = _has_running_text(element)
+
+    def is_prose(box: Term) -> bool:
+        if box.repeated and not _is_record(box):
+            return _tag(box) == "section" or _opens_like_chapter(box) or not has_running_text
+        return has_chapters and box.label == "section"
+
+    return dict.fromkeys(box for box in boxes if not is_prose(box))
 
 
 def _weights(page: Term) -> dict[Term, float]:
@@ -134,16 +141,47 @@ def _weights(page: Term) -> dict[Term, float]:
             factor = 0 if _is_menu(term) else _IN_FIXED_TEXT if _is_fixed(term) else 1
             weights[term] = factor * _mean_chars(term)
         else:
-            factor = _IN_ARTICLE_TAG if _tag(term) in _ARTICLE_TAGS else 1
-            factor = _IN_RECORD if _is_record(term) else factor
-            weights[term] = factor * sum(map(weights.get, term.body))
+            weights[term] = _emphasis(term) * sum(map(weights.get, term.body))
     return weights
 
 
+def _emphasis(element: Term) -> float:
+    if _is_record(element):
+        return _IN_RECORD
+    if element.repeated and _tag(element) == "div":
+        return _IN_REPEATED_BOX
+    return _IN_STORY if _tag(element) in _ARTICLE_TAGS or _is_story(element) else 1
+
+
+def _is_story(element: Term) -> bool:
+    """A changing title stands beside running text."""
+    titles = (part for part in element.body if _tag(part) == "h1")
+    return any(not _is_fixed(title.walk()[-1]) for title in titles) and _has_running_text(element)
+
+
+def _has_running_text(element: Term) -> bool:
+    """Several blocks besides a title, paragraphs among them, stand outside any box."""
+    prose = [part for part in element.body if _tag(part) not in BOXES and _tag(part) != "h1"]
+    return any(_tag(part) in ("p", TEXT) and (part.repeated or len(prose) > 1) for part in prose)
+
+
+def _holds_running_text(box: Term) -> bool:
+    inner = (part for part in box.body if _tag(part) in BOXES)
+    return not _is_record(box) and (_has_running_text(box) or any(map(_holds_running_text, inner)))
+
+
 def _is_record(term: Term) -> bool:
-    """A repeated box with several fields, unless it opens like a chapter."""
+    """A repeated box with several fields, such as a comment and its author."""
     has_fields = term.repeated and len(term.body) > 1 and _tag(term) in ("article", "div", "li")
-    return has_fields and _tag(term.body[0]) not in ("h1", "h2")
+    return has_fields and not _opens_like_chapter(term)
+
+
+def _opens_like_chapter(box: Term) -> bool:
+    return _tag(box.body[0]) in ("h1", "h2")
+
+
+def _is_standing_head(part: Term) -> bool:
+    return _tag(part) in _SUBHEADS and _is_fixed(part.walk()[-1])
 
 
 def _is_fixed(slot: Term) -> bool:
@@ -151,7 +189,9 @@ def _is_fixed(slot: Term) -> bool:
 
 
 def _is_menu(slot: Term) -> bool:
-    return 2 * slot.link_chars > slot.chars
+    """Mostly links, both over the site and on this page."""
+    on_page = sum(2 * block.link_chars - len(block.text) for block in slot.texts)
+    return 2 * slot.link_chars > slot.chars and on_page > 0
 
 
 def _mean_chars(slot: Term) -> float:

@@ -21,6 +21,7 @@ TEXT, GROUP = "#text", "#group"
 # Terms in a wrapper. Beyond that the rarest are forgotten, and are judged page by page.
 MOST_TERMS = 1_000
 _LONGEST_GROUP = 4
+_NAMELESS = BOXES | {"ol", "ul"}
 
 
 @dataclass(slots=True, eq=False)
@@ -66,9 +67,7 @@ def expression_of(node: Element | Text) -> Term:
         figures = {"chars": len(node.text), "link_chars": node.link_chars, "constant": constant}
         return Term(TEXT, TEXT, [], texts=[node], **figures)
     body = _fold([term for term in map(expression_of, node.children) if term.body or term.texts])
-    # A box without a name of its own is known by the tags that it opens with.
-    nameless = body and (node.label in BOXES or "*" in node.label)
-    return Term(f"{node.label}>{_first(body[0]).key}" if nameless else node.label, node.label, body)
+    return Term(_key(node.label, body), node.label, body)
 
 
 def generalise(wrapper: Term, other: Term, count: Callable = operator.add) -> Term:
@@ -113,8 +112,7 @@ def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Te
         if own.key == theirs.key:
             yield own, theirs
             at_left, at_right = at_left + 1, at_right + 1
-        # Look for each side's term further on in the other, and skip where that is nearer.
-        elif _gap(left_places[theirs.key], at_left) <= _gap(right_places[own.key], at_right):
+        elif _claim(own, right_places, at_right) <= _claim(theirs, left_places, at_left):
             yield own, None
             at_left += 1
         else:
@@ -199,8 +197,15 @@ def _regroup(terms: list[Term], others: list[Term]) -> list[Term]:
     return grouped
 
 
-def _first(term: Term) -> Term:
-    return term.body[0] if term.label == GROUP else term
+def _key(label: str, body: list[Term]) -> str:
+    """A box or a list without a name of its own is known by the tags that it opens with."""
+    if not body or label not in _NAMELESS and "*" not in label:
+        return label
+    opening, first = [label], body[0]
+    while first.body:
+        opening += [] if first.label == GROUP else [first.label]
+        first = first.body[0]
+    return ">".join([*opening, "a" if 2 * first.link_chars > first.chars else TEXT])
 
 
 def _places(terms: list[Term]) -> dict[str, deque]:
@@ -210,7 +215,9 @@ def _places(terms: list[Term]) -> dict[str, deque]:
     return places
 
 
-def _gap(places: deque, start: int) -> float:
+def _claim(term: Term, other_places: dict[str, deque], start: int) -> tuple:
+    """Rank a term's claim to wait for a partner further on: a named one first, then the nearer."""
+    places = other_places[term.key]
     while places and places[0] < start:
         places.popleft()
-    return places[0] - start if places else float("inf")
+    return ("." in term.label, start - places[0]) if places else ()

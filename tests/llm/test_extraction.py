@@ -35,6 +35,11 @@ LAYOUTS = {
         <div><h3>Your views</h3>{comments}</div><div><p>{more}</p></div>""",
     "tabular": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{lead}{body}<td>{other}
         <tr><td>All wrongs reversed.</table></form>""",
+    "chatty": """<div class="y1"><h1>{title}</h1>{lead}{body}</div><div>{remarks}</div>""",
+    "crowded": """{menu}<div class="z1"><p>{other} {more} {other} {more}</p></div>
+        <h1>{title}</h1>{lead}{body}{remarks}""",
+    "split": """<div class="w1"><h1>{title}</h1>{lead}<div class="w2">{body}</div></div>
+        <div class="w3"><p>{other}</p></div>""",
     "flat": """{menu}<h1>{title}</h1>{lead}{body}<h3>Your views</h3>{comments}<div>{more}</div>""",
 }
 
@@ -52,6 +57,7 @@ def page_and_article(rng: random.Random, layout: str) -> tuple[str, str]:
         body="\n".join(rng.choice(forms).format(text) for text in body),
         menu="<ul>" + "".join(f'<li><a href="/{w}">{w}</a>' for w in prose(rng, 5)) + "</ul>",
         comments="".join(comment.format(by, sentence(70)) for by in prose(rng, rng.randrange(6))),
+        remarks="".join(f"<div class=r>{sentence(90)}</div>" for _ in range(rng.randrange(8))),
         other=sentence(12),
         more=sentence(8),
     )
@@ -113,7 +119,7 @@ def test_matching_any_markup_loses_no_block(pages):
 @pytest.fixture(scope="module")
 def sites(spark):
     rng, rows, articles = random.Random(1), [], []
-    for host in [*LAYOUTS, "mixed"] * 30:
+    for host in [*LAYOUTS, *["mixed"] * len(LAYOUTS)] * 30:
         layout = rng.choice(list(LAYOUTS)) if host == "mixed" else host
         page, article = page_and_article(rng, layout)
         rows.append((len(rows), f"https://{host}.invalid/{len(rows)}", page))
@@ -132,7 +138,7 @@ def test_wrappers_count_every_page_under_any_partitioning(sites):
     pages, _ = sites
     learnt = sorted(learn_wrappers(pages).collect())
     assert learnt == sorted(learn_wrappers(pages.repartition(7)).collect())
-    assert [wrappers.from_bytes(row.wrapper).pages for row in learnt] == [30] * 7
+    assert sum(wrappers.from_bytes(row.wrapper).pages for row in learnt) == pages.count()
 
 
 def test_sample_pages(spark, medium):
