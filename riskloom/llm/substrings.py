@@ -93,7 +93,7 @@ def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     bundles = _shared_bundles(keyed_texts(docs), repeats)
     covered = []
     for narrower in repeats.widths[1:]:
-        searched = materialize(_search_subtrees(bundles, repeats, narrower))
+        searched = _stored_with_salt(_search_subtrees(bundles, repeats, narrower))
         covered.append(searched.where(F.isnull("words")).select(*ROW, "start", "stop"))
         undecided = searched.where(F.isnotnull("words"))
         if undecided.isEmpty():
@@ -118,7 +118,12 @@ def _shared_bundles(texts: DataFrame, repeats: Repeats) -> DataFrame:
     wanted = _in_shared_groups(leads, repeats).groupBy(*ROW).agg(marks)
     marked = with_decisions(texts.drop("doc_id"), wanted, "inner")
     cut = partial(cut_marked_bundles, **shape)
-    return materialize(marked.mapInArrow(cut, f"{BUNDLE}, lanes long"))
+    return _stored_with_salt(marked.mapInArrow(cut, f"{BUNDLE}, lanes long"))
+
+
+def _stored_with_salt(bundles: DataFrame) -> DataFrame:
+    """Number the rows as they are stored, so that even a flood of one row can be dealt out."""
+    return materialize(bundles.withColumn("salt", F.monotonically_increasing_id()))
 
 
 def _in_shared_groups(bundles: DataFrame, repeats: Repeats) -> DataFrame:
@@ -133,19 +138,19 @@ def _in_shared_groups(bundles: DataFrame, repeats: Repeats) -> DataFrame:
 def _search_subtrees(bundles: DataFrame, repeats: Repeats, narrower: int) -> DataFrame:
     """Pack small groups together, into trees of about the size that fits, and search those."""
     trees = max(1, math.ceil(bundles.count() / repeats.group_bundles))
-    lane = F.pmod(F.xxhash64(*ROW, "start"), "lanes")
+    lane = F.pmod(F.xxhash64("salt"), "lanes")
 
     def search(group: pa.Table) -> pa.Table:
         return search_subtree(group, repeats.window, narrower)
 
     packed = bundles.withColumn("tree", F.pmod(F.xxhash64("prefix", lane), F.lit(trees)))
-    return packed.drop("prefix", "stop").groupBy("tree").applyInArrow(search, BUNDLE)
+    return packed.drop("prefix", "stop", "salt").groupBy("tree").applyInArrow(search, BUNDLE)
 
 
 def _later_windows(bundles: DataFrame) -> DataFrame:
     """Under a prefix as long as the window, a subtree is one deep node: an aggregate finds it."""
     nodes = bundles.groupBy("words").agg(F.min("id_order").alias("earliest"))
-    leaves = spread_join(bundles, nodes, ["words"], "id_order")
+    leaves = spread_join(bundles, nodes, ["words"], "salt")
     return leaves.where("id_order > earliest").select(*ROW, "start", "stop")
 
 

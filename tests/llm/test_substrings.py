@@ -59,7 +59,7 @@ def test_a_tiny_vocabulary_with_every_join_shuffled(spark, cramped, window):
     assert_right(spark, rows, Repeats(window, group_bundles=5))
 
 
-def test_no_tree_grows_with_a_hot_passage(spark, monkeypatch):
+def test_no_tree_grows_with_a_hot_passage_or_row(spark, monkeypatch):
     search, rng = substrings.search_subtree, random.Random(3)
 
     def bounded(group, *settings):
@@ -70,7 +70,7 @@ def test_no_tree_grows_with_a_hot_passage(spark, monkeypatch):
     monkeypatch.setattr(substrings, "search_subtree", bounded)
     passage = prose(rng, 80)
     rows = [(n, " ".join(prose(rng, 9) + passage + prose(rng, 9))) for n in range(2_000)]
-    assert_right(spark, rows, Repeats(group_bundles=50))
+    assert_right(spark, rows + [rows[0]] * 1_000, Repeats(group_bundles=50))
 
 
 def test_a_very_long_text_keeps_its_layout_around_the_maximal_repeat(spark):
