@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.draws import draw_fraction
 from riskloom.llm.corpus import row_key
-from riskloom.operators.joins import broadcast_if_fits, estimated_bytes, lookup_join
+from riskloom.operators.joins import broadcast_if_fits, estimated_bytes, lookup_join, row_bytes
 from riskloom.scratch import materialize
 from riskloom.settings import SEED
 
@@ -135,18 +135,20 @@ def _rake(cells: DataFrame, margins: list[Margin], raking: Raking) -> DataFrame:
         return cells.select("cell", "weight")
 
     targets = _targets(cells, margins, budget)
-    margin_bytes = estimated_bytes(targets)
+    sizes = dict(targets.groupBy("margin").agg(F.sum(row_bytes(targets))).collect())
     for number in range(len(margins)):
-        own = targets.selectExpr(f"key AS key_{number}", f"target AS target_{number}", "whole")
+        own = targets.where(F.col("margin") == number).selectExpr(
+            f"key AS key_{number}", f"target AS target_{number}", "whole"
+        )
         weight = F.when(F.col("whole"), math.inf).otherwise(F.col("weight"))
-        aimed = cells.join(broadcast_if_fits(own, margin_bytes), f"key_{number}")
+        aimed = cells.join(broadcast_if_fits(own, sizes[number]), f"key_{number}")
         cells = aimed.withColumn("weight", weight).drop("whole")
     cells = materialize(cells)
 
     for _ in range(raking.max_sweeps):
         cells = cells.withColumns({"before": F.col("weight"), "gap": F.lit(0.0)})
         for number in range(len(margins)):
-            cells = _scale_to_margin(cells, number, margin_bytes)
+            cells = _scale_to_margin(cells, number, sizes[number])
         cells = materialize(cells)
         moved, gap = cells.selectExpr(
             "sum(tokens * abs(least(weight, 1) - least(before, 1)))", "max(gap)"
@@ -178,10 +180,12 @@ def _targets(cells: DataFrame, margins: list[Margin], budget: float) -> DataFram
             F.expr("sum(if(whole, available, 0)) AS taken"),
             F.expr("sum(if(whole, 0, share)) AS open_share"),
         )
-        totals = totals.collect()
-        if taken_whole >= (taken_whole := sum(total.n_whole for total in totals)):
-            return planned.select(F.xxhash64("margin", "value").alias("key"), "target", "whole")
-        for margin, _, taken, open_share in totals:
+        per_margin, before = totals.collect(), taken_whole
+        taken_whole = sum(total.n_whole for total in per_margin)
+        if taken_whole <= before:
+            key = F.xxhash64("margin", "value").alias("key")
+            return planned.select("margin", key, "target", "whole")
+        for margin, _, taken, open_share in per_margin:
             levels[margin] = (budget - taken) / open_share if open_share else math.inf
 
 
