@@ -90,7 +90,9 @@ def with_undersample(rows: DataFrame, seed: int = SEED) -> DataFrame:
 def sample(rows: DataFrame, count: int, seed: int = SEED) -> DataFrame:
     """Draw exactly ``count`` rows, or all if there are fewer, numbered by ``draw_no`` from 1."""
     drawn = draw(KEY, "sample", seed)
-    if count <= limits.TOP_ROWS:
+    # Every task hands its lowest draws to a single one. Where that is much, counting goes first.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if count <= limits.TOP_ROWS and count * tasks <= limits.SUMMARY_ROWS:
         return top(rows, count, drawn).selectExpr("* EXCEPT (place)", "bigint(place) AS draw_no")
 
     def sizes(counts: Counter[int]) -> LotSizes:
