@@ -32,12 +32,15 @@ from riskloom.llm.corpus import ROW, keyed_texts
 from riskloom.llm.encoding import Encoder
 from riskloom.operators.joins import broadcast_if_fits
 from riskloom.operators.ordering import running_totals
+from riskloom.session import session_defaults
 
 _BLOCKS = "offset long, n_ids long, doc_ids array<long>, ends array<long>, payload binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long"
 # Packed ids hardly compress, and small row groups keep a random access short.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 8 * 2**20}
 _ENCODED_BYTES = 4 * 2**20
+# A task holds a sorted shard and the remembered words, which leaves no room for large batches.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -72,15 +75,15 @@ class TokenStore:
 
         texts = keyed_texts(docs)
         n_shards = _shard_count(texts, layout)
-        (
+        blocks = (
             texts.repartitionByRange(n_shards, *ROW)
             .sortWithinPartitions(*ROW)
             .select("doc_id", F.make_valid_utf8("text").alias("text"))
             .mapInArrow(encode, _BLOCKS)
             .withColumns({"shard": F.spark_partition_id(), "stop": F.expr("offset + n_ids")})
-            .write.options(**_PARQUET_OPTIONS)
-            .parquet(f"{self.path}/blocks")
         )
+        with session_defaults(self.spark, _SMALL_BATCHES):
+            blocks.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/blocks")
         sizes = self._table("blocks").groupBy("shard").agg(F.max("stop").alias("size"))
         shards = running_totals(sizes, [], "shard", {"shard_stop": "size"}, n_shards)
         shards.selectExpr(
@@ -131,7 +134,7 @@ def _packed_blocks(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     encoder, written = Encoder(definition.value), 0
-    for docs in (b[piece] for b in batches for piece in pieces(b["text"], _ENCODED_BYTES)):
+    for docs in (b[piece] for b in batches for piece in pieces(b["text"], 2 * _ENCODED_BYTES)):
         encoded = encoder.encode(docs["text"])
         ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
         starts = offsets_of(encoded.value_lengths().to_numpy() + 1)
@@ -146,6 +149,7 @@ def _packed_blocks(
         }
         yield pa.record_batch(blocks)
         written += len(ids)
+        pa.default_memory_pool().release_unused()
 
 
 def _unpacked_documents(
