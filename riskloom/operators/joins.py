@@ -75,4 +75,4 @@ def _variable_bytes(field: StructField) -> Column | int:
         return F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, AtomicType):
         return 0
-    return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return F.octet_length(F.to_json(F.array(field.name)))
