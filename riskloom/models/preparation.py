@@ -164,10 +164,6 @@ def _array_without_gaps(numbers: Sequence[str]) -> Column:
     return F.expr(f"array({values})")
 
 
-def _indicator_name(column: str) -> Column:
-    return F.coalesce(F.concat(F.lit(f"{column}_"), column), F.lit(f"{column} missing"))
-
-
 def _fit_scaling(rows: DataFrame, numbers: Sequence[str]) -> list[list]:
     """A constant column is recognised by its extremes, since its deviation may round above 0."""
     constant = F.min("value") == F.max("value")

@@ -15,8 +15,10 @@ from riskloom.scratch import materialize
 from riskloom.settings import FRAUD, KEY, LABEL, LEGIT
 
 _DIALECT = {"header": True, "escape": '"'}
-# Spark reads as null whatever equals this, and by default that would include quoted empty text.
-_READING = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": "￿￿"}
+# Spark reads as null whatever equals its null value, which by default includes quoted empty text.
+# These are Unicode noncharacters, which no interchanged text has.
+_NO_TEXT = "\uffff\uffff"
+_READING = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": _NO_TEXT}
 _WRITING = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MALFORMED = "_malformed"
 _SHOWN_CHARS = 300
