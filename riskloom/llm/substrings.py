@@ -155,7 +155,7 @@ def _later_windows(bundles: DataFrame) -> DataFrame:
 
 
 def _united(spans: Column) -> Column:
-    """Merge sorted spans. None lies inside another, since no two bundles share a suffix."""
+    """Merge sorted spans. They divide up the covered suffixes, so neighbours show every gap."""
     opening = F.filter(spans, lambda s, i: (i == 0) | (s.start > F.get(spans, i - 1).stop))
     last = F.size(spans) - 1
     closing = F.filter(spans, lambda s, i: (i == last) | (s.stop < F.get(spans, i + 1).start))

@@ -14,7 +14,7 @@ CLASHING = """_lane best cell count doc host id_order kept line n_tokens n_words
     odd.name""".split()
 
 # Texts at the edges of what a word is. No-break space and the information separators are no gaps.
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "a b \x1cc\x00d é \U0001f600 É", "\n\nx\n"]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "a\xa0b \x1cc\x00d é \U0001f600 É", "\n\nx\n"]
 
 
 def prose(rng: random.Random, words: int) -> list[str]:
