@@ -70,9 +70,9 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     """List boilerplate lines by ``ROW`` and ``line_no``, with ``template`` and ``n_documents``."""
     routed = _route(keyed_texts(docs), tree.depth)
     in_busy_leaves = spread_join(routed, _recurring(routed, "leaf", tree), ["leaf"], "id_order")
-    lines = materialize(
-        in_busy_leaves.select(*ROW, "line_no", "leaf", _form(F.col("tokens")).alias("form"))
-    ).withColumn("form_hash", F.xxhash64("form"))
+    tokenised = in_busy_leaves.withColumn("tokens", words_of("line"))
+    formed = tokenised.select(*ROW, "line_no", "leaf", _form(F.col("tokens")).alias("form"))
+    lines = materialize(formed).withColumn("form_hash", F.xxhash64("form"))
 
     parsed = spread_join(lines, _generalise(lines, tree), ["leaf", "form_hash"], "id_order")
     found = spread_join(parsed, _recurring(parsed, "template", tree), ["template"], "id_order")
@@ -80,13 +80,14 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
 
 
 def _route(texts: DataFrame, depth: int) -> DataFrame:
-    """Give each line that has a word its ``tokens`` and its ``leaf``."""
+    """Give each ``line`` that has a word its ``leaf``. As tokens it would shuffle far more."""
     leading = [_masked(F.get("tokens", position)) for position in range(depth)]
     return (
         texts.select(*ROW, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        .select(*ROW, "line_no", words_of("line").alias("tokens"))
+        .withColumn("tokens", words_of("line"))
         .withColumn("leaf", F.xxhash64(F.size("tokens"), *leading))
+        .drop("tokens")
     )
 
 
