@@ -44,6 +44,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+$")
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Class names that describe a state or a subject and not the element.
 _MODIFIERS = ("has-", "is-", "no-", "with-", "category-", "tag-")
 
@@ -89,7 +90,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if self._stack[-1][1] is not None:
-            self._parts.append(text := html.unescape(raw))
+            self._parts.append(text := _decoded(raw))
             if self._link_depth:
                 self._link_chars += len(text.strip())
 
@@ -144,10 +145,17 @@ class _Reader:
         return tag
 
 
+def _decoded(raw: str) -> str:
+    """Eight digits are beyond Unicode already, and Python refuses to read thousands of them."""
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw)
+
+
 def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if "class" in values:
+        values["id"] = values.get("id", "").rstrip("0123456789")
     written = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     names = {_SERIAL_NUMBER.sub("*", name) for name in written if not name.startswith(_MODIFIERS)}
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):

@@ -74,6 +74,7 @@ def expression(page: str) -> wrappers.Term:
         (["<h1>a</h1><p>same", "<h1>b</h1><p>same"], "<h1>#slot</> <p>#fixed</>"),
         (["<h1>a<p>b", "<h1>a<h2>c<p>d"], "<h1>#fixed</> <h2>#fixed</>? <p>#slot</>"),
         (["<ul><li>a</ul>", "<ul><li>b<li>c<li>d</ul>"], "<ul><li>#slot</>+</>"),
+        (["<p class=c id=n1>a<p class=c id=n2>b"], "<p.c.n>#slot</>+"),
         (["<dt>a<dd>b", "<dt>c<dd>d<dd>e<dt>f<dd>g"], "(<dt>#slot</> <dd>#slot</>+)+"),
         (["<h1>a</h1>", "<h1>b</h1><p>c<p>d"], "<h1>#slot</> <p>#slot</>*"),
     ],
@@ -92,10 +93,11 @@ def test_mismatches_become_slots_options_and_repeats(pages, inferred):
         ("<p>a <button><div>Buy</div></button>b</b></div><p hidden>no<p>c<!--", "a b\nc"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("plain text", "plain text"),
+        (f"&#{'9' * 5_000}; &#{'0' * 5_000}65;", "\N{REPLACEMENT CHARACTER} A"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article><p>a<table><tr><td>b<td>c<tr><td>d<td>e</table></article>", "a\nb\nc\nd\ne"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_a_page_on_its_own(page, text):
     assert main_text(expression(page)) == text
