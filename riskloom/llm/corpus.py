@@ -5,21 +5,29 @@ comes last, and a hash of its text. Repeated rows have one name and so share eve
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import broadcast_if_fits, estimated_bytes, lookup_join
 from riskloom.scratch import materialize
+from riskloom.session import session_defaults
 
 ROW = ("id_order", "text_hash")
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 4 * 2**20
 
 _LAST_ID = 2**63 - 1
 # Tasks that hold whole texts leave less room for a broadcast than the library's usual limit.
 _BROADCAST_BYTES = 32 * 2**20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand texts to Python a few megabytes at a time, since a worker keeps what it once needed."""
+    return session_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def text_of(column: str = "text") -> Column:
     """A text column in which null reads as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

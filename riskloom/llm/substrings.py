@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import text_function
 from riskloom.llm.bundles import BUNDLE, cut_marked_bundles, lead_prefixes, search_subtree
-from riskloom.llm.corpus import ROW, keyed_texts, spread_join, with_decisions
+from riskloom.llm.corpus import ROW, keyed_texts, small_batches, spread_join, with_decisions
 from riskloom.scratch import materialize
 
 _WIDEST_SHARE = 0.72
@@ -90,7 +90,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """List per ``ROW`` the maximal repeated ``spans`` of words, ``start`` to before ``stop``."""
-    bundles = _shared_bundles(keyed_texts(docs), repeats)
+    with small_batches(docs.sparkSession):
+        bundles = _shared_bundles(keyed_texts(docs), repeats)
     covered = []
     for narrower in repeats.widths[1:]:
         searched = _stored_with_salt(_search_subtrees(bundles, repeats, narrower))

@@ -28,19 +28,15 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import lists_of, offsets_of, owners_of, pieces, run_heads
 from riskloom.llm.bit_packing import pack, unpack, width_for
-from riskloom.llm.corpus import ROW, keyed_texts
+from riskloom.llm.corpus import BATCH_BYTES, ROW, keyed_texts, small_batches
 from riskloom.llm.encoding import Encoder
 from riskloom.operators.joins import broadcast_if_fits
 from riskloom.operators.ordering import running_totals
-from riskloom.session import session_defaults
 
 _BLOCKS = "offset long, n_ids long, doc_ids array<long>, ends array<long>, payload binary"
 _DOCUMENTS = "doc_id long, start long, n_tokens long"
 # Packed ids hardly compress, and small row groups keep a random access short.
 _PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 8 * 2**20}
-_ENCODED_BYTES = 4 * 2**20
-# A task holds a sorted shard and the remembered words, which leaves no room for large batches.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_BYTES)}
 
 
 @dataclass(frozen=True)
@@ -82,7 +78,7 @@ class TokenStore:
             .mapInArrow(encode, _BLOCKS)
             .withColumns({"shard": F.spark_partition_id(), "stop": F.expr("offset + n_ids")})
         )
-        with session_defaults(self.spark, _SMALL_BATCHES):
+        with small_batches(self.spark):
             blocks.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/blocks")
         sizes = self._table("blocks").groupBy("shard").agg(F.max("stop").alias("size"))
         shards = running_totals(sizes, [], "shard", {"shard_stop": "size"}, n_shards)
@@ -123,7 +119,7 @@ def _shard_count(texts: DataFrame, layout: Layout) -> int:
     """Enough shards for their size, and one per core as long as each has a piece to encode."""
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(text_bytes / layout.shard_bytes), min(cores, text_bytes // _ENCODED_BYTES))
+    return max(math.ceil(text_bytes / layout.shard_bytes), min(cores, text_bytes // BATCH_BYTES))
 
 
 def _packed_blocks(
@@ -134,7 +130,7 @@ def _packed_blocks(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     encoder, written = Encoder(definition.value), 0
-    for docs in (b[piece] for b in batches for piece in pieces(b["text"], 2 * _ENCODED_BYTES)):
+    for docs in (b[piece] for b in batches for piece in pieces(b["text"], 2 * BATCH_BYTES)):
         encoded = encoder.encode(docs["text"])
         ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
         starts = offsets_of(encoded.value_lengths().to_numpy() + 1)
