@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import text_function
-from riskloom.llm.corpus import ROW, keyed_texts, row_key, spread_join, with_decisions
+from riskloom.llm.corpus import (
+    ROW,
+    keyed_texts,
+    row_key,
+    small_batches,
+    spread_join,
+    with_decisions,
+)
 from riskloom.llm.sketching import SUMMARY, Similarity, shingle_sets, summarise
 from riskloom.llm.verification import bucket_members, choose_hubs, confirmed_links
 from riskloom.operators.components import connected_components
@@ -51,7 +58,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(docs)
     summary = text_function(partial(summarise, similarity=similarity), SUMMARY)
     summarised = texts.select("doc_id", *ROW, summary("text").alias("summary"))
-    rows = materialize(summarised.select("doc_id", *ROW, "summary.*"))
+    with small_batches(docs.sparkSession):
+        rows = materialize(summarised.select("doc_id", *ROW, "summary.*"))
 
     nodes = _distinct_sets(rows)
     members = bucket_members(nodes)
@@ -88,4 +96,5 @@ def _read_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     found = with_decisions(texts, wanted.select(*ROW), "left_semi").dropDuplicates(list(ROW))
     as_set = text_function(shingles, "array<bigint>")("text").alias("shingles")
     described = found.join(wanted, list(ROW))
-    return materialize(described.select("node", "hub", "n_shingles", "bands", as_set))
+    with small_batches(texts.sparkSession):
+        return materialize(described.select("node", "hub", "n_shingles", "bands", as_set))
