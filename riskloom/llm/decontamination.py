@@ -2,20 +2,23 @@
 
 Texts are reduced to templates, in which those values are typed placeholders and all else is lower
 case without punctuation. Windows of the templates are hash-joined. The windows that match an item
-at one offset form an alignment, which counts if its slots are filled consistently. Everything is
-built from Spark's own functions.
+at one offset form an alignment, which counts if its slots are filled consistently. Each text is also
+read as a template without slots, so that a literal quotation counts however it is capitalised and
+whatever was changed around it. Everything is built from Spark's own functions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import ROW, keyed_texts, text_of, with_decisions, without_rows
+from riskloom.llm.corpus import ROW, keyed_texts, spread_join, text_of, with_decisions, without_rows
 from riskloom.scratch import materialize
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
+_ITEM = ("item_id", "item_hash", "item_tokens")
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°]"
 
 # English number words, units of measure and money, and words that often open a sentence.
@@ -47,7 +50,8 @@ class Overlap:
 
     An alignment may have ``max_conflicts``: one value of the item replaced by two different ones,
     or two of its names by the same. With fewer than ``min_literals`` plain words it says nothing
-    about the question, and so counts only if the values are the item's own.
+    about the question, and so counts only if the values are the item's own. The literal stretches
+    of a rejected alignment still count.
     """
 
     window: int = 8
@@ -98,18 +102,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overl
     """List each ``ROW`` with each ``item_id`` in it, its ``coverage`` and ``reparameterised``."""
     index = materialize(_item_windows(benchmark, overlap))
     size, lengths = index.agg(F.count("*"), F.collect_set(F.size("template"))).first()
-    tokens = _with_tokens(keyed_texts(docs))
-    templates = tokens.select(*ROW, "values", _template(with_names=F.lit(True)))
+    readings = _readings(_with_tokens(keyed_texts(docs)), ROW, _template(with_names=True))
     each_length = F.explode(F.lit(lengths or [overlap.window])).alias("length")
-    windows = _windows(templates.select("*", each_length))
+    windows = _windows(readings.select("*", each_length), overlap)
+    candidates = materialize(_cut_out(_prefiltered(windows, index, size)).drop("reading"))
 
     items = index.withColumnsRenamed({"at": "item_at", "values": "item_values"})
-    hits = _prefiltered(windows, index, size).join(items, ["window", "template"])
+    hits = spread_join(candidates, items, ["window", "template"], "id_order")
     covered = F.size(_union(F.col("positions")))
     is_long = F.col("longest") >= overlap.min_tokens
     return (
         _consistent_alignments(hits, overlap)
-        .groupBy(*ROW, "item_id", "item_hash", "item_tokens")
+        .groupBy(*ROW, *_ITEM)
         .agg(
             (covered / F.col("item_tokens")).alias("coverage"),
             F.max(F.size("positions")).alias("longest"),
@@ -125,7 +129,7 @@ def _with_tokens(texts: DataFrame) -> DataFrame:
     return tokens.withColumn("values", F.transform("tokens", F.lower))
 
 
-def _template(with_names: Column) -> Column:
+def _template(with_names: bool) -> Column:
     """Put placeholders for the slots. A name is a word in mixed case that is no usual opener."""
 
     def canonical(token: Column, value: Column) -> Column:
@@ -134,51 +138,54 @@ def _template(with_names: Column) -> Column:
         return (
             F.when(is_figure | value.isin(_NUMBERS), NUMBER)
             .when(value.isin(_UNITS), UNIT)
-            .when(with_names & is_name, NAME)
+            .when(F.lit(with_names) & is_name, NAME)
             .otherwise(value)
         )
 
-    return F.zip_with("tokens", "values", canonical).alias("template")
+    return F.zip_with("tokens", "values", canonical)
 
 
 def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
-def _windows(templates: DataFrame) -> DataFrame:
-    """Cut ``template`` and ``values`` into all windows of ``length``, with their starts and hashes.
+def _readings(tokens: DataFrame, keys: Sequence[str], *templates: Column) -> DataFrame:
+    """Give each text a row per ``reading``: number 0 is the literal one, then the templates."""
+    every = tokens.select(*keys, "values", F.array("values", *templates).alias("readings"))
+    return every.select(*keys, "values", F.posexplode("readings").alias("reading", "template"))
 
-    A window of slots alone would match every table of figures, so its values are hashed instead.
-    Placeholders sort before all letters, which tells such a window by its greatest token.
-    """
+
+def _windows(readings: DataFrame, overlap: Overlap) -> DataFrame:
+    """Hash the ``window`` of ``length`` tokens ``at`` each place, without copying it."""
     count = F.size("template") - F.col("length") + 1
     starts = F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("at")
-    hashed = F.when(_is_slot(F.array_max("template")), F.col("values")).otherwise(F.col("template"))
-    return (
-        templates.select("*", starts)
-        .withColumns({name: F.slice(name, "at", "length") for name in ("template", "values")})
-        .withColumn("window", F.xxhash64(hashed))
-        .drop("length")
-    )
+    tokens = [
+        F.when(F.col("length") > step, F.get("template", F.col("at") + (step - 1)))
+        for step in range(overlap.window)
+    ]
+    is_literal = F.col("reading") == 0
+    return readings.select("*", starts).withColumn("window", F.xxhash64(is_literal, *tokens))
+
+
+def _cut_out(windows: DataFrame) -> DataFrame:
+    """Reduce ``template`` and ``values`` from the whole text's to the window's."""
+    parts = {name: F.slice(name, "at", "length") for name in ("template", "values")}
+    return windows.withColumns(parts).drop("length")
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Index each item with its names as slots, and as plain words for copies in a single case."""
-    items = _with_tokens(benchmark.select("item_id", text_of().alias("text")).distinct())
-    readings = items.where(F.size("tokens") >= overlap.shortest_item).select(
-        "*", F.explode(F.lit([True, False])).alias("with_names")
-    )
-    return _windows(
-        readings.select(
-            "item_id",
-            F.xxhash64("text").alias("item_hash"),
-            F.size("tokens").alias("item_tokens"),
-            "with_names",
-            "values",
-            _template(F.col("with_names")),
-            F.least(F.size("tokens"), F.lit(overlap.window)).alias("length"),
-        )
+    """Index each item with its names as slots, and as plain words for variants in a single case.
+
+    A window of slots alone would match every table of figures, so only its literal reading is kept.
+    """
+    items = (
+        _with_tokens(benchmark.select("item_id", text_of().alias("text")).distinct())
+        .withColumns({"item_hash": F.xxhash64("text"), "item_tokens": F.size("tokens")})
+        .where(F.col("item_tokens") >= overlap.shortest_item)
     )
+    readings = _readings(items, _ITEM, _template(with_names=True), _template(with_names=False))
+    sized = readings.withColumn("length", F.least("item_tokens", F.lit(overlap.window)))
+    return _cut_out(_windows(sized, overlap)).where(~F.forall("template", _is_slot))
 
 
 def _prefiltered(windows: DataFrame, index: DataFrame, index_size: int) -> DataFrame:
@@ -203,8 +210,7 @@ def _consistent_alignments(hits: DataFrame, overlap: Overlap) -> DataFrame:
         F.col("values").alias("now"),
     )
     offset = (F.col("at") - F.col("item_at")).alias("offset")
-    reading = ("item_id", "item_hash", "item_tokens", "with_names")
-    alignments = hits.groupBy(*ROW, *reading, offset).agg(
+    alignments = hits.groupBy(*ROW, *_ITEM, "reading", offset).agg(
         F.sort_array(_union(positions)).alias("positions"),
         _union(F.filter(pairs, lambda pair: _is_slot(pair.kind))).alias("slots"),
     )

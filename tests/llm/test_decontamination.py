@@ -13,6 +13,7 @@ TRIP = (
     "How much farther does {a} walk than {b}?"
 )
 ASKED = TRIP.format(a="Mira", b="Tom", x=12, y=5, u="km")
+VARIED = TRIP.format(a="Jo", b="Li", x=3, y=4, u="m")
 LONG = prose(random.Random(1), 40)
 ITEMS = [(1, ASKED), (1, ASKED), (2, "Name the largest rocky planet."), (3, "What is 12 + 7?")]
 ITEMS += [(None, " ".join(LONG)), (4, "Why not?"), (5, None), (6, "")]
@@ -30,8 +31,13 @@ CASES = {
         (1, True),
     ),
     "one name for two people": (TRIP.format(a="Jo", b="Jo", x=1, y=2, u="m"), None),
-    "two names for one person": (ASKED.replace("Mira", "Jo", 1), None),
-    "two units for one": (ASKED.replace("km", "hours", 1), None),
+    "two names for one person": (VARIED.replace("Jo", "Bo", 1), None),
+    "two units for one": (VARIED.replace("3 m", "3 hours"), None),
+    "quoted after another name": (ASKED.replace("Mira", "Jo", 1), (1, False)),
+    "quoted after another unit": (ASKED.replace("km", "hours", 1), (1, False)),
+    "title case": (ASKED.title(), (1, False)),
+    "other figures in lower case": (ASKED.lower().replace("12", "8").replace("5", "2"), (1, True)),
+    "13 words that open a sentence": (" ".join(LONG[9:22]).capitalize(), (None, False)),
     "other question": ("Mira rides 12 km to the lake and Tom swims 5 km. Who is home first?", None),
     "short item": (f"{FILLER} name the largest rocky planet {FILLER}", (2, False)),
     "bare sum": ("So what is 12 + 7?", (3, False)),
@@ -80,6 +86,12 @@ def test_filtering_judges_each_row_whatever_its_id(spark):
     assert in_any_order(row[:2] for row in kept.collect()) == [(1, FILLER)] * 2 + [(None, None)]
 
 
+def test_a_much_quoted_item_of_a_benchmark_too_large_to_broadcast(spark, cramped):
+    texts = [ASKED, VARIED, FILLER] * 40
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark))
+    assert [row.reparameterised for row in sorted(found.collect())] == [False, True, None] * 40
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(documents(spark, [(1, ASKED)]), benchmark(spark, [])).count() == 1
