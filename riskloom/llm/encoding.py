@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.arrays import lists_of, offsets_of
 from riskloom.llm.words import Words
@@ -38,6 +39,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.by_word = self._ignores_gaps()
         self._marks = "".join(filter(self._starts_a_piece, punctuation)).encode()
+        self._ends_word = self._word_end_marks()
         self._words = pa.array([], pa.large_binary())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -73,13 +75,25 @@ class Encoder:
             )
         )
 
+    def _word_end_marks(self) -> np.ndarray | None:
+        """Mark the ids that end a word, if the vocabulary has one for every last byte."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+            return None
+        ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), ends)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of distinct words, encoding only those that are not remembered."""
         matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         slots = np.full(len(words), -1)
         slots[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new_words = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new_words))
+        unknown = np.flatnonzero(slots < 0)
+        only_letters = pc.utf8_is_alpha(words.take(unknown).view(pa.large_string()))
+        unknown = unknown[pc.sort_indices(only_letters).to_numpy()]
+        new_words = words.take(unknown)
+        slots[unknown] = len(self._words) + np.arange(len(new_words))
 
         texts = new_words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         calls = range(0, len(texts), _WORDS_PER_CALL)
@@ -91,6 +105,15 @@ class Encoder:
         return word_ids.take(slots)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text, and cut its ids at the word ends if each word has just one."""
+        if self._ends_word is not None and "".join(words).isalpha():
+            ids = np.array(self._ids(" ".join(words)), np.int32)
+            stops = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(stops) == len(words):
+                return lists_of(ids, np.concatenate([[0], stops]))
+        return self._encode_separated(words)
+
+    def _encode_separated(self, words: list[str]) -> pa.ListArray:
         """Encode words as one text with a separator after each, unless a word gives that id too."""
         ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.int32)
         ends = np.flatnonzero(ids == ids[-1])

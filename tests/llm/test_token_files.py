@@ -63,6 +63,14 @@ def test_remembering_words_changes_no_id(both, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == plain_ids(tokenizer, texts)
 
 
+def test_words_of_any_letters_keep_their_ids(both):
+    encoder, tokenizer = both
+    letters = [letter for letter in map(chr, range(0x3000)) if letter.isalpha()]
+    # Lower-cased, the dotted capital I leaves a combining mark that splits its word.
+    texts = [f"a{letter}b {letter}" for letter in letters] + ["aİb"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == plain_ids(tokenizer, texts)
+
+
 def test_a_full_memory_changes_no_id(both, monkeypatch):
     monkeypatch.setattr(encoding, "MEMORY_BYTES", 0)
     encoder, tokenizer = both
