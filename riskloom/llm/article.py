@@ -2,21 +2,22 @@
 
 The wrapper tells much by itself: fixed text is the site's template, slots full of links are menus,
 and repeated records are comments or teasers. The article is the innermost element with most of the
-other text. Parts that the markup openly calls something else are set aside first.
+other text, within the ``<article>`` that has the page's title if there is one. Parts that the
+markup openly calls something else are set aside first.
 """
 
 import re
 from collections.abc import Callable
 
-from riskloom.llm.markup import BOXES, HEADINGS
+from riskloom.llm.markup import BOXES, HEADINGS, Text
 from riskloom.llm.wrappers import GROUP, TEXT, Term
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
+_SURROUNDING_TAGS = frozenset("aside dialog fieldset footer menu nav".split())
 _SURROUNDING_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs complementary consent
     contentinfo cookie cookies footer form header hidden masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related share sidebar social sponsor sponsored
+    newsletter notice pagination popup promo related search share sidebar social sponsor sponsored
     subscribe widget""".split()
 )
 _DISCUSSION_WORDS = frozenset("comment comments discussion replies reply".split())
@@ -36,8 +37,9 @@ def main_text(page: Term) -> str:
     _prune(page, _is_never_article)
     remaining_chars = _plain_chars(page)
     _prune(page, lambda element, in_article: _surrounds(element, in_article, remaining_chars))
-    parts = _article_parts(page)
-    slots = [term for part in parts for term in part.walk() if term.label == TEXT]
+    marked = _marked_article(page)
+    parts = _article_parts(marked) + _plain_boxes(marked) if marked else _article_parts(page)
+    slots = dict.fromkeys(slot for part in parts for slot in _slots(part))
     titles = {slot for part in parts for title in _titles(part) for slot in title.walk()}
 
     prose = [slot for slot in slots if not _is_menu(slot)]
@@ -47,7 +49,37 @@ def main_text(page: Term) -> str:
     if 2 * sum(map(_mean_chars, template)) >= sum(map(_mean_chars, prose)):
         template = set()
     chosen = set(prose) - template | titles
-    return "\n".join(block.text for block in sorted(b for slot in chosen for b in slot.texts))
+    blocks = {block for slot in chosen for block in slot.texts}
+    return "\n".join(block.text for block in sorted(blocks | _links_amid(chosen - titles, parts)))
+
+
+def _links_amid(prose: set[Term], parts: list[Term]) -> set[Text]:
+    """Blocks of links that stand between blocks of prose, unless they have a box to themselves."""
+    places = [block.place for slot in prose for block in slot.texts]
+    first, last = min(places, default=0), max(places, default=0)
+    found, pending = set(), list(parts)
+    for term in pending:
+        if term.label == TEXT and _is_menu(term) and not _is_fixed(term):
+            found.update(block for block in term.texts if first < block.place < last)
+        elif _tag(term) != "div" or not prose.isdisjoint(term.walk()):
+            pending.extend(term.body)
+    return found
+
+
+def _marked_article(page: Term) -> Term | None:
+    """The innermost ``<article>`` that stands alone and holds every title but the site's own."""
+    titles = {title for title in _titles(page) if not _is_fixed(title.walk()[-1])}
+    articles = (term for term in reversed(page.walk()) if _tag(term) == "article")
+    return next((a for a in articles if not a.repeated and set() < titles <= {*_titles(a)}), None)
+
+
+def _plain_boxes(article: Term) -> list[Term]:
+    """The boxes that hold no series of boxes or records, as comments and teasers would."""
+
+    def is_series(term: Term) -> bool:
+        return term.repeated and _tag(term) in BOXES or _is_record(term)
+
+    return [box for box in _boxes(article) if not any(map(is_series, box.walk()))]
 
 
 def _prune(term: Term, unwanted: Callable[[Term, bool], bool], in_article: bool = False) -> None:
@@ -68,15 +100,18 @@ def _prune(term: Term, unwanted: Callable[[Term, bool], bool], in_article: bool
 
 
 def _is_never_article(element: Term, _in_article: bool) -> bool:
+    if _tag(element) in _ARTICLE_TAGS and not element.repeated and _titles(element):
+        return False
     return _tag(element) in _SURROUNDING_TAGS or bool(_name_words(element) & _DISCUSSION_WORDS)
 
 
 def _surrounds(element: Term, in_article: bool, page_chars: int) -> bool:
     marks = _name_words(element) & _SURROUNDING_WORDS
     if marks == {"header"}:
+        if in_article:
+            return not any(_tag(term) in HEADINGS or _tag(term) == "th" for term in element.walk())
         # The article's own header has its title, which is not the same on every page.
-        slots = [slot for title in _titles(element) for slot in title.walk() if slot.label == TEXT]
-        return not any(in_article or slot.constant is None for slot in slots)
+        return not any(slot.constant is None for t in _titles(element) for slot in _slots(t))
     # A frame around the whole page may well be a form, or be named after its sidebar.
     return bool(marks) and not (
         2 * _plain_chars(element) > page_chars
@@ -202,6 +237,10 @@ def _plain_chars(term: Term) -> int:
     return sum(len(block.text) - block.link_chars for inner in term.walk() for block in inner.texts)
 
 
+def _slots(term: Term) -> list[Term]:
+    return [inner for inner in term.walk() if inner.label == TEXT]
+
+
 def _titles(term: Term) -> list[Term]:
     return [inner for inner in term.walk() if _tag(inner) == "h1"]
 

@@ -20,7 +20,10 @@ _PROSE = """address blockquote caption dd dl dt figcaption figure hgroup legend
 _BLOCKS = BOXES | HEADINGS | frozenset(_PROSE.split())
 _BREAKS = frozenset(("br", "hr"))
 _WIDGETS = frozenset("audio button canvas noscript object select svg template video".split())
-# The open elements that a start tag ends. Any block also ends a paragraph or a heading.
+# Inline elements without a meaning of their own, and the names that set one apart from the text.
+_SPANS = frozenset(("ins", "span"))
+_SET_APART = re.compile(r"\b(?:ads?|adsbygoogle|advert\w*|banner|footer)\b|\.hidden(?!-)")
+# The open elements that a start tag ends. Any block also ends a paragraph, heading or span.
 _ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -29,7 +32,7 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_ENDED_BY_ANY = HEADINGS | {"p"}
+_ENDED_BY_ANY = HEADINGS | {"p", "span"}
 # Deeper elements only separate texts, which keeps every walk over a page shallow.
 _DEEPEST = 60
 
@@ -121,6 +124,9 @@ class _Reader:
                     content.append(element := Element(_label(tag, attributes), []))
                     content = element.children
             self._push(tag, content)
+        elif (tag in _SPANS or "-" in tag) and not attributes.endswith("/"):
+            if self._open[tag] or _SET_APART.search(_label(tag, attributes)):
+                self._push(tag, None)
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -154,7 +160,10 @@ def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return tag
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if "class" in values:
+    if tag in HEADINGS:
+        # A heading's id is made of its own words and says nothing of the layout.
+        values.pop("id", None)
+    elif "class" in values:
         values["id"] = values.get("id", "").rstrip("0123456789")
     written = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     names = {_SERIAL_NUMBER.sub("*", name) for name in written if not name.startswith(_MODIFIERS)}

@@ -103,6 +103,49 @@ def test_a_page_on_its_own(page, text):
     assert main_text(expression(page)) == text
 
 
+# ``K9`` stands for a block of nine words that belongs to the article, ``D9`` for words that do not.
+OUTLINES = {
+    "links amid prose": """<h1>K5</h1><ul><li><a href=x>D1</a><li><a href=y>D1</a></ul><p>K40
+        <h2><a href=#a>K3</a></h2><ol><li><a href=x>K4</a></ol><div><a href=z>D3</a></div><p>K40""",
+    "inline advert": """<h1>K5</h1><p>K40</p><ins class=adsbygoogle>D9</ins>
+        <span class=ad><span>D2</span>D9</span><p><span class=hidden-xs>K40</span>""",
+    "hidden spans": '<h1>K5<p>K40<span hidden>D4<p>K40<span style="display:none">D3</span>',
+    "custom tags": "<cookie-banner>D20</cookie-banner><h1>K5<p>K40<p>K9</p><site-footer>D8",
+    "table head": "<main><h1>K5<p>K40<table><tr class=header><th>K1<th>K1<tr><td>K2<td>K2</table>",
+    "section heads": """<article><header><h1>K5</header><section><header><h2>K3</header><p>K40
+        </section><section><header><h2>K3</header><p>K40</section></article>""",
+    "heading ids": "<h1>K5<p>K40<h2 id=related-work>K2<p>K30<h2 id=discussion>K1<p>K30",
+    "short article": "<div class=x><p>D60<p>D50</div><article><h1>K2<p>K3</article><div>D30</div>",
+    "article in parts": """<article><h1>K5</h1><div class=a><p>K12</div><div class=b><p>K90<p>K90
+        </div><div class=c><p>K12</div></article>""",
+    "comments inside": """<article class=comments-open><h1>K5<p>K40<p>K9<section><h3>Views</h3>
+        <article><b>D1</b><p>D50</article><article><b>D1</b><p>D50</article></section></article>""",
+    "controls": "<h1>K5<p>K40<fieldset><legend>D2</fieldset><div role=search>D3</div><p>K40",
+}
+
+
+@pytest.mark.parametrize("n_pages", [1, 6])
+@pytest.mark.parametrize("outline", OUTLINES)
+def test_the_article_stays_whole_and_alone(outline, n_pages):
+    rng = random.Random(1)
+
+    def filled() -> tuple[str, str]:
+        article = []
+
+        def words(mark: re.Match) -> str:
+            text = " ".join(prose(rng, int(mark[2])))
+            article.extend([text] if mark[1] == "K" else [])
+            return text
+
+        return re.sub(r"\b([KD])(\d+)\b", words, OUTLINES[outline]), "\n".join(article)
+
+    articles = dict(filled() for _ in range(n_pages))
+    wrapper = wrappers.to_bytes(reduce(wrappers.generalise, map(expression, articles)))
+    for page, article in zip(map(expression, articles), articles.values()):
+        wrappers.match(page, wrappers.from_bytes(wrapper))
+        assert main_text(page) == article
+
+
 SOUP = "<p> </p> <div> </div> <h1> <li> <td> <nav> <svg> <br> <!-- --> < > \" = a b &amp;".split()
 
 
