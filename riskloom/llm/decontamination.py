@@ -152,7 +152,9 @@ def _is_slot(token: Column) -> Column:
 def _readings(tokens: DataFrame, keys: Sequence[str], *templates: Column) -> DataFrame:
     """Give each text a row per ``reading``: number 0 is the literal one, then the templates."""
     every = tokens.select(*keys, "values", F.array("values", *templates).alias("readings"))
-    return every.select(*keys, "values", F.posexplode("readings").alias("reading", "template"))
+    # For an inner generator Spark would add a filter that computes all templates a second time.
+    each = F.posexplode_outer("readings").alias("reading", "template")
+    return every.select(*keys, "values", each)
 
 
 def _windows(readings: DataFrame, overlap: Overlap) -> DataFrame:
@@ -190,7 +192,9 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _prefiltered(windows: DataFrame, index: DataFrame, index_size: int) -> DataFrame:
     """Drop, before any shuffle, nearly all windows that are not indexed: a blocked Bloom filter."""
-    slot = F.pmod("window", F.lit(min(index_size + 1, _MOST_SLOTS))).alias("slot")
+    # Unlike a remainder this is never null, which spares the join a test that would hash again.
+    n_slots = min(2 ** index_size.bit_length(), _MOST_SLOTS)
+    slot = F.col("window").bitwiseAND(n_slots - 1).alias("slot")
     mask = " | ".join(
         f"shiftleft(1L, int(shiftrightunsigned(window, {58 - 6 * bit}) & 63))"
         for bit in range(_FILTER_BITS)
