@@ -64,6 +64,16 @@ def format_conversations(
     turns of their own. The rows without ``conv_id`` are one conversation. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    return format_segments(conversations, budget, tokens).select("conv_id", F.inline("windows"))
+
+
+def format_segments(
+    conversations: DataFrame, budget: Budget = Budget(), tokens: Column | None = None
+) -> DataFrame:
+    """Like ``format_conversations``, but with a row per ``segment`` that lists its ``windows``.
+
+    A segment that ``is_whole`` is the only one of its conversation.
+    """
     counted = F.regexp_count(text_of(), F.lit(_TOKEN)) if tokens is None else tokens
     turns = conversations.select(
         # Structs are equal also where their fields are null.
@@ -74,7 +84,8 @@ def format_conversations(
         (F.greatest(counted.cast("bigint"), F.lit(0)) + template.FRAME_TOKENS).alias("tokens"),
     )
     measured = _with_prefix_sums(_in_segments(turns, budget), budget)
-    return _render(_pack(measured), budget)
+    rendered = F.transform("windows", lambda window: _render(window, budget))
+    return _pack(measured).withColumn("windows", rendered)
 
 
 def _turn_order() -> list[Column]:
@@ -139,6 +150,7 @@ def _pack(turns: DataFrame) -> DataFrame:
     segments = turns.groupBy("chat", "segment").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.sort_array(F.collect_list(opener)).alias("own"),
+        F.every(F.isnull("place")).alias("is_whole"),
     )
 
     def fits(turn: Column, opener: Column) -> Column:
@@ -157,12 +169,13 @@ def _pack(turns: DataFrame) -> DataFrame:
         return F.struct(opener.position.alias("first_turn"), inside.alias("turns"))
 
     openers = F.aggregate("own", F.array(F.get("own", 0)), open_if_full)
-    return segments.select("chat.conv_id", F.inline(F.transform(openers, window)))
+    windows = F.transform(openers, window).alias("windows")
+    return segments.select("chat.conv_id", "segment", "is_whole", windows)
 
 
-def _render(windows: DataFrame, budget: Budget) -> DataFrame:
+def _render(window: Column, budget: Budget) -> Column:
     def is_new(turn: Column) -> Column:
-        return turn.position >= F.col("first_turn")
+        return turn.position >= window.first_turn
 
     def mask(so_far: Column, turn: Column) -> Column:
         start = so_far.chars + F.length(turn.header)
@@ -173,15 +186,15 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
 
     no_spans = F.array().cast("array<struct<start: int, stop: int>>")
     no_mask = F.struct(F.lit(0).alias("chars"), no_spans.alias("spans"))
-    written = F.transform("turns", lambda t: F.concat(t.header, t.text, F.lit(template.CLOSE)))
-    n_tokens = F.aggregate("turns.tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    return windows.select(
-        "conv_id",
-        "first_turn",
-        F.size("turns").alias("n_turns"),
-        F.size(F.filter("turns", lambda turn: ~is_new(turn))).alias("n_repeated"),
+    turns = window.turns
+    written = F.transform(turns, lambda t: F.concat(t.header, t.text, F.lit(template.CLOSE)))
+    n_tokens = F.aggregate(turns.tokens, F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return F.struct(
+        window.first_turn.alias("first_turn"),
+        F.size(turns).alias("n_turns"),
+        F.size(F.filter(turns, lambda turn: ~is_new(turn))).alias("n_repeated"),
         F.array_join(written, "").alias("text"),
-        F.aggregate("turns", no_mask, mask).spans.alias("loss_spans"),
+        F.aggregate(turns, no_mask, mask).spans.alias("loss_spans"),
         n_tokens.alias("n_tokens"),
         (n_tokens > budget.tokens).alias("over_budget"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import chat_template, recipes
-from riskloom.llm.chat import Budget, format_conversations
+from riskloom.llm.chat import Budget, format_conversations, format_segments
 from riskloom.llm.corpus import words_of
 from riskloom.llm.decontamination import Overlap, find_contamination
 from riskloom.llm.extraction import extract_articles
@@ -121,31 +121,37 @@ def format_and_verify_chats(conversations: DataFrame, budget: Budget = Budget())
     """Format conversations, parse the windows again and digest each one's turns and targets.
 
     They equal those of the input if every turn is new in one window and every assistant text is
-    under the mask once. A SHA-256 cannot be taken in parts, so this check, unlike the formatting,
-    needs each conversation's text in one row.
+    under the mask once. A conversation of one segment is digested where it was formatted. A SHA-256
+    cannot be taken in parts, so this check, unlike the formatting, gathers a longer one in one row.
     """
-    turns = F.slice(chat_template.read_turns("text"), F.col("n_repeated") + 1, "n_turns")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    targets = chat_template.read_targets("text", "loss_spans")
-    window = F.struct("first_turn", lines.alias("turns"), targets.alias("targets"))
-
-    def joined(field: str) -> Column:
-        return F.array_join(F.flatten(f"windows.{field}"), "")
-
-    return (
-        format_conversations(conversations, budget)
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(window)).alias("windows"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            F.size(F.flatten("windows.turns")).cast("bigint").alias("n_turns"),
-            F.sha2(joined("turns"), 256).alias("turns_sha256"),
-            F.length(joined("targets")).cast("bigint").alias("loss_chars"),
-            F.sha2(joined("targets"), 256).alias("loss_sha256"),
-            "formatted_chars",
-            F.size("windows").cast("bigint").alias("n_windows"),
-        )
+
+    def new_lines(window: Column) -> Column:
+        new = F.slice(chat_template.read_turns(window.text), window.n_repeated + 1, window.n_turns)
+        return F.transform(new, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+
+    def targets(window: Column) -> Column:
+        return chat_template.read_targets(window.text, window.loss_spans)
+
+    def part(text: Column) -> Column:
+        content = F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+        return F.struct("segment", content.alias("content"))
+
+    def digest(text: Column) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list(part(text))).content, "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    read_back = format_segments(conversations, budget).withColumns(
+        {
+            "lines": F.flatten(F.transform("windows", new_lines)),
+            "loss": F.array_join(F.flatten(F.transform("windows", targets)), ""),
+        }
+    )
+    digested = read_back.groupBy("conv_id", "is_whole").agg(
+        F.sum(F.size("lines")).alias("n_turns"),
+        digest(F.array_join("lines", "")).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
+        F.sum(F.length(F.array_join("windows.text", ""))).alias("formatted_chars"),
+        F.sum(F.size("windows")).alias("n_windows"),
     )
+    return digested.drop("is_whole")
