@@ -3,8 +3,11 @@
 Every page takes part in its host's wrapper. Pages of the same shape merge where they are read, in
 any order with the same result. Different shapes are then aligned one after another in a fixed
 order, in lanes that merge level by level, so the largest host is spread over many tasks and the
-wrapper does not depend on the partitioning. Only wrappers are shuffled for that, and each has a
-bounded size.
+wrapper does not depend on the partitioning. Only wrappers and their keys are shuffled for that.
+
+A wrapper keeps every term that pages can share, so it grows with the layouts of its host. Names
+that a single page has, such as generated ids, are counted beforehand and left out: nothing could be
+aligned with them, and that page has their figures itself.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,8 +27,10 @@ from riskloom.llm.corpus import spread_join, text_of
 from riskloom.llm.markup import read_page
 from riskloom.llm.url_filter import host_of
 from riskloom.llm.wrappers import Term
+from riskloom.scratch import materialize
 
 _WRAPPERS = "host string, shape long, wrapper binary"
+_SHAPES = f"{_WRAPPERS}, pages long, keys array<string>"
 # The lanes of a host at each level of merging; each number divides the one before.
 _LANES = (4_096, 64, 1)
 _TERMS_PER_TASK = 200_000
@@ -55,7 +60,8 @@ def extract_articles(pages: DataFrame, known: DataFrame | None = None) -> DataFr
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """Infer each ``host``'s ``wrapper``, which ``wrappers.from_bytes`` reads and ``str`` shows."""
     hosted = _with_host(pages).where("host <> ''").select("host", "html")
-    partial = hosted.mapInArrow(_merge_equal_shapes, _WRAPPERS)
+    shapes = materialize(hosted.mapInArrow(_merge_equal_shapes, _SHAPES))
+    partial = shapes.drop("pages", "keys").join(_unshared_keys(shapes), ["host", "shape"], "left")
     for lanes in _LANES:
         partial = (
             partial.withColumn("lane", F.col("shape") % lanes)
@@ -71,6 +77,18 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host_of(url).alias("host"), html.alias("html"))
 
 
+def _unshared_keys(shapes: DataFrame) -> DataFrame:
+    """List by ``host`` and ``shape`` the keys that only one page of the host has."""
+    return (
+        shapes.select("host", "shape", "pages", F.explode("keys").alias("key"))
+        .groupBy("host", "key")
+        .agg(F.sum("pages").alias("pages"), F.min("shape").alias("shape"))
+        .where("pages = 1")
+        .groupBy("host", "shape")
+        .agg(F.collect_list("key").alias("unshared"))
+    )
+
+
 def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     merged: dict[tuple[str, int], Term] = {}
     held = 0
@@ -86,23 +104,24 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         else:
             merged[key], held = page, held + len(terms)
         if held > _TERMS_PER_TASK:
-            yield from _batches(merged.items())
+            yield from _shape_batches(merged)
             merged, held = {}, 0
-    yield from _batches(merged.items())
+    yield from _shape_batches(merged)
 
 
 def _merge_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each lane into one wrapper, whose lane is its shape at the next level."""
 
+    def of_row(row: dict) -> Term:
+        unshared = set(row.get("unshared") or ())
+        return wrappers.without_keys(wrappers.from_bytes(row["wrapper"]), unshared)
+
     def of_shape(rows: Iterable[dict]) -> Term:
-        return reduce(wrappers.generalise, (wrappers.from_bytes(row["wrapper"]) for row in rows))
+        return reduce(wrappers.generalise, map(of_row, rows))
 
     def of_lane(rows: Iterable[dict]) -> Term:
         shapes = (of_shape(equal) for _, equal in groupby(rows, itemgetter("shape")))
-        wrapper = wrappers.forget_rare_terms(next(shapes))
-        for shape in shapes:
-            wrappers.forget_rare_terms(wrappers.generalise(wrapper, shape))
-        return wrapper
+        return reduce(wrappers.generalise, shapes)
 
     lanes = groupby(_rows(batches, "wrapper"), itemgetter("host", "lane"))
     return _batches((key, of_lane(rows)) for key, rows in lanes)
@@ -127,6 +146,15 @@ def _rows(batches: Iterator[pa.RecordBatch], large: str) -> Iterator[dict]:
             yield from batch[piece].to_pylist()
 
 
+def _shape_batches(merged: dict[tuple[str, int], Term]) -> Iterator[pa.RecordBatch]:
+    remaining = iter(merged.values())
+    for batch in _batches(merged.items()):
+        shapes = list(islice(remaining, len(batch)))
+        pages = pa.array([shape.pages for shape in shapes], pa.int64())
+        keys = pa.array([[*wrappers.named_keys(shape)] for shape in shapes], pa.list_(pa.string()))
+        yield batch.append_column("pages", pages).append_column("keys", keys)
+
+
 def _batches(merged: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[pa.RecordBatch]:
     rows = (
         {"host": host, "shape": shape, "wrapper": wrappers.to_bytes(wrapper)}

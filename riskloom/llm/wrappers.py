@@ -18,8 +18,6 @@ from riskloom.llm.markup import BOXES, Element, Text
 
 TEXT, GROUP = "#text", "#group"
 
-# Terms in a wrapper. Beyond that the rarest are forgotten, and are judged page by page.
-MOST_TERMS = 1_000
 _LONGEST_GROUP = 4
 _NAMELESS = BOXES | {"ol", "ul"}
 
@@ -122,14 +120,20 @@ def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Te
     yield from ((None, theirs) for theirs in right[at_right:])
 
 
-def forget_rare_terms(wrapper: Term) -> Term:
-    """Cut a wrapper down to its ``MOST_TERMS`` most frequent terms, outer ones first in a tie."""
-    terms = wrapper.walk()
-    if len(terms) > MOST_TERMS:
-        kept = set(sorted(terms, key=lambda term: -term.pages)[:MOST_TERMS])
-        for term in kept:
-            term.body = [inner for inner in term.body if inner in kept]
-    return wrapper
+def named_keys(page: Term) -> set[str]:
+    """The keys with a class name or an id, of which a site can make up new ones for every page."""
+    return {term.key for term in page.walk() if term.label != GROUP and "." in term.key}
+
+
+def without_keys(page: Term, keys: set[str]) -> Term:
+    """Remove, in place, the elements with these keys and the groups that they are members of."""
+
+    def stays(term: Term) -> bool:
+        return all(map(stays, term.body)) if term.label == GROUP else term.key not in keys
+
+    for term in page.walk() if keys else ():
+        term.body = list(filter(stays, term.body))
+    return page
 
 
 def to_bytes(wrapper: Term) -> bytes:

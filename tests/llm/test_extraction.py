@@ -186,6 +186,35 @@ def test_wrappers_count_every_page_under_any_partitioning(sites):
     assert sum(wrappers.from_bytes(row.wrapper).pages for row in learnt) == pages.count()
 
 
+def test_every_layout_of_a_host_with_many_is_learnt(spark):
+    rng, articles = random.Random(3), {}
+    for layout in range(6):
+        menu = "".join(f'<li class="m{layout}x{n}"><a href=/>go</a>' for n in range(125))
+        for _ in range(2 + layout):
+            title, lead, end = (" ".join(prose(rng, 30)) for _ in range(3))
+            page = f"""<div class="l{layout}"><ul>{menu}</ul><div class="x4"><h1>{title}</h1>
+                <p>{lead}</p><div class="x5">Join our club.</div><p>{end}</p></div></div>"""
+            articles[page] = f"{title}\n{lead}\n{end}"
+    rows = [(n, f"https://many.invalid/{n}", page) for n, page in enumerate(articles)]
+    pages = table(spark, rows, COLUMNS)
+    learnt = learn_wrappers(pages)
+    found = [row.text for row in sorted(extract_articles(pages, learnt).collect())]
+    assert sum(text != article for text, article in zip(found, articles.values(), strict=True)) == 0
+
+    whole = reduce(wrappers.generalise, map(expression, articles))
+    assert len(wrappers.from_bytes(learnt.first().wrapper).walk()) == len(whole.walk()) > 1_500
+    for page, text in zip(map(expression, articles), found):
+        wrappers.match(page, whole)
+        assert main_text(page) == text
+
+
+def test_a_wrapper_has_the_names_of_two_pages_but_not_those_of_one(spark):
+    page = "<h1>title {0}</h1><p id=own{0}>text {0}</p><p id=pair{1}>Join our club.</p>"
+    rows = [(n, f"https://ids.invalid/{n}", page.format(n, n % 600)) for n in range(1_200)]
+    wrapper = wrappers.from_bytes(learn_wrappers(table(spark, rows, COLUMNS)).first().wrapper)
+    assert {term.key for term in wrapper.body} == {"h1", *(f"p.pair{n}" for n in range(600))}
+
+
 def test_sample_pages(spark, medium):
     def article(page: str) -> str:
         blocks = re.split("</?(?:h1|p)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
