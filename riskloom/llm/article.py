@@ -9,22 +9,20 @@ markup openly calls something else are set aside first.
 import re
 from collections.abc import Callable
 
-from riskloom.llm.markup import BOXES, HEADINGS, Text
+from riskloom.llm.markup import (
+    ARTICLE_TAGS,
+    BOXES,
+    DISCUSSION_WORDS,
+    HEADINGS,
+    SURROUNDING_TAGS,
+    SURROUNDING_WORDS,
+    Text,
+    name_words,
+)
 from riskloom.llm.wrappers import GROUP, TEXT, Term
 
-# Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_SURROUNDING_TAGS = frozenset("aside dialog fieldset footer menu nav".split())
-_SURROUNDING_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies footer form header hidden masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related search share sidebar social sponsor sponsored
-    subscribe widget""".split()
-)
-_DISCUSSION_WORDS = frozenset("comment comments discussion replies reply".split())
-_ARTICLE_TAGS = frozenset(("article", "main"))
 _SUBHEADS = HEADINGS - {"h1"}
 _EXHIBIT_TAGS = frozenset("blockquote figure h1 pre table".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 # How much a character counts towards being the article, by where it stands.
 _IN_FIXED_TEXT, _IN_RECORD, _IN_REPEATED_BOX, _IN_STORY = 0.001, 0.05, 0.3, 5.0
@@ -89,7 +87,7 @@ def _prune(term: Term, unwanted: Callable[[Term, bool], bool], in_article: bool
         if inner.label == TEXT:
             body.append(inner)
         elif inner.label == GROUP or not unwanted(inner, in_article):
-            _prune(inner, unwanted, in_article or _tag(inner) in _ARTICLE_TAGS)
+            _prune(inner, unwanted, in_article or _tag(inner) in ARTICLE_TAGS)
             if inner.label == GROUP:
                 for member in inner.body:
                     member.repeated = True
@@ -100,13 +98,13 @@ def _prune(term: Term, unwanted: Callable[[Term, bool], bool], in_article: bool
 
 
 def _is_never_article(element: Term, _in_article: bool) -> bool:
-    if _tag(element) in _ARTICLE_TAGS and not element.repeated and _titles(element):
+    if _tag(element) in ARTICLE_TAGS and not element.repeated and _titles(element):
         return False
-    return _tag(element) in _SURROUNDING_TAGS or bool(_name_words(element) & _DISCUSSION_WORDS)
+    return _tag(element) in SURROUNDING_TAGS or bool(name_words(element.label) & DISCUSSION_WORDS)
 
 
 def _surrounds(element: Term, in_article: bool, page_chars: int) -> bool:
-    marks = _name_words(element) & _SURROUNDING_WORDS
+    marks = name_words(element.label) & SURROUNDING_WORDS
     if marks == {"header"}:
         if in_article:
             return not any(_tag(term) in HEADINGS or _tag(term) == "th" for term in element.walk())
@@ -115,7 +113,7 @@ def _surrounds(element: Term, in_article: bool, page_chars: int) -> bool:
     # A frame around the whole page may well be a form, or be named after its sidebar.
     return bool(marks) and not (
         2 * _plain_chars(element) > page_chars
-        and any(_tag(term) == "h1" or _tag(term) in _ARTICLE_TAGS for term in element.walk())
+        and any(_tag(term) == "h1" or _tag(term) in ARTICLE_TAGS for term in element.walk())
     )
 
 
@@ -185,7 +183,7 @@ def _emphasis(element: Term) -> float:
         return _IN_RECORD
     if element.repeated and _tag(element) == "div":
         return _IN_REPEATED_BOX
-    return _IN_STORY if _tag(element) in _ARTICLE_TAGS or _is_story(element) else 1
+    return _IN_STORY if _tag(element) in ARTICLE_TAGS or _is_story(element) else 1
 
 
 def _is_story(element: Term) -> bool:
@@ -245,9 +243,5 @@ def _titles(term: Term) -> list[Term]:
     return [inner for inner in term.walk() if _tag(inner) == "h1"]
 
 
-def _name_words(element: Term) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(element.label)}
-
-
 def _tag(term: Term) -> str:
     return term.label.partition(".")[0]

@@ -33,8 +33,22 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 _ENDED_BY_ANY = HEADINGS | {"p", "span"}
-# Deeper elements only separate texts, which keeps every walk over a page shallow.
-_DEEPEST = 60
+
+# Elements, and words in class names, ids and roles, that mark what surrounds an article.
+SURROUNDING_TAGS = frozenset("aside dialog fieldset footer menu nav".split())
+SURROUNDING_WORDS = frozenset(
+    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies footer form header hidden masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related search share sidebar social sponsor sponsored
+    subscribe widget""".split()
+)
+DISCUSSION_WORDS = frozenset("comment comments discussion replies reply".split())
+ARTICLE_TAGS = frozenset(("article", "main"))
+_MARKS = SURROUNDING_TAGS | SURROUNDING_WORDS | DISCUSSION_WORDS | ARTICLE_TAGS
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+
+# The outer and the inner levels of a page, which stay as they are however deeply it is nested.
+_OUTER_LEVELS, _INNER_LEVELS = 60, 30
 
 _TOKEN = re.compile(
     r"""<(?: !-- .*? (?:-->|\Z)
@@ -79,9 +93,45 @@ def read_page(page: str) -> Element:
         elif tag:
             reader.open(tag.lower(), attributes)
     reader.end_text()
+    if reader.deepest > _OUTER_LEVELS + _INNER_LEVELS:
+        _shorten_nesting(reader.root)
     return reader.root
 
 
+def name_words(label: str) -> set[str]:
+    """The words of an element's tag and names, in lower case."""
+    return {word.lower() for word in _NAME_WORD.findall(label)}
+
+
+def _shorten_nesting(root: Element) -> None:
+    """Replace the elements between the outer and the inner levels by their content.
+
+    The outermost one with each mark stays, so what it holds is still known as an article, a menu or
+    a comment. There are few marks, which keeps every walk over a page shallow.
+    """
+    elements, heights = [root], {}
+    for element in elements:
+        elements.extend(child for child in element.children if isinstance(child, Element))
+    for element in reversed(elements):
+        below = (heights.get(id(child), 0) for child in element.children)
+        heights[id(element)] = 1 + max(below, default=0)
+
+    pending = [(root, 1, set())]
+    for element, level, marks in pending:
+        waiting = element.children[::-1]
+        element.children.clear()
+        while waiting:
+            child = waiting.pop()
+            if heights.get(id(child), 0) > _INNER_LEVELS:
+                is_between = level >= _OUTER_LEVELS
+                own = name_words(child.label) & _MARKS if is_between else set()
+                if is_between and own <= marks:
+                    waiting.extend(reversed(child.children))
+                    continue
+                pending.append((child, level + 1, marks | own))
+            element.children.append(child)
+
+
 class _Reader:
     def __init__(self):
         self.root = Element("body", [])
@@ -89,7 +139,7 @@ class _Reader:
         self._stack: list[tuple[str, list | None]] = [("", self.root.children)]
         self._open = Counter()
         self._parts: list[str] = []
-        self._texts = self._link_chars = self._link_depth = 0
+        self.deepest = self._texts = self._link_chars = self._link_depth = 0
 
     def add_text(self, raw: str) -> None:
         if self._stack[-1][1] is not None:
@@ -120,9 +170,9 @@ class _Reader:
             content = self._stack[-1][1]
             if content is not None:
                 self.end_text()
-                if len(self._stack) < _DEEPEST:
-                    content.append(element := Element(_label(tag, attributes), []))
-                    content = element.children
+                content.append(element := Element(_label(tag, attributes), []))
+                content = element.children
+                self.deepest = max(self.deepest, len(self._stack) + 1)
             self._push(tag, content)
         elif (tag in _SPANS or "-" in tag) and not attributes.endswith("/"):
             if self._open[tag] or _SET_APART.search(_label(tag, attributes)):

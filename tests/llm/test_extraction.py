@@ -146,6 +146,27 @@ def test_the_article_stays_whole_and_alone(outline, n_pages):
         assert main_text(page) == article
 
 
+@pytest.mark.parametrize("depth", [59, 70, 5_000])
+@pytest.mark.parametrize("inside", [0, 200])
+def test_deep_nesting_hides_neither_the_article_nor_its_surroundings(depth, inside):
+    unclosed, thread = "<div>" * inside, "<div class=comment>no" * (1 + inside)
+    page = f"""<form class="page sidebar-left"><nav>{unclosed}no</nav><article><header><h1>a</h1>
+        </header><p>first part<div class=advert>no</div><aside>{unclosed}no</aside><p>second part
+        <div class=sidebar>no</div></article><footer>{unclosed}no</footer>{thread}"""
+    assert main_text(expression("<div>" * depth + page)) == "a\nfirst part\nsecond part"
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_layout_is_learnt_below_many_unclosed_boxes(layout):
+    rng = random.Random(1)
+    articles = dict(page_and_article(rng, layout) for _ in range(30))
+    pages = ["<div>" * 150 + page for page in articles]
+    wrapper = wrappers.to_bytes(reduce(wrappers.generalise, map(expression, pages)))
+    for page, article in zip(map(expression, pages), articles.values()):
+        wrappers.match(page, wrappers.from_bytes(wrapper))
+        assert main_text(page) == article
+
+
 SOUP = "<p> </p> <div> </div> <h1> <li> <td> <nav> <svg> <br> <!-- --> < > \" = a b &amp;".split()
 
 
