@@ -19,7 +19,16 @@ from riskloom.scratch import materialize
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 _ITEM = ("item_id", "item_hash", "item_tokens")
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°]"
+# Scripts without spaces between words. Each of their letters is a token, together with its marks.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"  # Thai, Lao, Myanmar, Khmer
+    r"\x{1950}-\x{19DF}\x{1A20}-\x{1AAF}\x{AA60}-\x{AADF}"  # Tai
+    r"\x{1B00}-\x{1B7F}\x{A980}-\x{A9FF}"  # Balinese, Javanese
+    r"\x{3000}-\x{312F}\x{31A0}-\x{31FF}\x{FF66}-\x{FF9F}"  # Kana, Bopomofo
+    r"\x{3400}-\x{A4CF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"  # Han, Yi
+)
+_SPACED_WORD = r"[a-zA-Z[\p{L}\p{M}&&[^" + _UNSPACED + "]]]+"
+_TOKEN = _SPACED_WORD + r"|\p{L}\p{M}*|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°]"
 
 # English number words, units of measure and money, and words that often open a sentence.
 _NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
@@ -46,7 +55,8 @@ class Overlap:
 
     That is ``min_tokens`` in one alignment, or the share ``min_coverage`` of the item in several.
     Matches are found by windows of ``window`` tokens; a shorter item is one window, unless it has
-    fewer than ``shortest_item`` tokens and so is too common to tell anything.
+    fewer than ``shortest_item`` tokens and so is too common to tell anything. In scripts without
+    spaces, such as Chinese, Japanese and Thai, every letter counts as a token.
 
     An alignment may have ``max_conflicts``: one value of the item replaced by two different ones,
     or two of its names by the same. With fewer than ``min_literals`` plain words it says nothing

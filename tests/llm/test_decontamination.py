@@ -79,6 +79,25 @@ def test_exactly_the_sample_documents_with_an_item_are_marked(spark, medium, cap
     assert any(expected.values()) and is_native(found, capsys)
 
 
+def test_items_in_scripts_without_spaces(spark):
+    questions = [
+        "小明有12个苹果，送给朋友一些以后还剩几个？",
+        "太阳系中最大的岩石行星是哪一颗？",
+        "スーパーでいちばん安いくだものは何ですか？",
+        "ดาวเคราะห์หินดวงใดใหญ่ที่สุด",
+        "Python里怎样把列表倒过来？",
+    ]
+    short = ["你好", "ที่นี่", "Почему нет?", "안녕하세요 여러분"]
+    cases = [(text, (n, False)) for n, text in enumerate(questions)]
+    cases += [(f"请问{text.rstrip('？')}ครับ", (n, False)) for n, text in enumerate(questions)]
+    cases += [(questions[0].replace("12", "30"), (0, True))]
+    cases += [(text, (None, None)) for text in [*short, "太阳系中有很多行星。", "ดาวเคราะห์สวย"]]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(docs, benchmark(spark, list(enumerate(questions + short))))
+    marks = [(row.item_id, row.reparameterised) for row in sorted(found.collect())]
+    assert marks == [expected for _, expected in cases]
+
+
 def test_filtering_judges_each_row_whatever_its_id(spark):
     docs = documents(spark, [(1, ASKED), (1, FILLER), (1, FILLER), (None, ASKED), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark))
