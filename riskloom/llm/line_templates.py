@@ -27,9 +27,10 @@ class TemplateTree:
     """How lines are grouped into templates, and when a template is boilerplate.
 
     The first ``depth`` tokens choose the leaf, so a word that varies among them is generalised only
-    if it is variable on sight. Of the other tokens, the share ``similarity`` that is most frequent
-    in the leaf stays, ties included, and the rest become wildcards. A line that is more than two
-    thirds variable on sight, such as a row of figures, has its figures compared like words.
+    if it is variable on sight. Of all tokens, the leading ones too, the share ``similarity`` that
+    is most frequent in the leaf stays, ties included, and the rest become wildcards. A line that is
+    more than two thirds variable on sight, such as a row of figures, has its figures compared like
+    words.
     """
 
     depth: int = 2
@@ -118,9 +119,8 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     frequent = supports.where(F.col("support") >= tree.min_documents)
 
     field = F.struct("position", "token", F.zeroifnull("support").alias("support"))
-    below_leaf = F.slice("fields.support", tree.depth + 1, F.size("fields"))
-    staying = F.ceil(F.size(below_leaf) * F.lit(Decimal(str(tree.similarity)))).cast("int")
-    least_support = F.zeroifnull(F.get(F.sort_array(below_leaf, asc=False), staying - 1))
+    staying = F.ceil(F.size("fields") * F.lit(Decimal(str(tree.similarity)))).cast("int")
+    least_support = F.get(F.sort_array("fields.support", asc=False), staying - 1)
     tokens = F.transform(
         "fields", lambda f: F.when(f.support >= F.col("least"), f.token).otherwise(WILDCARD)
     )

@@ -25,7 +25,7 @@ def cleaned_one_by_one(rows, tree: TemplateTree) -> list[tuple]:
     def template(line: str) -> tuple:
         leaf, form = parse(line)
         counts = [supports[leaf, field] for field in enumerate(form)]
-        ranked = sorted(counts[tree.depth :], reverse=True)
+        ranked = sorted(counts, reverse=True)
         least = ranked[math.ceil(len(ranked) * Fraction(str(tree.similarity))) - 1] if ranked else 0
         return tuple(token if n >= least else "<*>" for token, n in zip(form, counts))
 
@@ -57,6 +57,18 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     ]
 
 
+def test_short_bylines_are_generalised_and_less_similar_lines_stay(spark):
+    own = [f"It was {name} {name}son\nDear {name}\n{n} 1{n} 0" for n, name in enumerate(NAMES)]
+    texts = [
+        f"Posted by {name}\n{text}\nPosted by {name} {name}son in news"
+        for name, text in zip(NAMES, own)
+    ]
+    docs = documents(spark, enumerate(texts))
+    found = template_lines(docs).select("template", "n_documents").distinct().collect()
+    assert dict(found) == {"Posted by <*>": 6, "Posted by <*> <*> in news": 6}
+    assert [row.text for row in sorted(drop_template_lines(docs).collect())] == own
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_hot_leaf_and_odd_rows(spark, request, shuffled):
     if shuffled:
