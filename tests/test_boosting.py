@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
+from riskloom.catalogue import all_jobs
 from riskloom.models import boosting, classifiers
 from riskloom.models.classifiers import Boosting, TrainingSet, predict
 from riskloom.models.export import export_trees, require_same_margins
@@ -37,6 +38,14 @@ def prepared(purchases):
     return classifiers.prepare_training(purchases, INPUTS)
 
 
+@pytest.fixture
+def as_if_large(spark, awkward, monkeypatch):
+    """Run a job on the awkward tables, with every boosted fit done as for a large one."""
+    monkeypatch.setattr(classifiers, "_FEW_ROWS", 0)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("Every zero was visited."))
+    return lambda job: fetch(all_jobs()[job](spark, awkward, boosting=Boosting(trees=2, depth=3)))
+
+
 def probabilities(learner: Boosting, training: TrainingSet) -> pd.Series:
     scored = predict(learner.fit(training), training.rows).drop("features")
     return fetch(scored, "txn_id").probability
@@ -95,3 +104,9 @@ def test_bins_have_about_equal_weights():
     weights = np.where(values < 250, 3.0, 1.0)
     bins = np.searchsorted(bin_edges(values, weights, 10), values)
     np.testing.assert_allclose(np.bincount(bins, weights), [150] * 10, atol=3)
+
+
+def test_large_folds_are_fitted_side_by_side(as_if_large):
+    folds = as_if_large("cross_validate_boosted")
+    assert sorted(folds.fold) == [0, 1, 2, 3, 4] and folds.average_precision.between(0, 1).all()
+    assert set(folds.train_rows) == {folds.fold_rows.sum()}
