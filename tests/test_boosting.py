@@ -110,3 +110,9 @@ def test_large_folds_are_fitted_side_by_side(as_if_large):
     folds = as_if_large("cross_validate_boosted")
     assert sorted(folds.fold) == [0, 1, 2, 3, 4] and folds.average_precision.between(0, 1).all()
     assert set(folds.train_rows) == {folds.fold_rows.sum()}
+
+
+def test_large_boosted_models_are_compared_with_logistic_ones(as_if_large):
+    compared = as_if_large("train_compare_save_models")
+    assert (compared[["tp", "fp", "fn", "tn"]].sum(axis=1) == compared.test_rows).all()
+    assert len(compared) == 4 and compared.groupby("dataset").is_best.sum().tolist() == [1, 1]
