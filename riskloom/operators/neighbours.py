@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskloom import limits
 from riskloom.functions.draws import draw_fraction
-from riskloom.operators.proximity import ROUNDING, Boxes, close_pairs
+from riskloom.operators.proximity import ROUNDING, Boxes, PointIndex
 from riskloom.operators.skew import LANE, find_hot_keys
 from riskloom.operators.summaries import collect_summary
 from riskloom.operators.vectors import as_matrix
@@ -60,17 +60,19 @@ def nearest_neighbours(points: DataFrame, count: int = NEIGHBOURS, reach: float
 
 
 def _search_everywhere(queries: DataFrame, total: int, count: int, reach: float) -> DataFrame:
-    """Answer each query where it lies, from a broadcast of all candidates."""
+    """Answer a bounded share of the queries per task, from one index of all candidates."""
     context = queries.sparkSession.sparkContext
     candidates = _candidates(queries.withColumn("cell", F.lit(0)), count).drop("cell")
     offered = context.broadcast(candidates.toArrow())
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _answered(pa.table(batch), offered.value, count, reach).to_batches()
+        if asking := list(batches):
+            answered = _answered(pa.Table.from_batches(asking), offered.value, count, reach)
+            yield from answered.to_batches()
 
     # Searching is slow per byte, so Spark's own splits would leave most cores idle.
     tasks = min(context.defaultParallelism, total // _FEWEST_QUERIES_PER_TASK)
+    tasks = max(tasks, math.ceil(total / limits.TASK_ROWS))
     shared_out = queries.repartition(tasks, KEY) if tasks > 1 else queries
     schema = StructType([*queries.schema, *StructType.fromDDL(_ANSWER)])
     return shared_out.mapInArrow(answer, schema)
@@ -158,7 +160,7 @@ def _nearest(
     offered = offered.sort_by("id")
     queries, points = as_matrix(asking["features"]), as_matrix(offered["point"])
     radius = asking["radius"].to_numpy()
-    rows, members, distances = close_pairs(queries, radius, points, count + 1, reach)
+    rows, members, distances = PointIndex(points).close_pairs(queries, radius, count + 1, reach)
     ids = offered["id"].to_numpy()[members]
     order = np.lexsort((ids, distances, rows))
     order = order[(ids != asking[KEY].to_numpy()[rows])[order]]

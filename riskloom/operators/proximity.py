@@ -47,10 +47,23 @@ class Boxes:
     def containing(self, points: np.ndarray) -> np.ndarray:
         """Return the box of each point."""
         homes = np.empty(len(points), np.int32)
-        for box, rows in self.within_reach(points, np.zeros(len(points))):
+        for box, rows in self.grouped(points):
             homes[rows] = box
         return homes
 
+    def grouped(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield each box that some of the points lie in, with their row numbers."""
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            box, rows = pending.pop()
+            if box not in self.splits:
+                yield box, rows
+                continue
+            split = self.splits[box]
+            below = points[rows, split.axis] <= split.cut
+            sides = enumerate([rows[below], rows[~below]], split.first_child)
+            pending += [(child, side) for child, side in sides if len(side)]
+
     def within_reach(
         self, points: np.ndarray, squared_radius: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,45 +83,52 @@ class Boxes:
                     pending.append((child + side, rows[touches], left[touches]))
 
 
-def close_pairs(
-    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, count: int, reach: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Find each query's ``count`` closest points within its radius, and any that tie with them.
-
-    Returns the row numbers of both and their distances. Matrix products screen one small box of
-    points at a time. They round, so they only choose the pairs, generously, and the distances of
-    those are then computed directly.
-    """
-    boxes = Boxes(points, _POINTS_PER_PRODUCT)
-    point_boxes, homes = boxes.containing(points), boxes.containing(queries)
-    norms = np.einsum("ij,ij->i", queries, queries)
-    closest = np.repeat(radius[:, None] ** 2, count, axis=1)
-    found = []
-
-    def bound(rows: np.ndarray | slice) -> np.ndarray:
-        return closest[rows, -1] + ROUNDING * (closest[rows, -1] + norms[rows])
-
-    def screen(box: int, rows: np.ndarray) -> None:
-        members = np.flatnonzero(point_boxes == box)
-        offered = points[members]
-        # Most indicators are zero throughout a box, and add nothing to the product.
-        axes = np.flatnonzero(offered.any(axis=0))
-        squared = queries[np.ix_(rows, axes)] @ (-2 * offered[:, axes].T)
-        squared += (offered**2).sum(axis=1)
-        near = squared.min(axis=1, initial=np.inf) + norms[rows] <= bound(rows)
-        rows, squared = rows[near], squared[near] + norms[rows[near], None]
-        closest[rows] = np.partition(np.hstack([closest[rows], squared]), count - 1)[:, :count]
-        row, member = np.nonzero(squared <= bound(rows)[:, None])
-        found.append((rows[row], members[member], squared[row, member]))
-
-    for box in np.unique(homes):
-        screen(box, np.flatnonzero(homes == box))
-    for box, rows in boxes.within_reach(queries, bound(slice(None)) * reach**2):
-        screen(box, rows[homes[rows] != box])
-
-    rows, members, squared = map(np.concatenate, zip(*found))
-    kept = squared <= bound(rows)
-    return rows[kept], members[kept], _distances(queries, rows[kept], points, members[kept])
+class PointIndex:
+    """Points sorted into small boxes once, for any number of searches."""
+
+    def __init__(self, points: np.ndarray):
+        self.points = points
+        self.boxes = Boxes(points, _POINTS_PER_PRODUCT)
+        self.members = dict(self.boxes.grouped(points))
+
+    def close_pairs(
+        self, queries: np.ndarray, radius: np.ndarray, count: int, reach: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Find each query's ``count`` closest points within its radius, and any that tie with them.
+
+        Returns the row numbers of both and their distances. Matrix products screen one small box of
+        points at a time. They round, so they only choose the pairs, generously, and the distances
+        of those are then computed directly.
+        """
+        homes, norms = self.boxes.containing(queries), np.einsum("ij,ij->i", queries, queries)
+        closest = np.repeat(radius[:, None] ** 2, count, axis=1)
+        found = []
+
+        def bound(rows: np.ndarray | slice) -> np.ndarray:
+            return closest[rows, -1] + ROUNDING * (closest[rows, -1] + norms[rows])
+
+        def screen(box: int, rows: np.ndarray) -> None:
+            members = self.members[box]
+            offered = self.points[members]
+            # Most indicators are zero throughout a box, and add nothing to the product.
+            axes = np.flatnonzero(offered.any(axis=0))
+            squared = queries[np.ix_(rows, axes)] @ (-2 * offered[:, axes].T)
+            squared += (offered**2).sum(axis=1)
+            near = squared.min(axis=1, initial=np.inf) + norms[rows] <= bound(rows)
+            rows, squared = rows[near], squared[near] + norms[rows[near], None]
+            closest[rows] = np.partition(np.hstack([closest[rows], squared]), count - 1)[:, :count]
+            row, member = np.nonzero(squared <= bound(rows)[:, None])
+            found.append((rows[row], members[member], squared[row, member]))
+
+        for box, rows in self.boxes.grouped(queries):
+            screen(box, rows)
+        for box, rows in self.boxes.within_reach(queries, bound(slice(None)) * reach**2):
+            screen(box, rows[homes[rows] != box])
+
+        rows, members, squared = map(np.concatenate, zip(*found))
+        kept = squared <= bound(rows)
+        rows, members = rows[kept], members[kept]
+        return rows, members, _distances(queries, rows, self.points, members)
 
 
 def _distances(

@@ -7,8 +7,10 @@ from pyspark import SparkContext
 
 from riskloom import limits
 from riskloom.models.preparation import PURCHASE_INPUTS
+from riskloom.operators import neighbours
 from riskloom.operators.neighbours import nearest_neighbours
 from riskloom.operators.oversampling import oversample
+from riskloom.operators.proximity import PointIndex
 from riskloom.operators.summaries import small_table
 from riskloom.plans import resampling
 from riskloom.settings import CARD_FEATURES, PURCHASE_NUMBERS
@@ -91,6 +93,20 @@ def test_a_short_reach_finds_the_same_on_any_number_of_cores(spark, monkeypatch,
     assert found[0].equals(found[1])
 
 
+def test_a_task_indexes_the_points_once_for_all_its_queries(spark, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(points):
+        built.add(1)
+        return PointIndex(points)
+
+    monkeypatch.setattr(neighbours, "PointIndex", counted)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    line = spark.range(0, 25_000, 1, 1).selectExpr("id AS txn_id", "array(double(id)) AS features")
+    found = fetch(nearest_neighbours(line, count=1), "txn_id")
+    assert found.neighbour_id.tolist() == [1, *range(24_999)] and built.value == 1
+
+
 def test_synthetic_cards_lie_between_neighbours(spark, awkward, tmp_path, request):
     points, labels = scaled_cards(awkward)
     rows = fetch(resampling.smote_oversample(spark, awkward, tmp_path), ["synthetic", "row_no"])
