@@ -92,6 +92,7 @@ def _search_across_cells(queries: DataFrame, cells: Boxes, count: int, reach: fl
     cell = F.arrow_udf(lambda vectors: pa.array(cells.containing(as_matrix(vectors))), "int")
     placed = materialize(queries.withColumn("cell", cell("features")))
     candidates = materialize(_candidates(placed, count))
+    cells.enclose(_indicator_ranges(candidates, cells))
     at_home = materialize(_search(placed, candidates, len(cells), count, reach))
 
     radius = F.coalesce(F.get("distance", count - 1), "radius").alias("radius")
@@ -103,6 +104,28 @@ def _search_across_cells(queries: DataFrame, cells: Boxes, count: int, reach: fl
     return at_home.unionByName(_search(bounded, candidates, len(cells), count, reach, visiting))
 
 
+def _indicator_ranges(candidates: DataFrame, cells: Boxes) -> list[tuple]:
+    """Measure the cells along the indicators on all candidates, as the sample misses rare ones."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell, least, greatest in cells.ranges(as_matrix(batch["point"])):
+                keys = {"cell": np.full(len(least), cell), "axis": np.arange(len(least))}
+                yield pa.record_batch(keys | {"least": least, "greatest": greatest})
+
+    if not cells.is_indicator.any():
+        return []
+    ranges = (
+        candidates.mapInArrow(measure, "cell bigint, axis bigint, least double, greatest double")
+        .groupBy("cell", "axis")
+        .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+        .groupBy("cell")
+        .agg(F.expr("sort_array(collect_list(struct(axis, least, greatest))) AS axes"))
+        .select("cell", "axes.least", "axes.greatest")
+    )
+    return [tuple(cell.values()) for cell in collect_summary(ranges, "cells").to_pylist()]
+
+
 def _candidates(placed: DataFrame, count: int) -> DataFrame:
     """Of many identical points, only the first few can be among anyone's neighbours."""
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy(KEY))

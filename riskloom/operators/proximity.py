@@ -1,6 +1,6 @@
 """The NumPy side of the neighbour search: cutting space into boxes, and searching one cell."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,9 @@ _ROWS_TO_JUDGE_SPREAD = 1_000
 _POINTS_PER_PRODUCT = 256
 _PAIRS_PER_STEP = 1_000
 
+# The least part of a full box that is worth cutting off along an indicator.
+_SMALLEST_BOX_SHARE = 1 / 8
+
 
 class Split(NamedTuple):
     """A cut through a box that extends from ``low`` to ``high`` along ``axis``."""
@@ -24,14 +27,22 @@ class Split(NamedTuple):
 
 
 class Boxes:
-    """Numbered boxes, made by halving points along their widest axis (a k-d partition)."""
+    """Numbered boxes, made by halving points along their widest axis (a k-d partition).
+
+    Indicators, the axes that hold only 0 and 1, are cut first: such a cut puts a whole unit between
+    every point and the other side. Along them a box extends just as far as ``enclose`` was told.
+    """
 
     def __init__(self, points: np.ndarray, most_points: float):
+        self.is_indicator = ((points == 0) | (points == 1)).all(axis=0)
         self.splits: dict[int, Split] = {}
         pending = [(0, np.arange(len(points)), {})]
         while pending:
             box, rows, extents = pending.pop()
-            halving = _halving(points, rows) if len(rows) > most_points else None
+            if len(rows) <= most_points:
+                continue
+            fewest = most_points * _SMALLEST_BOX_SHARE
+            halving = _parting(points, rows, self.is_indicator, fewest) or _halving(points, rows)
             if halving is not None:
                 axis, cut = halving
                 low, high = extents.get(axis, (-np.inf, np.inf))
@@ -40,6 +51,8 @@ class Boxes:
                 below = points[rows, axis] <= cut
                 pending.append((child, rows[below], extents | {axis: (low, cut)}))
                 pending.append((child + 1, rows[~below], extents | {axis: (cut, high)}))
+        self.least = np.full((2 * len(self) - 1, self.is_indicator.sum()), np.inf)
+        self.greatest = -self.least
 
     def __len__(self) -> int:
         return len(self.splits) + 1
@@ -64,10 +77,36 @@ class Boxes:
             sides = enumerate([rows[below], rows[~below]], split.first_child)
             pending += [(child, side) for child, side in sides if len(side)]
 
+    def ranges(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Yield each box with the least and the greatest indicators of the points in it."""
+        for box, rows in self.grouped(points):
+            indicators = points[rows][:, self.is_indicator]
+            yield box, indicators.min(axis=0), indicators.max(axis=0)
+
+    def enclose(self, ranges: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> None:
+        """Take in the ``ranges`` of all points that ``within_reach`` is to find."""
+        for box, least, greatest in ranges:
+            self.least[box] = np.minimum(self.least[box], least)
+            self.greatest[box] = np.maximum(self.greatest[box], greatest)
+        for box, split in reversed(self.splits.items()):
+            children = slice(split.first_child, split.first_child + 2)
+            self.least[box] = self.least[children].min(axis=0)
+            self.greatest[box] = self.greatest[children].max(axis=0)
+
     def within_reach(
         self, points: np.ndarray, squared_radius: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each box with the row numbers of the points whose radius touches it."""
+        places, values = _non_zeros(points[:, self.is_indicator])
+
+        def indicator_gaps(box: int, rows: np.ndarray) -> np.ndarray | float:
+            least, greatest = self.least[box], self.greatest[box]
+            from_zero = np.clip(0, least, greatest) ** 2
+            gaps = from_zero.sum()
+            for at, value in zip(places[:, rows], values[:, rows]):
+                gaps += (value - np.clip(value, least[at], greatest[at])) ** 2 - from_zero[at]
+            return gaps
+
         pending = [(0, np.arange(len(points)), squared_radius)]
         while pending:
             box, rows, budget = pending.pop()
@@ -77,10 +116,12 @@ class Boxes:
             axis, cut, low, high, child = self.splits[box]
             position = points[rows, axis]
             spent = (position - np.clip(position, low, high)) ** 2
-            for side, extent in enumerate([(low, cut), (cut, high)]):
-                left = budget - ((position - np.clip(position, *extent)) ** 2 - spent)
-                if (touches := left >= 0).any():
-                    pending.append((child + side, rows[touches], left[touches]))
+            for side, extent in enumerate([(low, cut), (cut, high)], child):
+                left = budget
+                if not self.is_indicator[axis]:
+                    left = budget - ((position - np.clip(position, *extent)) ** 2 - spent)
+                if (touches := left >= indicator_gaps(side, rows)).any():
+                    pending.append((side, rows[touches], left[touches]))
 
 
 class PointIndex:
@@ -89,6 +130,7 @@ class PointIndex:
     def __init__(self, points: np.ndarray):
         self.points = points
         self.boxes = Boxes(points, _POINTS_PER_PRODUCT)
+        self.boxes.enclose(self.boxes.ranges(points))
         self.members = dict(self.boxes.grouped(points))
 
     def close_pairs(
@@ -141,6 +183,25 @@ def _distances(
     return distances
 
 
+def _non_zeros(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List the places and values of each row's non-zeros in a column, padded with zeros."""
+    rows, columns = np.nonzero(matrix)
+    slots = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    places = np.zeros((slots.max(initial=-1) + 1, len(matrix)), np.intp)
+    values = np.zeros(places.shape)
+    places[slots, rows], values[slots, rows] = columns, matrix[rows, columns]
+    return places, values
+
+
+def _parting(
+    points: np.ndarray, rows: np.ndarray, is_indicator: np.ndarray, fewest: float
+) -> tuple[int, float] | None:
+    """Cut along the most evenly set indicator; None if that leaves a side too few points."""
+    shares = (points[rows[:: len(rows) // _ROWS_TO_JUDGE_SPREAD + 1]] == 1).mean(axis=0)
+    smaller_sides = is_indicator * np.minimum(shares, 1 - shares) * len(rows)
+    return (int(smaller_sides.argmax()), 0.5) if smaller_sides.max() >= fewest else None
+
+
 def _halving(points: np.ndarray, rows: np.ndarray) -> tuple[int, float] | None:
     """Cut between the two different values nearest the median; None if all points are equal."""
     some = points[rows[:: len(rows) // _ROWS_TO_JUDGE_SPREAD + 1]]

@@ -107,6 +107,32 @@ def test_a_task_indexes_the_points_once_for_all_its_queries(spark, monkeypatch):
     assert found.neighbour_id.tolist() == [1, *range(24_999)] and built.value == 1
 
 
+def with_categories(count: int, sizes: tuple[int, ...]) -> np.ndarray:
+    rng = np.random.default_rng(6)
+    indicators = [np.eye(size)[rng.zipf(1.5, count) % size, 1:] for size in sizes]
+    return np.hstack([rng.normal(size=(count, 7)), *indicators])
+
+
+def test_points_of_other_categories_are_not_compared():
+    matrix = with_categories(30_000, (2, 3, 5, 60))
+    index, queries = PointIndex(matrix), matrix[:500]
+    visits = index.boxes.within_reach(queries, np.full(len(queries), 1.3**2))
+    compared = sum(len(rows) * len(index.members[box]) for box, rows in visits)
+    assert compared < 0.15 * len(queries) * len(matrix)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**27, 0])
+def test_neighbours_across_rare_categories_are_exact(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(limits, "TASK_ROWS", 200)
+    monkeypatch.setattr(neighbours, "_SMALLEST_SAMPLE", 0)
+    matrix = with_categories(1_200, (2, 3, 30))[:, 5:]
+    # An axis may look like an indicator in the sample and still hold other values.
+    matrix[:4, 2], matrix[4:6, -1] = [0.49, 0.51, -3.0, 4.0], 9.0
+    found = nearest_neighbours(as_points(spark, matrix))
+    assert_same_neighbours(found, brute_force.neighbours(pd.DataFrame(matrix)))
+
+
 def test_synthetic_cards_lie_between_neighbours(spark, awkward, tmp_path, request):
     points, labels = scaled_cards(awkward)
     rows = fetch(resampling.smote_oversample(spark, awkward, tmp_path), ["synthetic", "row_no"])
