@@ -26,12 +26,17 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    within: Sequence[str] = (),
+    many_groups: bool = False,
 ) -> DataFrame:
     """Number rows from 1 along a total order, afresh in each non-null group.
 
     One range shuffle sorts the rows and each partition numbers its own. Storing that fixes the
-    partitions, whose sizes then shift the local numbers into place.
+    partitions, whose sizes then shift the local numbers into place. With ``many_groups``, those
+    sizes grow with the rows and are never broadcast.
     """
     stored = materialize(
         rows.repartitionByRange(*within, *order)
@@ -42,7 +47,7 @@ def number_rows(
         F.expr("count(*) AS _rows"), F.expr("max(_slot) AS _last_slot")
     )
     totals = _windowed_totals(parts, within, "_part", {"_last_number": "_rows"})
-    ends = broadcast_if_fits(materialize(totals))
+    ends = totals.hint("merge") if many_groups else broadcast_if_fits(materialize(totals))
     number = F.expr(f"_last_number - (_last_slot - _slot) AS {name}")
     return stored.join(ends, [*within, "_part"]).select(*rows.columns, number)
 

@@ -11,7 +11,7 @@ from riskloom.functions.times import SECONDS_PER_HOUR
 from riskloom.operators.cleaning import type_purchases
 from riskloom.operators.features import COUNTED_BY, with_time_features
 from riskloom.operators.geolocation import CountryLookup
-from riskloom.operators.joins import broadcast_if_fits, estimated_bytes, lookup_join
+from riskloom.operators.joins import estimated_bytes, lookup_join
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.summaries import small_table
 from riskloom.plans import datasets
@@ -78,7 +78,8 @@ def stream_count_and_score(
     """Score each purchase as it arrives, with its user's and its device's purchases up to then.
 
     The counts start from the labelled purchases and go on from the last score of the same user or
-    device, so the stored table is all the state there is.
+    device, so the stored table is all the state there is. A batch's keys and counts grow with the
+    feed, so they are shuffled and never broadcast.
     """
     run = StreamRun(spark, "feed_scores", output_dir, pace)
     lookup = datasets.country_lookup(spark, inputs).stored()
@@ -93,11 +94,13 @@ def stream_count_and_score(
     def scored(deliveries: DataFrame, earlier: DataFrame) -> DataFrame:
         copy_no = F.row_number().over(Window.partitionBy(KEY).orderBy(*_ARRIVAL))
         firsts = deliveries.withColumn("copy_no", copy_no).where("copy_no = 1")
-        new = materialize(firsts.join(_with_keys(earlier, deliveries), KEY, "left_anti"))
+        known = _with_keys(earlier, deliveries).hint("merge")
+        new = materialize(firsts.join(known, KEY, "left_anti"))
         features = _cleaned(new, lookup)
         for name, key in COUNTED_BY.items():
             so_far = opening[name].union(earlier.select(key, name))
-            features = features.join(_continued_counts(new, so_far, key, name), KEY, "left")
+            counts = _continued_counts(new, so_far, key, name).hint("merge")
+            features = features.join(counts, KEY, "left")
         return model.score(features)
 
     def score(deliveries: DataFrame, batch_no: int) -> None:
@@ -120,15 +123,14 @@ def _cleaned(deliveries: DataFrame, lookup: CountryLookup) -> DataFrame:
 def _with_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Pick stored rows by key. Keys rise with time, so their range lets the scan skip old files."""
     low, high = wanted.agg(F.min(KEY), F.max(KEY)).first()
-    keys = broadcast_if_fits(wanted.select(KEY).distinct(), estimated_bytes(wanted.select(KEY)))
+    keys = wanted.select(KEY).distinct().hint("merge")
     return stored.where(F.col(KEY).between(low, high)).join(keys, KEY, "left_semi")
 
 
 def _continued_counts(new: DataFrame, so_far: DataFrame, key: str, name: str) -> DataFrame:
     """Number each key's new purchases, across tasks, on from its highest count so far."""
     keyed = new.select(KEY, key, *_ARRIVAL).where(F.isnotnull(key))
-    size = estimated_bytes(keyed)
-    touched = broadcast_if_fits(keyed.select(key).distinct(), size)
-    highest = so_far.groupBy(key).agg(F.max(name).alias("earlier")).join(touched, key, "left_semi")
-    counted = lookup_join(number_rows(keyed, _ARRIVAL, "number", [key]), highest, [key], size)
+    numbered = number_rows(keyed, _ARRIVAL, "number", [key], many_groups=True)
+    highest = so_far.groupBy(key).agg(F.max(name).alias("earlier")).hint("merge")
+    counted = lookup_join(numbered, highest, [key], like=keyed)
     return counted.select(KEY, (F.zeroifnull("earlier") + F.col("number")).alias(name))

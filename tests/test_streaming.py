@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.models.preparation import PURCHASE_INPUTS
 from riskloom.operators.summaries import small_table
@@ -156,3 +157,16 @@ def test_purchases_are_scored_on_what_was_known_at_their_arrival(spark, awkward,
     expected = fetch(model.score(spark.createDataFrame(features)), "txn_id")
     assert found.country.equals(rows.country)
     np.testing.assert_allclose(found.margin, expected.margin)
+
+
+def test_scoring_a_feed_broadcasts_only_the_address_ranges(spark, awkward, monkeypatch):
+    broadcast, sent = F.broadcast, []
+
+    def watched(table):
+        sent.append(table.columns)
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", watched)
+    scores = feed.stream_count_and_score(spark, awkward)
+    assert scores.count() == defined(awkward, "stream_ingest_with_horizon").num_rows
+    assert sent and all("_country" in columns for columns in sent)
