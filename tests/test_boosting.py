@@ -116,3 +116,9 @@ def test_large_boosted_models_are_compared_with_logistic_ones(as_if_large):
     compared = as_if_large("train_compare_save_models")
     assert (compared[["tp", "fp", "fn", "tn"]].sum(axis=1) == compared.test_rows).all()
     assert len(compared) == 4 and compared.groupby("dataset").is_best.sum().tolist() == [1, 1]
+
+
+def test_large_models_pass_the_check_of_their_export(as_if_large):
+    nodes = as_if_large("export_trained_trees")
+    assert nodes.node_id.is_unique and (nodes.node_depth == 0).sum() == 4
+    assert (nodes.cover > 0).all() and (nodes.gain[~nodes.is_leaf] > 0).all()
