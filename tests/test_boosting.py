@@ -122,3 +122,9 @@ def test_large_models_pass_the_check_of_their_export(as_if_large):
     nodes = as_if_large("export_trained_trees")
     assert nodes.node_id.is_unique and (nodes.node_depth == 0).sum() == 4
     assert (nodes.cover > 0).all() and (nodes.gain[~nodes.is_leaf] > 0).all()
+
+
+def test_a_large_stored_table_is_retrained_from(as_if_large):
+    rows = as_if_large("retrain_from_stored_features")
+    assert rows.new_probability.between(0, 1).all() and rows.new_probability.nunique() > 1
+    assert ((rows.winner == "new") == (rows.new_pr_auc > rows.saved_pr_auc)).all()
