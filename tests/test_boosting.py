@@ -128,3 +128,9 @@ def test_a_large_stored_table_is_retrained_from(as_if_large):
     rows = as_if_large("retrain_from_stored_features")
     assert rows.new_probability.between(0, 1).all() and rows.new_probability.nunique() > 1
     assert ((rows.winner == "new") == (rows.new_pr_auc > rows.saved_pr_auc)).all()
+
+
+def test_a_model_of_a_large_table_scores_new_purchases(as_if_large):
+    scored = as_if_large("score_new_purchases")
+    assert scored.txn_id.is_unique and len(scored) == 150
+    assert scored.probability.between(0, 1).all() and scored.probability.nunique() > 1
