@@ -134,3 +134,9 @@ def test_a_model_of_a_large_table_scores_new_purchases(as_if_large):
     scored = as_if_large("score_new_purchases")
     assert scored.txn_id.is_unique and len(scored) == 150
     assert scored.probability.between(0, 1).all() and scored.probability.nunique() > 1
+
+
+def test_a_long_past_is_fitted_for_each_month(as_if_large):
+    months = as_if_large("walk_forward_backtest")
+    assert len(months) > 0 and (months.tp + months.fn == months.test_frauds).all()
+    assert (months[["tp", "fp", "fn", "tn"]].sum(axis=1) == months.test_rows).all()
