@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.trees import Branch, Leaf, TreeModel, as_columns, distinct_routes
+from riskloom.models.trees import Branch, Columns, Leaf, TreeModel, as_columns, distinct_routes
 
 # Gauss-Legendre points and weights on [-1, 1]; n points are exact for a path of 2n features.
 _QUADRATURES = {points: np.polynomial.legendre.leggauss(points) for points in range(1, 32)}
@@ -53,7 +53,7 @@ def _expected_value(node: Branch | Leaf) -> float:
 
 
 def _tree_contributions(
-    tree: Branch | Leaf, columns: list[np.ndarray], tables: dict[tuple, np.ndarray]
+    tree: Branch | Leaf, columns: Columns, tables: dict[tuple, np.ndarray]
 ) -> dict[int, np.ndarray]:
     """Sum, for each feature that a tree tests, what its leaves contribute to each row.
 

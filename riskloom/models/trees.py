@@ -4,7 +4,7 @@ Trees are walked with NumPy, an Arrow batch at a time. As one SQL expression, ev
 outgrow the method size that Spark can compile.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +17,9 @@ from riskloom.models.preparation import FeatureSet
 from riskloom.operators.metrics import predicted_class
 from riskloom.operators.summaries import collect_summary
 
+# A batch of rows, as one array per feature number.
+Columns = Sequence[np.ndarray] | Mapping[int, np.ndarray]
+
 _ANSWERS_PER_WORD = 16
 
 
@@ -37,7 +40,7 @@ class Branch(NamedTuple):
     no: "Branch | Leaf"
     cover: float
 
-    def answers(self, columns: list[np.ndarray]) -> np.ndarray:
+    def answers(self, columns: Columns) -> np.ndarray:
         """Tell for each row of a batch, given as one array per feature, whether it goes to yes."""
         values = columns[self.feature]
         return ~(values >= self.threshold) if self.missing_is_yes else values < self.threshold
@@ -125,13 +128,12 @@ def as_columns(features: Sequence[pa.Array]) -> list[np.ndarray]:
     return [feature.to_numpy(zero_copy_only=False) for feature in features]
 
 
-def distinct_routes(
-    tree: Branch | Leaf, columns: list[np.ndarray]
-) -> tuple[list[np.ndarray], np.ndarray]:
+def distinct_routes(tree: Branch | Leaf, columns: Columns) -> tuple[Columns, np.ndarray]:
     """Reduce a batch to one example row for each way in which it answers all of a tree's splits.
 
-    Returns the examples' columns and the number of each row's example. A tree tells few kinds of
-    rows apart, so scoring and explaining the examples saves most of the work.
+    Returns the examples' columns, the first and the tested ones only, and the number of each row's
+    example. A tree tells few kinds of rows apart, so scoring and explaining the examples saves most
+    of the work.
     """
     splits = list(_splits(tree))
     route = np.zeros(len(columns[0]), np.int64)
@@ -143,7 +145,8 @@ def distinct_routes(
         route = encoded.indices.to_numpy().astype(np.int64)
     examples = np.empty(route.max() + 1, np.int64)
     examples[route] = np.arange(len(route))
-    return [column[examples] for column in columns], route
+    tested = {0, *(split.feature for split in splits)}
+    return {feature: columns[feature][examples] for feature in tested}, route
 
 
 def _splits(node: Branch | Leaf) -> Iterator[Branch]:
@@ -164,7 +167,7 @@ def _bind(feature: str, inputs: FeatureSet, model: str) -> Feature:
     raise ValueError(f"Model '{model}' tests the feature '{feature}', which the data lacks.")
 
 
-def _reached(node: Branch | Leaf, columns: list[np.ndarray]) -> np.ndarray | float:
+def _reached(node: Branch | Leaf, columns: Columns) -> np.ndarray | float:
     if isinstance(node, Leaf):
         return node.value
     return np.where(node.answers(columns), _reached(node.yes, columns), _reached(node.no, columns))

@@ -12,7 +12,7 @@ from riskloom.models.classifiers import Boosting, TrainingSet, predict
 from riskloom.models.export import export_trees, require_same_margins
 from riskloom.models.histograms import bin_edges
 from riskloom.models.preparation import FeatureSet
-from riskloom.models.trees import TreeModel
+from riskloom.models.trees import Branch, Leaf, TreeModel, distinct_routes
 from riskloom.operators.summaries import small_table
 from riskloom.sources.outputs import OutputFolder
 from tests.comparing import fetch
@@ -140,3 +140,15 @@ def test_a_long_past_is_fitted_for_each_month(as_if_large):
     months = as_if_large("walk_forward_backtest")
     assert len(months) > 0 and (months.tp + months.fn == months.test_frauds).all()
     assert (months[["tp", "fp", "fn", "tn"]].sum(axis=1) == months.test_rows).all()
+
+
+def test_a_model_of_many_purchases_is_explained(as_if_large):
+    test = as_if_large("train_and_explain_ecommerce").query("split_name == 'test'")
+    added_up = test.base_value + np.stack(test.contributions).sum(axis=1)
+    np.testing.assert_allclose(added_up, test.margin, atol=1e-9)
+
+
+def test_a_tree_copies_no_feature_that_it_does_not_need():
+    tree = Branch(7, 1.5, True, Leaf(-1.0, 1.0), Leaf(1.0, 1.0), 2.0)
+    examples, route = distinct_routes(tree, [np.arange(4.0)] * 200)
+    assert len(examples) == 2 and (examples[7][route] < 1.5).tolist() == [True, True, False, False]
