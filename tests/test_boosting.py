@@ -152,3 +152,9 @@ def test_a_tree_copies_no_feature_that_it_does_not_need():
     tree = Branch(7, 1.5, True, Leaf(-1.0, 1.0), Leaf(1.0, 1.0), 2.0)
     examples, route = distinct_routes(tree, [np.arange(4.0)] * 200)
     assert len(examples) == 2 and (examples[7][route] < 1.5).tolist() == [True, True, False, False]
+
+
+def test_a_model_of_many_payments_scores_them_all(as_if_large):
+    scored = as_if_large("train_boosted_card")
+    assert scored.txn_id.is_unique and len(scored) == 240
+    assert scored.probability.between(0, 1).all() and scored.probability.nunique() > 1
