@@ -158,3 +158,9 @@ def test_a_model_of_many_payments_scores_them_all(as_if_large):
     scored = as_if_large("train_boosted_card")
     assert scored.txn_id.is_unique and len(scored) == 240
     assert scored.probability.between(0, 1).all() and scored.probability.nunique() > 1
+
+
+def test_a_model_of_many_payments_is_explained(as_if_large):
+    test = as_if_large("train_and_explain_card").query("split_name == 'test'")
+    added_up = test.base_value + np.stack(test.contributions).sum(axis=1)
+    np.testing.assert_allclose(added_up, test.margin, atol=1e-9)
