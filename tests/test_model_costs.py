@@ -81,3 +81,8 @@ def test_a_worker_stops_searching_its_modules_for_garbage(spark):
 def test_folds_share_the_cores(fits_of):
     _, shares = fits_of("cross_validate_boosted")
     np.testing.assert_allclose(shares, [1 / 5] * 5)
+
+
+def test_compared_models_leave_cores_to_the_folds(fits_of):
+    _, shares = fits_of("train_compare_save_models")
+    np.testing.assert_allclose(sorted(shares), [1 / 5] * 5 + [1 / 3] * 2)
