@@ -86,3 +86,9 @@ def test_folds_share_the_cores(fits_of):
 def test_compared_models_leave_cores_to_the_folds(fits_of):
     _, shares = fits_of("train_compare_save_models")
     np.testing.assert_allclose(sorted(shares), [1 / 5] * 5 + [1 / 3] * 2)
+
+
+def test_months_share_the_cores_by_the_length_of_their_past(fits_of):
+    rows, shares = fits_of("walk_forward_backtest")
+    assert len(rows) > 1
+    np.testing.assert_allclose(shares, rows / rows.sum())
