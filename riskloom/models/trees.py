@@ -112,8 +112,9 @@ class TreeModel:
             columns = as_columns(features)
             total = np.zeros_like(columns[0])
             for tree in trees:
-                examples, route = distinct_routes(tree, columns)
-                total += np.take(_reached(tree, examples), route)
+                leaves = []
+                reached = _reached(tree, columns, leaves)
+                total += np.take(leaves, reached)
             return pa.array(total)
 
         return (
@@ -132,8 +133,7 @@ def distinct_routes(tree: Branch | Leaf, columns: Columns) -> tuple[Columns, np.
     """Reduce a batch to one example row for each way in which it answers all of a tree's splits.
 
     Returns the examples' columns, the first and the tested ones only, and the number of each row's
-    example. A tree tells few kinds of rows apart, so scoring and explaining the examples saves most
-    of the work.
+    example. A tree tells few kinds of rows apart, so explaining the examples saves most of the work.
     """
     splits = list(_splits(tree))
     route = np.zeros(len(columns[0]), np.int64)
@@ -167,7 +167,11 @@ def _bind(feature: str, inputs: FeatureSet, model: str) -> Feature:
     raise ValueError(f"Model '{model}' tests the feature '{feature}', which the data lacks.")
 
 
-def _reached(node: Branch | Leaf, columns: Columns) -> np.ndarray | float:
+def _reached(node: Branch | Leaf, columns: Columns, leaves: list[float]) -> np.ndarray | np.integer:
+    """Append a node's leaf values to a list; give each row's place in it, in the fewest bytes."""
     if isinstance(node, Leaf):
-        return node.value
-    return np.where(node.answers(columns), _reached(node.yes, columns), _reached(node.no, columns))
+        place = len(leaves)
+        leaves.append(node.value)
+        return np.min_scalar_type(place).type(place)
+    yes, no = _reached(node.yes, columns, leaves), _reached(node.no, columns, leaves)
+    return no - node.answers(columns).view(np.uint8) * (no - yes)

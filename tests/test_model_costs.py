@@ -8,9 +8,10 @@ import pytest
 from pyspark import RDD
 
 from riskloom.catalogue import all_jobs
-from riskloom.models import boosting, classifiers
+from riskloom.models import boosting, classifiers, trees
 from riskloom.models.classifiers import Boosting, TrainingSet, predict
 from riskloom.models.preparation import FeatureSet
+from riskloom.models.trees import Branch, Feature, Leaf, TreeModel
 from tests.comparing import fetch
 
 
@@ -92,3 +93,15 @@ def test_months_share_the_cores_by_the_length_of_their_past(fits_of):
     rows, shares = fits_of("walk_forward_backtest")
     assert len(rows) > 1
     np.testing.assert_allclose(shares, rows / rows.sum())
+
+
+def test_rows_find_their_leaves_without_being_grouped(spark, monkeypatch):
+    def halved(low: int, high: int) -> Branch | Leaf:
+        if (middle := (low + high) // 2) == low:
+            return Leaf(float(low), 1.0)
+        return Branch(0, middle, False, halved(low, middle), halved(middle, high), high - low)
+
+    monkeypatch.delattr(trees, "distinct_routes")
+    model = TreeModel((Feature("age", "age"),), (halved(0, 700), Leaf(0.5, 1.0)))
+    scored = model.score(spark.range(701).selectExpr("id", "nullif(id, 700) AS age"))
+    np.testing.assert_array_equal(fetch(scored, "id").margin - 0.5, [*range(700), 699])
