@@ -41,7 +41,8 @@ _MOST_TASK_ROWS = 4_000_000
 _TASKS_PER_MERGE = 32
 # Up to so many bytes of histograms, fetching them from all tasks is quicker than a shuffle.
 _UNMERGED_BYTES = 800_000
-_TREES_PER_CHECKPOINT = 25
+# Every task carries the trees since the last checkpoint.
+_TREES_PER_CHECKPOINT = 10
 _GREATEST_RESIDUAL = 4
 _EXACT_BITS = 52
 _FEW_OBJECTS = 10_000
@@ -133,7 +134,7 @@ def boost(
 
     shared_folder(rows.sparkSession)
     tasks = _tasks(sum(class_sizes), core_share * rows.sparkSession.sparkContext.defaultParallelism)
-    held = [_blocks(rows, tasks, edges, indicators, settings.getSeed())]
+    held, stored = [_blocks(rows, tasks, edges, indicators, settings.getSeed())], []
     try:
         for tree_no in range(settings.getMaxIter()):
             if trees:
@@ -146,9 +147,15 @@ def boost(
             trees.append(_grow(blocks, growth, settings, chance))
             if len(held) > 1:
                 held.pop(0).unpersist()
+            if written := blocks.getCheckpointFile():
+                stored.append(written)
+            if len(stored) > 1:
+                files.remove_folder(rows.sparkSession, stored.pop(0))
     finally:
         for blocks in held:
             blocks.unpersist()
+        for written in stored:
+            files.remove_folder(rows.sparkSession, written)
     return _as_model(rows.sparkSession, trees, edges, numbers + indicators, settings)
 
 

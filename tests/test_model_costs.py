@@ -1,7 +1,9 @@
 """Fitting, scoring and explaining trees avoid costs that hundreds of passes would multiply."""
 
 import gc
+from pathlib import Path
 from unittest.mock import Mock, patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -95,6 +97,20 @@ def test_months_share_the_cores_by_the_length_of_their_past(fits_of):
     np.testing.assert_allclose(shares, rows / rows.sum())
 
 
+def test_a_fit_keeps_one_checkpoint_and_leaves_none(spark, training, in_three_tasks, monkeypatch):
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    others, grow, kept = set(folder.iterdir()), boosting._grow, []
+
+    def watched(*arguments):
+        kept.append(len(set(folder.iterdir()) - others))
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    assert len(probabilities(Boosting(trees=6, depth=1), training)) == 3_000
+    assert kept == [0, 1, 1, 1, 1, 1] and set(folder.iterdir()) <= others
+
+
 def test_rows_find_their_leaves_without_being_grouped(spark, monkeypatch):
     def halved(low: int, high: int) -> Branch | Leaf:
         if (middle := (low + high) // 2) == low:
