@@ -12,6 +12,7 @@ from pyspark import RDD
 from riskloom.catalogue import all_jobs
 from riskloom.models import boosting, classifiers, trees
 from riskloom.models.classifiers import Boosting, TrainingSet, predict
+from riskloom.models.histograms import Block, Shape
 from riskloom.models.preparation import FeatureSet
 from riskloom.models.trees import Branch, Feature, Leaf, TreeModel
 from tests.comparing import fetch
@@ -111,6 +112,23 @@ def test_a_fit_keeps_one_checkpoint_and_leaves_none(spark, training, in_three_ta
     assert kept == [0, 1, 1, 1, 1, 1] and set(folder.iterdir()) <= others
 
 
+@pytest.mark.parametrize("count, sweeps", [(0, 5), (50, 5), (40_000, 3)])
+def test_many_rows_are_summed_two_columns_at_a_time(count, sweeps):
+    rng, shape, size = np.random.default_rng(3), Shape(3, 8, 300, slots=2), 50_000
+    bins = rng.integers(0, 8, (3, size), np.uint8)
+    ones = rng.integers([[0], [151]], [[151], [301]], (2, size), np.uint16)
+    rows, slots = np.sort(rng.permutation(size)[:count]), rng.integers(0, 2, count)
+    amounts, expected = rng.integers(-99, 99, (2, count)) / 8, np.zeros((2, 2, 3 * 8 + 300))
+    for row, slot, own in zip(rows, slots, amounts.T):
+        for cell in [*(bins[:, row] + [0, 8, 16]), *(23 + one for one in ones[:, row] if one)]:
+            expected[slot, :, cell] += own
+
+    with patch.object(np, "add", wraps=np.add) as add:
+        found = Block(bins, ones, None, None, None).histograms(rows, slots, amounts, shape)
+    np.testing.assert_array_equal(found, expected)
+    assert add.at.call_count == sweeps
+
+
 def test_rows_find_their_leaves_without_being_grouped(spark, monkeypatch):
     def halved(low: int, high: int) -> Branch | Leaf:
         if (middle := (low + high) // 2) == low:
