@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import files
@@ -126,6 +127,9 @@ def boost(
 
     The tasks are sized for a ``core_share`` of the cluster.
     """
+    if not indicators:
+        # Dense vectors reach Python many times slower than arrays do.
+        rows = rows.withColumn("features", vector_to_array(rows.features))
     numbers = len(rows.select("features").first()[0]) - indicators
     shape, weights = Shape(numbers, settings.getMaxBins(), indicators), np.array(class_weights)
     edges = _edges(rows, sum(class_sizes), weights, shape, settings.getSeed())

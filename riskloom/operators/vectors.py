@@ -31,8 +31,10 @@ def numbers_and_ones(vectors: pa.ChunkedArray, leading: int) -> tuple[np.ndarray
     """Split MLlib vectors into their leading values and the places of the ones that follow.
 
     Both have a column per vector. Places count from 1 and are padded with 0, and the zeros between
-    them are never spelled out.
+    them are never spelled out. Plain arrays hold leading values only.
     """
+    if not pa.types.is_struct(vectors.type):
+        return as_matrix(vectors).T, np.zeros((0, len(vectors)), np.int32)
     indices, lists = (pc.struct_field(vectors, field) for field in ("indices", "values"))
     values, lengths = _elements(lists), pc.list_value_length(lists).to_numpy()
     rows, positions = np.repeat(np.arange(len(vectors)), lengths), _counting_up(lengths)

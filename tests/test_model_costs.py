@@ -6,6 +6,7 @@ from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
@@ -15,6 +16,7 @@ from riskloom.models.classifiers import Boosting, TrainingSet, predict
 from riskloom.models.histograms import Block, Shape
 from riskloom.models.preparation import FeatureSet
 from riskloom.models.trees import Branch, Feature, Leaf, TreeModel
+from riskloom.operators.vectors import numbers_and_ones
 from tests.comparing import fetch
 
 
@@ -129,6 +131,20 @@ def test_many_rows_are_summed_two_columns_at_a_time(count, sweeps):
     assert add.at.call_count == sweeps
 
 
+def test_dense_features_travel_as_arrays(purchases, monkeypatch):
+    def arrays_only(features: pa.ChunkedArray, leading: int) -> tuple:
+        if pa.types.is_struct(features.type):
+            raise TypeError("Dense vectors were sent.")
+        return numbers_and_ones(features, leading)
+
+    _, dense = classifiers.prepare_training(purchases, FeatureSet(("age", "hour")))
+    learner = Boosting(trees=2, depth=3, row_share=1.0, feature_share=1.0)
+    expected = probabilities(learner, dense)
+    monkeypatch.setattr(classifiers, "_FEW_ROWS", 0)
+    monkeypatch.setattr(boosting, "numbers_and_ones", arrays_only)
+    np.testing.assert_allclose(probabilities(learner, dense), expected, atol=1e-9)
+
+
 def test_rows_find_their_leaves_without_being_grouped(spark, monkeypatch):
     def halved(low: int, high: int) -> Branch | Leaf:
         if (middle := (low + high) // 2) == low:
