@@ -8,6 +8,7 @@ works them out once per set and looks them up for a whole Arrow batch.
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -61,29 +62,34 @@ def _tree_contributions(
     through. ``strayed`` has a bit for each of these features, set for rows that fail such a split.
     """
     totals = defaultdict(float)
-    pending = [(tree, {}, np.zeros(len(columns[0]), np.intp))]
+    pending = [(tree, {}, np.zeros(len(columns[0]), np.uint8))]
     while pending:
         node, shares, strayed = pending.pop()
         if isinstance(node, Branch):
             bit = 1 << [*shares, node.feature].index(node.feature)
-            says_yes = node.answers(columns)
+            mark, says_yes = np.min_scalar_type(bit).type(bit), node.answers(columns)
             for child, elsewhere in ((node.yes, ~says_yes), (node.no, says_yes)):
                 share = shares.get(node.feature, 1.0) * child.cover / node.cover
-                pending.append((child, shares | {node.feature: share}, strayed | elsewhere * bit))
+                pending.append((child, shares | {node.feature: share}, strayed | elsewhere * mark))
         elif shares:
-            values = node.value * _look_up(tuple(shares.values()), strayed, tables)
+            values = _look_up(node.value, tuple(shares.values()), strayed.astype(np.intp), tables)
             for feature, per_row in zip(shares, values):
                 totals[feature] += per_row
     return totals
 
 
-def _look_up(shares: tuple, strayed: np.ndarray, tables: dict[tuple, np.ndarray]) -> np.ndarray:
-    """Take ``_leaf_shapley`` from ``tables``, which a task fills once and keeps for all batches."""
+def _look_up(
+    value: float, shares: tuple, strayed: np.ndarray, tables: dict[tuple, np.ndarray]
+) -> Iterable[np.ndarray]:
+    """Take ``_leaf_shapley`` from ``tables``, which a task fills once and keeps for all batches.
+
+    The table is scaled to the leaf's ``value`` before its few patterns are spread over the rows.
+    """
     if len(shares) > _TABULATED_FEATURES:
-        return _leaf_shapley(np.array(shares), strayed)
+        return value * _leaf_shapley(np.array(shares), strayed)
     if shares not in tables:
         tables[shares] = _leaf_shapley(np.array(shares), np.arange(2 ** len(shares)))
-    return tables[shares].take(strayed, axis=1)
+    return (by_pattern[strayed] for by_pattern in value * tables[shares])
 
 
 def _leaf_shapley(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:

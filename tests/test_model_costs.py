@@ -1,6 +1,7 @@
 """Fitting, scoring and explaining trees avoid costs that hundreds of passes would multiply."""
 
 import gc
+import tracemalloc
 from pathlib import Path
 from unittest.mock import Mock, patch
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ import pytest
 from pyspark import RDD
 
 from riskloom.catalogue import all_jobs
-from riskloom.models import boosting, classifiers, trees
+from riskloom.models import boosting, classifiers, shapley, trees
 from riskloom.models.classifiers import Boosting, TrainingSet, predict
 from riskloom.models.histograms import Block, Shape
 from riskloom.models.preparation import FeatureSet
@@ -155,3 +156,22 @@ def test_rows_find_their_leaves_without_being_grouped(spark, monkeypatch):
     model = TreeModel((Feature("age", "age"),), (halved(0, 700), Leaf(0.5, 1.0)))
     scored = model.score(spark.range(701).selectExpr("id", "nullif(id, 700) AS age"))
     np.testing.assert_array_equal(fetch(scored, "id").margin - 0.5, [*range(700), 699])
+
+
+def test_a_leaf_is_explained_without_copies_of_all_its_contributions():
+    def full(feature: int, value: float) -> Branch | Leaf:
+        if feature == 6:
+            return Leaf(value, 1.0)
+        yes, no = full(feature + 1, value), full(feature + 1, value + feature)
+        return Branch(feature, 0.5, True, yes, no, 2 * yes.cover)
+
+    tree, columns = full(0, 0.0), np.random.default_rng(4).random((6, 50_000))
+    tracemalloc.start()
+    try:
+        found = shapley._tree_contributions(tree, columns, {})
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for feature, values in enumerate(columns):
+        np.testing.assert_allclose(found[feature], feature * ((values >= 0.5) - 0.5), atol=1e-12)
+    assert peak < 2 * columns.nbytes
