@@ -75,6 +75,20 @@ def test_only_large_passes_are_shuffled(training, in_three_tasks, monkeypatch):
         assert shuffle.call_count == 4
 
 
+def test_histograms_are_compressed_before_they_are_shuffled(training, in_three_tasks, monkeypatch):
+    monkeypatch.setattr(boosting, "_UNMERGED_BYTES", 0)
+    reduce_by_key, shuffled = RDD.reduceByKey, []
+
+    def watched(parts: RDD, *arguments) -> RDD:
+        shuffled.extend(parts.values().collect())
+        return reduce_by_key(parts, *arguments)
+
+    monkeypatch.setattr(RDD, "reduceByKey", watched)
+    Boosting(trees=1, depth=2).fit(training)
+    whole = Shape(2, 32, training.indicators).histogram_bytes()
+    assert len(shuffled) == 6 and all(memoryview(part).nbytes < whole for part in shuffled)
+
+
 def test_a_worker_stops_searching_its_modules_for_garbage(spark):
     freeze_imports = boosting._freeze_imports
 
